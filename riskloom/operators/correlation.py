@@ -1,0 +1,112 @@
+"""How symbols that share a portfolio move together."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from riskloom.functions.quantiles import sorted_values
+from riskloom.operators.allocation import portfolio_symbols
+from riskloom.operators.components import component_roots
+from riskloom.operators.returns import indexed_by_day, return_on
+from riskloom.operators.series import SeriesTable
+from riskloom.operators.skew import join_lookup, task_count
+from riskloom.workspace import checkpoint
+
+PAIR = ("symbol_a", "symbol_b")
+_TILE_SIDE = 64
+
+
+def held_pairs(portfolios: DataFrame, symbols: DataFrame) -> DataFrame:
+    """The pairs of ``symbols`` that some portfolio lists together, with ``n_portfolios``.
+
+    These pairs are the result asked for, so no more are made than needed: copies of a list are
+    counted and expanded once, and a long list is cut into tiles that separate tasks expand.
+    """
+    lists = (
+        join_lookup(portfolio_symbols(portfolios), symbols, ["symbol"])
+        .groupBy("portfolio_id")
+        .agg(sorted_values("symbol").alias("symbols"))
+        .groupBy("symbols")
+        .agg(F.count("*").alias("n_copies"))
+    )
+
+    def tile_starts(first: Column) -> Column:
+        return F.explode(F.sequence(first, F.size("symbols"), F.lit(_TILE_SIDE)))
+
+    return (
+        lists.withColumn("start_a", tile_starts(F.lit(1)))
+        .withColumn("start_b", tile_starts(F.col("start_a")))
+        .select(
+            "n_copies",
+            F.slice("symbols", F.col("start_a"), _TILE_SIDE).alias("side_a"),
+            F.slice("symbols", F.col("start_b"), _TILE_SIDE).alias("side_b"),
+        )
+        .repartition(task_count(portfolios.sparkSession), "side_a", "side_b")
+        .select("n_copies", "side_b", F.explode("side_a").alias("symbol_a"))
+        .select("n_copies", "symbol_a", F.explode("side_b").alias("symbol_b"))
+        .where("symbol_a < symbol_b")
+        .groupBy(*PAIR)
+        .agg(F.sum("n_copies").alias("n_portfolios"))
+    )
+
+
+def over_common_dates(pairs: DataFrame, history: SeriesTable, **aggregates: Column) -> DataFrame:
+    """Add ``aggregates`` of ``return_a`` and ``return_b`` over the dates that a pair has in common.
+
+    A pair's dates are unfolded and reduced within one task, so only one row per pair is shuffled.
+    The aggregates are null for a pair without a common date.
+    """
+    numbered = checkpoint(pairs.withColumn("pair_no", F.monotonically_increasing_id()))
+    n_pairs = numbered.count()
+    first = history.select("dates", "returns").with_suffix("_a")
+    second = indexed_by_day(history.rows).with_suffix("_b")
+    spread = numbered.select("pair_no", *PAIR).repartition(history.tasks_for(n_pairs), "pair_no")
+    measured = (
+        second.attach(first.attach(spread, n_pairs, "pair_no"), n_pairs, "pair_no")
+        .select("*", F.posexplode("dates_a").alias("day", "trade_date"))
+        .select(
+            "pair_no",
+            F.col("returns_a")[F.col("day")].alias("return_a"),
+            return_on(F.col("trade_date"), "_b").alias("return_b"),
+        )
+        .where(F.col("return_b").isNotNull())
+        .groupBy("pair_no")
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+    )
+    return numbered.join(measured, "pair_no", "left").drop("pair_no")
+
+
+def held_pair_correlations(
+    portfolios: DataFrame, history: SeriesTable, min_dates: int = 20
+) -> DataFrame:
+    """Covariance and correlation of every two symbols that are listed together."""
+    long_enough = history.rows.where(F.size("dates") >= min_dates).select("symbol")
+    covariance = F.covar_samp("return_a", "return_b")
+    spread = F.stddev_samp("return_a") * F.stddev_samp("return_b")
+    return over_common_dates(
+        held_pairs(portfolios, long_enough),
+        history,
+        n_dates=F.count("*"),
+        covariance=covariance,
+        correlation=F.try_divide(covariance, spread),
+    ).where(F.col("n_dates") >= min_dates)
+
+
+def correlation_clusters(
+    portfolios: DataFrame, history: SeriesTable, min_correlation: float = 0.7, min_dates: int = 60
+) -> DataFrame:
+    """Group symbols that chains of closely correlated, jointly listed pairs connect."""
+    links = (
+        held_pair_correlations(portfolios, history, min_dates)
+        .where(F.col("correlation") >= min_correlation)
+        .withColumnsRenamed({"symbol_a": "low", "symbol_b": "high"})
+    )
+    roots = component_roots(links).toDF("cluster_name", "symbol")
+    sizes = roots.groupBy("cluster_name").agg((F.count("*") + 1).alias("cluster_size"))
+    named = (
+        history.rows.select("symbol")
+        .join(roots, "symbol", "left")
+        .withColumn("cluster_name", F.coalesce("cluster_name", "symbol"))
+    )
+    return join_lookup(named, sizes, ["cluster_name"], "left").select(
+        "symbol", "cluster_name", F.coalesce("cluster_size", F.lit(1)).alias("cluster_size")
+    )

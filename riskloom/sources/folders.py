@@ -1,0 +1,43 @@
+"""Output folders on any file system that Hadoop can reach.
+
+A folder is finished once Spark has put ``_SUCCESS`` in it. Jobs write only to named subfolders of
+the folder they are given and delete nothing themselves; a rerun replaces those subfolders through
+Spark's own overwrite mode.
+"""
+
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+FINISHED_MARKER = "_SUCCESS"
+_MARK_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+def replacing(rows: DataFrame, finished: bool = True) -> DataFrameWriter:
+    """A writer that replaces its whole folder and, unless told not to, marks it as finished."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.option(_MARK_OPTION, finished)
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/{FINISHED_MARKER}")
+
+
+def finished_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
+    """The ``N`` of each finished subfolder called ``name=N``, in order."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    found = (re.fullmatch(rf"{name}=(-?\d+)", entry) for entry in names)
+    return sorted(int(hit[1]) for hit in found if hit and is_finished(spark, f"{folder}/{hit[0]}"))
+
+
+def _locate(spark: SparkSession, path: str) -> tuple:
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,0 +1,105 @@
+"""Parquet tables that grow by numbered versions, for appends and upserts that can be repeated.
+
+A version is a folder ``version=N`` and counts once it is finished. A write that stops midway is
+therefore invisible, and writing a finished version again does nothing. One job writes a table at a
+time.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from riskloom.sources.folders import finished_numbers, is_finished, replacing
+
+
+class AppendTable:
+    """A table whose rows are those of all its versions."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType | str):
+        self.spark = spark
+        self.folder = folder
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def versions(self) -> list[int]:
+        return finished_numbers(self.spark, self.folder, "version")
+
+    def next_version(self) -> int:
+        return max(self.versions(), default=-1) + 1
+
+    def has(self, version: int) -> bool:
+        return is_finished(self.spark, self._path(version))
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        """Store ``rows`` as ``version``, whatever that held before."""
+        replacing(rows.to(self.schema)).parquet(self._path(version))
+
+    def append(self, rows: DataFrame, version: int) -> None:
+        """Store ``rows`` as ``version``, unless that is finished already."""
+        if not self.has(version):
+            self.write(rows, version)
+
+    def read(self) -> DataFrame:
+        return self.read_versions(self.versions()).drop("version")
+
+    def read_versions(self, versions: Sequence[int]) -> DataFrame:
+        """The rows stored in ``versions``, each with its ``version``."""
+        schema = StructType(list(self.schema)).add("version", "long")
+        if not versions:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            return self.spark.range(1).select(*nulls).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self.folder)
+        return reader.parquet(*map(self._path, versions))
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/version={version}"
+
+
+class KeyedTable(AppendTable):
+    """A table with one row per key, in which later versions replace the rows of earlier ones.
+
+    An upsert writes only its own rows. So that reading does not slow down, the first version of
+    every ``span`` version numbers holds the whole table, and earlier folders are no longer read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        span: int = 24,
+    ):
+        super().__init__(spark, folder, schema)
+        self.keys = list(keys)
+        self.span = span
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> None:
+        """Insert or replace ``rows``, which have distinct keys, as the next or the given version."""
+        finished = self.versions()
+        if version is None:
+            version = max(finished, default=-1) + 1
+        if version in finished:
+            return
+        if finished and finished[-1] // self.span != version // self.span:
+            rows = self._merged(self.read(), rows.to(self.schema))
+        self.write(rows, version)
+
+    def read(self) -> DataFrame:
+        finished = self.versions()
+        current = [each for each in finished if each // self.span == finished[-1] // self.span]
+        whole = self.read_versions(current[:1]).drop("version")
+        if len(current) < 2:
+            return whole
+        values = [name for name in self.schema.names if name not in self.keys]
+        changes = (
+            self.read_versions(current[1:])
+            .groupBy(*self.keys)
+            .agg(*(F.max_by(name, "version").alias(name) for name in values))
+        )
+        return self._merged(whole, changes)
+
+    def _merged(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        merged = stored.join(changes, self.keys, "left_anti").unionByName(changes)
+        return merged.select(*self.schema.names)
