@@ -11,7 +11,7 @@ from riskloom.jobs.quotes import prepare_quotes
 from riskloom.operators.outcomes import assess_portfolios, portfolio_status, report_lines
 from riskloom.operators.resampling import SEED, TRIALS
 from riskloom.operators.returns import market_history, symbol_returns
-from riskloom.sources.folders import is_finished, replacing
+from riskloom.sources.folders import is_finished, replacing, retract
 from riskloom.sources.lines import without_accepted_text
 from riskloom.sources.quote_files import (
     project_returns,
@@ -19,7 +19,7 @@ from riskloom.sources.quote_files import (
     rejected_quote_lines,
     scan_quotes,
 )
-from riskloom.sources.reports import retract_report, write_report
+from riskloom.sources.reports import write_report
 from riskloom.workspace import checkpoint
 
 _STATUS = (
@@ -50,7 +50,7 @@ def risk_report(
             "file_name", "line_text", "status", "trade_date", "symbol", "pct_change"
         )
     )
-    retract_report(spark, f"{output}/report")
+    retract(spark, f"{output}/report")
     replacing(rejected_quote_lines(parsed)).parquet(f"{output}/rejected_quotes")
     _assess_and_report(project_returns(parsed), portfolios, output, trials, seed)
     return report_lines(read_status(spark, output))
@@ -72,7 +72,8 @@ def prices_to_report(
     """
     spark = portfolios.sparkSession
     if overwrite or not is_finished(spark, f"{output}/quotes"):
-        retract_report(spark, f"{output}/report")
+        retract(spark, f"{output}/quotes")
+        retract(spark, f"{output}/report")
         quotes = prepare_quotes(spark, price_folder, output)
     else:
         quotes = read_written_quotes(spark, f"{output}/quotes")

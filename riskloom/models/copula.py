@@ -6,6 +6,8 @@ fitted and simulated on its own, so the work spreads over symbols and no covaria
 The simulated days are then replayed against the portfolios like any history.
 """
 
+from itertools import count, islice
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -67,13 +69,12 @@ def simulate_market(
         return student_t.normal_scores(on_calendar(batch, calendar))
 
     shares, factors = principal_factors(packed, lambda batch: np.nan_to_num(scores(batch)))
-    factors = factors[:, : count_above_noise(shares, history.n_series)].copy()
-    freedom = _common_freedom(sum_slices(packed, lambda batch: _daily_moments(scores(batch))))
+    n_factors = count_above_noise(shares, history.n_series)
+    moments = sum_slices(packed, lambda batch: _daily_moments(scores(batch)))
+    factors, freedom = factors[:, :n_factors].copy(), _common_freedom(moments, shares[:n_factors])
+    common, day_scale = _shared_draws(n_factors, freedom, n_scenarios, seed)
 
     def compute(batch: pa.RecordBatch) -> dict:
-        shared = np.random.default_rng(seed % 2**64)
-        common = shared.standard_normal((factors.shape[1], n_scenarios))
-        day_scale = np.sqrt(freedom / shared.chisquare(freedom, n_scenarios))
         generators = (np.random.default_rng(key % 2**64) for key in batch["key"].tolist())
         own = np.array([generator.standard_normal(n_scenarios) for generator in generators])
         loadings = _loadings(scores(batch), factors)
@@ -95,6 +96,22 @@ def simulate_market(
     return SeriesTable.store(simulated, ["symbol"])
 
 
+def _shared_draws(
+    n_factors: int, freedom: float, n_scenarios: int, seed: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each simulated day's factor values and its common scale.
+
+    Noise in these would push all portfolios' figures the same way, so they are spread evenly: every
+    day is an irrational step further through the unit cube from a random start.
+    """
+    generator = np.random.default_rng(seed % 2**64)
+    primes = (number for number in count(2) if all(number % less for less in range(2, number)))
+    steps = np.sqrt(list(islice(primes, n_factors + 1)))[:, None]
+    levels = (generator.random(steps.shape) + steps * np.arange(n_scenarios)) % 1
+    chi_squared = np.quantile(generator.chisquare(freedom, 200_000), levels[0])
+    return student_t.normal_quantiles(levels[1:]), np.sqrt(freedom / chi_squared)
+
+
 def _loadings(scores: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """Each symbol's correlations with the factors over its own dates, of length at most 1."""
     known, values = np.isfinite(scores), np.nan_to_num(scores)
@@ -109,16 +126,17 @@ def _daily_moments(scores: np.ndarray) -> np.ndarray:
     return np.array([np.nansum(power, axis=0) for power in powers], dtype=float)
 
 
-def _common_freedom(moments: np.ndarray) -> float:
+def _common_freedom(moments: np.ndarray, factor_shares: np.ndarray) -> float:
     """The copula's degrees of freedom, from how much the size of moves is shared within a day.
 
-    With v degrees of freedom, the squared normal scores of two otherwise unrelated symbols have a
-    covariance of about 2 / (v + 1.5).
+    With v degrees of freedom and correlation r, the squared normal scores of two symbols have a
+    covariance of about ``2 * r**2 + 2 * (1 - r**2) / v``. The factors give the mean of ``r**2``.
     """
-    count, squares, fourths = moments
-    n_pairs = (count * (count - 1)).sum()
+    counts, squares, fourths = moments
+    n_pairs = (counts * (counts - 1)).sum()
     if not n_pairs or not squares.any():
         return student_t.FREEDOMS[-1]
-    covariance = (squares**2 - fourths).sum() / n_pairs / (squares.sum() / count.sum()) ** 2 - 1
-    freedom = 2 / max(covariance, 1e-9) - 1.5
+    covariance = (squares**2 - fourths).sum() / n_pairs / (squares.sum() / counts.sum()) ** 2 - 1
+    r_squared = (factor_shares**2).sum()
+    freedom = 2 * (1 - r_squared) / max(covariance - 2 * r_squared, 1e-9)
     return float(np.clip(freedom, student_t.FREEDOMS[0], student_t.FREEDOMS[-1]))

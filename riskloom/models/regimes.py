@@ -23,7 +23,8 @@ _SCHEMA = "trade_date date, n_symbols long, turbulence double, stress_chance dou
 def market_regimes(history: SeriesTable) -> DataFrame:
     """Each date's ``turbulence``, its ``stress_chance`` and its ``regime``, calm or stressed.
 
-    Turbulence is the mean size of the day's returns, each relative to its symbol's typical move.
+    Returns are taken relative to their symbol's typical move. Turbulence is how far they spread on
+    the day; the model also sees their mean, the market's direction, which varies more under stress.
     """
     sizes = F.array_remove(F.transform("returns", lambda value: F.abs(value)), 0.0)
     moving = history.rows.where(F.exists("returns", lambda value: value != 0))
@@ -31,13 +32,14 @@ def market_regimes(history: SeriesTable) -> DataFrame:
         "typical", middle(F.col("sizes"))
     )
     size = F.least(F.abs("return_pct") / F.col("typical"), F.lit(_LARGEST_MOVE))
+    move = size * F.signum("return_pct")
     days = (
         unpack(scaled, return_pct="returns")
         .groupBy("trade_date")
         .agg(
             F.count("*").alias("n_symbols"),
-            F.avg(size).alias("turbulence"),
-            F.avg(size * F.signum("return_pct")).alias("direction"),
+            F.stddev_pop(move).alias("turbulence"),
+            F.avg(move).alias("direction"),
         )
         .toArrow()
         .sort_by("trade_date")

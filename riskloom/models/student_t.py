@@ -49,6 +49,10 @@ def normal_scores(rows: np.ndarray) -> np.ndarray:
     """Each value replaced by the normal quantile of its rank in its row."""
     ranks = pd.DataFrame(rows).rank(axis=1).to_numpy()
     levels = (ranks - 0.5) / np.isfinite(rows).sum(axis=1, keepdims=True)
+    return normal_quantiles(levels)
+
+
+def normal_quantiles(levels: np.ndarray) -> np.ndarray:
     return _standard_quantiles(levels, _NEARLY_NORMAL)
 
 

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import record
 from riskloom.functions.numeric import finite_or_null, is_positive, percent_change
-from riskloom.functions.quantiles import middle, sorted_values
+from riskloom.functions.quantiles import sorted_values
 from riskloom.functions.text import ticker_entries
 from riskloom.operators.allocation import holders_per_symbol, portfolio_symbols
 from riskloom.operators.book import Book
 from riskloom.operators.returns import SYMBOL_DAY, standing_prices, usable_quotes
 from riskloom.operators.scenarios import complete_dates, rows_per_date
-from riskloom.operators.series import SeriesTable, pack, unpack
+from riskloom.operators.series import SeriesTable
 from riskloom.sources.schemas import BAR_COLUMNS
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
@@ -160,20 +160,16 @@ def stale_price_runs(returns: DataFrame, min_days: int = 3) -> DataFrame:
 
 def return_outliers(returns: DataFrame, limit: float = 6.0, min_dates: int = 20) -> DataFrame:
     """Returns more than ``limit`` robust standard deviations from their symbol's median."""
-    median = F.col("median")
-
-    def median_of(values: Column | str) -> Column:
-        return middle(F.sort_array(F.array_compact(values)))
-
-    scaled = (
-        pack(returns, ["symbol"], returns="return_pct")
-        .where(F.size("dates") >= min_dates)
-        .withColumn("median", median_of("returns"))
-        .withColumn("mad", median_of(F.transform("returns", lambda value: F.abs(value - median))))
-    )
-    score = F.try_divide(F.col("return_pct") - median, _MAD_TO_STDDEV * F.col("mad"))
+    symbol, distance = Window.partitionBy("symbol"), F.col("distance")
+    score = F.try_divide(distance, _MAD_TO_STDDEV * F.median(F.abs(distance)).over(symbol))
     return (
-        unpack(scaled, return_pct="returns")
+        returns.select(
+            *SYMBOL_DAY,
+            "return_pct",
+            (F.col("return_pct") - F.median("return_pct").over(symbol)).alias("distance"),
+            F.count("*").over(symbol).alias("n_dates"),
+        )
+        .where(F.col("n_dates") >= min_dates)
         .select(*SYMBOL_DAY, "return_pct", score.alias("score"))
         .where(F.abs("score") > limit)
     )

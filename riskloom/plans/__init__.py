@@ -4,14 +4,23 @@ Where SQL can state a query's result, ``sql/NAME.sql`` does so for DuckDB, and t
 """
 
 from importlib.resources import files
+from importlib.resources.abc import Traversable
+
+
+def has_sql(name: str) -> bool:
+    return _statement(name).is_file()
 
 
 def sql_for(name: str) -> str:
     """The SQL statement of a query, over views named like the tables."""
-    return with_shared_definitions((files(__name__) / "sql" / f"{name}.sql").read_text())
+    return with_shared_definitions(_statement(name).read_text())
 
 
 def with_shared_definitions(query: str) -> str:
     """Make a query that uses the relations of ``sql/shared_definitions.sql`` stand on its own."""
-    shared = (files(__name__) / "sql" / "shared_definitions.sql").read_text()
+    shared = _statement("shared_definitions").read_text()
     return f"{shared}\nSELECT * FROM (\n{query})"
+
+
+def _statement(name: str) -> Traversable:
+    return files(__name__) / "sql" / f"{name}.sql"

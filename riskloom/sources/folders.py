@@ -19,13 +19,15 @@ def replacing(rows: DataFrame, finished: bool = True) -> DataFrameWriter:
     return writer.option(_MARK_OPTION, finished)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    file_system, marker = _locate(spark, f"{folder}/{FINISHED_MARKER}")
+    return file_system.exists(marker)
 
 
-def is_finished(spark: SparkSession, folder: str) -> bool:
-    return exists(spark, f"{folder}/{FINISHED_MARKER}")
+def retract(spark: SparkSession, folder: str) -> None:
+    """Replace a finished folder that is about to be redone by an empty, unfinished one."""
+    if is_finished(spark, folder):
+        replacing(spark.range(0).selectExpr("string(id)"), finished=False).text(folder)
 
 
 def finished_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:

@@ -1,7 +1,9 @@
 """The input tables of a data folder, each stored as ``NAME.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.functions.text import ticker_symbols
 from riskloom.sources.schemas import TABLES
 
 
@@ -14,6 +16,21 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_portfolios(spark: SparkSession, path: str) -> DataFrame:
+    """Portfolio definitions from a Parquet table, or from a ``.csv`` file with a header."""
+    reader = spark.read.schema(TABLES["portfolios"])
+    if path.endswith(".csv"):
+        return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST")
+    return reader.parquet(path)
+
+
+def single_portfolio(spark: SparkSession, total_amount: int, ticker_list: str) -> DataFrame:
+    """A table of portfolios that holds just one, numbered 1."""
+    tickers = F.lit(ticker_list)
+    row = spark.range(1, 2).select("id", F.lit(total_amount), F.size(ticker_symbols(tickers)), tickers)
+    return row.toDF(*TABLES["portfolios"].names).to(TABLES["portfolios"])
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int = 1000
 ) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -20,7 +22,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
             path = Path(data_dir, f"{name}.parquet")
             source = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def select(data_dir: str, query: str) -> pa.Table:
@@ -28,6 +30,32 @@ def select(data_dir: str, query: str) -> pa.Table:
     return run_sql(data_dir, with_shared_definitions(query))
 
 
+def returns_by_symbol(data_dir: str) -> pd.DataFrame:
+    """A row per date and a column per symbol, NaN where the symbol has no return."""
+    returns = select(data_dir, "SELECT * FROM returns").to_pandas()
+    return returns.pivot(index="trade_date", columns="symbol", values="return_pct").sort_index()
+
+
+def held_changes(data_dir: str) -> dict[int, np.ndarray]:
+    """Each held portfolio's changes on its complete dates, in ascending order."""
+    query = "SELECT portfolio_id, list(change_bp ORDER BY change_bp) FROM held_days GROUP BY ALL"
+    return {portfolio: np.array(changes) for portfolio, changes in rows_of(select(data_dir, query))}
+
+
+def ticker_lists(data_dir: str) -> dict[int, list[str]]:
+    query = "SELECT portfolio_id, list(symbol ORDER BY symbol) FROM listed GROUP BY ALL"
+    return dict(rows_of(select(data_dir, query)))
+
+
+def nearest_rank(values: np.ndarray, p: float) -> float:
+    rank = math.ceil(p * len(values) - 1e-9)
+    return np.sort(values)[min(max(rank, 1), len(values)) - 1]
+
+
+def is_near_percentile(estimate: float, values: np.ndarray, p: float, margin: float) -> bool:
+    return nearest_rank(values, p - margin) <= estimate <= nearest_rank(values, p + margin)
+
+
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
     """A result as plain tuples, sorted with the exact values first."""
     if isinstance(result, DataFrame):
@@ -39,6 +67,9 @@ def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
 
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Equal as bags of rows, with floats equal up to a relative ``tolerance``."""
+    if isinstance(actual, pa.Table) and isinstance(expected, pa.Table):
+        if _same_columns(actual, expected, tolerance):
+            return
     actual, expected = rows_of(actual), rows_of(expected)
     for got, wanted in zip(actual, expected, strict=False):
         same = (_same(one, other, tolerance) for one, other in zip(got, wanted, strict=True))
@@ -46,9 +77,10 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, not {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str, sql: str) -> None:
     """The same column names, types and rows as the SQL gives."""
-    actual, expected = result.toArrow(), run_sql(data_dir, sql)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(data_dir, sql)
     assert _columns(actual) == _columns(expected)
     assert_same_rows(actual, expected)
 
@@ -57,6 +89,21 @@ def _columns(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 
 
+def _same_columns(actual: pa.Table, expected: pa.Table, tolerance: float) -> bool:
+    """A quick yes for large, flat tables. Anything else is compared row by row."""
+    if actual.shape != expected.shape or any(pa.types.is_nested(kind) for kind in actual.schema.types):
+        return False
+    names = [str(place) for place in range(actual.num_columns)]
+    order = [(name, "ascending") for name in names]
+    sides = (table.rename_columns(names).sort_by(order).columns for table in (actual, expected))
+    return all(
+        np.allclose(one, other, rtol=tolerance, atol=0)
+        if pa.types.is_floating(one.type)
+        else one.equals(other)
+        for one, other in zip(*sides, strict=True)
+    )
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     floats = [math.inf if value != value else value for value in row if isinstance(value, float)]
