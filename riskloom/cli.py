@@ -34,7 +34,8 @@ def list_queries(options: Namespace) -> None:
 def run_query(options: Namespace) -> None:
     """Run a named query on a folder of tables."""
     query = named_queries()[options.name]
-    given = {name: value for name in _QUERY_OPTIONS if (value := getattr(options, name)) is not None}
+    values = vars(options)
+    given = {name: values[name] for name in _QUERY_OPTIONS if values[name] is not None}
     if unknown := sorted(given.keys() - inspect.signature(query).parameters.keys()):
         raise SystemExit(f"{options.name} takes no --{unknown[0]}")
     result = query(_session(options), options.data_dir, **given)
@@ -99,11 +100,13 @@ def _report(job: Callable[..., DataFrame], options: Namespace) -> None:
     settings = {"trials": trials, "seed": options.seed, "overwrite": options.overwrite}
     job(options.input, portfolios, options.output, **settings)
 
-    statuses = reporting.read_status(spark, options.output)
+    version = reporting.current_report(spark, options.output)
+    statuses = reporting.read_status(spark, version)
     for line in report_lines(statuses).orderBy("portfolio_id", "line_no").take(_REPORT_LINES_SHOWN):
         print(line["line_text"])
     counts = sorted(statuses.groupBy("status").count().collect())
     print("Portfolios:", ", ".join(f"{count} {status}" for status, count in counts))
+    print(f"Report: {version}/report")
 
 
 def _session(options: Namespace) -> SparkSession:

@@ -24,7 +24,7 @@ def is_positive(value: Column) -> Column:
 
 
 def finite_or_null(value: Column) -> Column:
-    return F.when(is_finite(value), value)
+    return F.when(F.abs(value.cast("double")) < math.inf, value)
 
 
 def percent_change(value: Column, previous: Column) -> Column:
@@ -50,3 +50,8 @@ def holding_value(total_amount: Column, change_bp: Column) -> Column:
 def is_losing(median: Column) -> Column:
     """Whether a median day makes a symbol a loser. Flat counts as losing."""
     return median <= 0
+
+
+def mostly_up(n_up: Column, n_dates: Column) -> Column:
+    """Whether more than half of a symbol's days rose, which makes its median day a gain."""
+    return n_up * 2 > n_dates

@@ -19,6 +19,11 @@ def sorted_values(value: Column | str) -> Column:
     return F.sort_array(F.collect_list(value))
 
 
+def sorted_array(values: Column | str) -> Column:
+    """An array's non-null values in ascending order. Spark sorts much faster without nulls."""
+    return F.sort_array(F.array_compact(values))
+
+
 def rank_of(p: float, count: Column) -> Column:
     """``ceil(p * count)``, exact even where ``p`` has no exact binary form."""
     share = Fraction(str(p))

@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import array_total, let
 
-# From this mean on, the Poisson expansion is within 0.0001 of the exact distribution function.
-_LARGE_POISSON_MEAN = 10
-
 
 def draw_key(seed: int, purpose: str, *identity: Column | str) -> Column:
     """The key of one row's draws. Different purposes get independent draws from one seed."""
@@ -42,34 +39,11 @@ def gamma(shape: Column, key: Column) -> Column:
     return F.when(shape == 0, 0.0).when(shape == 1, -F.log(uniform(key))).otherwise(F.abs(cube))
 
 
-def poisson(mean: Column, key: Column, z: Column) -> Column:
-    """Poisson, in constant time. ``z`` is a column holding ``normal(key)``.
-
-    Large means use the normal expansion of the inverse distribution function (Giles, ACM TOMS 42,
-    2016); small ones invert it term by term.
-    """
-    root, z2 = F.sqrt(mean), z * z
-    expansion = (
-        mean
-        + root * z
-        + (z2 + 2) / 6
-        - z * (z2 + 2) / (root * 72)
-        + (z2 * (z2 * 3 + 7) - 16) / (mean * 810)
-    )
-
-    def search(count: Column, chance: Column, rest: Column) -> Column:
-        return F.struct(count.alias("count"), chance.alias("chance"), (rest - chance).alias("rest"))
-
-    inverted = F.aggregate(
-        F.sequence(F.lit(1), F.ceil(mean + root * 8 + 8)),
-        search(F.lit(0).cast("long"), F.exp(-mean), uniform(key)),
-        lambda at, count: F.when(
-            at["rest"] > 0, search(count, at["chance"] * mean / count, at["rest"])
-        ).otherwise(at),
-    )["count"]
-    return F.when(mean < _LARGE_POISSON_MEAN, inverted).otherwise(
-        F.greatest(F.floor(expansion), F.lit(0))
-    )
+def binomial(n_draws: Column, chance: Column, key: Column) -> Column:
+    """How many of ``n_draws`` succeed, by the normal approximation, which suits large counts."""
+    mean = n_draws * chance
+    count = F.floor(mean + normal(key) * F.sqrt(mean * (1 - chance)) + 0.5)
+    return F.least(F.greatest(count, F.lit(0)), n_draws)
 
 
 def drawn_percentiles(

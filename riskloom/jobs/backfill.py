@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.periods import PERIODS_PER_PASS, outcomes_by_period, period_groups
 from riskloom.operators.returns import market_history, symbol_returns
-from riskloom.operators.skew import join_lookup
-from riskloom.sources.versioned import AppendTable
+from riskloom.sources.keyed_table import KeyedTable
 
 _OUTCOMES = (
     "period_id long, portfolio_id long, n_losers long, n_dates long,"
@@ -28,22 +27,16 @@ def backfill_outcomes(
 ) -> DataFrame:
     """Compute the periods that ``output`` lacks, and those in ``redo``. Returns all its outcomes.
 
-    A pass writes its outcomes and then the list of its periods, which also records periods without
-    any outcome. A period's rows are those of the last pass that lists it.
+    Each pass replaces the rows of its own periods. With them it stores one row without a portfolio
+    per period, which marks the period as finished even if it has no outcomes.
     """
-    spark = portfolios.sparkSession
-    outcomes = AppendTable(spark, f"{output}/outcomes", _OUTCOMES)
-    finished = AppendTable(spark, f"{output}/finished_periods", "period_id long")
+    table = KeyedTable(portfolios.sparkSession, f"{output}/outcomes", _OUTCOMES, ["period_id"])
     history = cache(lambda: market_history(symbol_returns(quotes)))
-
-    kept = finished.read().where(~F.col("period_id").isin(*redo))
-    for group in period_groups(periods.join(kept, "period_id", "left_anti"), periods_per_pass):
-        version = finished.next_version()
-        outcomes.write(outcomes_by_period(portfolios, history(), group), version)
-        in_group = F.col("period_id").isin(*(period.period_id for period in group))
-        finished.write(periods.where(in_group), version)
-
-    passes = finished.versions()
-    last = finished.read_versions(passes).groupBy("period_id").agg(F.max("version").alias("version"))
-    current = join_lookup(outcomes.read_versions(passes), last, ["period_id", "version"], "left_semi")
-    return current.drop("version")
+    period_id, is_mark = F.col("period_id"), F.col("portfolio_id").isNull()
+
+    finished = table.read().where(is_mark & ~period_id.isin(*redo))
+    for group in period_groups(periods.join(finished, "period_id", "left_anti"), periods_per_pass):
+        marks = periods.where(period_id.isin(*(period.period_id for period in group)))
+        outcomes = outcomes_by_period(portfolios, history(), group)
+        table.upsert(outcomes.unionByName(marks, allowMissingColumns=True))
+    return table.read().where(~is_mark)

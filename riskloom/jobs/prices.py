@@ -15,8 +15,8 @@ from riskloom.operators.returns import (
     standing_prices,
     stored_closes,
 )
+from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import BAR_COLUMNS, TABLES
-from riskloom.sources.versioned import KeyedTable
 from riskloom.workspace import checkpoint
 
 _UPDATES = TABLES["price_updates"]
@@ -35,8 +35,9 @@ class PriceStore:
 
     def start_from(self, prices: DataFrame) -> None:
         """Fill a new store with the standing stored prices. An existing one is left as it is."""
-        untouched = dict.fromkeys(UPDATE_ORDER, F.lit(None))
-        self._bars.upsert(standing_prices(prices).withColumns(untouched), version=0)
+        if not self._bars.exists():
+            untouched = dict.fromkeys(UPDATE_ORDER, F.lit(None))
+            self._bars.upsert(standing_prices(prices).withColumns(untouched))
 
     def merge(self, updates: DataFrame) -> None:
         """Write those of a batch's updates that are newer than what their key holds."""
@@ -45,7 +46,8 @@ class PriceStore:
         stored = self._bars.read().where(F.col("update_id").isNotNull())
         stamps = stored.select(*SYMBOL_DAY, F.struct(*UPDATE_ORDER).alias("stamp"))
         is_newer = F.col("stamp").isNull() | (F.struct(*UPDATE_ORDER) > F.col("stamp"))
-        self._bars.upsert(newest_updates(updates).join(stamps, list(SYMBOL_DAY), "left").where(is_newer))
+        candidates = newest_updates(updates).join(stamps, list(SYMBOL_DAY), "left")
+        self._bars.upsert(candidates.where(is_newer))
 
     def prices(self) -> DataFrame:
         return self._bars.read().drop("quoted_at")
@@ -54,7 +56,9 @@ class PriceStore:
         return self._invalid.read()
 
 
-def upsert_prices(prices: DataFrame, updates: DataFrame, output: str, n_batches: int = 3) -> DataFrame:
+def upsert_prices(
+    prices: DataFrame, updates: DataFrame, output: str, n_batches: int = 3
+) -> DataFrame:
     """Merge the feed, in order of arrival, into the :class:`PriceStore` at ``output``."""
     store = PriceStore(prices.sparkSession, output)
     store.start_from(prices)
@@ -92,7 +96,8 @@ def refresh_returns(
     key = list(SYMBOL_DAY)
     table = returns_table(prices.sparkSession, output)
     old_closes = stored_closes(prices)
-    table.upsert(daily_returns(old_closes), version=0)
+    if not table.exists():
+        table.upsert(daily_returns(old_closes))
 
     revised = checkpoint(newest_updates(updates, ["close_price"]).drop(*UPDATE_ORDER))
     unrevised = old_closes.join(revised, "symbol", "left_semi").join(revised, key, "left_anti")
@@ -101,7 +106,8 @@ def refresh_returns(
         daily_returns(unrevised.unionByName(revised))
         .join(table.read().withColumnRenamed("pct_change", "old_pct_change"), key, "left")
         .where(old.isNull() | (F.abs(new - old) > tolerance_pct))
-        .select(*key, F.when(old.isNull(), "insert").otherwise("update").alias("change_type"), old, new)
+        .withColumn("change_type", F.when(old.isNull(), "insert").otherwise("update"))
+        .select(*key, "change_type", old, new)
     )
     if not changes.isEmpty():
         table.upsert(changes)

@@ -6,21 +6,19 @@ from pyspark.sql.types import StructType
 
 from riskloom.operators.returns import quotes_from_prices, usable_quotes
 from riskloom.operators.skew import join_lookup
-from riskloom.sources.folders import replacing
-from riskloom.sources.lines import accepted, rejected, scan_lines, without_accepted_text
+from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.lines import accepted, rejected, without_accepted_text
 from riskloom.sources.price_files import scan_prices
 from riskloom.sources.quote_files import (
-    parse_quote_lines,
     read_written_quotes,
     rejected_quote_lines,
+    scan_quotes,
     write_quotes,
 )
-from riskloom.sources.schemas import QUOTE_FILE, REJECTED_LINES
-from riskloom.sources.versioned import AppendTable
+from riskloom.sources.schemas import FILE_STAMPS, QUOTE_FILE, REJECTED_LINES
+from riskloom.sources.versions import Versions, writer
 from riskloom.workspace import checkpoint
 
-_FILE_IDENTITY = ["file_path", "file_size", "modified_at"]
-
 
 class RejectedLinesError(ValueError):
     """A strict load found lines that it cannot use."""
@@ -29,24 +27,26 @@ class RejectedLinesError(ValueError):
 def prepare_quotes(spark: SparkSession, price_folder: str, output: str) -> DataFrame:
     """Turn a folder of raw price files into quote files with symbol and daily percent change.
 
-    Writes ``quotes/ticker=SYMBOL`` and the unusable lines, ``rejected_prices``, under ``output``,
-    replacing those of an earlier run. Returns the quotes as the files hold them.
+    Writes the unusable lines, ``rejected_prices``, and then ``quotes`` as a version of ``output``
+    that replaces all earlier ones. Returns the quotes as the files hold them.
     """
-    parsed = checkpoint(
-        without_accepted_text(scan_prices(spark, price_folder)).drop(*_FILE_IDENTITY)
-    )
-    replacing(rejected(parsed)).parquet(f"{output}/rejected_prices")
-    write_quotes(quotes_from_prices(accepted(parsed)), f"{output}/quotes")
-    return read_written_quotes(spark, f"{output}/quotes")
+    lines = without_accepted_text(scan_prices(spark, price_folder))
+    parsed = checkpoint(lines.drop("file_size", "modified_at"))
+    version = Versions(spark, output).new(since=0)
+    writer(rejected(parsed)).parquet(f"{version}/rejected_prices")
+    write_quotes(quotes_from_prices(accepted(parsed)), f"{version}/quotes")
+    return read_written_quotes(spark, output)
 
 
 def export_quote_files(quotes: DataFrame, output: str) -> DataFrame:
-    """Write usable quotes to ``quotes/ticker=SYMBOL`` under ``output``, and describe the files.
+    """Write usable quotes as per-ticker files under ``output``, and describe each ticker's files.
 
-    Only the tickers in ``quotes`` are replaced, so one can be exported again on its own.
+    The new files replace only those of the tickers in ``quotes``, so one ticker can be exported
+    again on its own.
     """
-    write_quotes(usable_quotes(quotes), f"{output}/quotes", keep_other_tickers=True)
-    written = read_written_quotes(quotes.sparkSession, f"{output}/quotes")
+    spark = quotes.sparkSession
+    write_quotes(usable_quotes(quotes), f"{Versions(spark, output).new()}/quotes")
+    written = read_written_quotes(spark, output)
     return written.groupBy("symbol").agg(
         F.count("*").alias("n_rows"),
         F.min("trade_date").alias("first_date"),
@@ -58,50 +58,44 @@ def export_quote_files(quotes: DataFrame, output: str) -> DataFrame:
 
 
 class QuoteStore:
-    """A quote table that quote files are loaded into, with its rejected lines beside it.
+    """A quote table that quote files are loaded into, with the rejected lines beside it.
 
-    A file that was loaded before is passed over. If its size or time has changed, it is loaded again
-    and its new rows take the place of the old ones. A load counts once its list of files is written.
+    A file that was loaded before is passed over. If its size or time has changed, it is loaded
+    again and its new rows take the place of the old ones.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        traced = StructType(list(QUOTE_FILE)).add("file_path", "string")
-        self._quotes = AppendTable(spark, f"{folder}/quotes", traced)
-        self._rejected = AppendTable(spark, f"{folder}/rejected_quotes", REJECTED_LINES)
-        self._files = AppendTable(
-            spark, f"{folder}/loaded_files", "file_path string, file_size long, modified_at timestamp"
-        )
+        traced, by_file = StructType([*QUOTE_FILE, FILE_STAMPS["file_path"]]), ["file_path"]
+        self._quotes = KeyedTable(spark, f"{folder}/quotes", traced, by_file)
+        self._rejected = KeyedTable(spark, f"{folder}/rejected_quotes", REJECTED_LINES, by_file)
+        self._files = KeyedTable(spark, f"{folder}/loaded_files", FILE_STAMPS, by_file)
 
     def load(self, path: str, strict: bool = False) -> None:
-        """Load a quote file, folder or pattern. If ``strict``, one bad line stops the whole load."""
-        load = self._files.next_version()
-        lines = scan_lines(self.spark, path).drop("block", "position")
-        unseen = join_lookup(lines, self._files.read(), _FILE_IDENTITY, "left_anti")
-        parsed = checkpoint(without_accepted_text(parse_quote_lines(unseen)))
+        """Load a quote file, folder or pattern. If ``strict``, one bad line stops the load."""
+        lines = without_accepted_text(scan_quotes(self.spark, path)).drop("block", "position")
+        parsed = checkpoint(join_lookup(lines, self._files.read(), FILE_STAMPS.names, "left_anti"))
         faulty = rejected_quote_lines(parsed)
-        self._rejected.write(faulty, load)
-        if strict and not faulty.isEmpty():
-            raise RejectedLinesError(
-                f"{faulty.count()} lines were rejected; see version {load} of {self._rejected.folder}"
-            )
-        self._quotes.write(accepted(parsed), load)
-        self._files.write(parsed.select(*_FILE_IDENTITY).distinct(), load)
+        self._rejected.upsert(faulty)
+        if strict and (n_faulty := faulty.count()):
+            quarantine = self._rejected.versions.folder
+            raise RejectedLinesError(f"{n_faulty} lines were rejected; see {quarantine}")
+
+        # Each file also gets a row without a quote, so that it replaces its old rows in any case.
+        files = parsed.select(*FILE_STAMPS.names).distinct()
+        self._quotes.upsert(accepted(parsed).unionByName(files, allowMissingColumns=True))
+        self._files.upsert(files)
 
     def quotes(self) -> DataFrame:
-        loads = self._files.versions()
-        rows = self._quotes.read_versions(loads)
-        if len(loads) > 1:
-            files = self._files.read_versions(loads)
-            current = files.groupBy("file_path").agg(F.max("version").alias("version"))
-            rows = join_lookup(rows, current, ["file_path", "version"], "left_semi")
-        return rows.select(*QUOTE_FILE.names)
+        return self._quotes.read().where(F.col("symbol").isNotNull()).drop("file_path")
 
     def rejected_lines(self) -> DataFrame:
         return self._rejected.read()
 
 
-def load_quote_files(spark: SparkSession, path: str, output: str, strict: bool = False) -> DataFrame:
+def load_quote_files(
+    spark: SparkSession, path: str, output: str, strict: bool = False
+) -> DataFrame:
     """Load quote files into the :class:`QuoteStore` at ``output`` and return all its quotes."""
     store = QuoteStore(spark, output)
     store.load(path, strict)

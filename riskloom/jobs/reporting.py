@@ -1,8 +1,8 @@
 """The main job: from quote or price files to a text report on every portfolio.
 
-Under its output folder, ``status`` has a row per portfolio with its outcomes or the reason why it
-has none, and ``report`` has the text. The report is written last, so a finished report means a
-finished run.
+A run writes a new version of its output folder. There ``status`` has a row per portfolio with its
+outcomes or the reason why it has none, and ``report`` has the text. The report is written last, so
+a run that stops leaves none that looks finished.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,6 @@ from riskloom.jobs.quotes import prepare_quotes
 from riskloom.operators.outcomes import assess_portfolios, portfolio_status, report_lines
 from riskloom.operators.resampling import SEED, TRIALS
 from riskloom.operators.returns import market_history, symbol_returns
-from riskloom.sources.folders import is_finished, replacing, retract
 from riskloom.sources.lines import without_accepted_text
 from riskloom.sources.quote_files import (
     project_returns,
@@ -20,6 +19,7 @@ from riskloom.sources.quote_files import (
     scan_quotes,
 )
 from riskloom.sources.reports import write_report
+from riskloom.sources.versions import Versions, writer
 from riskloom.workspace import checkpoint
 
 _STATUS = (
@@ -43,17 +43,18 @@ def risk_report(
     ``overwrite`` is set.
     """
     spark = portfolios.sparkSession
-    if is_finished(spark, f"{output}/report") and not overwrite:
+    versions = Versions(spark, output)
+    if versions.latest("report") and not overwrite:
         raise FileExistsError(f"{output} holds a finished report; set overwrite to replace it.")
     parsed = checkpoint(
         without_accepted_text(scan_quotes(spark, quote_path)).select(
-            "file_name", "line_text", "status", "trade_date", "symbol", "pct_change"
+            "file_path", "file_name", "line_text", "status", "trade_date", "symbol", "pct_change"
         )
     )
-    retract(spark, f"{output}/report")
-    replacing(rejected_quote_lines(parsed)).parquet(f"{output}/rejected_quotes")
-    _assess_and_report(project_returns(parsed), portfolios, output, trials, seed)
-    return report_lines(read_status(spark, output))
+    version = versions.new()
+    writer(rejected_quote_lines(parsed)).parquet(f"{version}/rejected_quotes")
+    _assess_and_report(project_returns(parsed), portfolios, version, trials, seed)
+    return report_lines(read_status(spark, version))
 
 
 def prices_to_report(
@@ -71,24 +72,36 @@ def prices_to_report(
     Set ``overwrite`` to redo all, as is needed when the input or the parameters have changed.
     """
     spark = portfolios.sparkSession
-    if overwrite or not is_finished(spark, f"{output}/quotes"):
-        retract(spark, f"{output}/quotes")
-        retract(spark, f"{output}/report")
-        quotes = prepare_quotes(spark, price_folder, output)
+    versions = Versions(spark, output)
+
+    def is_done(part: str, after: str) -> bool:
+        written, before = versions.latest(part), versions.latest(after)
+        return bool(written and before) and written.number >= before.number
+
+    if is_done("quotes", after="rejected_prices") and not overwrite:
+        quotes = read_written_quotes(spark, output)
     else:
-        quotes = read_written_quotes(spark, f"{output}/quotes")
-    if not is_finished(spark, f"{output}/report"):
-        _assess_and_report(quotes, portfolios, output, trials, seed)
-    return read_status(spark, output).drop("total_amount")
+        quotes = prepare_quotes(spark, price_folder, output)
+    if not is_done("report", after="quotes"):
+        _assess_and_report(quotes, portfolios, versions.new(), trials, seed)
+    return read_status(spark, current_report(spark, output)).drop("total_amount")
+
+
+def current_report(spark: SparkSession, output: str) -> str:
+    """The version of ``output`` that holds its latest finished ``report`` and ``status``."""
+    version = Versions(spark, output).latest("report")
+    if version is None:
+        raise FileNotFoundError(f"{output} holds no finished report.")
+    return version.path
 
 
-def read_status(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(_STATUS).parquet(f"{output}/status")
+def read_status(spark: SparkSession, version: str) -> DataFrame:
+    return spark.read.schema(_STATUS).parquet(f"{version}/status")
 
 
 def _assess_and_report(
-    quotes: DataFrame, portfolios: DataFrame, output: str, trials: int | None, seed: int
+    quotes: DataFrame, portfolios: DataFrame, version: str, trials: int | None, seed: int
 ) -> None:
     assessed = assess_portfolios(portfolios, market_history(symbol_returns(quotes)), trials, seed)
-    replacing(portfolio_status(portfolios, assessed)).parquet(f"{output}/status")
-    write_report(report_lines(read_status(quotes.sparkSession, output)), f"{output}/report")
+    writer(portfolio_status(portfolios, assessed)).parquet(f"{version}/status")
+    write_report(report_lines(read_status(quotes.sparkSession, version)), f"{version}/report")

@@ -36,9 +36,9 @@ def var_confidence_interval(days: DataFrame, replicates: int = 1000, seed: int =
         worst, low, high = np.array(list(map(interval, *arguments))).T
         return dict(portfolio_id=batch["portfolio_id"], p05_bp=worst, low_bp=low, high_bp=high)
 
-    ranked = ranked_changes(days).withColumns(
-        {"rank": rank_of(WORST, F.col("n_dates")), "key": draw_key(seed, "interval", "portfolio_id")}
-    )
+    key = draw_key(seed, "interval", "portfolio_id")
+    rank = rank_of(WORST, F.col("n_dates"))
+    ranked = ranked_changes(days).withColumns({"rank": rank, "key": key})
     return map_slices(ranked, compute, "portfolio_id long, p05_bp long, low_bp long, high_bp long")
 
 

@@ -52,7 +52,8 @@ def return_distributions(history: SeriesTable, min_dates: int = 20) -> DataFrame
     return map_slices(
         counted.where(F.col("n_dates") >= min_dates).drop("counts"),
         compute,
-        "symbol string, n_dates long, centre_pct double, scale_pct double, degrees_of_freedom double",
+        "symbol string, n_dates long, centre_pct double, scale_pct double,"
+        " degrees_of_freedom double",
     )
 
 

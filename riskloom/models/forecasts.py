@@ -46,7 +46,8 @@ def next_day_var_model(
         .select("symbol", nearest_rank(F.col("ascending"), WORST).alias("baseline_pct"))
     )
     fit_worst_case_model(days.where(is_training)).save(model_path)
-    scored = PipelineModel.load(model_path).transform(days.where(~is_training).join(baselines, "symbol"))
+    held_out = days.where(~is_training).join(baselines, "symbol")
+    scored = PipelineModel.load(model_path).transform(held_out)
     return scored.select("symbol", "trade_date", "return_pct", "baseline_pct", "forecast_pct")
 
 
@@ -107,13 +108,15 @@ def fit_worst_case_model(days: DataFrame) -> PipelineModel:
     precision = F.pow(F.col("mean_all") + 0.1, -2)
     sizes = Pipeline(stages=stages).fit(training.withColumn("precision", precision))
     size = f"greatest(prediction, {_SMALLEST_MOVE_PCT}D)"
-    relative = sizes.transform(training).selectExpr(f"return_pct / {size} AS multiple")
-    (multiple,) = relative.approxQuantile("multiple", [WORST], 0.0005)
-    return PipelineModel([*sizes.stages, *_by_formula(f"{multiple}D * {size} AS forecast_pct").stages])
+    # On a grid of thousandths the exact percentile needs only a bounded histogram.
+    on_grid = F.expr(f"floor(1000 * least(greatest(return_pct / {size}, -20), 20))")
+    multiple = sizes.transform(training).agg(F.percentile(on_grid, WORST) / 1000).collect()[0][0]
+    scaling = _by_formula(f"{multiple}D * {size} AS forecast_pct")
+    return PipelineModel([*sizes.stages, *scaling.stages])
 
 
 def next_month_gainer_model(returns: DataFrame, cutoff: date, model_path: str) -> DataFrame:
-    """The ``probability`` that a symbol gains in each month from ``cutoff``, a month's first day, on.
+    """The ``probability`` that a symbol gains in each month that starts on or after ``cutoff``.
 
     A logistic regression weighs the month before against the symbol's whole record. The model is
     saved to the new folder ``model_path`` and scored from there.

@@ -85,7 +85,8 @@ def _fit_factors(history: SeriesTable, calendar: np.ndarray) -> np.ndarray:
         loadings = _loadings(values, known, factors)
         unexplained = ((values - loadings @ factors.T) ** 2 * known).sum(axis=1, keepdims=True)
         precision = (known.sum(axis=1, keepdims=True) + _PRIOR_DAYS) / (unexplained + _PRIOR_DAYS)
-        return np.hstack([values.T @ (loadings * precision), known.T @ (_outer(loadings) * precision)])
+        targets, grams = values.T @ (loadings * precision), known.T @ (_outer(loadings) * precision)
+        return np.hstack([targets, grams])
 
     sums = sum_slices(history.rows, normal_equations)
     return _ridge(sums[:, n_factors:], sums[:, :n_factors], penalty=1)

@@ -114,4 +114,4 @@ def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _spread(rows: DataFrame) -> DataFrame:
     """Use every core, by the first column: the work per row is far more than its size suggests."""
-    return rows.repartition(task_count(rows.sparkSession), rows.columns[0])
+    return rows.repartition(task_count(rows.sparkSession), F.xxhash64(rows.columns[0]))

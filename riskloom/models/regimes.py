@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.quantiles import CASE_VALUES, CASES, middle
+from riskloom.functions.quantiles import CASE_VALUES, CASES, middle, sorted_array
 from riskloom.operators.outcomes import case_values
 from riskloom.operators.resampling import portfolio_risk
 from riskloom.operators.series import SeriesTable, unpack
@@ -28,7 +28,7 @@ def market_regimes(history: SeriesTable) -> DataFrame:
     """
     sizes = F.array_remove(F.transform("returns", lambda value: F.abs(value)), 0.0)
     moving = history.rows.where(F.exists("returns", lambda value: value != 0))
-    scaled = moving.withColumn("sizes", F.sort_array(F.array_compact(sizes))).withColumn(
+    scaled = moving.withColumn("sizes", sorted_array(sizes)).withColumn(
         "typical", middle(F.col("sizes"))
     )
     size = F.least(F.abs("return_pct") / F.col("typical"), F.lit(_LARGEST_MOVE))

@@ -5,7 +5,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import record
 from riskloom.functions.quantiles import BEST, LIKELY, WORST, nearest_rank, sorted_values
 from riskloom.workspace import checkpoint
 
@@ -59,41 +58,40 @@ def _settle(
 
     An empty group is started anew at the point that lies farthest from any centre.
     """
-    found = _regroup(points, record(distance=F.lit(0.0), group=group), group)
+    found = _regroup(points.withColumns({"group": group, "distance": F.lit(0.0)}), group)
     means, fresh = {row["group"]: row["mean"] for row in found}, {}
     for _ in range(_MOST_PASSES):
-        nearest = _nearest(means | fresh)
-        found = _regroup(points, nearest, group)
-        distance, farthest = max(row["farthest"] for row in found)
+        nearest, distance = _nearest(means | fresh)
+        assigned = points.withColumns({"group": nearest, "distance": distance})
+        found = _regroup(assigned, group)
+        can_split = max(row["reach"] for row in found) >= _SAME_POINT
         moved_share = sum(row["n_moved"] for row in found) / sum(row["size"] for row in found)
-        all_groups_used = len(means) == n_groups or (not fresh and distance < _SAME_POINT)
+        all_groups_used = len(means) == n_groups or not (fresh or can_split)
         if all_groups_used and moved_share <= unsettled_share:
             break
-        group, means = nearest["group"], {row["group"]: row["mean"] for row in found}
-        unused = set(range(1, n_groups + 1)) - set(means)
-        fresh = {min(unused): farthest} if unused and distance >= _SAME_POINT else {}
+        group, means, fresh = nearest, {row["group"]: row["mean"] for row in found}, {}
+        if can_split and (unused := set(range(1, n_groups + 1)) - set(means)):
+            farthest = assigned.orderBy(F.desc("distance"), "symbol").select(*_AXES).first()
+            fresh = {min(unused): list(farthest)}
     return group, means
 
 
-def _nearest(centres: Mapping[int, Sequence[float]]) -> Column:
-    """The ``group`` whose centre is nearest to a point, and the squared ``distance`` to it."""
+def _nearest(centres: Mapping[int, Sequence[float]]) -> tuple[Column, Column]:
+    """The group whose centre is nearest to a point, and the squared distance to it."""
+    distances = {
+        group: " + ".join(f"pow({axis} - {at}D, 2)" for axis, at in zip(_AXES, centre, strict=True))
+        for group, centre in sorted(centres.items())
+    }
+    least = f"array_min(array({', '.join(distances.values())}))"
+    choices = " ".join(f"WHEN {distance} THEN {group}" for group, distance in distances.items())
+    return F.expr(f"CASE {least} {choices} END"), F.expr(least)
 
-    def distance(centre: Sequence[float]) -> Column:
-        return sum(F.pow(F.col(axis) - at, 2) for axis, at in zip(_AXES, centre, strict=True))
 
-    options = (record(distance=distance(at), group=F.lit(group)) for group, at in centres.items())
-    return F.array_min(F.array(*options))
-
-
-def _regroup(points: DataFrame, nearest: Column, previous: Column) -> list[Row]:
-    return (
-        points.select(*_AXES, nearest.alias("nearest"), previous.alias("previous"))
-        .groupBy(F.col("nearest.group").alias("group"))
-        .agg(
-            F.count("*").alias("size"),
-            F.array(*map(F.avg, _AXES)).alias("mean"),
-            F.count_if(F.col("nearest.group") != F.col("previous")).alias("n_moved"),
-            F.max(F.struct("nearest.distance", F.array(*_AXES))).alias("farthest"),
-        )
-        .collect()
+def _regroup(assigned: DataFrame, previous: Column) -> list[Row]:
+    summaries = assigned.groupBy("group").agg(
+        F.count("*").alias("size"),
+        F.array(*map(F.avg, _AXES)).alias("mean"),
+        F.count_if(F.col("group") != previous).alias("n_moved"),
+        F.max("distance").alias("reach"),
     )
+    return summaries.collect()

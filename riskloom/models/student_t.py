@@ -57,7 +57,7 @@ def normal_quantiles(levels: np.ndarray) -> np.ndarray:
 
 
 def _standard_quantiles(levels: np.ndarray, freedom: float) -> np.ndarray:
-    """With ``x = sqrt(v) * tan(angle)`` the density is ``cos(angle) ** (v - 1)`` on a finite range."""
+    """Integrates over ``angle = atan(x / sqrt(v))``, whose density is ``cos(angle) ** (v - 1)``."""
     edges = np.linspace(-math.pi / 2, math.pi / 2, 8193)
     mass = np.append(0, np.cos((edges[1:] + edges[:-1]) / 2) ** (freedom - 1)).cumsum()
     return math.sqrt(freedom) * np.tan(np.interp(levels, mass / mass[-1], edges))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.models import solvers
 from riskloom.models.matrices import flat_values, map_groups
-from riskloom.operators.allocation import portfolio_symbols, whole_lists
+from riskloom.operators.allocation import portfolio_symbols, whole_lists, with_lengths
 from riskloom.operators.book import Book
 from riskloom.operators.series import SeriesTable
 
@@ -68,12 +68,9 @@ def _optimise(
 ) -> DataFrame:
     """Run ``solve`` on each eligible portfolio; it gives a number or a vector for each column."""
     needed = F.greatest(F.lit(MIN_DATES), F.col("n_symbols") * DATES_PER_SYMBOL)
-    candidates = (
-        history.select(F.size("dates").alias("n_returns"))
-        .lookup(portfolio_symbols(portfolios).withColumn("n_needed", needed))
-        .where("n_returns >= n_needed")
-    )
-    series = Book.of(whole_lists(candidates), history).series_by_portfolio()
+    positions = with_lengths(portfolio_symbols(portfolios), history).withColumn("n_needed", needed)
+    candidates = whole_lists(positions.where("n_scenarios >= n_needed"))
+    series = Book.of(candidates, history.select("dates", "returns")).series_by_portfolio()
 
     def compute(portfolio: pa.RecordBatch) -> dict:
         days = flat_values(portfolio["dates"])

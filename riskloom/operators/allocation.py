@@ -82,6 +82,26 @@ def held_weights(
     return position_weights(positions, portfolios.join(sizes, "portfolio_id")).drop("amount")
 
 
+def allocation_drift(portfolios: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The trades that would take each funded portfolio from its lots to its equal allocation."""
+    keys = ["portfolio_id", "symbol"]
+    target, held = F.col("target_amount"), F.col("held_amount")
+    targets = equal_allocation(portfolios).select(*keys, F.col("amount").alias("target_amount"))
+    positions = position_weights(net_positions(holdings), portfolios)
+    status = F.when(held.isNull(), "not_held").when(target.isNull(), "not_listed").otherwise("held")
+    return (
+        targets.join(positions.select(*keys, F.col("amount").alias("held_amount")), keys, "full")
+        .select(*keys, status.alias("status"), target, held)
+        .fillna(0.0, ["target_amount", "held_amount"])
+        .withColumn("trade_amount", target - held)
+    )
+
+
+def with_lengths(positions: DataFrame, history: SeriesTable) -> DataFrame:
+    """The quoted positions, each with its symbol's ``n_scenarios`` dates."""
+    return history.select(F.size("dates").cast("long").alias("n_scenarios")).lookup(positions)
+
+
 def whole_lists(positions: DataFrame, *scope: str) -> DataFrame:
     """Keep the listed portfolios that still have a row for each of their ``n_symbols``."""
     n_left = F.count("*").over(Window.partitionBy("portfolio_id", *scope))

@@ -7,9 +7,15 @@ position's series. Positions stay spread over tasks, however wide their portfoli
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import array_total
+from riskloom.functions.arrays import array_mean, array_total, let
 from riskloom.functions.numeric import holding_value, to_basis_points
-from riskloom.functions.quantiles import WORST, lowest_share, nearest_rank, sorted_values
+from riskloom.functions.quantiles import (
+    WORST,
+    lowest_share,
+    nearest_rank,
+    sorted_array,
+    sorted_values,
+)
 from riskloom.operators.book import Book
 from riskloom.operators.returns import indexed_by_day, return_on
 from riskloom.operators.scenarios import portfolio_daily_returns
@@ -60,7 +66,7 @@ def incremental_var(book: Book) -> DataFrame:
     """How much each portfolio's value at risk would fall if one position were sold for cash."""
     without = F.zip_with("totals", "own", lambda total, own: total - own)
     return (
-        _own_changes(book)
+        _own_changes(book, _totals_with_var(book))
         .select("portfolio_id", "symbol", "var_bp", _var_bp(without).alias("var_without_bp"))
         .withColumn("incremental_bp", F.col("var_bp") - F.col("var_without_bp"))
     )
@@ -69,7 +75,7 @@ def incremental_var(book: Book) -> DataFrame:
 def diversification_benefit(book: Book) -> DataFrame:
     """The sum of the positions' separate values at risk against the portfolio's own."""
     return (
-        _own_changes(book)
+        _own_changes(book, _totals_with_var(book).drop("totals"))
         .select("portfolio_id", "var_bp", _var_bp(F.col("own")).alias("own_var_bp"))
         .groupBy("portfolio_id", "var_bp")
         .agg(F.sum("own_var_bp").alias("standalone_bp"))
@@ -77,6 +83,35 @@ def diversification_benefit(book: Book) -> DataFrame:
     )
 
 
+def volatility_contributions(book: Book) -> DataFrame:
+    """Split each portfolio's daily volatility among its positions; a hedge gets a negative part.
+
+    A position's part is its covariance with the portfolio over the portfolio's standard deviation,
+    so the parts add up to the whole. Portfolios whose days are all alike have no rows.
+    """
+
+    def centred_on(mean: Column) -> Column:
+        return F.transform("totals", lambda total: total - mean)
+
+    def covariance(values: str) -> Column:
+        products = F.zip_with(values, "centred", lambda one, other: one * other)
+        return array_total(products) / (F.size("centred") - 1)
+
+    totals = (
+        _daily_totals(book)
+        .where(F.array_min("totals") < F.array_max("totals"))
+        .withColumn("centred", let(array_mean(F.col("totals")), centred_on))
+        .withColumn("volatility_bp", 100 * F.sqrt(covariance("centred")))
+        .drop("totals")
+    )
+    contribution_bp = 100**2 * covariance("own") / F.col("volatility_bp")
+    return (
+        _own_changes(book, totals)
+        .select("portfolio_id", "symbol", "volatility_bp", contribution_bp.alias("contribution_bp"))
+        .withColumn("risk_share", F.col("contribution_bp") / F.col("volatility_bp"))
+    )
+
+
 def _on_lowest_days(book: Book, choice: Column) -> DataFrame:
     """Each position with ``tail``, the ``choice`` from its portfolio's ranked ``days``.
 
@@ -96,14 +131,18 @@ def _on_lowest_days(book: Book, choice: Column) -> DataFrame:
     return series.select(*positions.columns, tail_returns.alias("tail_returns"))
 
 
-def _own_changes(book: Book) -> DataFrame:
-    """Each position's ``own`` changes and its portfolio's ``totals`` on the complete dates."""
-    totals = SeriesTable.store(
-        pack(portfolio_daily_returns(book), ["portfolio_id"], totals="change_pct").withColumn(
-            "var_bp", _var_bp(F.col("totals"))
-        ),
-        ["portfolio_id"],
-    )
+def _daily_totals(book: Book) -> DataFrame:
+    """One row per portfolio with its ``totals``, its percent changes on its complete ``dates``."""
+    return pack(portfolio_daily_returns(book), ["portfolio_id"], totals="change_pct")
+
+
+def _totals_with_var(book: Book) -> DataFrame:
+    return _daily_totals(book).withColumn("var_bp", _var_bp(F.col("totals")))
+
+
+def _own_changes(book: Book, portfolios: DataFrame) -> DataFrame:
+    """Each position with its portfolio's packed row and its ``own`` changes on that row's dates."""
+    totals = SeriesTable.store(portfolios, ["portfolio_id"])
     series = book.with_history(indexed_by_day(book.history.rows)).series()
     own = F.transform(
         "dates", lambda date: F.col("weight") * F.coalesce(return_on(date), F.lit(0.0))
@@ -112,4 +151,4 @@ def _own_changes(book: Book) -> DataFrame:
 
 
 def _var_bp(changes_pct: Column) -> Column:
-    return -to_basis_points(nearest_rank(F.sort_array(F.array_compact(changes_pct)), WORST))
+    return -to_basis_points(nearest_rank(sorted_array(changes_pct), WORST))

@@ -72,9 +72,7 @@ class Book:
 
     def series(self) -> DataFrame:
         """Each quoted position with its symbol's arrays, spread evenly over tasks."""
-        positions = self.positions
-        if self.history.fits_broadcast:
-            positions = positions.repartition(self.tasks, "portfolio_id", "symbol")
+        positions = self.history.spread(self.positions, self.n_positions, "portfolio_id", "symbol")
         return self.history.attach(positions, self.n_positions, "portfolio_id")
 
     def series_by_portfolio(self) -> DataFrame:
@@ -85,7 +83,7 @@ class Book:
 
         def gathered(rows: DataFrame) -> DataFrame:
             return rows.repartition(self.tasks, "portfolio_id").sortWithinPartitions(
-                "portfolio_id", *reversed(self.history.keys)
+                "portfolio_id", *self.history.scope, "symbol"
             )
 
         if self.history.fits_broadcast:
@@ -102,7 +100,7 @@ class Book:
         The result also has ``n_symbols``, the ``n_rows`` quotes of the date and the ``carry``
         columns, which must be alike for a portfolio's positions.
         """
-        keys = ["portfolio_id", *self.history.keys[1:], *carry, "n_symbols", "trade_date"]
+        keys = ["portfolio_id", *self.history.scope, *carry, "n_symbols", "trade_date"]
         sums = [F.sum(term).alias(name) for name, term in {"n_rows": "n_rows", **terms}.items()]
         narrow, wide = self.split_by_width()
         days = _unfolded(narrow.series_by_portfolio()).groupBy(*keys).agg(*sums)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.quantiles import sorted_values
-from riskloom.operators.allocation import portfolio_symbols
+from riskloom.operators.allocation import portfolio_symbols, with_lengths
 from riskloom.operators.components import component_roots
 from riskloom.operators.returns import indexed_by_day, return_on
 from riskloom.operators.series import SeriesTable
@@ -15,15 +15,14 @@ PAIR = ("symbol_a", "symbol_b")
 _TILE_SIDE = 64
 
 
-def held_pairs(portfolios: DataFrame, symbols: DataFrame) -> DataFrame:
-    """The pairs of ``symbols`` that some portfolio lists together, with ``n_portfolios``.
+def held_pairs(positions: DataFrame) -> DataFrame:
+    """The pairs of symbols that some portfolio lists together, with ``n_portfolios``.
 
     These pairs are the result asked for, so no more are made than needed: copies of a list are
     counted and expanded once, and a long list is cut into tiles that separate tasks expand.
     """
     lists = (
-        join_lookup(portfolio_symbols(portfolios), symbols, ["symbol"])
-        .groupBy("portfolio_id")
+        positions.groupBy("portfolio_id")
         .agg(sorted_values("symbol").alias("symbols"))
         .groupBy("symbols")
         .agg(F.count("*").alias("n_copies"))
@@ -40,7 +39,7 @@ def held_pairs(portfolios: DataFrame, symbols: DataFrame) -> DataFrame:
             F.slice("symbols", F.col("start_a"), _TILE_SIDE).alias("side_a"),
             F.slice("symbols", F.col("start_b"), _TILE_SIDE).alias("side_b"),
         )
-        .repartition(task_count(portfolios.sparkSession), "side_a", "side_b")
+        .repartition(task_count(positions.sparkSession), "side_a", "side_b")
         .select("n_copies", "side_b", F.explode("side_a").alias("symbol_a"))
         .select("n_copies", "symbol_a", F.explode("side_b").alias("symbol_b"))
         .where("symbol_a < symbol_b")
@@ -59,7 +58,7 @@ def over_common_dates(pairs: DataFrame, history: SeriesTable, **aggregates: Colu
     n_pairs = numbered.count()
     first = history.select("dates", "returns").with_suffix("_a")
     second = indexed_by_day(history.rows).with_suffix("_b")
-    spread = numbered.select("pair_no", *PAIR).repartition(history.tasks_for(n_pairs), "pair_no")
+    spread = first.spread(numbered.select("pair_no", *PAIR), n_pairs, "pair_no")
     measured = (
         second.attach(first.attach(spread, n_pairs, "pair_no"), n_pairs, "pair_no")
         .select("*", F.posexplode("dates_a").alias("day", "trade_date"))
@@ -79,11 +78,11 @@ def held_pair_correlations(
     portfolios: DataFrame, history: SeriesTable, min_dates: int = 20
 ) -> DataFrame:
     """Covariance and correlation of every two symbols that are listed together."""
-    long_enough = history.rows.where(F.size("dates") >= min_dates).select("symbol")
+    positions = with_lengths(portfolio_symbols(portfolios), history)
     covariance = F.covar_samp("return_a", "return_b")
     spread = F.stddev_samp("return_a") * F.stddev_samp("return_b")
     return over_common_dates(
-        held_pairs(portfolios, long_enough),
+        held_pairs(positions.where(F.col("n_scenarios") >= min_dates)),
         history,
         n_dates=F.count("*"),
         covariance=covariance,

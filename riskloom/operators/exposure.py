@@ -1,4 +1,4 @@
-"""What all portfolios together hold, and what it is worth."""
+"""What portfolios hold, what it is worth, and how quickly it could be sold."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -50,15 +50,59 @@ def symbol_exposure(holdings: DataFrame, prices: DataFrame) -> DataFrame:
             largest["portfolio_id"].alias("top_portfolio_id"),
         )
     )
-    turnovers = (
+    gross = F.col("long_amount") - F.col("short_amount")
+    return exposures.join(daily_turnover(prices), "symbol", "left").withColumn(
+        "days_to_trade", F.try_divide(gross, "daily_turnover")
+    )
+
+
+def daily_turnover(prices: DataFrame) -> DataFrame:
+    """The dollars that trade in each symbol on an average day."""
+    return (
         standing_prices(prices, ["close_price", "volume"])
         .where(is_positive(F.col("close_price")) & (F.col("volume") >= 0))
         .groupBy("symbol")
         .agg(F.avg(F.col("close_price") * F.col("volume")).alias("daily_turnover"))
     )
-    gross = F.col("long_amount") - F.col("short_amount")
-    return exposures.join(turnovers, "symbol", "left").withColumn(
-        "days_to_trade", F.try_divide(gross, "daily_turnover")
+
+
+def liquidation_days(
+    positions: DataFrame, prices: DataFrame, participation: float = 0.1
+) -> DataFrame:
+    """How long each portfolio takes to close if it trades a share of each symbol's turnover.
+
+    A one-day value at risk assumes that one day is enough. ``n_untraded`` counts the positions
+    without any turnover, which the other figures leave out.
+    """
+    size, days = F.abs("amount"), F.col("days")
+    capacity = F.nullif(F.col("daily_turnover") * participation, F.lit(0.0))
+    slowest = F.min(F.when(days.isNotNull(), F.struct(-days, "symbol")))
+    return (
+        join_lookup(positions, daily_turnover(prices), ["symbol"], "left")
+        .withColumn("days", size / capacity)
+        .groupBy("portfolio_id")
+        .agg(
+            F.count_if(days.isNull()).alias("n_untraded"),
+            F.max(days).alias("days_to_close"),
+            slowest["symbol"].alias("slowest_symbol"),
+            F.sum(F.when(days > 1, size - capacity).otherwise(0.0)).alias("left_after_one_day"),
+        )
+    )
+
+
+def portfolio_concentration(weights: DataFrame) -> DataFrame:
+    """How much of its total each portfolio has at stake, and on how few positions.
+
+    ``effective_positions`` is the number of equal positions that would be as concentrated.
+    """
+    size = F.abs("weight")
+    return weights.groupBy("portfolio_id").agg(
+        F.count("*").alias("n_positions"),
+        F.sum("weight").alias("net_weight"),
+        F.sum(size).alias("gross_weight"),
+        F.min(F.struct(-size, "symbol"))["symbol"].alias("largest_symbol"),
+        F.try_divide(F.max(size), F.sum(size)).alias("largest_share"),
+        F.try_divide(F.pow(F.sum(size), 2), F.sum(size * size)).alias("effective_positions"),
     )
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import is_losing, to_basis_points
 from riskloom.operators.allocation import portfolio_symbols
 from riskloom.operators.measures import NORMAL_95
-from riskloom.operators.resampling import trial_percentiles
 from riskloom.operators.returns import usable_quotes
 from riskloom.operators.skew import join_lookup
+from riskloom.operators.trials import trial_percentiles
+from riskloom.workspace import checkpoint
 
 _SPREAD = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -81,15 +82,17 @@ def market_returns(returns: DataFrame) -> DataFrame:
     return returns.groupBy("trade_date").agg(F.avg("return_pct").alias("market_pct"))
 
 
-def market_beta(returns: DataFrame, min_dates: int = 20) -> DataFrame:
-    """Each symbol's least-squares line on the market return, and the spread around it."""
+def market_beta(returns: DataFrame, index: DataFrame, min_dates: int = 20) -> DataFrame:
+    """Each symbol's least-squares line on the ``market_pct`` of an index, and the spread around it.
+
+    The index has one row per date, so it is broadcast.
+    """
     own, market = F.col("return_pct"), F.col("market_pct")
     beta = F.try_divide(F.covar_pop(own, market), F.var_pop(market))
     unexplained = F.greatest(F.var_pop(own) - beta * F.covar_pop(own, market), F.lit(0.0))
     n_dates = F.count("*")
     return (
-        # The market has one row per date.
-        returns.join(F.broadcast(market_returns(returns)), "trade_date")
+        returns.join(F.broadcast(index), "trade_date")
         .groupBy("symbol")
         .agg(
             n_dates.alias("n_dates"),
@@ -105,11 +108,12 @@ def market_beta(returns: DataFrame, min_dates: int = 20) -> DataFrame:
 
 def factor_model_var(weights: DataFrame, returns: DataFrame) -> DataFrame:
     """Normal value at risk from a one-factor model, which needs no dates common to the symbols."""
-    market_variance = market_returns(returns).agg(F.var_samp("market_pct")).scalar()
+    index = checkpoint(market_returns(returns))
+    market_variance = index.agg(F.var_samp("market_pct")).scalar()
     weight = F.col("weight")
     variance = F.pow("portfolio_beta", 2) * market_variance + F.col("specific_variance")
     return (
-        join_lookup(weights, market_beta(returns), ["symbol"], "left")
+        join_lookup(weights, market_beta(returns, index), ["symbol"], "left")
         .groupBy("portfolio_id")
         .agg(
             F.sum(weight * F.col("beta")).alias("portfolio_beta"),

@@ -21,6 +21,7 @@ from riskloom.functions.quantiles import (
     lowest_share,
     nearest_rank,
     rank_of,
+    sorted_array,
     sorted_values,
 )
 from riskloom.operators.resampling import ranked_changes
@@ -45,7 +46,8 @@ def value_at_risk(days: DataFrame, confidences: Sequence[int] = (95, 99)) -> Dat
     return (
         ranked_changes(days, ["portfolio_id", "total_amount"])
         .select("*", F.inline(F.array(*tails)))
-        .withColumns({"var_bp": -F.array_max("tail"), "shortfall_bp": 0 - array_mean(F.col("tail"))})
+        .withColumn("var_bp", -F.array_max("tail"))
+        .withColumn("shortfall_bp", 0 - array_mean(F.col("tail")))
         .select(
             "portfolio_id",
             "confidence",
@@ -110,12 +112,11 @@ def volatility_scaled_var(days: DataFrame, decay: float = 0.94) -> DataFrame:
     One pass over the days carries it along with the lowest standardised days so far.
     """
     changes = F.col("changes")
-    n_tail = rank_of(WORST, F.size(changes))
 
     def advance(state: Column, change: Column) -> Column:
         variance, lowest = state["variance"], state["lowest"]
         standardised = F.try_divide(change, F.sqrt(variance))
-        with_day = F.slice(F.sort_array(F.array_append(lowest, standardised)), 1, n_tail)
+        with_day = F.slice(F.sort_array(F.array_append(lowest, standardised)), 1, F.size(lowest))
         return record(
             variance=decay * variance + (1 - decay) * change * change,
             lowest=F.when(standardised < F.element_at(lowest, -1), with_day).otherwise(lowest),
@@ -123,7 +124,7 @@ def volatility_scaled_var(days: DataFrame, decay: float = 0.94) -> DataFrame:
 
     start = record(
         variance=array_mean(F.transform(changes, lambda change: F.pow(change, 2))),
-        lowest=F.array_repeat(F.lit(math.inf), n_tail),
+        lowest=F.array_repeat(F.lit(math.inf), rank_of(WORST, F.size(changes))),
     )
     volatility = F.sqrt("end.variance")
     return (
@@ -152,7 +153,7 @@ def multi_day_risk(days: DataFrame, horizon: int = 10) -> DataFrame:
         _in_date_order(days)
         .where(F.size("changes") >= horizon)
         .withColumn("factors", F.transform("changes", lambda bp: growth_factor(bp / 100)))
-        .withColumn("ascending", F.sort_array(F.array_compact(values)))
+        .withColumn("ascending", sorted_array(values))
         .select(
             "portfolio_id",
             F.size("ascending").cast("long").alias("n_stretches"),
@@ -169,6 +170,7 @@ def rolling_var(days: DataFrame, window: int = 250) -> DataFrame:
     """
     rank = math.ceil(window * Fraction(str(WORST)))
     block = math.isqrt(window)
+    block_starts = F.sequence(F.lit(window + 1), F.size("dates"), F.lit(block))
     first, span, offset = F.col("first"), F.col("span"), F.col("offset")
     shared = F.slice(span, block, window - block + 1)
     ends = F.slice(span, offset + 1, block - 1 - offset), F.slice(span, window + 1, offset)
@@ -176,7 +178,7 @@ def rolling_var(days: DataFrame, window: int = 250) -> DataFrame:
         _in_date_order(days)
         .where(F.size("dates") > window)
         .withColumn("changes", F.array_compact("changes"))
-        .withColumn("first", F.explode(F.sequence(F.lit(window + 1), F.size("dates"), F.lit(block))))
+        .withColumn("first", F.explode(block_starts))
         .select(
             "portfolio_id",
             F.slice("dates", first, block).alias("dates"),

@@ -38,11 +38,10 @@ def assess_portfolios(
     ``n_losers``, ``n_dates`` and three percentiles. The last four are null if no date is complete.
     A history with a scope, such as periods, gives such a row for each.
     """
-    scope = history.keys[1:]
-    keys = ["portfolio_id", *scope]
+    keys = ["portfolio_id", *history.scope]
     standings = symbol_risk(equal_allocation(portfolios), history, trials, seed)
     book = Book.of(
-        rebalance(standings, sell_fraction, scope).select(
+        rebalance(standings, sell_fraction, history.scope).select(
             *keys, "symbol", "n_symbols", "total_amount", "is_loser", "weight"
         ),
         history,

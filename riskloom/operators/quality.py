@@ -9,13 +9,15 @@ from riskloom.functions.quantiles import sorted_values
 from riskloom.functions.text import ticker_entries
 from riskloom.operators.allocation import holders_per_symbol, portfolio_symbols
 from riskloom.operators.book import Book
-from riskloom.operators.returns import SYMBOL_DAY, standing_prices, usable_quotes
-from riskloom.operators.scenarios import complete_dates, rows_per_date
+from riskloom.operators.measures import value_at_risk
+from riskloom.operators.returns import SYMBOL_DAY, market_history, standing_prices, usable_quotes
+from riskloom.operators.scenarios import complete_dates, portfolio_daily_returns, rows_per_date
 from riskloom.operators.series import SeriesTable
 from riskloom.sources.schemas import BAR_COLUMNS
 
 # Turns a median absolute deviation into the standard deviation of a normal distribution.
 _MAD_TO_STDDEV = 1.4826
+_FEWEST_DATES_TO_SCORE = 20
 
 _LINE_COUNTS = {
     "n_headers": "header",
@@ -158,21 +160,32 @@ def stale_price_runs(returns: DataFrame, min_days: int = 3) -> DataFrame:
     )
 
 
-def return_outliers(returns: DataFrame, limit: float = 6.0, min_dates: int = 20) -> DataFrame:
+def return_outliers(returns: DataFrame, limit: float = 6.0) -> DataFrame:
     """Returns more than ``limit`` robust standard deviations from their symbol's median."""
-    symbol, distance = Window.partitionBy("symbol"), F.col("distance")
-    score = F.try_divide(distance, _MAD_TO_STDDEV * F.median(F.abs(distance)).over(symbol))
-    return (
-        returns.select(
-            *SYMBOL_DAY,
-            "return_pct",
-            (F.col("return_pct") - F.median("return_pct").over(symbol)).alias("distance"),
-            F.count("*").over(symbol).alias("n_dates"),
-        )
-        .where(F.col("n_dates") >= min_dates)
-        .select(*SYMBOL_DAY, "return_pct", score.alias("score"))
-        .where(F.abs("score") > limit)
-    )
+    scored = _with_scores(returns.select(*SYMBOL_DAY, "return_pct"))
+    return scored.where(F.abs("score") > limit)
+
+
+def cleaned_returns(returns: DataFrame, limit: float = 6.0) -> DataFrame:
+    """Returns with repeated quotes averaged instead of summed, and without the outliers."""
+    averaged = {"return_pct": F.col("return_pct") / F.col("n_rows"), "n_rows": F.lit(1)}
+    scored = _with_scores(returns.withColumns(averaged))
+    return scored.where(F.col("score").isNull() | (F.abs("score") <= limit)).drop("score")
+
+
+def dirty_quote_impact(portfolios: DataFrame, holdings: DataFrame, returns: DataFrame) -> DataFrame:
+    """Each portfolio's 95 percent risk figures as reported, and from :func:`cleaned_returns`.
+
+    An outlier can be a real crash, so this shows where to look rather than which figure is right.
+    """
+    figures = ["n_dates", "var_bp", "shortfall_bp"]
+
+    def risk(history: DataFrame, prefix: str) -> DataFrame:
+        days = portfolio_daily_returns(Book.held(portfolios, holdings, market_history(history)))
+        named = (F.col(figure).alias(prefix + figure) for figure in figures)
+        return value_at_risk(days, [95]).select("portfolio_id", *named)
+
+    return risk(returns, "").join(risk(cleaned_returns(returns), "clean_"), "portfolio_id", "left")
 
 
 def adjustment_events(prices: DataFrame, tolerance_pct: float = 0.1) -> DataFrame:
@@ -233,6 +246,16 @@ def validate_portfolios(portfolios: DataFrame, history: SeriesTable) -> DataFram
     )
 
 
+def _with_scores(returns: DataFrame) -> DataFrame:
+    """Add each return's robust ``score``; null if its symbol has too few or too many alike."""
+    symbol, distance = Window.partitionBy("symbol"), F.col("distance")
+    from_median = F.col("return_pct") - F.median("return_pct").over(symbol)
+    is_scored = F.count("*").over(symbol) >= _FEWEST_DATES_TO_SCORE
+    score = F.try_divide(distance, _MAD_TO_STDDEV * F.median(F.abs(distance)).over(symbol))
+    measured = returns.withColumn("distance", F.when(is_scored, from_median))
+    return measured.withColumn("score", score).drop("distance")
+
+
 def _finding(problem: str, applies: Column, symbols: Column | None = None) -> Column:
     at_fault = F.array().cast("array<string>") if symbols is None else symbols
     return F.when(applies, record(problem=F.lit(problem), symbols=at_fault))

@@ -32,11 +32,11 @@ def loser_count(standings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return whole_lists(counted, *scope)
 
 
-def loser_weight(sell_fraction: Column | float) -> Column:
+def loser_weight(sell_fraction: float) -> Column:
     return (1 - sell_fraction) / F.col("n_symbols")
 
 
-def gainer_weight(sell_fraction: Column | float) -> Column:
+def gainer_weight(sell_fraction: float) -> Column:
     n_gainers = F.greatest(F.col("n_symbols") - F.col("n_losers"), F.lit(1))
     return (1 + sell_fraction * F.col("n_losers") / n_gainers) / F.col("n_symbols")
 

@@ -1,9 +1,8 @@
-"""Resampling history with replacement.
+"""Worst, most likely and best cases from resampling history with replacement.
 
-No operator here makes a row per trial. Trial tables carry how often each scenario was drawn, and
-the risk operators make only the draws that their percentiles depend on. ``trials=None`` gives the
-values that endless resampling would approach. Draws depend on the seed and on the portfolio, symbol
-and date they are for, never on row order or on other portfolios.
+Only the draws that a percentile depends on are made, so the trial count costs nothing.
+``trials=None`` gives the values that endless resampling would approach. Draws depend on the seed
+and on the portfolio and symbol they are for, never on row order or on other portfolios.
 """
 
 from collections.abc import Sequence
@@ -12,59 +11,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import is_losing, to_basis_points
-from riskloom.functions.quantiles import CASES, WORST, nearest_rank, sorted_values
-from riskloom.functions.variates import draw_key, drawn_percentiles, normal, poisson
-from riskloom.operators.book import Book
+from riskloom.functions.quantiles import CASES, WORST, nearest_rank, sorted_array, sorted_values
+from riskloom.functions.variates import binomial, draw_key, drawn_percentiles
+from riskloom.operators.allocation import with_lengths
 from riskloom.operators.series import SeriesTable
-from riskloom.operators.skew import join_lookup
+from riskloom.operators.skew import task_count
 
 TRIALS = 1_000_000
 SEED = 42
 
 
-def resample_rows(
-    positions: DataFrame, history: SeriesTable, trials: int = TRIALS, seed: int = SEED
-) -> DataFrame:
-    """Draw about ``trials`` times from each listed portfolio's pool of (symbol, date) scenarios.
-
-    Draws are a function of their key, so the totals come from a first pass that keeps nothing, and
-    a portfolio's scenarios never have to meet in one task.
-    """
-    book = Book.of(_with_pool_sizes(positions, history), history)
-    key = draw_key(seed, "rows", "portfolio_id", "symbol", "trade_date")
-
-    def draws(of: Book) -> DataFrame:
-        return _with_draws(of.position_days(), _per_scenario(trials, "n_pool"), key)
-
-    counted = join_lookup(book.positions, trial_count(draws(book)), ["portfolio_id"])
-    return draws(book.with_positions(counted))
-
-
-def resample_dates(days: DataFrame, trials: int = TRIALS, seed: int = SEED) -> DataFrame:
-    """Draw about ``trials`` whole days per portfolio, so that a day's returns stay together."""
-    portfolio = Window.partitionBy("portfolio_id")
-    pooled = days.withColumn("n_pool", F.count("*").over(portfolio))
-    key = draw_key(seed, "dates", "portfolio_id", "trade_date")
-    drawn = _with_draws(pooled, _per_scenario(trials, "n_pool"), key)
-    return drawn.withColumn("n_trials", F.sum("n_draws").over(portfolio))
-
-
-def trial_count(draws: DataFrame) -> DataFrame:
-    """How many trials each portfolio actually got."""
-    return draws.groupBy("portfolio_id").agg(F.sum("n_draws").alias("n_trials"))
-
-
-def trial_percentiles(draws: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Interpolated percentiles of ``change_bp`` in a trial table, each row ``n_draws`` times."""
-    cases = F.percentile("change_bp", list(CASES.values()), F.col("n_draws"))
-    return (
-        draws.groupBy(*keys)
-        .agg(F.sum("n_draws").alias("n_trials"), cases.alias("cases"))
-        .withColumns({name: F.round(value, 2) for name, value in _named_cases().items()})
-        .drop("cases")
-    )
-
-
 def symbol_risk(
     positions: DataFrame, history: SeriesTable, trials: int | None = TRIALS, seed: int = SEED
 ) -> DataFrame:
@@ -78,30 +34,28 @@ def symbol_risk(
     def worth(return_pct: Column) -> Column:
         return to_basis_points(return_pct / F.col("n_symbols"))
 
-    ranked = history.select(F.sort_array("returns").alias("ascending"))
+    ranked = history.select(sorted_array("returns").alias("ascending"))
     ascending = F.col("ascending")
     if trials is None:
-        limits = ranked.rows.select(
-            *history.keys,
+        limits = ranked.select(
             F.size(ascending).cast("long").alias("n_scenarios"),
             *(nearest_rank(ascending, p).alias(name) for name, p in CASES.items()),
         )
-        risk = join_lookup(positions, limits, ["symbol"]).withColumns(
-            {name: worth(F.col(name)) for name in CASES}
-        )
+        risk = limits.lookup(positions).withColumns({name: worth(F.col(name)) for name in CASES})
     else:
-        identity = ["portfolio_id", *history.keys]
-        expected = _per_scenario(trials, "n_pool") * F.col("n_scenarios")
-        shares = _with_draws(
-            _with_pool_sizes(positions, history), expected, draw_key(seed, "share", *identity)
-        )
-        n_draws, key = F.greatest("n_draws", F.lit(1)), draw_key(seed, "symbol", *identity)
-        risk = (
-            ranked.lookup(shares)
-            .withColumn("cases", drawn_percentiles(ascending, n_draws, key, CASES.values(), worth))
-            .withColumns(_named_cases())
-            .drop("cases", "ascending", "n_pool", "n_draws")
+        pool = F.sum("n_scenarios").over(Window.partitionBy("portfolio_id", *history.scope))
+        key = F.col("key")
+        n_draws = F.greatest(binomial(trials_column(trials), F.col("chance"), key), F.lit(1))
+        shares = (
+            with_lengths(positions, history)
+            .repartition(task_count(positions.sparkSession), "portfolio_id")
+            .withColumn("chance", F.col("n_scenarios") / pool)
+            .withColumn("key", draw_key(seed, "symbol", "portfolio_id", *history.keys))
+            .withColumn("n_draws", n_draws)
         )
+        cases = drawn_percentiles(ascending, F.col("n_draws"), key, CASES.values(), worth)
+        drawn = ranked.lookup(shares).withColumn("cases", cases)
+        risk = named_cases(drawn).drop("ascending", "chance", "key", "n_draws")
     return risk.withColumn("is_loser", is_losing(F.col("p50_bp")))
 
 
@@ -112,13 +66,13 @@ def portfolio_risk(
     keys: Sequence[str] = ("portfolio_id",),
 ) -> DataFrame:
     """Each portfolio's worst, most likely and best one-day change, from resampled whole days."""
-    ranked, ascending = ranked_changes(days, keys), F.col("ascending")
+    ascending = F.col("ascending")
     if trials is None:
         cases = F.array(*(nearest_rank(ascending, p) for p in CASES.values()))
     else:
         key = draw_key(seed, "portfolio", *keys)
-        cases = drawn_percentiles(ascending, F.lit(_checked(trials)), key, CASES.values())
-    return ranked.withColumn("cases", cases).withColumns(_named_cases()).drop("cases", "ascending")
+        cases = drawn_percentiles(ascending, trials_column(trials), key, CASES.values())
+    return named_cases(ranked_changes(days, keys).withColumn("cases", cases)).drop("ascending")
 
 
 def trial_convergence(
@@ -128,11 +82,10 @@ def trial_convergence(
 ) -> DataFrame:
     """How far the resampled worst case lies from its limit at each of ``trial_counts``."""
     ascending = F.col("ascending")
-    counts = F.lit([_checked(trials) for trials in trial_counts]).cast("array<long>")
     key = draw_key(seed, "convergence", "portfolio_id", "trials")
     return (
         ranked_changes(days)
-        .withColumn("trials", F.explode(counts))
+        .withColumn("trials", F.explode(F.array(*map(trials_column, trial_counts))))
         .select(
             "portfolio_id",
             "trials",
@@ -144,40 +97,19 @@ def trial_convergence(
 
 
 def ranked_changes(days: DataFrame, keys: Sequence[str] = ("portfolio_id",)) -> DataFrame:
-    """One row per portfolio with its ``n_dates`` values of ``change_bp`` in ``ascending`` order."""
+    """One row per portfolio with its ``n_dates`` changes in ``ascending`` order."""
     return days.groupBy(*keys).agg(
         F.count("*").alias("n_dates"), sorted_values("change_bp").alias("ascending")
     )
 
 
-def _with_pool_sizes(positions: DataFrame, history: SeriesTable) -> DataFrame:
-    """Add each quoted position's ``n_scenarios`` and their sum over its list, ``n_pool``."""
-    lengths = history.select(F.size("dates").cast("long").alias("n_scenarios")).rows
-    pool = Window.partitionBy("portfolio_id", *history.keys[1:])
-    return join_lookup(positions, lengths, ["symbol"]).withColumn(
-        "n_pool", F.sum("n_scenarios").over(pool)
-    )
-
-
-def _with_draws(rows: DataFrame, expected: Column, key: Column) -> DataFrame:
-    """Add ``n_draws``. Sampling with replacement draws each row a Poisson number of times."""
-    return (
-        rows.withColumns({"expected": expected, "key": key})
-        .withColumn("z", normal(F.col("key")))
-        .withColumn("n_draws", poisson(F.col("expected"), F.col("key"), F.col("z")))
-        .drop("expected", "key", "z")
-    )
-
-
-def _per_scenario(trials: int, pool_size: str) -> Column:
-    return _checked(trials) / F.col(pool_size)
-
-
-def _named_cases() -> dict[str, Column]:
-    return {name: F.col("cases")[place] for place, name in enumerate(CASES)}
+def named_cases(rows: DataFrame) -> DataFrame:
+    """Split the array ``cases`` into the three percentile columns."""
+    columns = {name: F.col("cases")[place] for place, name in enumerate(CASES)}
+    return rows.withColumns(columns).drop("cases")
 
 
-def _checked(trials: int) -> int:
+def trials_column(trials: int) -> Column:
     if trials < 1:
         raise ValueError(f"trials must be positive, not {trials}")
-    return trials
+    return F.lit(trials).cast("long")

@@ -49,9 +49,10 @@ def drop_first_observation(closes: DataFrame) -> DataFrame:
     return closes.where(F.col("previous_close").isNotNull())
 
 
-def stored_closes(prices: DataFrame) -> DataFrame:
-    """The standing close of each symbol and date, where it is a finite number."""
-    return standing_prices(prices, ["close_price"]).where(is_finite(F.col("close_price")))
+def stored_closes(prices: DataFrame, close: str = "close_price") -> DataFrame:
+    """The standing ``close`` of each symbol and date, where it is finite, as ``close_price``."""
+    closes = standing_prices(prices, [close]).withColumnRenamed(close, "close_price")
+    return closes.where(is_finite(F.col("close_price")))
 
 
 def daily_returns(closes: DataFrame) -> DataFrame:
@@ -65,8 +66,8 @@ def quotes_from_prices(prices: DataFrame) -> DataFrame:
     That order is ``block``, a bounded part of a file, then ``position``. A file can be of any size,
     so windows over lines stay inside a block's date, and only the last close of each is passed on.
     """
-    run = [*SYMBOL_DAY, "block"]
-    handed_on = F.lag("last_close").over(Window.partitionBy("symbol").orderBy(*run[1:]))
+    run = ["file_name", "trade_date", "file_path", "block"]
+    handed_on = F.lag("last_close").over(Window.partitionBy(run[0]).orderBy(*run[1:]))
     openers = (
         prices.groupBy(*run)
         .agg(F.max_by("close_price", "position").alias("last_close"))

@@ -11,7 +11,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, DateType, StructField
 
 from riskloom.functions.quantiles import sorted_values
 from riskloom.operators.skew import join_lookup, salted_join, task_count
@@ -19,6 +19,8 @@ from riskloom.workspace import checkpoint
 
 BROADCAST_SETTING = "spark.riskloom.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 << 20
+# Tasks that only stream series through can be this much larger than those that sum them by date.
+_STREAMING_TASK_RATIO = 8
 
 
 def pack(days: DataFrame, keys: Sequence[str], **arrays: str) -> DataFrame:
@@ -38,7 +40,7 @@ def pack(days: DataFrame, keys: Sequence[str], **arrays: str) -> DataFrame:
 
 def unpack(packed: DataFrame, **columns: str) -> DataFrame:
     """Undo :func:`pack`: one row per date, with a value for each ``column="array_name"``."""
-    scalars = [field.name for field in packed.schema if not isinstance(field.dataType, ArrayType)]
+    scalars = [field.name for field in packed.schema if not _is_array(field)]
     values = (F.col(array)[F.col("day")].alias(name) for name, array in columns.items())
     return packed.select("*", F.posexplode("dates").alias("day", "trade_date")).select(
         *scalars, "trade_date", *values
@@ -47,25 +49,39 @@ def unpack(packed: DataFrame, **columns: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SeriesTable:
-    """Packed series, stored once and measured, that many rows can be joined to."""
+    """Packed series, stored once and measured, that many rows can be joined to.
+
+    Apart from the keys, columns are numbers or dates, or equally long arrays of them. The measures
+    then bound the table's size in bytes, which decides whether a join may broadcast it.
+    """
 
     rows: DataFrame
     keys: tuple[str, ...]
     n_series: int
+    n_values: int
     longest: int
-    n_bytes: int
+    key_bytes: int
 
     @classmethod
     def store(cls, packed: DataFrame, keys: Sequence[str]) -> Self:
-        """Checkpoint ``packed``, whose arrays hold numbers or dates, and measure it."""
         rows = checkpoint(packed)
-        lengths = [F.size(f.name) for f in rows.schema if isinstance(f.dataType, ArrayType)]
-        n_series, longest, n_bytes = rows.agg(
-            F.count("*"),
-            F.max(F.array_max(F.array(*lengths))),
-            F.sum(sum(_bytes_at_most(field) for field in rows.schema)),
-        ).collect()[0]
-        return cls(rows, tuple(keys), n_series, longest or 0, n_bytes or 0)
+        length = F.size(next(field.name for field in rows.schema if _is_array(field)))
+        key_length = F.octet_length(F.concat_ws("", *keys))
+        measures = rows.agg(F.count("*"), F.sum(length), F.max(length), F.sum(key_length))
+        return cls(rows, tuple(keys), *(measure or 0 for measure in measures.collect()[0]))
+
+    @property
+    def scope(self) -> tuple[str, ...]:
+        """The keys after the first, such as the period within which a symbol has a series."""
+        return self.keys[1:]
+
+    @property
+    def n_bytes(self) -> int:
+        """An upper bound on the rows' size in memory."""
+        kinds = (field.dataType.elementType for field in self.rows.schema if _is_array(field))
+        per_value = sum(5 if kind == DateType() else 9 for kind in kinds)
+        per_series = 32 * len(self.rows.columns)
+        return self.key_bytes + self.n_series * per_series + self.n_values * per_value
 
     @property
     def fits_broadcast(self) -> bool:
@@ -74,10 +90,11 @@ class SeriesTable:
 
     def tasks_for(self, n_holders: int) -> int:
         """The number of tasks for work that unfolds a series for each of ``n_holders`` rows."""
-        return task_count(self.rows.sparkSession, n_holders * self.longest)
+        n_unfolded = n_holders * self.n_values // max(self.n_series, 1)
+        return task_count(self.rows.sparkSession, n_unfolded)
 
     def select(self, *columns: Column | str) -> Self:
-        """The same series with other columns, which must not be larger than the present ones."""
+        """The same series with other columns. Arrays must not get longer."""
         return replace(self, rows=self.rows.select(*self.keys, *columns))
 
     def with_suffix(self, suffix: str) -> Self:
@@ -86,10 +103,14 @@ class SeriesTable:
         return replace(self, rows=rows, keys=tuple(key + suffix for key in self.keys))
 
     def lookup(self, holders: DataFrame, how: str = "inner") -> DataFrame:
-        """Join for work that reads only a few values of a series per holder."""
+        """Join for work that reads only a few values of a series per holder.
+
+        A holder without the scope's columns gets its series in every scope.
+        """
+        keys = [key for key in self.keys if key in holders.columns]
         if self.fits_broadcast:
-            return holders.join(F.broadcast(self.rows), list(self.keys), how)
-        return join_lookup(holders, self.rows.hint("merge"), self.keys, how)
+            return holders.join(F.broadcast(self.rows), keys, how)
+        return join_lookup(holders, self.rows.hint("merge"), keys, how)
 
     def attach(self, holders: DataFrame, n_holders: int, spread_by: str) -> DataFrame:
         """Inner join for work that reads a whole series for each of at most ``n_holders`` rows."""
@@ -101,14 +122,15 @@ class SeriesTable:
             self.keys,
             spread_by=spread_by,
             n_rows=n_holders,
-            tasks=self.tasks_for(n_holders),
+            tasks=self.tasks_for(n_holders // _STREAMING_TASK_RATIO),
         )
 
+    def spread(self, holders: DataFrame, n_holders: int, *by: str) -> DataFrame:
+        """Spread holders over tasks before :meth:`attach`, unless that shuffles them anyway."""
+        if not self.fits_broadcast:
+            return holders
+        return holders.repartition(self.tasks_for(n_holders // _STREAMING_TASK_RATIO), *by)
+
 
-def _bytes_at_most(field: StructField) -> Column:
-    if isinstance(field.dataType, ArrayType):
-        width = 5 if field.dataType.elementType.typeName() in ("date", "integer") else 9
-        return F.size(field.name).cast("long") * width + 32
-    if isinstance(field.dataType, StringType):
-        return F.octet_length(field.name).cast("long") + 16
-    return F.lit(8)
+def _is_array(field: StructField) -> bool:
+    return isinstance(field.dataType, ArrayType)

@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_VALUES_PER_TASK = 2_000_000
-_MOST_TASKS_PER_CORE = 32
+# Small enough for a task's sums to stay in the processor's cache, which nearly halves their time.
+_VALUES_PER_TASK = 400_000
+_MOST_TASKS_PER_CORE = 256
+_MOST_TASKS = 50_000
 _SALTS_PER_TASK = 8
 
 
@@ -17,7 +19,8 @@ def task_count(spark: SparkSession, n_values: int = 0) -> int:
     row unfolds into a whole history. Such stages are given an explicit count.
     """
     cores = spark.sparkContext.defaultParallelism
-    by_size = min(n_values // _VALUES_PER_TASK, cores * _MOST_TASKS_PER_CORE)
+    waves = min(n_values // (_VALUES_PER_TASK * cores) + 1, _MOST_TASKS_PER_CORE)
+    by_size = min(waves * cores, _MOST_TASKS)
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores, by_size)
 
 

@@ -1,12 +1,12 @@
-"""Tests of the rebalancing rule: other sell fractions, out of sample, and compounded."""
+"""Tests of the rebalancing rule: other sell fractions, results out of sample, and its premise."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import array_total, let, record
-from riskloom.functions.numeric import to_basis_points
+from riskloom.functions.arrays import record
+from riskloom.functions.numeric import mostly_up, to_basis_points
 from riskloom.functions.quantiles import CASES, nearest_rank, sorted_values
 from riskloom.operators.allocation import equal_allocation
 from riskloom.operators.book import Book
@@ -20,8 +20,7 @@ from riskloom.operators.rebalancing import (
 from riskloom.operators.resampling import symbol_risk
 from riskloom.operators.returns import market_history, monthly_records
 from riskloom.operators.scenarios import complete_dates
-from riskloom.operators.series import SeriesTable, unpack
-from riskloom.operators.skew import join_lookup, task_count
+from riskloom.operators.series import SeriesTable, pack, unpack
 from riskloom.workspace import checkpoint
 
 
@@ -45,26 +44,20 @@ def sell_fraction_sweep(
         losers_pct=F.when(is_loser, return_pct).otherwise(0.0),
         gainers_pct=F.when(is_loser, 0.0).otherwise(return_pct),
     )
-    fraction = F.col("sell_percent") / 100
-    changes = F.transform(
-        "days",
-        lambda day: F.col("kept") * day["losers_pct"] + F.col("raised") * day["gainers_pct"],
-    )
+
+    def ranked(percent: int) -> Column:
+        from_losers = loser_weight(percent / 100) * F.col("losers_pct")
+        from_gainers = gainer_weight(percent / 100) * F.col("gainers_pct")
+        ascending = sorted_values(to_basis_points(from_losers + from_gainers))
+        return record(sell_percent=F.lit(percent), ascending=ascending)
+
     return (
         complete_dates(days)
-        .groupBy("portfolio_id", "n_symbols", "n_losers")
-        .agg(F.collect_list(F.struct("losers_pct", "gainers_pct")).alias("days"))
-        .withColumn("sell_percent", F.explode(F.lit(list(sell_percents))))
-        .withColumns({"kept": loser_weight(fraction), "raised": gainer_weight(fraction)})
-        .withColumn("ascending", F.sort_array(F.array_compact(changes)))
-        .select(
-            "portfolio_id",
-            "sell_percent",
-            *(
-                to_basis_points(nearest_rank(F.col("ascending"), p)).alias(name)
-                for name, p in CASES.items()
-            ),
-        )
+        .groupBy("portfolio_id")
+        .agg(F.array(*map(ranked, sell_percents)).alias("sweep"))
+        .select("portfolio_id", F.inline("sweep"))
+        .withColumns({name: nearest_rank(F.col("ascending"), p) for name, p in CASES.items()})
+        .drop("ascending")
     )
 
 
@@ -82,11 +75,13 @@ def walk_forward_rebalance(
     standings = (
         monthly_records(unpack(history.rows, return_pct="returns"))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(look_back_months))))
-        .groupBy("symbol", F.add_months("month_start", F.col("ahead")).alias("month_start"))
-        .agg((~_gains(F.sum("n_up"), F.sum("n_dates"))).alias("is_loser"))
+        .groupBy("symbol", F.add_months("month_start", F.col("ahead")).alias("trade_date"))
+        .agg((~mostly_up(F.sum("n_up"), F.sum("n_dates"))).alias("is_loser"))
     )
+    by_symbol = SeriesTable.store(pack(standings, ["symbol"], losing="is_loser"), ["symbol"])
     positions = equal_allocation(portfolios).select("portfolio_id", "symbol", "n_symbols")
-    weights = rebalance(join_lookup(positions, standings, ["symbol"]), sell_fraction, scope)
+    monthly = unpack(Book.of(positions, by_symbol).series_by_portfolio(), is_loser="losing")
+    weights = rebalance(monthly.withColumnRenamed("trade_date", *scope), sell_fraction, scope)
     days = Book.of(weights.drop("is_loser"), history).sum_by_date(
         ["n_losers"],
         rebalanced_pct=F.col("weight") * F.col("return_pct"),
@@ -108,107 +103,18 @@ def class_transitions(returns: DataFrame) -> DataFrame:
     records = checkpoint(monthly_records(returns).drop("growth"))
     last_month = records.agg(F.max("month_start")).scalar()
     by_month = Window.partitionBy("symbol").orderBy("month_start")
-    standing = F.when(_gains(F.col("n_up"), F.col("n_dates")), "gainer").otherwise("loser")
+    standing = F.when(mostly_up(F.col("n_up"), F.col("n_dates")), "gainer").otherwise("loser")
     continues = F.lead("month_start").over(by_month) == F.add_months("month_start", 1)
+    next_standing = F.when(continues, F.lead(standing).over(by_month)).otherwise("absent")
     same_start = Window.partitionBy("month_start", "from_class")
     return (
         records.select(
             "month_start",
             standing.alias("from_class"),
-            F.when(continues, F.lead(standing).over(by_month)).otherwise("absent").alias("to_class"),
+            next_standing.alias("to_class"),
         )
         .groupBy("month_start", "from_class", "to_class")
         .agg(F.count("*").alias("n_symbols"))
         .where(F.col("month_start") < last_month)
         .withColumn("share", F.col("n_symbols") / F.sum("n_symbols").over(same_start))
     )
-
-
-def compounded_rebalancing(
-    portfolios: DataFrame, returns: DataFrame, sell_fraction: float = SELL_FRACTION
-) -> DataFrame:
-    """Apply the rule at the end of every month, carrying holdings forward, beside never trading.
-
-    Daily returns are first reduced to one move per symbol and month. A portfolio's months depend on
-    each other, so they are a fold over the moves of its ticker list.
-    """
-    months = F.transform(
-        F.col("lists")[0]["moves"],
-        lambda move, month: F.transform("lists", lambda listed: listed["moves"][month]),
-    )
-
-    def trade(state: Column, moves: Column) -> Column:
-        n_gainers = F.size(F.filter(moves, lambda move: move["gains"]))
-        sales = F.zip_with(
-            state["amounts"],
-            moves,
-            lambda amount, move: F.when(move["gains"], 0.0).otherwise(amount * move["growth"]),
-        )
-        proceeds = record(
-            cash=state["cash"] + array_total(sales) * sell_fraction, n_gainers=n_gainers
-        )
-        return let(proceeds, lambda raised: reinvest(state, moves, raised))
-
-    def reinvest(state: Column, moves: Column, raised: Column) -> Column:
-        def new_amount(amount: Column, move: Column) -> Column:
-            grown = amount * move["growth"]
-            bought = grown + raised["cash"] / raised["n_gainers"]
-            return F.when(move["gains"], bought).otherwise(grown * (1 - sell_fraction))
-
-        amounts = F.zip_with(state["amounts"], moves, new_amount)
-        untraded = F.zip_with(state["untraded"], moves, lambda amount, move: amount * move["growth"])
-        cash = F.when(raised["n_gainers"] > 0, 0.0).otherwise(raised["cash"])
-        month_end = record(
-            month_start=moves[0]["month_start"],
-            n_losers=F.col("n_symbols") - raised["n_gainers"],
-            cash=cash,
-            total_value=cash + array_total(amounts),
-            hold_value=array_total(untraded),
-        )
-        ends = F.array_append(state["ends"], month_end)
-        return record(amounts=amounts, untraded=untraded, cash=cash, ends=ends)
-
-    equal = F.array_repeat("amount", F.size("lists"))
-    no_ends = F.array().cast(
-        "array<struct<month_start date, n_losers long, cash double, total_value double,"
-        " hold_value double>>"
-    )
-    start = record(amounts=equal, untraded=equal, cash=F.lit(0.0), ends=no_ends)
-    return (
-        join_lookup(equal_allocation(portfolios), _monthly_moves(returns), ["symbol"])
-        .repartition(task_count(portfolios.sparkSession), "portfolio_id")
-        .groupBy("portfolio_id", "n_symbols", "total_amount")
-        .agg(
-            F.first("amount").alias("amount"),
-            sorted_values(F.struct("symbol", "moves")).alias("lists"),
-        )
-        .where(F.size("lists") == F.col("n_symbols"))
-        .select("portfolio_id", F.inline(F.aggregate(months, start, trade)["ends"]))
-    )
-
-
-def _monthly_moves(returns: DataFrame) -> DataFrame:
-    """Per symbol, its ``moves`` in every month of the market; without returns it is a flat loser."""
-    records = checkpoint(monthly_records(returns))
-    calendar = records.agg(F.sort_array(F.collect_set("month_start"))).scalar()
-    own = record(growth=F.col("growth"), gains=_gains(F.col("n_up"), F.col("n_dates")))
-    by_month = F.map_from_entries(F.collect_list(F.struct("month_start", own)))
-
-    def move(month_start: Column) -> Column:
-        found = F.try_element_at("by_month", month_start)
-        return record(
-            month_start=month_start,
-            growth=F.coalesce(found["growth"], F.lit(1.0)),
-            gains=F.coalesce(found["gains"], F.lit(False)),
-        )
-
-    return (
-        records.groupBy("symbol")
-        .agg(by_month.alias("by_month"))
-        .withColumn("calendar", calendar)
-        .select("symbol", F.transform("calendar", move).alias("moves"))
-    )
-
-
-def _gains(n_up: Column, n_dates: Column) -> Column:
-    return n_up * 2 > n_dates

@@ -1,6 +1,6 @@
 """Named queries: functions of ``(spark, data_dir)`` that run operators on a folder of tables.
 
-Where SQL can state a query's result, ``sql/NAME.sql`` does so for DuckDB, and tests compare the two.
+Where SQL can state a query's result, ``sql/NAME.sql`` does so for DuckDB; tests compare the two.
 """
 
 from importlib.resources import files

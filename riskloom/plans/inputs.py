@@ -1,4 +1,4 @@
-"""The inputs that many queries start from."""
+"""What many queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,6 +7,8 @@ from riskloom.operators.returns import market_history, symbol_returns
 from riskloom.operators.scenarios import portfolio_daily_returns
 from riskloom.operators.series import SeriesTable
 from riskloom.sources.tables import read_table, read_tables
+from riskloom.sources.versions import Versions
+from riskloom.workspace import new_folder
 
 
 def portfolios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +32,15 @@ def lists_and_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Se
 
 def held_book(spark: SparkSession, data_dir: str) -> Book:
     """The portfolios as they are actually held."""
-    return Book.held(*read_tables(spark, data_dir, "portfolios", "holdings"), history(spark, data_dir))
+    tables = read_tables(spark, data_dir, "portfolios", "holdings")
+    return Book.held(*tables, history(spark, data_dir))
 
 
 def held_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held portfolio's change on its complete dates."""
     return portfolio_daily_returns(held_book(spark, data_dir))
+
+
+def new_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where to write ``name``: in a new version of ``output``, or else in the shared folder."""
+    return f"{Versions(spark, output).new()}/{name}" if output else new_folder(spark, name)

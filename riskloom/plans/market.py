@@ -26,7 +26,8 @@ def approx_portfolios_hit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_beta(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each symbol follows the equally weighted market."""
-    return market.market_beta(inputs.returns(spark, data_dir))
+    returns = inputs.returns(spark, data_dir)
+    return market.market_beta(returns, market.market_returns(returns))
 
 
 def held_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,8 @@ from riskloom.operators.allocation import net_positions, position_weights
 from riskloom.operators.resampling import SEED
 from riskloom.operators.scenarios import portfolio_daily_returns
 from riskloom.plans import inputs
-from riskloom.sources.folders import replacing
 from riskloom.sources.tables import read_table, read_tables
-from riskloom.workspace import new_folder
+from riskloom.sources.versions import writer
 
 # Forecasts are trained on the returns before this date and scored on those from it on.
 TRAINING_CUTOFF = date(2023, 9, 1)
@@ -99,7 +98,7 @@ def copula_portfolio_risk(spark: SparkSession, data_dir: str, seed: int = SEED)
 def return_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The three daily factors that explain most of the market; ``loadings`` go under ``output``."""
     fitted = factors.return_factors(inputs.returns(spark, data_dir))
-    replacing(fitted.loadings).parquet(f"{output or new_folder(spark, 'factors')}/loadings")
+    writer(fitted.loadings).parquet(inputs.new_path(spark, output, "loadings"))
     return fitted.scores
 
 
@@ -114,21 +113,20 @@ def symbol_risk_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_missing_returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of missing returns, and of hidden known ones to judge them by."""
+    """Estimates of missing returns, and of hidden known ones to check them by."""
     trading_days = read_table(spark, data_dir, "trading_days")
     return imputation.impute_missing_returns(inputs.returns(spark, data_dir), trading_days)
 
 
 def next_day_var_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A learned forecast of each symbol's next worst case; the ``model`` goes under ``output``."""
-    model_path = f"{output or new_folder(spark, 'worst-case')}/model"
-    return forecasts.next_day_var_model(inputs.returns(spark, data_dir), TRAINING_CUTOFF, model_path)
+    returns, model_path = inputs.returns(spark, data_dir), inputs.new_path(spark, output, "model")
+    return forecasts.next_day_var_model(returns, TRAINING_CUTOFF, model_path)
 
 
 def next_month_gainer_model(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """The learned chance that a symbol gains next month; the ``model`` goes under ``output``."""
-    model_path = f"{output or new_folder(spark, 'gainers')}/model"
-    returns = inputs.returns(spark, data_dir)
+    returns, model_path = inputs.returns(spark, data_dir), inputs.new_path(spark, output, "model")
     return forecasts.next_month_gainer_model(returns, TRAINING_CUTOFF, model_path)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators import outcomes, rebalancing, resampling, strategies
+from riskloom.operators import compounding, outcomes, rebalancing, resampling, strategies
+from riskloom.operators import trials as trial_tables
 from riskloom.operators.allocation import equal_allocation, portfolio_symbols
 from riskloom.operators.resampling import SEED, TRIALS
 from riskloom.plans import inputs
@@ -45,16 +46,14 @@ def resample_rows(
 ) -> DataFrame:
     """How often each (symbol, date) of a portfolio's list is drawn."""
     portfolios, history = inputs.lists_and_history(spark, data_dir)
-    draws = resampling.resample_rows(portfolio_symbols(portfolios), history, trials, seed)
-    return draws.select("portfolio_id", "symbol", "trade_date", "n_draws", "n_trials")
+    return trial_tables.resample_rows(portfolio_symbols(portfolios), history, trials, seed)
 
 
 def resample_dates(
     spark: SparkSession, data_dir: str, trials: int = TRIALS, seed: int = SEED
 ) -> DataFrame:
     """How often each complete date of a held portfolio is drawn."""
-    draws = resampling.resample_dates(inputs.held_days(spark, data_dir), trials, seed)
-    return draws.select("portfolio_id", "trade_date", "change_bp", "n_draws", "n_trials")
+    return trial_tables.resample_dates(inputs.held_days(spark, data_dir), trials, seed)
 
 
 def trial_convergence(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
@@ -93,7 +92,7 @@ def walk_forward_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
 def compounded_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule applied month after month with holdings carried forward, against never trading."""
     portfolios, returns = inputs.portfolios(spark, data_dir), inputs.returns(spark, data_dir)
-    return strategies.compounded_rebalancing(portfolios, returns)
+    return compounding.compounded_rebalancing(portfolios, returns)
 
 
 def class_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,3 +53,9 @@ def return_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjustment_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Splits and dividends in the stored prices."""
     return quality.adjustment_events(read_table(spark, data_dir, "daily_prices"))
+
+
+def dirty_quote_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much repeated quotes and outliers move each portfolio's value at risk and shortfall."""
+    tables = read_tables(spark, data_dir, "portfolios", "holdings")
+    return quality.dirty_quote_impact(*tables, inputs.returns(spark, data_dir))

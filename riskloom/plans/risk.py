@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import attribution, exposure, measures, periods
+from riskloom.operators import allocation, attribution, exposure, measures, periods
 from riskloom.operators.allocation import net_positions
 from riskloom.plans import inputs
 from riskloom.sources.tables import read_table, read_tables
@@ -63,6 +63,11 @@ def diversification_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.diversification_benefit(inputs.held_book(spark, data_dir))
 
 
+def volatility_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily volatility, split among positions."""
+    return attribution.volatility_contributions(inputs.held_book(spark, data_dir))
+
+
 def worst_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five worst days and the position that hurt most on each."""
     return attribution.worst_days(inputs.held_book(spark, data_dir))
@@ -71,7 +76,8 @@ def worst_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def stress_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What today's positions, held without trading, would end each history period with."""
     holdings, requested = read_tables(spark, data_dir, "holdings", "history_periods")
-    return periods.stress_replay(net_positions(holdings), inputs.history(spark, data_dir), requested)
+    history = inputs.history(spark, data_dir)
+    return periods.stress_replay(net_positions(holdings), history, requested)
 
 
 def book_daily_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +94,21 @@ def symbol_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
 def mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every lot at the latest close, against the close in force when it was bought."""
     return exposure.mark_to_market(*read_tables(spark, data_dir, "holdings", "daily_prices"))
+
+
+def liquidation_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days each portfolio needs to close at a tenth of its symbols' turnover."""
+    holdings, prices = read_tables(spark, data_dir, "holdings", "daily_prices")
+    return exposure.liquidation_days(net_positions(holdings), prices)
+
+
+def portfolio_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's net and gross weight, largest position and effective number of positions."""
+    portfolios, holdings = read_tables(spark, data_dir, "portfolios", "holdings")
+    weights = allocation.position_weights(net_positions(holdings), portfolios)
+    return exposure.portfolio_concentration(weights)
+
+
+def allocation_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades that would bring each portfolio's lots back to equal shares of its list."""
+    return allocation.allocation_drift(*read_tables(spark, data_dir, "portfolios", "holdings"))

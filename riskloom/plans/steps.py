@@ -4,7 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import numeric, text
-from riskloom.operators import allocation, outcomes, rebalancing, resampling, returns, scenarios
+from riskloom.operators import (
+    allocation,
+    outcomes,
+    rebalancing,
+    resampling,
+    returns,
+    scenarios,
+    trials,
+)
 from riskloom.operators.book import Book
 from riskloom.operators.resampling import TRIALS
 from riskloom.plans import inputs
@@ -39,6 +47,12 @@ def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.daily_returns(returns.stored_closes(read_table(spark, data_dir, "daily_prices")))
 
 
+def adjusted_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily percent changes of the adjusted close, in which splits and dividends are no losses."""
+    closes = returns.stored_closes(read_table(spark, data_dir, "daily_prices"), "adj_close")
+    return returns.daily_returns(closes).select("symbol", "trade_date", "pct_change")
+
+
 def preview_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten usable quotes."""
     return returns.preview(read_table(spark, data_dir, "daily_quotes"))
@@ -93,12 +107,14 @@ def rows_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates on which a portfolio has at least as many quotes as listed symbols."""
-    return scenarios.complete_dates(rows_per_date(spark, data_dir)).select("portfolio_id", "trade_date")
+    complete = scenarios.complete_dates(rows_per_date(spark, data_dir))
+    return complete.select("portfolio_id", "trade_date")
 
 
 def portfolio_daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held portfolio's one-day changes on the dates that are complete for it."""
-    return inputs.held_days(spark, data_dir).select("portfolio_id", "trade_date", "n_rows", "change_bp")
+    days = inputs.held_days(spark, data_dir)
+    return days.select("portfolio_id", "trade_date", "n_rows", "change_bp")
 
 
 def scenario_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,11 +124,12 @@ def scenario_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scenario_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much history backs each ticker list, and at what rate each stage resamples it."""
-    return scenarios.scenario_counts(Book.listed(*inputs.lists_and_history(spark, data_dir)), TRIALS)
+    book = Book.listed(*inputs.lists_and_history(spark, data_dir))
+    return scenarios.scenario_counts(book, TRIALS)
 
 
 def filter_symbol(spark: SparkSession, data_dir: str, ticker: str | None = None) -> DataFrame:
-    """One ticker's weighted scenarios in every portfolio that lists it; by default the most held."""
+    """One ticker's weighted scenarios in each portfolio that lists it; by default the most held."""
     portfolios, quotes = read_tables(spark, data_dir, "portfolios", "daily_quotes")
     if ticker is None:
         ticker = scenarios.most_held_symbol(portfolios, returns.usable_quotes(quotes))
@@ -120,14 +137,16 @@ def filter_symbol(spark: SparkSession, data_dir: str, ticker: str | None = None)
 
 
 def trial_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many whole days are actually drawn for each held portfolio."""
-    return resampling.trial_count(resampling.resample_dates(inputs.held_days(spark, data_dir)))
+    """How many of its portfolio's trials fall to each listed symbol."""
+    portfolios, history = inputs.lists_and_history(spark, data_dir)
+    draws = trials.resample_rows(allocation.portfolio_symbols(portfolios), history)
+    return trials.trial_count(draws, ["portfolio_id", "symbol"])
 
 
 def portfolio_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three percentiles of each held portfolio's table of drawn days."""
-    draws = resampling.resample_dates(inputs.held_days(spark, data_dir))
-    return resampling.trial_percentiles(draws, ["portfolio_id"])
+    draws = trials.resample_dates(inputs.held_days(spark, data_dir))
+    return trials.trial_percentiles(draws, ["portfolio_id"])
 
 
 def losing_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +177,8 @@ def combine_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dollars in losers and in gainers after rebalancing, as one table."""
     trades = rebalancing.rebalance_trades(_standings(spark, data_dir))
     sides = rebalancing.losing_symbols(trades), rebalancing.gaining_symbols(trades)
-    return rebalancing.combine_holdings(*sides).select("portfolio_id", "symbol", "side", "new_amount")
+    combined = rebalancing.combine_holdings(*sides)
+    return combined.select("portfolio_id", "symbol", "side", "new_amount")
 
 
 def label_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

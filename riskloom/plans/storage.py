@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.jobs import backfill, prices, quotes
 from riskloom.operators.returns import usable_quotes
-from riskloom.plans import steps
+from riskloom.plans import inputs, steps
 from riskloom.sources import quote_files, reports
 from riskloom.sources.tables import read_table, read_tables
 from riskloom.workspace import new_folder
@@ -36,13 +36,13 @@ def export_quote_files(spark: SparkSession, data_dir: str, output: str | None =
 
 def write_quotes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The usable quotes, row by row, as they read back from freshly written per-ticker files."""
-    folder = f"{output or new_folder(spark, 'files')}/quotes"
+    folder = inputs.new_path(spark, output, "quotes")
     quote_files.write_quotes(usable_quotes(read_table(spark, data_dir, "daily_quotes")), folder)
     return quote_files.read_written_quotes(spark, folder)
 
 
 def write_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The text report on the quote history, without sampling noise, as it reads back."""
-    folder = f"{output or new_folder(spark, 'text')}/report"
+    folder = inputs.new_path(spark, output, "report")
     reports.write_report(steps.report_lines(spark, data_dir), folder)
     return spark.read.text(folder).toDF("line_text")

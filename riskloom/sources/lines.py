@@ -5,11 +5,14 @@ reader would fail on or silently turn into nulls. They are read as text and type
 here, so that every line is either used or can be reported with its reason.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
 
 from riskloom.functions.text import parse_date, parse_decimal, parse_whole
+from riskloom.session import preferring
 
 _HEADER_START = "Date"
 _PARSERS = {
@@ -20,17 +23,24 @@ _PARSERS = {
 }
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+def quick_listing(spark: SparkSession) -> AbstractContextManager:
+    """Within the context, Spark lists many small folders with a few tasks, not with one each."""
+    tasks = str(2 * spark.sparkContext.defaultParallelism)
+    return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+
+
+def scan_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Every line of a file, a folder with its subfolders, or a pattern.
 
     ``block`` and then ``position`` give a line's order within its file.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(path)
+    with quick_listing(spark):
+        text = spark.read.option("recursiveFileLookup", True).text(path)
     return text.select(
         *_line_columns(),
         F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("block"),
+        F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
     )
 
@@ -38,7 +48,7 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
 def stream_lines(spark: SparkSession, path: str, max_files_per_batch: int = 10_000) -> DataFrame:
     """The lines of files as they arrive in a folder."""
     reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
-    # By default a stream skips files that are a week older than the newest; a backfill is such a file.
+    # By default a stream skips files a week older than the newest, such as those of a backfill.
     reader = reader.option("maxFileAge", "36500d").option("recursiveFileLookup", True)
     return reader.text(path).select(*_line_columns())
 
@@ -70,8 +80,10 @@ def parse_lines(lines: DataFrame, schema: StructType, **required: str) -> DataFr
         field.name: _PARSERS[field.dataType](F.trim(F.get(fields, place)))
         for place, field in enumerate(schema)
     }
+    # As a generator's output, the split is done once; a filter would repeat it for every field.
+    split_once = F.explode(F.array(F.split("line_text", ",", len(schema) + 1)))
     return (
-        lines.withColumn("fields", F.split("line_text", ",", len(schema) + 1))
+        lines.withColumn("fields", split_once)
         .withColumns(typed)
         .withColumn("status", status.otherwise("accepted"))
         .drop("fields")
@@ -85,7 +97,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
 def rejected(parsed: DataFrame, *harmless: str) -> DataFrame:
     """The lines to report, with file name and reason. Headers and ``harmless`` ones are not."""
     faulty = parsed.where(~F.col("status").isin("accepted", "header", *harmless))
-    return faulty.select("file_name", F.col("status").alias("reason"), "line_text")
+    return faulty.select("file_path", "file_name", F.col("status").alias("reason"), "line_text")
 
 
 def without_accepted_text(parsed: DataFrame) -> DataFrame:

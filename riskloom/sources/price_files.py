@@ -14,7 +14,8 @@ def tag_symbol(lines: DataFrame) -> DataFrame:
 
 def parse_price_lines(lines: DataFrame) -> DataFrame:
     """Add symbol, typed fields and ``status``. A line needs a real date and a finite close."""
-    return parse_lines(tag_symbol(lines), PRICE_FILE, trade_date="bad_date", close_price="bad_close")
+    tagged = tag_symbol(lines)
+    return parse_lines(tagged, PRICE_FILE, trade_date="bad_date", close_price="bad_close")
 
 
 def scan_prices(spark: SparkSession, path: str) -> DataFrame:

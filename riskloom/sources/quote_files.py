@@ -1,12 +1,18 @@
-"""Quote files: the seven price fields, the symbol and the day's percent change."""
+"""Quote files: the seven price fields, the symbol and the day's percent change.
+
+Jobs write them as ``OUTPUT/VERSION/quotes/ticker=SYMBOL/*.csv``. Given such an output folder, the
+readers here take each ticker's files from the latest version that has it.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import task_count
-from riskloom.sources.folders import replacing
-from riskloom.sources.lines import accepted, parse_lines, rejected, scan_lines
+from riskloom.sources.lines import accepted, parse_lines, quick_listing, rejected, scan_lines
 from riskloom.sources.schemas import QUOTE_FILE, QUOTE_HEADER
+from riskloom.sources.versions import Versions, folder_name, from_latest_version, version_of, writer
 
 
 def parse_quote_lines(lines: DataFrame) -> DataFrame:
@@ -18,7 +24,7 @@ def parse_quote_lines(lines: DataFrame) -> DataFrame:
 
 def scan_quotes(spark: SparkSession, path: str) -> DataFrame:
     """The parsed lines of a quote file, folder or pattern. Files may be joined or lack a header."""
-    return parse_quote_lines(scan_lines(spark, path))
+    return parse_quote_lines(_current(spark, path, lambda paths: scan_lines(spark, paths)))
 
 
 def accepted_quotes(parsed: DataFrame) -> DataFrame:
@@ -34,11 +40,10 @@ def project_returns(parsed: DataFrame) -> DataFrame:
     return accepted(parsed).select("trade_date", "symbol", "pct_change")
 
 
-def write_quotes(quotes: DataFrame, folder: str, keep_other_tickers: bool = False) -> None:
-    """Write CSV files with a header under ``ticker=SYMBOL``, each in date order.
+def write_quotes(quotes: DataFrame, folder: str) -> None:
+    """Write CSV files with a header to a new folder, under ``ticker=SYMBOL`` and in date order.
 
-    The quotes replace the whole folder, or only their own tickers' files. Tasks get equal ranges of
-    rows, so a ticker with very many is split over several files.
+    Tasks get equal ranges of rows, so a ticker with very many is split over several files.
     """
     order = ["ticker", "trade_date"]
     ranged = (
@@ -46,15 +51,27 @@ def write_quotes(quotes: DataFrame, folder: str, keep_other_tickers: bool = Fals
         .repartitionByRange(task_count(quotes.sparkSession), *order, "pct_change")
         .sortWithinPartitions(*order)
     )
-    writer = replacing(ranged.toDF(*QUOTE_HEADER.split(","), "ticker")).partitionBy("ticker")
-    if keep_other_tickers:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.csv(folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    writer(ranged.toDF(*QUOTE_HEADER.split(","), "ticker")).partitionBy("ticker").csv(
+        folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    )
 
 
 def read_written_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what :func:`write_quotes` wrote. A malformed line is an error here."""
-    quotes = spark.read.csv(
-        folder, QUOTE_FILE, header=True, mode="FAILFAST", recursiveFileLookup=True
-    )
-    return quotes.fillna("", "symbol")
+
+    def read(paths: list[str]) -> DataFrame:
+        with quick_listing(spark):
+            reader = spark.read.options(header=True, mode="FAILFAST", recursiveFileLookup=True)
+            return reader.csv(paths, QUOTE_FILE).select("*", "_metadata.file_path")
+
+    return _current(spark, folder, read).select(*QUOTE_FILE.names).fillna("", "symbol")
+
+
+def _current(spark: SparkSession, path: str, read: Callable[[list[str]], DataFrame]) -> DataFrame:
+    folders = [f"{version.path}/quotes" for version in Versions(spark, path).in_force("quotes")]
+    rows = read(folders or [path])
+    if len(folders) < 2:
+        return rows
+    file_path = F.col("file_path")
+    origin = {"ticker": folder_name(file_path, 1), "version": version_of(file_path, 3)}
+    return from_latest_version(rows.withColumns(origin), ["ticker"]).drop("ticker")

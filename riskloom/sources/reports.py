@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from riskloom.sources.folders import replacing
+from riskloom.sources.versions import writer
 
 
 def write_report(lines: DataFrame, folder: str) -> None:
-    """Write report lines as text files, each portfolio's together and in order."""
+    """Write report lines as text files to a new folder, each portfolio's together and in order."""
     ordered = lines.repartition("portfolio_id").sortWithinPartitions("portfolio_id", "line_no")
-    replacing(ordered.select("line_text")).text(folder)
+    writer(ordered.select("line_text")).text(folder)

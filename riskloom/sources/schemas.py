@@ -33,7 +33,10 @@ QUOTE_FILE = _schema(trade_date=DateType(), **_BAR, symbol=StringType(), pct_cha
 QUOTE_HEADER = "Date,High,Low,Open,Close,Volume,Adj Close,Symbol,Pct_Change"
 
 FILE_LINES = _schema(file_name=StringType(), line_no=LongType(), line_text=StringType())
-REJECTED_LINES = _schema(file_name=StringType(), reason=StringType(), line_text=StringType())
+FILE_STAMPS = _schema(file_path=StringType(), file_size=LongType(), modified_at=TimestampType())
+REJECTED_LINES = _schema(
+    file_path=StringType(), file_name=StringType(), reason=StringType(), line_text=StringType()
+)
 
 TABLES = {
     "price_lines": FILE_LINES,

@@ -27,7 +27,8 @@ def read_portfolios(spark: SparkSession, path: str) -> DataFrame:
 def single_portfolio(spark: SparkSession, total_amount: int, ticker_list: str) -> DataFrame:
     """A table of portfolios that holds just one, numbered 1."""
     tickers = F.lit(ticker_list)
-    row = spark.range(1, 2).select("id", F.lit(total_amount), F.size(ticker_symbols(tickers)), tickers)
+    n_symbols = F.size(ticker_symbols(tickers))
+    row = spark.range(1, 2).select("id", F.lit(total_amount), n_symbols, tickers)
     return row.toDF(*TABLES["portfolios"].names).to(TABLES["portfolios"])
 
 

@@ -15,7 +15,7 @@ from riskloom.operators.returns import (
     with_returns,
 )
 from riskloom.operators.skew import join_lookup, matching
-from riskloom.sources.versioned import KeyedTable
+from riskloom.sources.keyed_table import KeyedTable
 from riskloom.streaming.job import StreamJob
 from riskloom.workspace import checkpoint
 
@@ -27,18 +27,22 @@ class DailyReturns(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "symbol string, trade_date date, close_price double, update_id long, pct_change double"
-        self.table = KeyedTable(spark, f"{folder}/closes", schema, SYMBOL_DAY)
+        self.table = KeyedTable(
+            spark,
+            f"{folder}/closes",
+            "symbol string, trade_date date, close_price double, update_id long, pct_change double",
+            SYMBOL_DAY,
+        )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return newest_updates(stream, ["close_price"]).drop("quoted_at")
 
-    def publish(self, changes: DataFrame, batch_id: int) -> None:
+    def publish(self, changes: DataFrame) -> None:
         columns = self.table.schema.names
         stored = matching(self.table.read(), changes, "symbol").select(*columns)
         unchanged = stored.drop("pct_change").join(changes, list(SYMBOL_DAY), "left_anti")
         current = with_returns(unchanged.unionByName(changes)).select(*columns)
-        self.table.upsert(current.subtract(stored), batch_id)
+        self.table.upsert(current.subtract(stored))
 
 
 class PortfolioPnl(StreamJob):
@@ -49,30 +53,29 @@ class PortfolioPnl(StreamJob):
         positions = net_positions(holdings).drop("n_lots")
         sizes = positions.groupBy("portfolio_id").agg(F.count("amount").alias("n_symbols"))
         self.positions = checkpoint(join_lookup(positions, sizes, ["portfolio_id"]))
-        self.moves = KeyedTable(
-            self.spark, f"{folder}/moves", "symbol string, trade_date date, return_pct double", SYMBOL_DAY
-        )
+        moves = "symbol string, trade_date date, return_pct double"
+        self.moves = KeyedTable(self.spark, f"{folder}/moves", moves, SYMBOL_DAY)
         schema = "portfolio_id long, trade_date date, n_priced long, n_unpriced long, pnl double"
         self.table = KeyedTable(self.spark, f"{folder}/pnl", schema, ["portfolio_id", "trade_date"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return newest_updates(_with_move(stream), ["return_pct"])
 
-    def publish(self, changes: DataFrame, batch_id: int) -> None:
-        self.moves.upsert(changes, batch_id)
-        affected = matching(self.positions, matching(self.positions, changes, "symbol"), "portfolio_id")
+    def publish(self, changes: DataFrame) -> None:
+        self.moves.upsert(changes)
+        moved = matching(self.positions, changes, "symbol")
+        affected = matching(self.positions, moved, "portfolio_id")
         # A batch has at most as many distinct dates as the calendar.
         dates = F.broadcast(changes.select("trade_date").distinct())
-        moves = self.moves.read().join(dates, "trade_date", "left_semi").withColumn("n_rows", F.lit(1))
-        days = Book.of(affected, market_history(moves)).sum_by_date(
-            pnl=F.col("amount") * F.col("return_pct") / 100
-        )
+        moves = self.moves.read().join(dates, "trade_date", "left_semi")
+        book = Book.of(affected, market_history(moves.withColumn("n_rows", F.lit(1))))
+        days = book.sum_by_date(pnl=F.col("amount") * F.col("return_pct") / 100)
         counts = {"n_priced": F.col("n_rows"), "n_unpriced": F.col("n_symbols") - F.col("n_rows")}
-        self.table.upsert(days.withColumns(counts), batch_id)
+        self.table.upsert(days.withColumns(counts))
 
 
 class LossAlerts(StreamJob):
-    """Raises one alert per symbol and day on which it fell further than its historical worst case."""
+    """Raises one alert per symbol and day on which it fell below its historical worst case."""
 
     def __init__(self, quotes: DataFrame, folder: str):
         super().__init__(quotes.sparkSession, folder)
@@ -81,8 +84,8 @@ class LossAlerts(StreamJob):
         self.breaches = KeyedTable(
             self.spark,
             f"{folder}/breaches",
-            "update_id long, symbol string, trade_date date, quoted_at timestamp, return_pct double,"
-            " limit_pct double",
+            "update_id long, symbol string, trade_date date, quoted_at timestamp,"
+            " return_pct double, limit_pct double",
             ["update_id"],
         )
         self.table = KeyedTable(
@@ -96,11 +99,11 @@ class LossAlerts(StreamJob):
     def changes(self, stream: DataFrame) -> DataFrame:
         return _with_move(stream).select("update_id", *SYMBOL_DAY, "quoted_at", "return_pct")
 
-    def publish(self, changes: DataFrame, batch_id: int) -> None:
+    def publish(self, changes: DataFrame) -> None:
         # Joined here, not in the stream, where adaptive execution could not split a busy symbol.
         breaches = join_lookup(changes, self.limits, ["symbol"]).where("return_pct < limit_pct")
         breaches = checkpoint(breaches.distinct())
-        self.breaches.upsert(breaches, batch_id)
+        self.breaches.upsert(breaches)
         alerts = (
             matching(self.breaches.read(), breaches, *SYMBOL_DAY)
             .groupBy(*SYMBOL_DAY)
@@ -111,7 +114,7 @@ class LossAlerts(StreamJob):
                 F.min("return_pct").alias("worst_pct"),
             )
         )
-        self.table.upsert(alerts, batch_id)
+        self.table.upsert(alerts)
 
 
 class FeedHealth(StreamJob):

@@ -5,19 +5,28 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.sources.versioned import AppendTable
+from riskloom.session import preferring
+from riskloom.sources.keyed_table import KeyedTable
 from riskloom.workspace import checkpoint
 
+# State that is never dropped has to live on disk rather than on the executors' heaps.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 class StreamJob(ABC):
     """A stream that keeps ``table``, under ``folder``, current.
 
-    No job sets a watermark, because corrections come days late and none may be dropped. A batch's
-    number is the version that it writes, so a batch that is repeated after a failure changes nothing
-    it has already written.
+    No job sets a watermark, because corrections come days late and none may be dropped. A batch
+    writes by upserts, so one that is repeated after a failure leaves the same tables.
     """
 
-    table: AppendTable
+    table: KeyedTable
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -27,26 +36,31 @@ class StreamJob(ABC):
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming part: the rows that each batch adds or changes."""
 
-    def publish(self, changes: DataFrame, batch_id: int) -> None:
-        """The batch part: bring the job's tables up to date with one batch's changes."""
-        self.table.upsert(changes, batch_id)
+    def publish(self, changes: DataFrame) -> None:
+        """The batch part: bring the job's tables up to date with one batch's changes.
+
+        Joins here start from a table, not from ``changes``: a stateful stream's own session has
+        adaptive execution turned off.
+        """
+        self.table.upsert(changes)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, such as ``"1 minute"``, or only until caught up."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # Storing the batch commits its state exactly once, however often it is then read.
-            self.publish(checkpoint(batch), batch_id)
+            self.publish(checkpoint(batch))
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        sink = (
             self.changes(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(on_batch)
             .trigger(**trigger)
-            .start()
         )
+        with preferring(self.spark, _STATE_SETTINGS):
+            return sink.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived since the last run, and return the table."""

@@ -11,10 +11,10 @@ from riskloom.operators.resampling import portfolio_risk
 from riskloom.operators.returns import SYMBOL_DAY, market_history, symbol_returns
 from riskloom.operators.scenarios import portfolio_daily_returns
 from riskloom.operators.skew import matching
+from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.lines import stream_lines, without_accepted_text
 from riskloom.sources.quote_files import parse_quote_lines, project_returns, rejected_quote_lines
-from riskloom.sources.schemas import REJECTED_LINES
-from riskloom.sources.versioned import AppendTable, KeyedTable
+from riskloom.sources.schemas import BAR_COLUMNS, REJECTED_LINES
 from riskloom.streaming.job import StreamJob
 from riskloom.workspace import checkpoint
 
@@ -22,26 +22,27 @@ from riskloom.workspace import checkpoint
 class QuoteIngest(StreamJob):
     """Loads lines of quote files into a returns table, storing a quote sent again only once.
 
-    The table itself tells what is new, read only for the batch's range of dates, so the stream keeps
-    no state that would grow with the history.
+    The table itself tells what is new, read only for the batch's range of dates, so the stream
+    keeps no state that would grow with the history.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "trade_date date, symbol string, pct_change double"
-        self.table = AppendTable(spark, f"{folder}/returns", schema)
-        self.rejected = AppendTable(spark, f"{folder}/rejected_quotes", REJECTED_LINES)
+        self.table = KeyedTable(spark, f"{folder}/returns", schema)
+        quarantine = f"{folder}/rejected_quotes"
+        self.rejected = KeyedTable(spark, quarantine, REJECTED_LINES, ["file_path"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         parsed = without_accepted_text(parse_quote_lines(stream))
-        return parsed.select("file_name", "line_text", "status", *self.table.schema.names)
+        return parsed.drop(*BAR_COLUMNS)
 
-    def publish(self, changes: DataFrame, batch_id: int) -> None:
-        self.rejected.append(rejected_quote_lines(changes), batch_id)
+    def publish(self, changes: DataFrame) -> None:
+        self.rejected.upsert(rejected_quote_lines(changes))
         quotes = project_returns(changes)
         first, last = quotes.agg(F.min("trade_date"), F.max("trade_date")).collect()[0]
         known = self.table.read().where(F.col("trade_date").between(first, last))
-        self.table.append(quotes.distinct().join(known, quotes.columns, "left_anti"), batch_id)
+        self.table.upsert(quotes.distinct().join(known, quotes.columns, "left_anti"))
 
 
 def ingest_quote_files(spark: SparkSession, quote_folder: str, output: str) -> DataFrame:
@@ -69,8 +70,8 @@ class SymbolClasses(_ReturnsJob):
         schema = "symbol string, n_dates long, last_date date, median_bp long, is_loser boolean"
         self.table = KeyedTable(spark, f"{folder}/standings", schema, ["symbol"])
 
-    def publish(self, changes: DataFrame, batch_id: int) -> None:
-        self.returns.upsert(changes, batch_id)
+    def publish(self, changes: DataFrame) -> None:
+        self.returns.upsert(changes)
         median = nearest_rank(sorted_values("return_pct"), LIKELY)
         standings = (
             matching(self.returns.read(), changes, "symbol")
@@ -82,7 +83,7 @@ class SymbolClasses(_ReturnsJob):
             )
             .withColumn("is_loser", is_losing(F.col("median_bp")))
         )
-        self.table.upsert(standings, batch_id)
+        self.table.upsert(standings)
 
 
 class PortfolioRisk(_ReturnsJob):
@@ -95,14 +96,18 @@ class PortfolioRisk(_ReturnsJob):
         super().__init__(portfolios.sparkSession, folder)
         self.portfolios = portfolios
         self.holdings = holdings
-        schema = "portfolio_id long, n_dates long, worst_value long, likely_value long, best_value long"
-        self.table = KeyedTable(self.spark, f"{folder}/outcomes", schema, ["portfolio_id"])
+        self.table = KeyedTable(
+            self.spark,
+            f"{folder}/outcomes",
+            "portfolio_id long, n_dates long, worst_value long, likely_value long, best_value long",
+            ["portfolio_id"],
+        )
 
-    def publish(self, changes: DataFrame, batch_id: int) -> None:
-        self.returns.upsert(changes, batch_id)
+    def publish(self, changes: DataFrame) -> None:
+        self.returns.upsert(changes)
         lots = self.holdings.select("portfolio_id", "symbol", "amount")
         affected = checkpoint(matching(lots, matching(lots, changes, "symbol"), "portfolio_id"))
         history = market_history(matching(self.returns.read(), affected, "symbol"))
         days = portfolio_daily_returns(Book.held(self.portfolios, affected, history))
         risk = portfolio_risk(days, trials=None, keys=["portfolio_id", "total_amount"])
-        self.table.upsert(case_values(risk), batch_id)
+        self.table.upsert(case_values(risk))

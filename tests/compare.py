@@ -91,7 +91,7 @@ def _columns(table: pa.Table) -> list[tuple[str, int]]:
 
 def _same_columns(actual: pa.Table, expected: pa.Table, tolerance: float) -> bool:
     """A quick yes for large, flat tables. Anything else is compared row by row."""
-    if actual.shape != expected.shape or any(pa.types.is_nested(kind) for kind in actual.schema.types):
+    if actual.shape != expected.shape or any(map(pa.types.is_nested, actual.schema.types)):
         return False
     names = [str(place) for place in range(actual.num_columns)]
     order = [(name, "ascending") for name in names]

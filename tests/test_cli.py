@@ -5,6 +5,8 @@ from unittest import mock
 import pytest
 
 from riskloom import cli
+from riskloom.jobs.quotes import QuoteStore
+from riskloom.streaming.quotes import QuoteIngest
 from tests.market import write_files
 
 
@@ -20,10 +22,12 @@ def run(spark, capsys):
 
 def test_one_portfolio_from_a_pattern_of_quote_files(run, tmp_path):
     folder = write_files(tmp_path / "in", {"A.csv": ["2024-01-02,,,,,,,A,2"], "skip.txt": ["x"]})
-    printed = run("risk-report", f"{folder}/*.csv", tmp_path / "out", "--tickers", "A", "--amount", 100)
-    assert printed.splitlines()[-2:] == [
+    options = "--tickers", "A", "--amount", 100
+    printed = run("risk-report", f"{folder}/*.csv", tmp_path / "out", *options)
+    assert printed.splitlines()[-3:] == [
         "In the best case, portfolio 1 is worth $102 a day later.",
         "Portfolios: 1 ok",
+        f"Report: {tmp_path}/out/v00000000/report",
     ]
 
 
@@ -38,11 +42,12 @@ def test_portfolios_from_a_csv_file(run, tmp_path):
 
 
 def test_exported_quotes_can_be_loaded_and_ingested(run, spark, odd_dir, tmp_path):
-    run("export-quotes", odd_dir, tmp_path, "--ticker", "ONCE")
-    run("load-quotes", tmp_path / "quotes", tmp_path / "loaded", "--strict")
-    run("ingest-quotes", tmp_path / "quotes", tmp_path / "ingested")
-    for table in ("loaded/quotes", "ingested/returns"):
-        assert spark.read.parquet(str(tmp_path / table)).count() == 2
+    exported, loaded, ingested = (str(tmp_path / name) for name in ("files", "table", "stream"))
+    run("export-quotes", odd_dir, exported, "--ticker", "ONCE")
+    run("load-quotes", exported, loaded, "--strict")
+    run("ingest-quotes", exported, ingested)
+    assert QuoteStore(spark, loaded).quotes().count() == 2
+    assert QuoteIngest(spark, ingested).table.read().count() == 2
 
 
 def test_queries_are_listed_shown_and_saved(run, spark, odd_dir, tmp_path):

@@ -1,18 +1,29 @@
 """The jobs from files to files: results, quarantine, reruns and interruptions."""
 
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
 
 from riskloom.jobs import quotes, reporting
+from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.quote_files import accepted_quotes, read_written_quotes, scan_quotes
 from riskloom.sources.schemas import QUOTE_HEADER
-from riskloom.sources.versioned import AppendTable
 from tests.compare import assert_same_rows, rows_of
 from tests.failures import Interrupted, failing
-from tests.market import DAYS, NAN, PRICE_FILES, PRICE_HEADER, QUOTE_FILES, frame, quote, write_files
-
+from tests.market import (
+    DAYS,
+    NAN,
+    PRICE_FILES,
+    PRICE_HEADER,
+    QUOTE_FILES,
+    frame,
+    quote,
+    write_files,
+)
+
+FIRST = "v00000000"
 CLOSES = {"UP": [100, 110, 99, 108.9], "DOWN": [100, 80, 72, 90]}
 RETURNS = {"UP": [10, -10, 10], "DOWN": [-20, -10, 25]}
 STATUSES = [
@@ -73,28 +84,31 @@ def test_prepare_quotes_orders_by_date_then_position_and_reports_the_rest(spark,
             (date(2024, 1, 3), None, None, None, 0.0, None, None, "^b +c%20.X", -100.0),
         ],
     )
-    assert rows_of(spark.read.parquet(f"{output}/rejected_prices").drop("line_text")) == [
+    rejected = spark.read.parquet(f"{output}/{FIRST}/rejected_prices")
+    assert rows_of(rejected.select("file_name", "reason")) == [
         *(("AAA.csv", reason) for reason in ("bad_close", "bad_date", "empty", "short")),
         ("DOWN.csv", "bad_date"),
     ]
-    assert lines_in(f"{output}/quotes/ticker=AAA")[0] == QUOTE_HEADER
+    assert lines_in(f"{output}/{FIRST}/quotes/ticker=AAA")[0] == QUOTE_HEADER
 
 
 def test_a_file_split_over_many_tasks_keeps_its_order(spark, tmp_path, output, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
     prices = [(DAYS[3 - line % 4], 100.0 + line) for line in range(1500)]
-    folder = write_files(tmp_path / "in", {"A.csv": [f"{day},,,,{close},," for day, close in prices]})
+    lines = [f"{day},,,,{close},," for day, close in prices]
+    folder = write_files(tmp_path / "in", {"A.csv": lines})
     closes = [close for _, close in sorted(prices)]
-    expected = [(now, (now / before - 1) * 100) for before, now in zip(closes, closes[1:], strict=False)]
+    expected = [(now, (now / before - 1) * 100) for before, now in pairwise(closes)]
     prepared = quotes.prepare_quotes(spark, folder, output)
     assert_same_rows(prepared.select("close_price", "pct_change"), expected)
 
 
-def test_preparing_again_replaces_the_quotes_and_nothing_else(spark, price_folder, output):
-    write_files(Path(output), {"notes.txt": ["mine"]})
+def test_preparing_again_replaces_the_quotes_but_deletes_no_file(spark, price_folder, output):
     assert quotes.prepare_quotes(spark, price_folder, output).count() == 6
+    before = set(Path(output).rglob("*"))
     assert quotes.prepare_quotes(spark, f"{price_folder}/U*.csv", output).count() == 3
-    assert Path(output, "notes.txt").read_text() == "mine\n"
+    assert accepted_quotes(scan_quotes(spark, output)).count() == 3
+    assert before < set(Path(output).rglob("*"))
 
 
 def test_every_quote_line_is_skipped_loaded_or_quarantined(spark, tmp_path, output):
@@ -108,7 +122,8 @@ def test_every_quote_line_is_skipped_loaded_or_quarantined(spark, tmp_path, outp
             (date(2024, 1, 3), None, None, '"B', 0.5),
         ],
     )
-    reasons = quotes.QuoteStore(spark, output).rejected_lines().groupBy("file_name", "reason").count()
+    rejected = quotes.QuoteStore(spark, output).rejected_lines()
+    reasons = rejected.groupBy("file_name", "reason").count()
     counts = {"bad_date": 2, "bad_return": 5, "no_symbol": 1, "short": 2}
     assert rows_of(reasons) == [("joined.csv", *pair) for pair in counts.items()]
 
@@ -128,13 +143,14 @@ def test_a_strict_load_stores_nothing_if_a_line_is_rejected(spark, quote_folder,
         quotes.load_quote_files(spark, quote_folder, output, strict=True)
     store = quotes.QuoteStore(spark, output)
     assert store.quotes().isEmpty()
-    assert rows_of(store.rejected_lines()) == [("all.csv", "short", "cut")]
+    assert rows_of(store.rejected_lines().drop("file_path")) == [("all.csv", "short", "cut")]
 
 
-def test_an_interrupted_load_is_invisible_and_can_be_repeated(spark, quote_folder, output):
-    with failing(AppendTable, "write", after=2), pytest.raises(Interrupted):
+@pytest.mark.parametrize(("writes_done", "n_visible"), [(1, 0), (2, 6)])
+def test_an_interrupted_load_can_be_repeated(spark, quote_folder, output, writes_done, n_visible):
+    with failing(KeyedTable, "upsert", after=writes_done), pytest.raises(Interrupted):
         quotes.load_quote_files(spark, quote_folder, output)
-    assert quotes.QuoteStore(spark, output).quotes().isEmpty()
+    assert quotes.QuoteStore(spark, output).quotes().count() == n_visible
     assert quotes.load_quote_files(spark, quote_folder, output).count() == 6
 
 
@@ -144,9 +160,10 @@ def test_exported_files_read_back_unchanged_and_in_date_order(spark, output):
         for symbol, volume in (("A", 2**60), ("a", None), ("B/C=D", 0))
         for day in (5, 1, 3)
     ]
-    quotes.export_quote_files(frame(spark, "daily_quotes", [*rows, quote("A", DAYS[0], NAN)]), output)
-    assert rows_of(read_written_quotes(spark, f"{output}/quotes")) == rows_of(rows)
-    assert rows_of(accepted_quotes(scan_quotes(spark, f"{output}/quotes"))) == rows_of(rows)
+    unusable = quote("A", DAYS[0], NAN)
+    quotes.export_quote_files(frame(spark, "daily_quotes", [*rows, unusable]), output)
+    assert rows_of(read_written_quotes(spark, output)) == rows_of(rows)
+    assert rows_of(accepted_quotes(scan_quotes(spark, output))) == rows_of(rows)
     for part in Path(output).rglob("part-*"):
         header, *lines = part.read_text().splitlines()
         assert header == QUOTE_HEADER and lines == sorted(lines)
@@ -160,29 +177,42 @@ def test_exporting_one_ticker_again_replaces_only_its_files(spark, output):
 
     export(quote("A", DAYS[0], 1.0), quote("A", DAYS[1], 2.0), quote("B", DAYS[0], 3.0))
     assert export(quote("A", DAYS[0], 9.0)) == [("A", 1, 9.0), ("B", 1, 3.0)]
+    assert accepted_quotes(scan_quotes(spark, output)).count() == 2
+    assert [folder.parents[1].name for folder in Path(output).rglob("ticker=B")] == [FIRST]
 
 
 def test_risk_report_writes_text_statuses_and_rejects(spark, quote_folder, portfolios, output):
     lines = reporting.risk_report(quote_folder, portfolios, output)
-    written = lines_in(f"{output}/report")
+    version = reporting.current_report(spark, output)
+    written = lines_in(f"{version}/report")
     first = written.index(REPORT[0])
     assert written[first : first + 4] == REPORT
     assert sorted(written) == sorted(row["line_text"] for row in lines.collect())
-    assert rows_of(reporting.read_status(spark, output).drop("total_amount")) == STATUSES
-    assert rows_of(spark.read.parquet(f"{output}/rejected_quotes")) == [("all.csv", "short", "cut")]
+    assert rows_of(reporting.read_status(spark, version).drop("total_amount")) == STATUSES
+    rejected = spark.read.parquet(f"{version}/rejected_quotes").drop("file_path")
+    assert rows_of(rejected) == [("all.csv", "short", "cut")]
 
     with pytest.raises(FileExistsError):
         reporting.risk_report(quote_folder, portfolios, output)
-    assert lines_in(f"{output}/report") == written
+    assert reporting.current_report(spark, output) == version
+
 
+def test_a_stopped_run_leaves_no_finished_report(spark, quote_folder, portfolios, output):
+    def run(**options):
+        return reporting.risk_report(quote_folder, portfolios, output, trials=None, **options)
+
+    with failing(reporting, "write_report"), pytest.raises(Interrupted):
+        run()
+    with pytest.raises(FileNotFoundError):
+        reporting.current_report(spark, output)
+    assert run().count() == 8
 
-def test_a_stopped_rerun_leaves_no_report_that_looks_finished(quote_folder, portfolios, output):
-    reporting.risk_report(quote_folder, portfolios, output, trials=None)
+    good = reporting.current_report(spark, output)
     with failing(reporting, "write_report"), pytest.raises(Interrupted):
-        reporting.risk_report(quote_folder, portfolios, output, trials=None, overwrite=True)
-    assert not Path(output, "report", "_SUCCESS").exists()
-    assert lines_in(f"{output}/report") == []
-    assert reporting.risk_report(quote_folder, portfolios, output, trials=None).count() == 8
+        run(overwrite=True)
+    assert reporting.current_report(spark, output) == good
+    assert run(overwrite=True).count() == 8
+    assert reporting.current_report(spark, output) > good
 
 
 def test_prices_to_report_resumes_after_its_last_finished_stage(price_folder, portfolios, output):
@@ -192,7 +222,8 @@ def test_prices_to_report_resumes_after_its_last_finished_stage(price_folder, po
         assert rows_of(reporting.prices_to_report(price_folder, portfolios, output)) == STATUSES
         with failing(reporting, "assess_portfolios"):
             assert rows_of(reporting.prices_to_report(price_folder, portfolios, output)) == STATUSES
-    assert set(REPORT) < set(lines_in(f"{output}/report"))
+    version = reporting.current_report(portfolios.sparkSession, output)
+    assert set(REPORT) < set(lines_in(f"{version}/report"))
 
 
 def test_a_stopped_overwrite_is_not_resumed_from_the_old_quotes(price_folder, portfolios, output):

@@ -44,8 +44,8 @@ def test_worst_case_forecast_beats_a_fixed_percentile(result, data_dir):
     rows = result.to_pandas()
     assert np.isfinite(rows.forecast_pct).all()
     assert 0.03 <= (rows.return_pct < rows.forecast_pct).mean() <= 0.08
-    losses = [pinball_loss(rows.return_pct, rows[name]) for name in ("forecast_pct", "baseline_pct")]
-    assert losses[0] < losses[1]
+    baseline = pinball_loss(rows.return_pct, rows.baseline_pct)
+    assert pinball_loss(rows.return_pct, rows.forecast_pct) < baseline
 
 
 def test_worst_case_forecast_ignores_its_own_date_and_later_ones(spark, odd_dir, tmp_path):
@@ -53,7 +53,8 @@ def test_worst_case_forecast_ignores_its_own_date_and_later_ones(spark, odd_dir,
     results = before_and_after_change(
         spark, models.next_day_var_model, odd_dir, tmp_path, lambda _, quoted: quoted >= day
     )
-    before, after = (rows_of(each.select("trade_date", "symbol", "forecast_pct")) for each in results)
+    columns = "trade_date", "symbol", "forecast_pct"
+    before, after = (rows_of(each.select(*columns)) for each in results)
     assert_same_rows(*([row for row in rows if row[0] <= day] for rows in (before, after)))
     assert before != after
 
@@ -77,7 +78,8 @@ def test_gainer_forecast_ignores_its_own_month_and_later_ones(spark, odd_dir, tm
     results = before_and_after_change(
         spark, models.next_month_gainer_model, odd_dir, tmp_path, lambda _, quoted: quoted >= month
     )
-    before, after = (rows_of(each.select("month_start", "symbol", "probability")) for each in results)
+    columns = "month_start", "symbol", "probability"
+    before, after = (rows_of(each.select(*columns)) for each in results)
     assert_same_rows(*([row for row in rows if row[0] <= month] for rows in (before, after)))
     assert before != after
 
@@ -102,7 +104,8 @@ def test_imputation_beats_the_mean_of_the_day(result, data_dir):
         JOIN trading_days ON trade_date BETWEEN a AND b
         LEFT JOIN marked USING (symbol, trade_date)
         LEFT JOIN (
-            SELECT trade_date, avg(actual_pct) AS baseline_pct FROM marked WHERE NOT hidden GROUP BY 1
+            SELECT trade_date, avg(actual_pct) AS baseline_pct FROM marked
+            WHERE NOT hidden GROUP BY trade_date
         ) USING (trade_date)
         WHERE hidden IS NOT FALSE"""
     assert_same_rows(result.select(range(4)), select(data_dir, expected))

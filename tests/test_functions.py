@@ -37,7 +37,8 @@ def test_large_investments_keep_whole_dollars(apply):
 def test_only_real_numbers_are_finite(apply):
     values = [0.0, -1.0, 2.0, NAN, INF, -INF, None]
     assert apply(numeric.is_finite, "double", values) == [True] * 3 + [False] * 3 + [None]
-    assert apply(numeric.is_positive, "double", values) == [False, False, True] + [False] * 3 + [None]
+    positive = apply(numeric.is_positive, "double", values)
+    assert positive == [False, False, True, False, False, False, None]
 
 
 def test_ranks_are_exact_where_the_product_is_a_whole_number(apply):

@@ -30,7 +30,7 @@ def standardised(data_dir):
 
 def assert_finds_peers(found, returns):
     every_pair = varying(returns).fillna(0).corr().rename_axis(index=None, columns=None).stack()
-    true = {pair: value for pair, value in every_pair[every_pair >= 0.8].items() if pair[0] < pair[1]}
+    true = {(a, b): value for (a, b), value in every_pair.items() if a < b and value >= 0.8}
     found = rows_of(found)
     assert true and len({row[:2] for row in found}) == len(found) >= 0.98 * len(true)
     assert all(correlation == pytest.approx(true[a, b]) for a, b, correlation in found)
@@ -96,7 +96,7 @@ def test_factor_loadings_are_written(spark, odd_dir, tmp_path):
     rows = models.return_factors(spark, odd_dir, str(tmp_path)).toArrow().to_pandas()
     scores = rows.pivot(index="trade_date", columns="factor_no", values="score")
     expected = (standardised(odd_dir).T @ scores).stack().reset_index()
-    written = spark.read.parquet(str(tmp_path / "loadings"))
+    written = spark.read.parquet(str(tmp_path / "v00000000" / "loadings"))
     assert_same_rows(written, expected.itertuples(index=False))
 
 

@@ -31,7 +31,7 @@ def history_of(spark, quotes):
 
 
 def portfolios_of(spark, *ticker_lists):
-    rows = [(number, 100_000, None, tickers) for number, tickers in enumerate(ticker_lists, start=1)]
+    rows = [(number, 100_000, None, each) for number, each in enumerate(ticker_lists, start=1)]
     return frame(spark, "portfolios", rows)
 
 
@@ -59,7 +59,8 @@ def test_weights_are_shares_of_the_stated_total(spark):
 
 
 def test_a_flat_median_counts_as_losing(spark):
-    risk = frame(spark, "symbol string, p50_bp double", [("UP", 20.0), ("DOWN", -10.0), ("FLAT", 0.0)])
+    medians = [("UP", 20.0), ("DOWN", -10.0), ("FLAT", 0.0)]
+    risk = frame(spark, "symbol string, p50_bp double", medians)
     assert rows_of(rebalancing.losing_symbols(risk).select("symbol")) == [("DOWN",), ("FLAT",)]
     assert rows_of(rebalancing.gaining_symbols(risk).select("symbol")) == [("UP",)]
 
@@ -90,7 +91,8 @@ def test_mixed_losing_and_gaining_portfolios(spark, stable, trials):
 
 
 def test_a_median_between_two_days_falls_either_way(spark):
-    history = history_of(spark, quotes_of({name: days.split() for name, days in JANUARY_2019.items()}))
+    returns = {symbol: days.split() for symbol, days in JANUARY_2019.items()}
+    history = history_of(spark, quotes_of(returns))
     copies = portfolios_of(spark, *["GE,GS,OIL,AAPL"] * 60)
 
     found = {(tuple(losers), *values) for _, _, losers, *values in statuses(copies, history)}

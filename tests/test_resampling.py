@@ -8,7 +8,6 @@ import pytest
 
 from riskloom.functions.quantiles import CASES
 from riskloom.operators.outcomes import OUTCOMES
-from riskloom.plans import outcomes
 from riskloom.plans.catalog import named_queries
 from tests.compare import (
     assert_same_rows,
@@ -34,14 +33,15 @@ def assert_uniform_draws(draws):
         expected = TRIALS / len(rows)
         chi_squared = ((rows.n_draws - expected) ** 2 / expected).sum()
         assert (rows.n_trials == rows.n_draws.sum()).all()
-        assert abs(rows.n_draws.sum() - TRIALS) < 5_000
+        assert rows.n_draws.sum() == TRIALS
         assert abs(chi_squared - len(rows)) < 5 * math.sqrt(2 * len(rows)) + 20
 
 
 @pytest.mark.query("rebalanced_outcomes")
 def test_rebalanced_outcomes(result, data_dir):
     returns, lists = returns_by_symbol(data_dir), ticker_lists(data_dir)
-    totals = dict(rows_of(select(data_dir, "SELECT portfolio_id, total_amount FROM rebalanced_cases")))
+    with_outcomes = select(data_dir, "SELECT portfolio_id, total_amount FROM rebalanced_cases")
+    totals = dict(rows_of(with_outcomes))
     complete = "SELECT portfolio_id, list(trade_date) FROM listed_days WHERE n_rows >= n_symbols"
     dates = dict(rows_of(select(data_dir, f"{complete} GROUP BY ALL")))
     keys = [(portfolio, outcome) for portfolio in totals for outcome in OUTCOMES]
@@ -67,8 +67,8 @@ def test_rebalanced_outcomes(result, data_dir):
 @pytest.mark.query("symbol_risk")
 def test_symbol_risk(result, data_dir):
     returns, lists = returns_by_symbol(data_dir), ticker_lists(data_dir)
-    sizes = "SELECT portfolio_id, symbol, count(*) FROM listed JOIN returns USING (symbol) GROUP BY ALL"
-    assert_same_rows(result.select(range(3)), select(data_dir, sizes))
+    sizes = "SELECT portfolio_id, symbol, count(*) FROM listed JOIN returns USING (symbol)"
+    assert_same_rows(result.select(range(3)), select(data_dir, f"{sizes} GROUP BY ALL"))
     pools = result.to_pandas().groupby("portfolio_id").n_scenarios.sum()
     for row in result.to_pylist():
         scenarios = basis_points(returns[row["symbol"]].dropna() / len(lists[row["portfolio_id"]]))
@@ -102,9 +102,12 @@ def test_resample_dates(result, data_dir):
 
 
 @pytest.mark.query("trial_count")
-def test_trial_count_totals_the_drawn_dates(spark, result, data_dir):
-    draws = outcomes.resample_dates(spark, data_dir)
-    assert_same_rows(result, draws.select("portfolio_id", "n_trials").distinct())
+def test_a_symbols_share_of_trials_follows_the_length_of_its_history(result, data_dir):
+    rows = result.to_pandas()
+    lengths = rows.symbol.map(returns_by_symbol(data_dir).count())
+    expected = TRIALS * lengths / lengths.groupby(rows.portfolio_id).transform("sum")
+    assert (rows.groupby("portfolio_id").n_trials.sum() == TRIALS).all()
+    assert (abs(rows.n_trials - expected) < 5 * np.sqrt(expected)).all()
 
 
 @pytest.mark.query("trial_convergence")

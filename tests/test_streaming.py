@@ -10,9 +10,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from riskloom.plans import sql_for, streams
+from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import TABLES
 from riskloom.sources.tables import stream_table
-from riskloom.sources.versioned import AppendTable
 from riskloom.streaming.quotes import QuoteIngest, SymbolClasses, ingest_quote_files
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.failures import failing
@@ -79,27 +79,29 @@ def test_only_changed_symbols_are_published_and_a_half_done_batch_is_repeated(sp
     deliver(tmp_path, "daily_quotes", 0, [quote("A", DAYS[0], 1.0), quote("B", DAYS[0], 1.0)])
     catch_up()
     deliver(tmp_path, "daily_quotes", 1, [quote("A", DAYS[0], -3.0)])
-    with failing(AppendTable, "write", after=1), pytest.raises(StreamingQueryException):
+    with failing(KeyedTable, "upsert", after=1), pytest.raises(StreamingQueryException):
         catch_up()
     assert rows_of(catch_up()) == [("A", 1, DAYS[0], -200, True), ("B", 1, DAYS[0], 100, False)]
-    assert rows_of(job.table.read_versions([1]).select("symbol")) == [("A",)]
+    published = spark.read.parquet(job.table.versions.latest().path)
+    assert rows_of(published.select("symbol")) == [("A",)]
 
 
 def test_many_batches_in_one_run(spark, odd_dir, tmp_path):
     for number in range(5):
         deliver(tmp_path, "daily_quotes", number, odd_tables()["daily_quotes"][number::5])
     job = SymbolClasses(spark, str(tmp_path / "output"))
-    job.table.span = job.returns.span = 3
+    job.table.fold_every = job.returns.fold_every = 3
     result = job.catch_up(stream_table(spark, str(tmp_path), "daily_quotes", max_files_per_batch=1))
     assert_matches_sql(result, odd_dir, sql_for("stream_symbol_classes"))
-    assert job.table.versions() == [0, 1, 2, 3, 4]
+    assert [version.number for version in job.table.versions.in_force()] == [0, 3, 4]
 
 
 def test_a_quote_sent_again_is_stored_once(spark, tmp_path):
     folder, output = tmp_path / "in", tmp_path / "output"
     ingest_quote_files(spark, write_files(folder, QUOTE_FILES), str(output))
     forget_last_commit(output)
-    write_files(folder, {"again.csv": ["2024-01-02,,,,,,,AAA,15e-1", "2024-01-02,,,,,,,AAA,7", "cut"]})
+    lines = ["2024-01-02,,,,,,,AAA,15e-1", "2024-01-02,,,,,,,AAA,7", "cut"]
+    write_files(folder, {"again.csv": lines})
     os.utime(folder / "again.csv", (1e9, 1e9))
 
     assert rows_of(ingest_quote_files(spark, str(folder), str(output))) == [

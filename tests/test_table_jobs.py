@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from riskloom.jobs import backfill, prices
 from riskloom.operators.returns import daily_returns
 from riskloom.plans import sql_for
+from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import read_tables
-from riskloom.sources.versioned import AppendTable, KeyedTable
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql, select
 from tests.failures import Interrupted, failing
 from tests.market import frame
@@ -18,28 +18,29 @@ from tests.market import frame
 SCHEMA = "key long, value string"
 
 
-def test_later_versions_win_and_old_folders_fall_out_of_use(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], span=3), {}
+def test_later_upserts_win_and_their_folders_are_folded_together(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fold_every=2), {}
     assert table.read().isEmpty()
-    for step in range(5):
+    for step in range(8):
         changes = {step: f"new {step}", 0: None if step % 2 == 0 else f"set {step}"}
         table.upsert(frame(spark, SCHEMA, list(changes.items())))
         expected |= changes
-        assert dict(table.read().collect()) == expected
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"version=3", "version=4"}
+        assert rows_of(table.read()) == rows_of(expected.items())
+    folders = {Path(file).parent.name for file in table.read().inputFiles()}
+    assert folders == {"v00000000", "v00000004-since-1", "v00000006-since-5", "v00000007"}
 
 
-def test_a_failed_write_is_invisible_and_a_finished_one_is_not_repeated(spark, tmp_path):
+def test_a_failed_upsert_is_invisible_and_a_repeated_one_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     rows = spark.range(4).select(F.col("id").alias("key"), F.lit("old").alias("value"))
-    table.upsert(rows, 0)
+    table.upsert(rows)
     breaking = F.when(F.col("key") == 3, F.raise_error(F.lit("lost"))).otherwise("new")
     with pytest.raises(PySparkException, match="lost"):
-        table.upsert(rows.withColumn("value", breaking), 1)
+        table.upsert(rows.withColumn("value", breaking))
     assert rows_of(table.read()) == rows_of(rows)
 
-    for value in ("new", "ignored"):
-        table.upsert(rows.withColumn("value", F.lit(value)), 1)
+    for _ in range(2):
+        table.upsert(rows.withColumn("value", F.lit("new")))
     assert rows_of(table.read()) == [(key, "new") for key in range(4)]
 
 
@@ -51,7 +52,7 @@ def test_batches_merge_alike_in_any_order_twice_or_interrupted(spark, odd_dir, t
 
     store.merge(updates.where(is_newer))
     midway = rows_of(store.prices())
-    with failing(AppendTable, "write", after=1), pytest.raises(Interrupted):
+    with failing(KeyedTable, "upsert", after=1), pytest.raises(Interrupted):
         store.merge(updates)
     assert_same_rows(store.prices(), midway)
 
@@ -73,18 +74,20 @@ def test_refreshed_returns_equal_a_recomputation_and_then_stay(spark, odd_dir, t
     merged = spark.createDataFrame(run_sql(odd_dir, sql_for("upsert_prices")))
     recomputed = daily_returns(merged.where("abs(close_price) < double('inf')"))
     assert_same_rows(table.read(), recomputed.select(*table.schema.names))
-    assert 0 < table.read_versions([2]).count() == changes.count() < table.read().count()
+    written = table.versions.latest()
+    assert 0 < spark.read.parquet(written.path).count() == changes.count() < table.read().count()
     assert prices.refresh_returns(stored, updates, str(tmp_path)).isEmpty()
-    assert table.versions() == [0, 1, 2]
+    assert table.versions.latest() == written
 
 
 def test_backfill_resumes_and_redoes_single_periods(spark, odd_dir, tmp_path):
-    portfolios, *others = read_tables(spark, odd_dir, "portfolios", "daily_quotes", "history_periods")
+    names = "portfolios", "daily_quotes", "history_periods"
+    portfolios, *others = read_tables(spark, odd_dir, *names)
 
     def run(of=portfolios, **options):
         return backfill.backfill_outcomes(of, *others, str(tmp_path), periods_per_pass=3, **options)
 
-    with failing(AppendTable, "write", after=3), pytest.raises(Interrupted):
+    with failing(KeyedTable, "upsert", after=1), pytest.raises(Interrupted):
         run()
     with failing(backfill, "outcomes_by_period", after=1):
         complete = rows_of(run())

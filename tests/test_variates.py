@@ -11,26 +11,25 @@ SIZE = 200_000
 
 def drawn(spark, value, size=SIZE):
     keyed = spark.range(size).withColumn("key", variates.draw_key(1, "test", "id"))
-    rows = keyed.withColumn("z", variates.normal(F.col("key"))).select(value)
-    return np.array(rows.toArrow()[0].to_pylist())
+    return np.array(keyed.select(value).toArrow()[0].to_pylist())
 
 
 def assert_same_distribution(ours, theirs):
     """The Kolmogorov-Smirnov test at a level of about one in ten thousand."""
     points = np.union1d(ours, theirs)
-    shares = [np.searchsorted(np.sort(side), points, "right") / len(side) for side in (ours, theirs)]
+    shares = [np.sort(side).searchsorted(points, "right") / len(side) for side in (ours, theirs)]
     assert np.abs(shares[0] - shares[1]).max() < 2.2 * np.sqrt(1 / len(ours) + 1 / len(theirs))
 
 
 def test_normal(spark):
-    assert_same_distribution(drawn(spark, "z"), np.random.default_rng(0).standard_normal(SIZE))
+    ours = drawn(spark, variates.normal(F.col("key")))
+    assert_same_distribution(ours, np.random.default_rng(0).standard_normal(SIZE))
 
 
-@pytest.mark.parametrize("mean", [0.01, 2.5, 9.9, 10.0, 40.0, 2600.0])
-def test_poisson(spark, mean):
-    ours = drawn(spark, variates.poisson(F.lit(mean), F.col("key"), F.col("z")))
-    assert_same_distribution(ours, np.random.default_rng(0).poisson(mean, SIZE))
-    assert abs(ours.mean() - mean) < 4 * np.sqrt(mean / SIZE)
+@pytest.mark.parametrize("chance", [0.001, 0.3, 1.0])
+def test_binomial(spark, chance):
+    ours = drawn(spark, variates.binomial(F.lit(1_000_000), F.lit(chance), F.col("key")))
+    assert_same_distribution(ours, np.random.default_rng(0).binomial(1_000_000, chance, SIZE))
 
 
 @pytest.mark.parametrize("shape", [1, 2, 5, 50_000])
@@ -42,7 +41,8 @@ def test_gamma(spark, shape):
 @pytest.mark.parametrize("n_draws", [1, 2, 7, 60, 1000])
 def test_percentiles_are_distributed_as_if_every_draw_were_made(spark, n_draws):
     values, probabilities, repeats = [value**2 for value in range(40)], [0.05, 0.5, 0.95], 20_000
-    percentiles = variates.drawn_percentiles(F.lit(values), F.lit(n_draws), F.col("key"), probabilities)
+    arguments = F.lit(values), F.lit(n_draws), F.col("key"), probabilities
+    percentiles = variates.drawn_percentiles(*arguments)
     ours = drawn(spark, percentiles, repeats).T
     samples = np.random.default_rng(0).choice(values, (repeats, n_draws))
     theirs = np.quantile(samples, probabilities, axis=1)

@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows, returns_by_symbol, select, ticker_li
 
 
 def eligible_portfolios(result, data_dir):
-    """Each portfolio's result rows with its returns, after checking that the right ones are there."""
+    """Each portfolio's result rows with its returns, after checking that none is missing."""
     returns = returns_by_symbol(data_dir)
     common = {
         portfolio: returns.reindex(columns=symbols).dropna()
