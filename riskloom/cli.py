@@ -22,7 +22,10 @@ _REPORT_LINES_SHOWN = 20
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
-    options.run(options)
+    try:
+        options.run(options)
+    except (FileExistsError, quotes.RejectedLinesError) as refusal:
+        raise SystemExit(str(refusal)) from None
 
 
 def list_queries(options: Namespace) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import BP_TOLERANCE
-from riskloom.models.matrices import flat_values, map_groups, on_calendar
+from riskloom.models.matrices import map_groups, nullable, on_calendar
 from riskloom.operators.attribution import tail_sums
 from riskloom.operators.book import Book
 from riskloom.operators.skew import join_lookup
@@ -32,33 +32,34 @@ def rebalance_to_limit(book: Book, limit_bp: int = -150, max_halvings: int = 10)
 
 
 def _halve_in_tasks(book: Book, limit_bp: int, max_halvings: int) -> DataFrame:
-    def compute(portfolio: pa.RecordBatch) -> dict:
-        portfolio = portfolio.sort_by("symbol")
-        calendar = np.unique(flat_values(portfolio["dates"]))
-        complete = on_calendar(portfolio, calendar, "counts", 0).sum(axis=0) >= portfolio.num_rows
-        returns = on_calendar(portfolio, calendar, "returns", 0.0)[:, complete]
-        weights = portfolio["weight"].to_numpy().copy()
+    def halve(weights: np.ndarray, returns: np.ndarray) -> tuple[np.ndarray, float]:
         halvings = np.zeros(len(weights), dtype=np.int32)
-        n_tail, worst_bp = math.ceil(complete.sum() / 20), 0
-        while n_tail:
-            changes_bp = np.ceil(100 * (weights @ returns) - BP_TOLERANCE)
-            tail = changes_bp.argsort(kind="stable")[:n_tail]
-            worst_bp = changes_bp[tail[-1]]
-            if worst_bp >= limit_bp or halvings.sum() == max_halvings:
-                break
-            harmful = (weights * returns[:, tail].sum(axis=1)).argmin()
-            weights[harmful] /= 2
-            halvings[harmful] += 1
-        columns = {
-            "portfolio_id": portfolio["portfolio_id"],
-            "symbol": portfolio["symbol"],
+        while True:
+            current = weights * 0.5**halvings
+            changes_bp = np.ceil(100 * (current @ returns) - BP_TOLERANCE)
+            tail = changes_bp.argsort(kind="stable")[: math.ceil(len(changes_bp) / 20)]
+            if changes_bp[tail[-1]] >= limit_bp or halvings.sum() == max_halvings:
+                return halvings, changes_bp[tail[-1]]
+            halvings[(current * returns[:, tail].sum(axis=1)).argmin()] += 1
+
+    def compute(batch: pa.RecordBatch, portfolios: list[slice]) -> dict:
+        returns, counts = (on_calendar(batch, None, name, 0.0) for name in ("returns", "counts"))
+        weights = batch["weight"].to_numpy()
+        halvings, worst_bp = np.zeros(len(weights), dtype=np.int32), np.full(len(weights), np.nan)
+        for rows in portfolios:
+            complete = counts[rows].sum(axis=0) >= rows.stop - rows.start
+            if complete.any():
+                halvings[rows], worst_bp[rows] = halve(weights[rows], returns[rows, complete])
+        return {
+            "portfolio_id": batch["portfolio_id"],
+            "symbol": batch["symbol"],
             "n_halvings": halvings,
-            "weight": weights,
-            "p05_bp": np.full(len(weights), worst_bp).astype(np.int64),
+            "weight": weights * 0.5**halvings,
+            "p05_bp": nullable(worst_bp).cast(pa.int64(), safe=False),
         }
-        return columns if n_tail else {name: values[:0] for name, values in columns.items()}
 
-    return map_groups(book.series_by_portfolio(), ["portfolio_id"], compute, _SCHEMA)
+    halved = map_groups(book.series_by_portfolio(), ["portfolio_id"], compute, _SCHEMA)
+    return halved.where(F.col("p05_bp").isNotNull())
 
 
 def _halve_across_tasks(book: Book, limit_bp: int, max_halvings: int) -> DataFrame:

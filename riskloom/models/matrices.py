@@ -1,6 +1,7 @@
 """Between packed series in Spark and matrices in numpy."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -49,11 +50,15 @@ def on_calendar(
     The calendar must have all the series' dates; by default it has just those.
     """
     dates = packed["dates"]
+    days = flat_values(dates)
+    first = days.min()
+    is_quoted = np.bincount(days - first) > 0
     if calendar is None:
-        calendar = np.unique(flat_values(dates))
+        calendar = first + np.flatnonzero(is_quoted)
+    places = np.searchsorted(calendar, first + np.arange(len(is_quoted)))
     matrix = np.full((len(dates), len(calendar)), fill)
     rows = np.repeat(np.arange(len(dates)), dates.value_lengths().to_numpy())
-    matrix[rows, np.searchsorted(calendar, flat_values(dates))] = flat_values(packed[column])
+    matrix[rows, places[days - first]] = flat_values(packed[column])
     return matrix
 
 
@@ -96,14 +101,35 @@ def sum_slices(rows: DataFrame, compute: Callable[[pa.RecordBatch], np.ndarray])
 
 
 def map_groups(
-    rows: DataFrame, keys: list[str], compute: Callable[[pa.RecordBatch], dict], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    compute: Callable[[pa.RecordBatch, list[slice]], dict],
+    schema: str,
 ) -> DataFrame:
-    """Apply ``compute``, which returns columns by name, to each group of a bounded size."""
+    """Apply ``compute`` to batches of whole, bounded groups, given with each group's rows.
 
-    def task(group: pa.Table) -> pa.Table:
-        return pa.table(compute(group.combine_chunks().to_batches()[0]))
+    ``rows`` must be partitioned and sorted by the integer ``keys``. Groups here are mostly a few
+    rows, for which the batch per group of ``applyInArrow`` would cost far more than the arithmetic.
+    """
 
-    return rows.groupBy(*keys).applyInArrow(task, schema)
+    def task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        open_group = []
+        for piece in _slices(batches):
+            batch = pa.concat_batches([*open_group, piece])
+            ids = np.column_stack([batch[key].to_numpy() for key in keys])
+            starts = [0, *(np.flatnonzero((ids[1:] != ids[:-1]).any(axis=1)) + 1).tolist()]
+            if groups := [slice(*bounds) for bounds in pairwise(starts)]:
+                yield pa.record_batch(compute(batch.slice(0, starts[-1]), groups))
+            open_group = [batch.slice(starts[-1])]
+        for last in open_group:
+            yield pa.record_batch(compute(last, [slice(0, last.num_rows)]))
+
+    return rows.mapInArrow(task, schema)
+
+
+def nullable(values: np.ndarray) -> pa.Array:
+    """Floats with null in place of NaN."""
+    return pa.array(values, from_pandas=True)
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

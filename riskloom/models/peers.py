@@ -25,12 +25,13 @@ from riskloom.models.matrices import (
     map_slices,
     on_calendar,
 )
-from riskloom.operators.correlation import PAIR, over_common_dates
 from riskloom.operators.resampling import SEED
+from riskloom.operators.returns import indexed_by_day, return_on
 from riskloom.operators.series import SeriesTable
-from riskloom.operators.skew import join_lookup, task_count
+from riskloom.operators.skew import join_lookup, matching, task_count
 from riskloom.workspace import checkpoint
 
+_PAIR = ("symbol_a", "symbol_b")
 _SIGNATURE_BITS = 1024
 _SYMBOLS_PER_BUCKET = 128
 # The chance that a pair right at the threshold shares no band. Closer pairs are missed less often.
@@ -70,24 +71,28 @@ def correlated_peers(
     banding = Banding.for_market(history.n_series, min_correlation)
     eligible = varying_series(history.rows, min_dates).drop("counts")
     signed = checkpoint(_signatures(eligible, calendar, banding, seed))
-    products = over_common_dates(
-        _close_pairs(signed, banding, tile_side),
-        history,
-        product=F.sum(F.col("return_a") * F.col("return_b")),
-    )
+    candidates = checkpoint(_close_pairs(signed, banding, tile_side))
+    measured = _correlations(candidates, history, len(calendar))
+    return measured.where(F.col("correlation") >= min_correlation)
+
 
-    n_dates = max(len(calendar), 1)
+def _correlations(pairs: DataFrame, history: SeriesTable, n_dates: int) -> DataFrame:
+    """The exact correlation of each pair's series over all ``n_dates`` dates of the market."""
     total = array_total(F.col("returns"))
     squares = array_total(F.transform("returns", lambda value: value * value))
-    moments = eligible.select("symbol", total, squares - total * total / n_dates)
-    for side in ("_a", "_b"):
-        named = moments.toDF("symbol" + side, "total" + side, "scatter" + side)
-        products = join_lookup(products, named, ["symbol" + side])
-    shared = F.coalesce("product", F.lit(0.0)) - F.col("total_a") * F.col("total_b") / n_dates
+    moments = {"total": total, "scatter": squares - total * total / n_dates}
+    symbols = pairs.select(F.explode(F.array(*_PAIR)).alias("symbol"))
+    paired = matching(history.rows.drop("counts"), symbols, "symbol").withColumns(moments)
+    first = SeriesTable.store(paired, ["symbol"])
+    second = indexed_by_day(first.rows, *moments)
+
+    n_pairs = pairs.count()
+    joined = first.with_suffix("_a").scatter(pairs, n_pairs, ["symbol_b"])
+    joined = second.with_suffix("_b").attach(joined, n_pairs, ["symbol_a"])
+    products = F.zip_with("dates_a", "returns_a", lambda date, own: own * return_on(date, "_b"))
+    shared = array_total(F.array_compact(products)) - F.col("total_a") * F.col("total_b") / n_dates
     correlation = F.try_divide(shared, F.sqrt(F.col("scatter_a") * F.col("scatter_b")))
-    return products.select(*PAIR, correlation.alias("correlation")).where(
-        F.col("correlation") >= min_correlation
-    )
+    return joined.select(*_PAIR, correlation.alias("correlation"))
 
 
 def _signatures(packed: DataFrame, calendar: np.ndarray, banding: Banding, seed: int) -> DataFrame:
@@ -124,22 +129,28 @@ def _close_pairs(signed: DataFrame, banding: Banding, tile_side: int) -> DataFra
         .withColumn("second_part", F.greatest("part", "other"))
         .select(*tile, "part", "symbol", "signature")
         .repartition(task_count(signed.sparkSession), *tile)
+        .sortWithinPartitions(*tile)
     )
 
-    def compute(group: pa.RecordBatch) -> dict:
-        bits = np.unpackbits(flat_values(group["signature"]).view(np.uint8))
-        signs = bits.reshape(group.num_rows, -1).astype(np.float32) * 2 - 1
-        part = group["part"].to_numpy()
-        first, second = (np.flatnonzero(part == group[name][0].as_py()) for name in tile[2:])
-        agreement = signs[first] @ signs[second].T
-        rows, columns = np.nonzero(agreement >= _SIGNATURE_BITS - 2 * banding.max_distance)
-        one, other = first[rows], second[columns]
+    def search(signs: np.ndarray, parts: np.ndarray, rows: slice) -> np.ndarray:
+        part, first_part, second_part = parts[:, rows]
+        first, second = np.flatnonzero(part == first_part), np.flatnonzero(part == second_part)
+        agreement = signs[rows][first] @ signs[rows][second].T
+        found = np.nonzero(agreement >= _SIGNATURE_BITS - 2 * banding.max_distance)
+        one, other = first[found[0]], second[found[1]]
         once = (one < other) | (part[one] != part[other])
-        return {"one": group["symbol"].take(one[once]), "other": group["symbol"].take(other[once])}
+        return rows.start + np.array([one[once], other[once]])
+
+    def compute(batch: pa.RecordBatch, tiles: list[slice]) -> dict:
+        bits = np.unpackbits(flat_values(batch["signature"]).view(np.uint8))
+        signs = bits.reshape(batch.num_rows, -1).astype(np.float32) * 2 - 1
+        parts = np.array([batch[name].to_numpy() for name in ("part", *tile[2:])])
+        one, other = np.hstack([search(signs, parts, rows) for rows in tiles])
+        return {"one": batch["symbol"].take(one), "other": batch["symbol"].take(other)}
 
     return (
         map_groups(tiled, tile, compute, "one string, other string")
         .select(F.least("one", "other"), F.greatest("one", "other"))
-        .toDF(*PAIR)
+        .toDF(*_PAIR)
         .distinct()
     )

@@ -15,7 +15,8 @@ def fit(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each row's maximum-likelihood centre, scale and degrees of freedom, by reweighting."""
     known, values = np.isfinite(rows), np.nan_to_num(rows)
     centre = np.nanmedian(rows, axis=1, keepdims=True)
-    scale = np.nanmean(np.abs(rows - centre), axis=1, keepdims=True) + 1e-12
+    distances = np.ma.masked_equal(np.abs(values - centre) * known, 0)
+    scale = np.ma.median(distances, axis=1, keepdims=True).filled(0) + 1e-12
     # With mostly equal values the likelihood grows without end as the scale shrinks.
     least_scale = scale / 20
     fits = []

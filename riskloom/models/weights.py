@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.models import solvers
-from riskloom.models.matrices import flat_values, map_groups
+from riskloom.models.matrices import map_groups, nullable, on_calendar
 from riskloom.operators.allocation import portfolio_symbols, whole_lists, with_lengths
 from riskloom.operators.book import Book
 from riskloom.operators.series import SeriesTable
@@ -72,28 +72,24 @@ def _optimise(
     candidates = whole_lists(positions.where("n_scenarios >= n_needed"))
     series = Book.of(candidates, history.select("dates", "returns")).series_by_portfolio()
 
-    def compute(portfolio: pa.RecordBatch) -> dict:
-        days = flat_values(portfolio["dates"])
-        days = days - days.min()
-        common = np.bincount(days)[days] == portfolio.num_rows
-        returns = flat_values(portfolio["returns"])[common].reshape(portfolio.num_rows, -1).T
-        eligible = len(returns) >= portfolio["n_needed"][0].as_py()
-        solved = solve(returns) if eligible else [np.nan] * len(columns)
-        n_rows = portfolio.num_rows if eligible else 0
-        return {
-            "portfolio_id": portfolio["portfolio_id"][:n_rows],
-            "symbol": portfolio["symbol"][:n_rows],
-            "n_dates": np.full(n_rows, len(returns)),
-            **{
-                name: pa.array(np.full(n_rows, value), from_pandas=True)
-                for name, value in zip(columns, solved, strict=True)
-            },
-        }
-
-    return map_groups(
+    def compute(batch: pa.RecordBatch, lists: list[slice]) -> dict:
+        matrix, n_needed = on_calendar(batch), batch["n_needed"].to_numpy()
+        n_dates = np.zeros(batch.num_rows, dtype=np.int64)
+        solved = np.full((len(columns), batch.num_rows), np.nan)
+        for rows in lists:
+            returns = matrix[rows, np.isfinite(matrix[rows]).all(axis=0)].T
+            n_dates[rows] = len(returns)
+            if len(returns) >= n_needed[rows.start]:
+                for column, value in zip(solved, solve(returns), strict=True):
+                    column[rows] = value
+        kept = {name: batch[name] for name in ("portfolio_id", "symbol", "n_needed")}
+        return dict(kept, n_dates=n_dates, **dict(zip(columns, map(nullable, solved), strict=True)))
+
+    optimised = map_groups(
         series.select("portfolio_id", "symbol", "n_needed", "dates", "returns"),
         ["portfolio_id"],
         compute,
-        "portfolio_id long, symbol string, n_dates long, "
+        "portfolio_id long, symbol string, n_needed long, n_dates long, "
         + ", ".join(f"{name} double" for name in columns),
     )
+    return optimised.where("n_dates >= n_needed").drop("n_needed")

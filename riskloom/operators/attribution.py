@@ -147,7 +147,7 @@ def _own_changes(book: Book, portfolios: DataFrame) -> DataFrame:
     own = F.transform(
         "dates", lambda date: F.col("weight") * F.coalesce(return_on(date), F.lit(0.0))
     )
-    return totals.attach(series, book.n_positions, "symbol").withColumn("own", own)
+    return totals.attach(series, book.n_positions, ["symbol"]).withColumn("own", own)
 
 
 def _var_bp(changes_pct: Column) -> Column:

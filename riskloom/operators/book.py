@@ -48,10 +48,6 @@ class Book:
         """The symbols that portfolios list, without weights."""
         return cls.of(portfolio_symbols(portfolios), history)
 
-    @property
-    def tasks(self) -> int:
-        return self.history.tasks_for(self.n_positions)
-
     def with_positions(self, positions: DataFrame) -> Self:
         """The same book with some or all of its positions, which may have other columns."""
         return replace(self, positions=positions)
@@ -72,23 +68,11 @@ class Book:
 
     def series(self) -> DataFrame:
         """Each quoted position with its symbol's arrays, spread evenly over tasks."""
-        positions = self.history.spread(self.positions, self.n_positions, "portfolio_id", "symbol")
-        return self.history.attach(positions, self.n_positions, "portfolio_id")
+        return self.history.scatter(self.positions, self.n_positions, ["portfolio_id"])
 
     def series_by_portfolio(self) -> DataFrame:
-        """Like :meth:`series`, but with each portfolio in one task and in a fixed order.
-
-        The order makes floating-point sums over a portfolio the same on every run.
-        """
-
-        def gathered(rows: DataFrame) -> DataFrame:
-            return rows.repartition(self.tasks, "portfolio_id").sortWithinPartitions(
-                "portfolio_id", *self.history.scope, "symbol"
-            )
-
-        if self.history.fits_broadcast:
-            return self.history.lookup(gathered(self.positions))
-        return gathered(self.series())
+        """Like :meth:`series`, but with each portfolio in one task, ordered by symbol."""
+        return self.history.gather(self.positions, self.n_positions, ["portfolio_id"])
 
     def position_days(self) -> DataFrame:
         """One row per position and quoted date, with ``return_pct`` and ``n_rows``."""

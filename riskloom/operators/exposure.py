@@ -27,8 +27,8 @@ def book_daily_pnl(holdings: DataFrame, returns: DataFrame) -> DataFrame:
             F.sum(F.col("exposure") * F.col("return_pct") / 100).alias("pnl"),
         )
     )
-    # Only one row per date is left to rank.
-    ranking = Window.orderBy("pnl", "trade_date")
+    # Only one row per date is left to rank. Noise from the order of a sum must not break a tie.
+    ranking = Window.orderBy(F.round("pnl", 6), "trade_date")
     everything = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return days.withColumn("place", F.row_number().over(ranking)).withColumn(
         "in_tail", F.col("place") <= rank_of(WORST, F.count("*").over(everything))

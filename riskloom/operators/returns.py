@@ -128,8 +128,8 @@ def market_history(returns: DataFrame, scope: Sequence[str] = ()) -> SeriesTable
     return SeriesTable.store(pack(returns, keys, returns="return_pct", counts="n_rows"), keys)
 
 
-def indexed_by_day(packed: DataFrame) -> SeriesTable:
-    """Packed returns laid out for :func:`return_on`.
+def indexed_by_day(packed: DataFrame, *kept: str) -> SeriesTable:
+    """Packed returns laid out for :func:`return_on`, with the ``kept`` columns.
 
     ``by_day`` has an entry for every calendar day from ``first_date`` on, null where the symbol has
     no return.
@@ -141,9 +141,8 @@ def indexed_by_day(packed: DataFrame) -> SeriesTable:
         return F.array_append(F.array_repeat(F.lit(None).cast("double"), gap), return_pct)
 
     by_day = F.flatten(F.transform("returns", with_gap_before))
-    return SeriesTable.store(
-        packed.select("symbol", dates[0].alias("first_date"), by_day.alias("by_day")), ["symbol"]
-    )
+    indexed = packed.select("symbol", *kept, dates[0].alias("first_date"), by_day.alias("by_day"))
+    return SeriesTable.store(indexed, ["symbol"])
 
 
 def return_on(date: Column, suffix: str = "") -> Column:

@@ -111,9 +111,7 @@ def filter_symbol(portfolios: DataFrame, returns: DataFrame, ticker: str | None)
         .select("n_symbols", "steps.change_bp", "steps.count", "steps.share"),
         ["n_symbols"],
     )
-    n_holders = holders.count()
-    spread_out = holders.repartition(spreads.tasks_for(n_holders), "portfolio_id")
     steps = F.inline(F.arrays_zip("change_bp", "count", "share"))
-    return spreads.attach(spread_out, n_holders, "portfolio_id").select(
+    return spreads.scatter(holders, holders.count(), ["portfolio_id"]).select(
         "portfolio_id", "symbol", steps.alias("change_bp", "n_scenarios", "cumulative_share")
     )

@@ -112,24 +112,38 @@ class SeriesTable:
             return holders.join(F.broadcast(self.rows), keys, how)
         return join_lookup(holders, self.rows.hint("merge"), keys, how)
 
-    def attach(self, holders: DataFrame, n_holders: int, spread_by: str) -> DataFrame:
-        """Inner join for work that reads a whole series for each of at most ``n_holders`` rows."""
+    def attach(self, holders: DataFrame, n_holders: int, spread_by: Sequence[str]) -> DataFrame:
+        """Inner join for work that reads a whole series for each of at most ``n_holders`` rows.
+
+        ``spread_by`` names columns that tell the holders of one series apart.
+        """
         if self.fits_broadcast:
             return self.lookup(holders)
+        tasks = self.tasks_for(n_holders // _STREAMING_TASK_RATIO)
         return salted_join(
-            holders,
-            self.rows,
-            self.keys,
-            spread_by=spread_by,
-            n_rows=n_holders,
-            tasks=self.tasks_for(n_holders // _STREAMING_TASK_RATIO),
+            holders, self.rows, self.keys, spread_by=spread_by, n_rows=n_holders, tasks=tasks
         )
 
-    def spread(self, holders: DataFrame, n_holders: int, *by: str) -> DataFrame:
-        """Spread holders over tasks before :meth:`attach`, unless that shuffles them anyway."""
-        if not self.fits_broadcast:
-            return holders
-        return holders.repartition(self.tasks_for(n_holders // _STREAMING_TASK_RATIO), *by)
+    def scatter(self, holders: DataFrame, n_holders: int, spread_by: Sequence[str]) -> DataFrame:
+        """Like :meth:`attach`, for holders that are not yet spread evenly over enough tasks."""
+        if self.fits_broadcast:
+            tasks = self.tasks_for(n_holders // _STREAMING_TASK_RATIO)
+            holders = holders.repartition(tasks, *spread_by, *self.keys)
+        return self.attach(holders, n_holders, spread_by)
+
+    def gather(self, holders: DataFrame, n_holders: int, group: Sequence[str]) -> DataFrame:
+        """Like :meth:`attach`, with each bounded ``group`` in one task and ordered by series.
+
+        The order makes floating-point sums over a group the same on every run.
+        """
+
+        def grouped(rows: DataFrame) -> DataFrame:
+            together = rows.repartition(self.tasks_for(n_holders), *group)
+            return together.sortWithinPartitions(*group, *self.scope, self.keys[0])
+
+        if self.fits_broadcast:
+            return self.lookup(grouped(holders))
+        return grouped(self.attach(holders, n_holders, group))
 
 
 def _is_array(field: StructField) -> bool:

@@ -1,7 +1,8 @@
-"""Joins that stay balanced when one key, such as a very popular symbol, has most of the rows."""
+"""Keeping tasks balanced when one key, such as a very popular symbol, has most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,12 +45,27 @@ def matching(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     return join_lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows within each batch of a task, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no such step of its own, and would send all copies of a row to
+    one task.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     *,
-    spread_by: str,
+    spread_by: Sequence[str],
     n_rows: int,
     tasks: int,
 ) -> DataFrame:
@@ -57,7 +73,7 @@ def salted_join(
 
     Adaptive execution cannot see such skew, because the many rows of a hot key are small. Each key
     gets salts in proportion to its share of the at most ``n_rows`` rows, so only hot keys have
-    their lookup row copied. ``spread_by`` is a column that varies among the rows of one key.
+    their lookup row copied. ``spread_by`` names columns that vary among the rows of one key.
     """
     rows_per_salt = n_rows // (tasks * _SALTS_PER_TASK) + 1
     # Fewer than tasks * _SALTS_PER_TASK keys can exceed their share, which bounds the broadcast.
@@ -69,7 +85,7 @@ def salted_join(
     n_salts = F.coalesce("n_salts", F.lit(1))
     salted_keys = [*keys, "salt"]
     left = rows.join(hot, list(keys), "left").withColumn(
-        "salt", F.pmod(F.xxhash64(spread_by), n_salts)
+        "salt", F.pmod(F.xxhash64(*spread_by), n_salts)
     )
     right = lookup.join(hot, list(keys), "left").withColumn(
         "salt", F.explode(F.sequence(F.lit(0), n_salts - 1))

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.models import peers
-from riskloom.operators import correlation, market
+from riskloom.models import correlation, peers
+from riskloom.operators import market
 from riskloom.plans import inputs
 from riskloom.sources.tables import read_table
 

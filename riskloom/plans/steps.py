@@ -58,6 +58,11 @@ def preview_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     return returns.preview(read_table(spark, data_dir, "daily_quotes"))
 
 
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five usable lines of the quote files."""
+    return returns.preview(project_returns(spark, data_dir), n_rows=5)
+
+
 def to_basis_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's daily return in whole basis points."""
     change_bp = numeric.to_basis_points(F.col("return_pct")).alias("change_bp")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import task_count
+from riskloom.session import preferring
 from riskloom.sources.lines import accepted, parse_lines, quick_listing, rejected, scan_lines
 from riskloom.sources.schemas import QUOTE_FILE, QUOTE_HEADER
 from riskloom.sources.versions import Versions, folder_name, from_latest_version, version_of, writer
@@ -43,17 +44,19 @@ def project_returns(parsed: DataFrame) -> DataFrame:
 def write_quotes(quotes: DataFrame, folder: str) -> None:
     """Write CSV files with a header to a new folder, under ``ticker=SYMBOL`` and in date order.
 
-    Tasks get equal ranges of rows, so a ticker with very many is split over several files.
+    Adaptive execution splits a ticker with very many rows over several tasks and files.
     """
-    order = ["ticker", "trade_date"]
-    ranged = (
+    by_ticker = (
         quotes.select(*QUOTE_FILE.names, F.col("symbol").alias("ticker"))
-        .repartitionByRange(task_count(quotes.sparkSession), *order, "pct_change")
-        .sortWithinPartitions(*order)
-    )
-    writer(ranged.toDF(*QUOTE_HEADER.split(","), "ticker")).partitionBy("ticker").csv(
-        folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+        .hint("rebalance", task_count(quotes.sparkSession), "ticker")
+        .sortWithinPartitions("ticker", "trade_date")
+        .toDF(*QUOTE_HEADER.split(","), "ticker")
     )
+    as_given = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    # Creating a file costs more than filling it, so even small tasks are worth keeping apart.
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with preferring(quotes.sparkSession, small_tasks):
+        writer(by_ticker).partitionBy("ticker").csv(folder, header=True, **as_given)
 
 
 def read_written_quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +65,7 @@ def read_written_quotes(spark: SparkSession, folder: str) -> DataFrame:
     def read(paths: list[str]) -> DataFrame:
         with quick_listing(spark):
             reader = spark.read.options(header=True, mode="FAILFAST", recursiveFileLookup=True)
-            return reader.csv(paths, QUOTE_FILE).select("*", "_metadata.file_path")
+            return reader.csv(paths, QUOTE_FILE, multiLine=True).select("*", "_metadata.file_path")
 
     return _current(spark, folder, read).select(*QUOTE_FILE.names).fillna("", "symbol")
 

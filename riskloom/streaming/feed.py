@@ -14,7 +14,7 @@ from riskloom.operators.returns import (
     symbol_returns,
     with_returns,
 )
-from riskloom.operators.skew import join_lookup, matching
+from riskloom.operators.skew import join_lookup, matching, without_nearby_copies
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.streaming.job import StreamJob
 from riskloom.workspace import checkpoint
@@ -141,10 +141,11 @@ class FeedHealth(StreamJob):
             (F.unix_micros("received_at") - quoted).alias("delay_us"),
             F.coalesce(is_positive(F.col("close_price")), F.lit(False)).alias("usable"),
         )
-        firsts = deliveries.dropDuplicates(["update_id"]).withColumn("is_first", F.lit(True))
+        firsts = without_nearby_copies(deliveries).dropDuplicates(["update_id"])
         is_late = F.col("delay_us") > self.late_after_seconds * 1_000_000
         return (
-            firsts.unionByName(deliveries.withColumn("is_first", F.lit(False)))
+            firsts.withColumn("is_first", F.lit(True))
+            .unionByName(deliveries.withColumn("is_first", F.lit(False)))
             .groupBy("symbol", "hour_start")
             .agg(
                 F.count_if(~is_first).alias("n_rows"),

@@ -4,11 +4,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.models import peers, risk_groups
+from riskloom.models import correlation, peers, risk_groups
 from riskloom.operators.components import component_roots
 from riskloom.operators.returns import market_history, symbol_returns
-from riskloom.plans import models
+from riskloom.plans import inputs, models, sql_for
 from tests.compare import (
+    assert_matches_sql,
     assert_same_rows,
     nearest_rank,
     returns_by_symbol,
@@ -33,7 +34,7 @@ def assert_finds_peers(found, returns):
     true = {(a, b): value for (a, b), value in every_pair.items() if a < b and value >= 0.8}
     found = rows_of(found)
     assert true and len({row[:2] for row in found}) == len(found) >= 0.98 * len(true)
-    assert all(correlation == pytest.approx(true[a, b]) for a, b, correlation in found)
+    assert all(value == pytest.approx(true[a, b]) for a, b, value in found)
 
 
 @pytest.mark.query("approx_return_percentiles")
@@ -72,6 +73,27 @@ def test_peers_are_found_when_a_third_of_the_market_shares_a_bucket(spark):
     assert_finds_peers(peers.correlated_peers(history, tile_side=8), returns)
 
 
+def test_pairs_are_the_same_when_lists_are_cut_into_tiles(spark, odd_dir):
+    arguments = inputs.lists_and_history(spark, odd_dir)
+    pairs = correlation.held_pair_correlations(*arguments, tile_side=2)
+    assert_matches_sql(pairs, odd_dir, sql_for("held_pair_correlations"))
+
+
+def test_pairs_that_are_constant_or_nearly_so_on_their_common_dates(spark):
+    noise = np.random.default_rng(8).normal(size=30)
+    returns = {"A": [0.1] * 30 + [900.0], "B": noise, "C": 1e4 + noise / 1024}
+    history = market_history(symbol_returns(frame(spark, "daily_quotes", quotes_of(returns))))
+    portfolios = frame(spark, "portfolios", [(1, None, None, "C,B,A")])
+    assert_same_rows(
+        correlation.held_pair_correlations(portfolios, history),
+        [
+            ("A", "B", 1, 30, 0.0, None),
+            ("A", "C", 1, 30, 0.0, None),
+            ("B", "C", 1, 30, float(noise.var(ddof=1) / 1024), 1.0),
+        ],
+    )
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = np.random.default_rng(2).permutation(60).tolist()
     links = [tuple(sorted(pair)) for pair in zip(chain, chain[1:], strict=False)]
