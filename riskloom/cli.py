@@ -14,6 +14,7 @@ from riskloom.plans.catalog import named_queries
 from riskloom.session import build_session
 from riskloom.sources.lines import stream_lines
 from riskloom.sources.tables import read_portfolios, read_table, read_tables, single_portfolio
+from riskloom.sources.versions import Versions
 from riskloom.streaming.quotes import QuoteIngest
 
 _QUERY_OPTIONS = ("output", "trials", "seed", "ticker")
@@ -50,12 +51,18 @@ def run_query(options: Namespace) -> None:
 
 def prepare_quotes(options: Namespace) -> None:
     """Turn raw price files into quote files with daily returns."""
-    quotes.prepare_quotes(_session(options), options.input, options.output)
+    spark = _session(options)
+    quotes.prepare_quotes(spark, options.input, options.output)
+    version = Versions(spark, options.output).latest("quotes").path
+    print(f"Quotes: {version}/quotes")
+    _print_rejected(spark.read.parquet(f"{version}/rejected_prices"))
 
 
 def load_quotes(options: Namespace) -> None:
     """Load quote files into a quote table."""
-    quotes.load_quote_files(_session(options), options.input, options.output, options.strict)
+    store = quotes.QuoteStore(_session(options), options.output)
+    store.load(options.input, options.strict)
+    _print_rejected(store.rejected_lines())
 
 
 def export_quotes(options: Namespace) -> None:
@@ -107,11 +114,19 @@ def _report(job: Callable[..., DataFrame], options: Namespace) -> None:
     statuses = reporting.read_status(spark, version)
     for line in report_lines(statuses).orderBy("portfolio_id", "line_no").take(_REPORT_LINES_SHOWN):
         print(line["line_text"])
-    counts = sorted(statuses.groupBy("status").count().collect())
-    print("Portfolios:", ", ".join(f"{count} {status}" for status, count in counts))
+    print("Portfolios:", _tally(statuses, "status"))
     print(f"Report: {version}/report")
 
 
+def _print_rejected(lines: DataFrame) -> None:
+    print("Rejected lines:", _tally(lines, "reason"))
+
+
+def _tally(rows: DataFrame, label: str) -> str:
+    counts = sorted(rows.groupBy(label).count().collect())
+    return ", ".join(f"{count} {value}" for value, count in counts) or "none"
+
+
 def _session(options: Namespace) -> SparkSession:
     return build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
 

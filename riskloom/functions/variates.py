@@ -10,7 +10,7 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import array_total, let
+from riskloom.functions.arrays import array_total, let, record
 
 
 def draw_key(seed: int, purpose: str, *identity: Column | str) -> Column:
@@ -46,24 +46,21 @@ def binomial(n_draws: Column, chance: Column, key: Column) -> Column:
     return F.least(F.greatest(count, F.lit(0)), n_draws)
 
 
-def drawn_percentiles(
-    ascending: Column,
-    n_draws: Column,
-    key: Column,
-    probabilities: Iterable[float],
-    worth: Callable[[Column], Column] = lambda value: value,
+def percentile_draws(
+    n_values: Column, n_draws: Column, key: Column, probabilities: Iterable[float]
 ) -> Column:
-    """Interpolated percentiles of ``n_draws`` uniform draws with replacement from a sorted array.
+    """Of ``n_draws`` uniform draws from ``n_values`` sorted values, those next to each percentile.
 
-    A percentile depends only on the two draws next to it in sorted order, so only those are made.
-    Sorted uniform numbers are running sums of exponential waits over their total (Devroye,
-    Non-Uniform Random Variate Generation, V.3), and a stretch of waits is one gamma variate. The
-    result is distributed like the percentiles of the whole sample, at a cost that does not depend
-    on ``n_draws``. ``worth`` converts a draw before interpolation and must keep the order.
+    Each is a struct of the two draws' ``indexes`` and the ``fraction`` of the way between them. The
+    other draws are never made. Sorted uniform numbers are running sums of exponential waits over
+    their total (Devroye, Non-Uniform Random Variate Generation, V.3), and a stretch of waits is one
+    gamma variate. So the result is distributed as if the whole sample had been drawn and sorted, at
+    a cost that does not depend on ``n_draws``.
     """
     places = F.transform(F.lit(list(probabilities)), lambda p: p * (n_draws - 1) + 1)
-    neighbours = F.flatten(F.transform(places, lambda at: F.array(F.floor(at), F.ceil(at))))
-    wanted = F.sort_array(F.array_union(neighbours, F.array(F.lit(0), n_draws + 1)))
+
+    def neighbours(place: Column) -> Column:
+        return F.array(F.floor(place), F.ceil(place))
 
     def waits_between(ranks: Column) -> Column:
         return F.transform(
@@ -71,22 +68,34 @@ def drawn_percentiles(
             lambda i: gamma(ranks[i] - ranks[i - 1], F.xxhash64(key, i)),
         )
 
-    def percentiles(ranks: Column, waits: Column) -> Column:
-        def draw(rank: Column) -> Column:
+    def draws(ranks: Column, waits: Column) -> Column:
+        def index_drawn(rank: Column) -> Column:
             waited = array_total(F.slice(waits, 1, F.array_position(ranks, rank) - 1))
-            index = F.floor(waited / array_total(waits) * F.size(ascending))
-            return worth(ascending[F.least(index, F.size(ascending) - 1)]).cast("double")
+            return F.least(F.floor(waited / array_total(waits) * n_values), n_values - 1)
 
-        def between(at: Column, pair: Column) -> Column:
-            return pair[0] + (at - F.floor(at)) * (pair[1] - pair[0])
+        def around(place: Column) -> Column:
+            return record(indexes=F.transform(neighbours(place), index_drawn), fraction=place % 1)
+
+        return F.transform(places, around)
+
+    ends = F.array(F.lit(0), n_draws + 1)
+    wanted = F.sort_array(F.array_union(F.flatten(F.transform(places, neighbours)), ends))
+    return let(wanted, lambda ranks: let(waits_between(ranks), lambda waits: draws(ranks, waits)))
 
-        return F.transform(
-            places,
-            lambda at: let(
-                F.transform(F.array(F.floor(at), F.ceil(at)), draw), lambda pair: between(at, pair)
-            ),
-        )
 
-    return let(
-        wanted, lambda ranks: let(waits_between(ranks), lambda waits: percentiles(ranks, waits))
-    )
+def interpolate(draws: Column, value_at: Callable[[Column], Column]) -> Column:
+    """The percentiles that :func:`percentile_draws` stand for, given the value at each index."""
+
+    def between(draw: Column) -> Column:
+        low, high = (value_at(draw["indexes"][side]).cast("double") for side in (0, 1))
+        return low + draw["fraction"] * (high - low)
+
+    return F.transform(draws, between)
+
+
+def drawn_percentiles(
+    ascending: Column, n_draws: Column, key: Column, probabilities: Iterable[float]
+) -> Column:
+    """Interpolated percentiles of ``n_draws`` draws with replacement from a sorted array."""
+    draws = percentile_draws(F.size(ascending), n_draws, key, probabilities)
+    return interpolate(draws, lambda index: ascending[index])

@@ -3,9 +3,10 @@
 Each symbol gets its own fat-tailed distribution. Dependence comes from a few common factors and one
 common scale per day, which makes large moves coincide. Given those shared draws, every symbol is
 fitted and simulated on its own, so the work spreads over symbols and no covariance matrix is built.
-The simulated days are then replayed against the portfolios like any history.
 """
 
+import math
+from collections.abc import Sequence
 from itertools import count, islice
 
 import numpy as np
@@ -13,22 +14,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.numeric import BP_TOLERANCE
 from riskloom.functions.variates import draw_key
 from riskloom.models import student_t
 from riskloom.models.factors import count_above_noise, principal_factors
-from riskloom.models.matrices import as_lists, calendar_of, map_slices, on_calendar, sum_slices
+from riskloom.models.matrices import (
+    as_lists,
+    calendar_of,
+    flat_values,
+    map_groups,
+    map_slices,
+    on_calendar,
+    sum_slices,
+)
 from riskloom.operators.book import Book
-from riskloom.operators.measures import value_at_risk
+from riskloom.operators.measures import CONFIDENCES, tail_losses, value_at_risk
 from riskloom.operators.resampling import SEED
 from riskloom.operators.scenarios import portfolio_daily_returns
 from riskloom.operators.series import SeriesTable
 
+SCENARIOS = 2000
+
 
 def copula_portfolio_risk(
     portfolios: DataFrame,
     holdings: DataFrame,
     history: SeriesTable,
-    n_scenarios: int = 2000,
+    n_scenarios: int = SCENARIOS,
+    confidences: Sequence[int] = CONFIDENCES,
     seed: int = SEED,
 ) -> DataFrame:
     """Value at risk and expected shortfall over simulated days.
@@ -36,8 +49,13 @@ def copula_portfolio_risk(
     A portfolio's symbols need not share a date, but each needs enough history to be fitted.
     """
     simulated = simulate_market(history, n_scenarios, seed)
-    days = portfolio_daily_returns(Book.held(portfolios, holdings, simulated))
-    return value_at_risk(days).withColumnRenamed("n_dates", "n_scenarios")
+    narrow, wide = Book.held(portfolios, holdings, simulated).split_by_width()
+    ranked = _lowest_days(narrow, math.ceil(n_scenarios * (100 - min(confidences)) / 100))
+    risk = tail_losses(ranked, confidences)
+    if wide is not None:
+        days = portfolio_daily_returns(wide.with_history(_as_history(simulated)))
+        risk = risk.unionByName(value_at_risk(days, confidences))
+    return risk.withColumnRenamed("n_dates", "n_scenarios")
 
 
 def return_distributions(history: SeriesTable, min_dates: int = 20) -> DataFrame:
@@ -58,9 +76,9 @@ def return_distributions(history: SeriesTable, min_dates: int = 20) -> DataFrame
 
 
 def simulate_market(
-    history: SeriesTable, n_scenarios: int = 2000, seed: int = SEED, min_dates: int = 20
+    history: SeriesTable, n_scenarios: int = SCENARIOS, seed: int = SEED, min_dates: int = 20
 ) -> SeriesTable:
-    """``n_scenarios`` simulated days for each symbol with ``min_dates`` returns, as a history."""
+    """``n_scenarios`` simulated ``returns`` for each symbol that has ``min_dates`` real ones."""
     packed = history.rows.where(F.size("dates") >= min_dates).drop("counts")
     calendar = calendar_of(packed)
     if not calendar.size:
@@ -85,18 +103,39 @@ def simulate_market(
         # percentiles of its own distribution and carry no sampling noise of their own.
         levels = (latent.argsort(axis=1).argsort(axis=1) + 0.5) / n_scenarios
         returns = student_t.quantiles(levels, *student_t.fit(on_calendar(batch)))
-        return dict(symbol=batch["symbol"], returns=as_lists(np.maximum(returns, -100)))
+        possible = np.maximum(returns, -100).astype(np.float32)
+        return dict(symbol=batch["symbol"], returns=as_lists(possible))
 
     keyed = packed.withColumn("key", draw_key(seed, "copula", "symbol"))
-    simulated = map_slices(keyed, compute, "symbol string, returns array<double>").withColumns(
-        {
-            "dates": F.sequence(F.lit(1), F.lit(n_scenarios)),
-            "counts": F.array_repeat(F.lit(1), n_scenarios),
-        }
-    )
+    simulated = map_slices(keyed, compute, "symbol string, returns array<float>")
     return SeriesTable.store(simulated, ["symbol"])
 
 
+def _lowest_days(book: Book, n_lowest: int) -> DataFrame:
+    """Each portfolio's lowest simulated changes. Without gaps, its days are one matrix product."""
+
+    def compute(batch: pa.RecordBatch, portfolios: list[slice]) -> dict:
+        returns = flat_values(batch["returns"]).reshape(batch.num_rows, -1)
+        weights, firsts = batch["weight"].to_numpy(), [rows.start for rows in portfolios]
+        lowest = np.sort([weights[rows] @ returns[rows] for rows in portfolios])[:, :n_lowest]
+        return {
+            "portfolio_id": batch["portfolio_id"].take(firsts),
+            "total_amount": batch["total_amount"].take(firsts),
+            "n_dates": np.full(len(firsts), returns.shape[1]),
+            "ascending": as_lists(np.ceil(100 * lowest - BP_TOLERANCE).astype(np.int64)),
+        }
+
+    schema = "portfolio_id long, total_amount long, n_dates long, ascending array<long>"
+    return map_groups(book.series_by_portfolio(), ["portfolio_id"], compute, schema)
+
+
+def _as_history(simulated: SeriesTable) -> SeriesTable:
+    """Simulated returns as a history with one quote on each numbered day."""
+    n_days = F.size("returns")
+    dates, counts = F.sequence(F.lit(1), n_days), F.array_repeat(F.lit(1), n_days)
+    return simulated.select("returns", dates.alias("dates"), counts.alias("counts"))
+
+
 def _shared_draws(
     n_factors: int, freedom: float, n_scenarios: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:

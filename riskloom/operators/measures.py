@@ -18,7 +18,6 @@ from riskloom.functions.quantiles import (
     CASE_VALUES,
     CASES,
     WORST,
-    lowest_share,
     nearest_rank,
     rank_of,
     sorted_array,
@@ -27,25 +26,30 @@ from riskloom.functions.quantiles import (
 from riskloom.operators.resampling import ranked_changes
 from riskloom.operators.series import pack
 
+CONFIDENCES = (95, 99)
 TRADING_DAYS_PER_YEAR = 252
 # The 95th percentiles of the standard normal and of chi-squared with one degree of freedom.
 NORMAL_95 = 1.644854
 CHI_SQUARED_95 = 3.841
 
 
-def value_at_risk(days: DataFrame, confidences: Sequence[int] = (95, 99)) -> DataFrame:
+def value_at_risk(days: DataFrame, confidences: Sequence[int] = CONFIDENCES) -> DataFrame:
     """Historical value at risk and expected shortfall at each confidence, given in percent."""
+    return tail_losses(ranked_changes(days, ["portfolio_id", "total_amount"]), confidences)
+
+
+def tail_losses(ranked: DataFrame, confidences: Sequence[int]) -> DataFrame:
+    """:func:`value_at_risk` from the lowest of ``n_dates`` changes, in ``ascending`` order."""
     tails = [
         record(
             confidence=F.lit(confidence),
-            tail=lowest_share(F.col("ascending"), (100 - confidence) / 100),
+            tail=F.slice("ascending", 1, rank_of((100 - confidence) / 100, F.col("n_dates"))),
         )
         for confidence in confidences
     ]
     dollars_per_bp = F.col("total_amount") / 10000
     return (
-        ranked_changes(days, ["portfolio_id", "total_amount"])
-        .select("*", F.inline(F.array(*tails)))
+        ranked.select("*", F.inline(F.array(*tails)))
         .withColumn("var_bp", -F.array_max("tail"))
         .withColumn("shortfall_bp", 0 - array_mean(F.col("tail")))
         .select(

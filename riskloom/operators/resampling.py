@@ -12,7 +12,13 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import is_losing, to_basis_points
 from riskloom.functions.quantiles import CASES, WORST, nearest_rank, sorted_array, sorted_values
-from riskloom.functions.variates import binomial, draw_key, drawn_percentiles
+from riskloom.functions.variates import (
+    binomial,
+    draw_key,
+    drawn_percentiles,
+    interpolate,
+    percentile_draws,
+)
 from riskloom.operators.allocation import with_lengths
 from riskloom.operators.series import SeriesTable
 from riskloom.operators.skew import task_count
@@ -46,16 +52,19 @@ def symbol_risk(
         pool = F.sum("n_scenarios").over(Window.partitionBy("portfolio_id", *history.scope))
         key = F.col("key")
         n_draws = F.greatest(binomial(trials_column(trials), F.col("chance"), key), F.lit(1))
+        draws = percentile_draws(F.col("n_scenarios"), F.col("n_draws"), key, CASES.values())
         shares = (
             with_lengths(positions, history)
             .repartition(task_count(positions.sparkSession), "portfolio_id")
             .withColumn("chance", F.col("n_scenarios") / pool)
             .withColumn("key", draw_key(seed, "symbol", "portfolio_id", *history.keys))
             .withColumn("n_draws", n_draws)
+            .withColumn("draws", draws)
+            .drop("chance", "key", "n_draws")
         )
-        cases = drawn_percentiles(ascending, F.col("n_draws"), key, CASES.values(), worth)
+        cases = interpolate(F.col("draws"), lambda index: worth(ascending[index]))
         drawn = ranked.lookup(shares).withColumn("cases", cases)
-        risk = named_cases(drawn).drop("ascending", "chance", "key", "n_draws")
+        risk = named_cases(drawn).drop("ascending", "draws")
     return risk.withColumn("is_loser", is_losing(F.col("p50_bp")))
 
 

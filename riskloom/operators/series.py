@@ -11,7 +11,7 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DateType, StructField
+from pyspark.sql.types import ArrayType, DateType, FloatType, StructField
 
 from riskloom.functions.quantiles import sorted_values
 from riskloom.operators.skew import join_lookup, salted_join, task_count
@@ -59,7 +59,6 @@ class SeriesTable:
     keys: tuple[str, ...]
     n_series: int
     n_values: int
-    longest: int
     key_bytes: int
 
     @classmethod
@@ -67,7 +66,7 @@ class SeriesTable:
         rows = checkpoint(packed)
         length = F.size(next(field.name for field in rows.schema if _is_array(field)))
         key_length = F.octet_length(F.concat_ws("", *keys))
-        measures = rows.agg(F.count("*"), F.sum(length), F.max(length), F.sum(key_length))
+        measures = rows.agg(F.count("*"), F.sum(length), F.sum(key_length))
         return cls(rows, tuple(keys), *(measure or 0 for measure in measures.collect()[0]))
 
     @property
@@ -79,7 +78,7 @@ class SeriesTable:
     def n_bytes(self) -> int:
         """An upper bound on the rows' size in memory."""
         kinds = (field.dataType.elementType for field in self.rows.schema if _is_array(field))
-        per_value = sum(5 if kind == DateType() else 9 for kind in kinds)
+        per_value = sum(5 if kind in (DateType(), FloatType()) else 9 for kind in kinds)
         per_series = 32 * len(self.rows.columns)
         return self.key_bytes + self.n_series * per_series + self.n_values * per_value
 

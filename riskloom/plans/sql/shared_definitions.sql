@@ -41,11 +41,6 @@ typed_lines AS (
     FROM (SELECT 'price' AS kind, * FROM price_lines UNION ALL SELECT 'quote', * FROM quote_lines)
 ),
 
-usable_price_lines AS (
-    SELECT *, regexp_replace(file_name, '\.csv$', '') AS symbol FROM typed_lines
-    WHERE kind = 'price' AND len(fields) >= 7 AND trade_date IS NOT NULL AND close_price IS NOT NULL
-),
-
 parsed_quote_lines AS (
     SELECT *, fields[8] AS symbol, numbers[9] AS pct_change,
            CASE WHEN starts_with(line_text, 'Date') THEN 'header'

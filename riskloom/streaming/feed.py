@@ -16,7 +16,7 @@ from riskloom.operators.returns import (
 )
 from riskloom.operators.skew import join_lookup, matching, without_nearby_copies
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.streaming.job import StreamJob
+from riskloom.streaming.job import StreamJob, within_dates_of
 from riskloom.workspace import checkpoint
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -67,7 +67,8 @@ class PortfolioPnl(StreamJob):
         affected = matching(self.positions, moved, "portfolio_id")
         # A batch has at most as many distinct dates as the calendar.
         dates = F.broadcast(changes.select("trade_date").distinct())
-        moves = self.moves.read().join(dates, "trade_date", "left_semi")
+        recent = self.moves.read().where(within_dates_of(changes))
+        moves = recent.join(dates, "trade_date", "left_semi")
         book = Book.of(affected, market_history(moves.withColumn("n_rows", F.lit(1))))
         days = book.sum_by_date(pnl=F.col("amount") * F.col("return_pct") / 100)
         counts = {"n_priced": F.col("n_rows"), "n_unpriced": F.col("n_symbols") - F.col("n_rows")}
@@ -105,7 +106,7 @@ class LossAlerts(StreamJob):
         breaches = checkpoint(breaches.distinct())
         self.breaches.upsert(breaches)
         alerts = (
-            matching(self.breaches.read(), breaches, *SYMBOL_DAY)
+            matching(self.breaches.read().where(within_dates_of(breaches)), breaches, *SYMBOL_DAY)
             .groupBy(*SYMBOL_DAY)
             .agg(
                 F.max("limit_pct").alias("limit_pct"),

@@ -2,11 +2,13 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.session import preferring
 from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.lines import quick_listing
 from riskloom.workspace import checkpoint
 
 # State that is never dropped has to live on disk rather than on the executors' heaps.
@@ -59,10 +61,17 @@ class StreamJob(ABC):
             .foreachBatch(on_batch)
             .trigger(**trigger)
         )
-        with preferring(self.spark, _STATE_SETTINGS):
+        with preferring(self.spark, _STATE_SETTINGS), quick_listing(self.spark):
             return sink.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that has arrived since the last run, and return the table."""
         self.start(stream).awaitTermination()
         return self.table.read()
+
+
+def within_dates_of(changes: DataFrame) -> Column:
+    """A filter for a batch's range of dates, by which a scan can skip most of a table's files."""
+    day = F.unix_date("trade_date")
+    bounds = changes.agg(F.min(day), F.max(day)).collect()[0]
+    return F.col("trade_date").between(*(F.date_from_unix_date(F.lit(each)) for each in bounds))

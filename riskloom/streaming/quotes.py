@@ -15,7 +15,7 @@ from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.lines import stream_lines, without_accepted_text
 from riskloom.sources.quote_files import parse_quote_lines, project_returns, rejected_quote_lines
 from riskloom.sources.schemas import BAR_COLUMNS, REJECTED_LINES
-from riskloom.streaming.job import StreamJob
+from riskloom.streaming.job import StreamJob, within_dates_of
 from riskloom.workspace import checkpoint
 
 
@@ -40,8 +40,7 @@ class QuoteIngest(StreamJob):
     def publish(self, changes: DataFrame) -> None:
         self.rejected.upsert(rejected_quote_lines(changes))
         quotes = project_returns(changes)
-        first, last = quotes.agg(F.min("trade_date"), F.max("trade_date")).collect()[0]
-        known = self.table.read().where(F.col("trade_date").between(first, last))
+        known = self.table.read().where(within_dates_of(quotes))
         self.table.upsert(quotes.distinct().join(known, quotes.columns, "left_anti"))
 
 

@@ -5,6 +5,8 @@ Nothing is kept on an executor's own disk or memory, so losing one only repeats
 
 import tempfile
 import uuid
+from functools import cache
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,16 +16,17 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    A session on one machine that names none gets a temporary folder. A cluster must name one,
-    because every executor has to reach it.
+    A session on one machine that names none gets a temporary folder, which lasts as long as the
+    process. A cluster must name one, because every executor has to reach it.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir() or ""
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or in_use
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="riskloom-")
-    if not context.getCheckpointDir():
+        folder = _temporary_folder().name
+    if not in_use or urlparse(folder).path.strip("./") not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
@@ -37,3 +40,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for the output of one run."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@cache
+def _temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="riskloom-", ignore_cleanup_errors=True)

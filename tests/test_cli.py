@@ -7,7 +7,7 @@ import pytest
 from riskloom import cli
 from riskloom.jobs.quotes import QuoteStore
 from riskloom.streaming.quotes import QuoteIngest
-from tests.market import write_files
+from tests.market import PRICE_FILES, write_files
 
 
 @pytest.fixture
@@ -41,6 +41,17 @@ def test_portfolios_from_a_csv_file(run, tmp_path):
     assert "Portfolios: 1 missing_history, 1 ok" in printed
 
 
+def test_preparing_quotes_tells_what_was_rejected(run, tmp_path):
+    printed = run("prepare-quotes", write_files(tmp_path / "in", PRICE_FILES), tmp_path / "out")
+    assert "Rejected lines: 1 bad_close, 2 bad_date, 1 empty, 1 short" in printed
+
+
+def test_a_refused_load_ends_with_a_message(run, tmp_path):
+    folder = write_files(tmp_path / "in", {"A.csv": ["cut"]})
+    with pytest.raises(SystemExit, match="lines were rejected"):
+        run("load-quotes", folder, tmp_path / "out", "--strict")
+
+
 def test_exported_quotes_can_be_loaded_and_ingested(run, spark, odd_dir, tmp_path):
     exported, loaded, ingested = (str(tmp_path / name) for name in ("files", "table", "stream"))
     run("export-quotes", odd_dir, exported, "--ticker", "ONCE")

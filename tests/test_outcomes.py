@@ -1,5 +1,8 @@
 """The main computation on panels small enough to work out by hand."""
 
+from io import StringIO
+
+import pandas as pd
 import pytest
 
 from riskloom.operators import allocation, outcomes, rebalancing, resampling
@@ -15,15 +18,19 @@ STABLE = {
     "DDD": [1, -2, 0.5, 4, -0.5],
 }
 # Daily percent changes of four listed securities from 3 to 16 January 2019.
-JANUARY_2019 = {
-    "AAPL": "-9.960737 4.268930 -0.222583 1.906312 1.698174 0.319617 -0.981801 -1.503706 2.046672"
-    " 1.221660",
-    "GE": "0.124224 2.109183 6.196834 -2.059493 -0.700937 5.176479 0 -0.447429 -1.910114 2.863682",
-    "GS": "-1.464863 3.268249 0.554128 -0.369281 0.627249 -0.266335 0.528405 1.011704 0.665847"
-    " 9.543660",
-    "OIL": "1.089566 2.395393 0.934542 2.054007 5.082178 0.721021 -1.817180 -2.075155 3.188245"
-    " 0.296018",
-}
+JANUARY_2019 = """
+     AAPL        GE        GS       OIL
+-9.960737  0.124224 -1.464863  1.089566
+ 4.268930  2.109183  3.268249  2.395393
+-0.222583  6.196834  0.554128  0.934542
+ 1.906312 -2.059493 -0.369281  2.054007
+ 1.698174 -0.700937  0.627249  5.082178
+ 0.319617  5.176479 -0.266335  0.721021
+-0.981801  0.000000  0.528405 -1.817180
+-1.503706 -0.447429  1.011704 -2.075155
+ 2.046672 -1.910114  0.665847  3.188245
+ 1.221660  2.863682  9.543660  0.296018
+"""
 
 
 def history_of(spark, quotes):
@@ -91,8 +98,7 @@ def test_mixed_losing_and_gaining_portfolios(spark, stable, trials):
 
 
 def test_a_median_between_two_days_falls_either_way(spark):
-    returns = {symbol: days.split() for symbol, days in JANUARY_2019.items()}
-    history = history_of(spark, quotes_of(returns))
+    history = history_of(spark, quotes_of(pd.read_csv(StringIO(JANUARY_2019), sep=r"\s+")))
     copies = portfolios_of(spark, *["GE,GS,OIL,AAPL"] * 60)
 
     found = {(tuple(losers), *values) for _, _, losers, *values in statuses(copies, history)}

@@ -5,7 +5,9 @@ import pandas as pd
 import pytest
 
 from riskloom.models import copula, regimes, student_t
+from riskloom.operators.book import WIDE_PORTFOLIO_SETTING
 from riskloom.operators.returns import market_history, symbol_returns
+from riskloom.operators.series import BROADCAST_SETTING
 from riskloom.plans import models
 from tests.compare import assert_same_rows, held_changes, nearest_rank, rows_of, select
 from tests.market import DAYS, frame, quotes_of
@@ -100,6 +102,12 @@ def test_simulated_days_keep_dependence_and_joint_extremes(spark, freedom):
     assert worst_cases[0] == pytest.approx(worst_cases[1], rel=0.15)
 
 
+def test_wide_portfolios_get_the_same_copula_risk(spark, odd_dir, configure):
+    expected = rows_of(models.copula_portfolio_risk(spark, odd_dir))
+    configure({WIDE_PORTFOLIO_SETTING: "1", BROADCAST_SETTING: "0"})
+    assert_same_rows(models.copula_portfolio_risk(spark, odd_dir), expected)
+
+
 @pytest.mark.query("copula_portfolio_risk")
 def test_copula_risk_is_breached_about_as_often_as_it_says(result, data_dir):
     fitted = """

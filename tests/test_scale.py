@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from riskloom import workspace
 from riskloom.operators.series import BROADCAST_SETTING
-from riskloom.operators.skew import join_lookup, salted_join
+from riskloom.operators.skew import join_lookup, salted_join, without_nearby_copies
 from riskloom.plans import inputs, outcomes, risk
+from riskloom.sources.quote_files import read_written_quotes, write_quotes
+from riskloom.sources.schemas import QUOTE_FILE
+from tests.market import DAYS, quote
 
 N_ROWS = 60_000
 
@@ -27,7 +30,7 @@ def skewed(spark):
 
 
 def test_a_salted_join_spreads_a_hot_key_evenly(skewed):
-    joined = salted_join(*skewed, ["key"], spread_by="id", n_rows=N_ROWS, tasks=20)
+    joined = salted_join(*skewed, ["key"], spread_by=["id"], n_rows=N_ROWS, tasks=20)
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == N_ROWS
     assert max(sizes) < 2 * N_ROWS / 20
@@ -47,6 +50,21 @@ def test_adaptive_execution_can_split_a_lookup_join(skewed, configure, capsys):
     assert "skew=true" in plan_of(joined, capsys)
 
 
+def test_copies_shrink_before_they_are_shuffled(skewed):
+    thinned = without_nearby_copies(skewed[0].select("key"))
+    assert thinned.where("key = 0").count() <= 8
+    assert thinned.distinct().count() == 2000
+
+
+def test_a_ticker_with_most_of_the_rows_is_written_by_several_tasks(spark, configure, tmp_path):
+    configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"})
+    values = (F.lit(value) for value in quote("HOT", DAYS[0], 1.0))
+    copies = spark.range(N_ROWS, numPartitions=8).select(*values).toDF(*QUOTE_FILE.names)
+    write_quotes(workspace.checkpoint(copies), str(tmp_path / "quotes"))
+    assert len(list(tmp_path.glob("quotes/ticker=HOT/part-*"))) > 1
+    assert read_written_quotes(spark, str(tmp_path / "quotes")).count() == N_ROWS
+
+
 def test_history_is_broadcast_only_below_its_measured_size(spark, odd_dir, configure, capsys):
     book = inputs.held_book(spark, odd_dir)
     configure({BROADCAST_SETTING: str(book.history.n_bytes)})
