@@ -73,6 +73,7 @@ def held_weights(
         if quoted_in
         else positions.select("*", quoted)
     )
+    # Counting amounts rather than rows lets Spark reuse the shuffle that nets the lots.
     sizes = (
         marked.groupBy("portfolio_id")
         .agg(F.count("amount").alias("n_symbols"), F.count("quoted").alias("n_quoted"))

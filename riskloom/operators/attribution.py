@@ -21,6 +21,7 @@ from riskloom.operators.returns import indexed_by_day, return_on
 from riskloom.operators.scenarios import portfolio_daily_returns
 from riskloom.operators.series import SeriesTable, pack
 from riskloom.operators.skew import join_lookup
+from riskloom.workspace import checkpoint
 
 
 def tail_sums(book: Book) -> DataFrame:
@@ -117,7 +118,7 @@ def _on_lowest_days(book: Book, choice: Column) -> DataFrame:
 
     ``tail_returns`` holds the symbol's return on each of those days, or null where it has none.
     """
-    tails = (
+    tails = checkpoint(
         portfolio_daily_returns(book)
         .groupBy("portfolio_id")
         .agg(sorted_values(F.struct("change_bp", "trade_date")).alias("days"))

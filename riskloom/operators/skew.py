@@ -74,6 +74,7 @@ def salted_join(
     Adaptive execution cannot see such skew, because the many rows of a hot key are small. Each key
     gets salts in proportion to its share of the at most ``n_rows`` rows, so only hot keys have
     their lookup row copied. ``spread_by`` names columns that vary among the rows of one key.
+    ``rows`` are read twice, so they should be stored or cheap.
     """
     rows_per_salt = n_rows // (tasks * _SALTS_PER_TASK) + 1
     # Fewer than tasks * _SALTS_PER_TASK keys can exceed their share, which bounds the broadcast.

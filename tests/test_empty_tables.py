@@ -1,9 +1,14 @@
-"""Every query copes with tables that have no rows."""
+"""On tables without rows, every query gives no rows and its documented columns."""
+
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskloom.plans.catalog import named_queries
 
+CATALOGUE = (Path(__file__).parents[1] / "docs" / "queries.md").read_text().replace("`", "")
+
 
 @pytest.fixture
 def data_dir(empty_dir):
@@ -11,5 +16,9 @@ def data_dir(empty_dir):
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_no_input_gives_no_rows(name, result):
+def test_no_input_gives_no_rows_and_the_documented_columns(name, result):
+    fields = from_arrow_schema(result.schema)
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in fields)
+    (entry,) = (line for line in CATALOGUE.splitlines() if line.startswith(f"| {name} |"))
+    assert entry.endswith(f"| {columns} |")
     assert result.num_rows == 0
