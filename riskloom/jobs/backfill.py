@@ -1,13 +1,12 @@
 """Backfill of rebalanced outcomes for requested periods of history."""
 
 from collections.abc import Collection
-from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.periods import PERIODS_PER_PASS, outcomes_by_period, period_groups
-from riskloom.operators.returns import market_history, symbol_returns
+from riskloom.operators.returns import symbol_returns
 from riskloom.sources.keyed_table import KeyedTable
 
 _OUTCOMES = (
@@ -31,12 +30,11 @@ def backfill_outcomes(
     per period, which marks the period as finished even if it has no outcomes.
     """
     table = KeyedTable(portfolios.sparkSession, f"{output}/outcomes", _OUTCOMES, ["period_id"])
-    history = cache(lambda: market_history(symbol_returns(quotes)))
     period_id, is_mark = F.col("period_id"), F.col("portfolio_id").isNull()
 
     finished = table.read().where(is_mark & ~period_id.isin(*redo))
     for group in period_groups(periods.join(finished, "period_id", "left_anti"), periods_per_pass):
         marks = periods.where(period_id.isin(*(period.period_id for period in group)))
-        outcomes = outcomes_by_period(portfolios, history(), group)
+        outcomes = outcomes_by_period(portfolios, symbol_returns(quotes), group)
         table.upsert(outcomes.unionByName(marks, allowMissingColumns=True))
     return table.read().where(~is_mark)

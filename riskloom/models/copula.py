@@ -82,7 +82,7 @@ def simulate_market(
     packed = history.rows.where(F.size("dates") >= min_dates).drop("counts")
     calendar = calendar_of(packed)
     if not calendar.size:
-        return SeriesTable.store(history.rows.limit(0), ["symbol"])
+        return SeriesTable.store(history.rows.limit(0))
 
     def scores(batch: pa.RecordBatch) -> np.ndarray:
         return student_t.normal_scores(on_calendar(batch, calendar))
@@ -108,7 +108,7 @@ def simulate_market(
 
     keyed = packed.withColumn("key", draw_key(seed, "copula", "symbol"))
     simulated = map_slices(keyed, compute, "symbol string, returns array<float>")
-    return SeriesTable.store(simulated, ["symbol"])
+    return SeriesTable.store(simulated)
 
 
 def _lowest_days(book: Book, n_lowest: int) -> DataFrame:

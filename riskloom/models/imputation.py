@@ -29,9 +29,7 @@ def impute_missing_returns(returns: DataFrame, trading_days: DataFrame) -> DataF
         .join(F.broadcast(trading_days), "trade_date", "left_semi")
         .withColumn("hidden", hidden.cast("int"))
     )
-    history = SeriesTable.store(
-        pack(marked, ["symbol"], returns="return_pct", hidden="hidden"), ["symbol"]
-    )
+    history = SeriesTable.store(pack(marked, ["symbol"], returns="return_pct", hidden="hidden"))
     days = history.rows.select(F.inline(F.arrays_zip("dates", "returns", "hidden")))
     baselines = days.groupBy(F.col("dates").alias("trade_date")).agg(
         F.avg(F.when(F.col("hidden") == 0, F.col("returns"))).alias("baseline_pct")

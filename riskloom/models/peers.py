@@ -83,7 +83,7 @@ def _correlations(pairs: DataFrame, history: SeriesTable, n_dates: int) -> DataF
     moments = {"total": total, "scatter": squares - total * total / n_dates}
     symbols = pairs.select(F.explode(F.array(*_PAIR)).alias("symbol"))
     paired = matching(history.rows.drop("counts"), symbols, "symbol").withColumns(moments)
-    first = SeriesTable.store(paired, ["symbol"])
+    first = SeriesTable.store(paired)
     second = indexed_by_day(first.rows, *moments)
 
     n_pairs = pairs.count()

@@ -143,7 +143,7 @@ def _totals_with_var(book: Book) -> DataFrame:
 
 def _own_changes(book: Book, portfolios: DataFrame) -> DataFrame:
     """Each position with its portfolio's packed row and its ``own`` changes on that row's dates."""
-    totals = SeriesTable.store(portfolios, ["portfolio_id"])
+    totals = SeriesTable.store(portfolios, "portfolio_id")
     series = book.with_history(indexed_by_day(book.history.rows)).series()
     own = F.transform(
         "dates", lambda date: F.col("weight") * F.coalesce(return_on(date), F.lit(0.0))

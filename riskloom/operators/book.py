@@ -24,7 +24,7 @@ _DEFAULT_WIDE_PORTFOLIO = 1000
 class Book:
     """Stored positions and the history that they are replayed against.
 
-    ``positions`` has ``portfolio_id``, the history's keys and the portfolio's ``n_symbols``.
+    ``positions`` has ``portfolio_id``, ``symbol`` and the portfolio's ``n_symbols``.
     """
 
     positions: DataFrame
@@ -84,7 +84,7 @@ class Book:
         The result also has ``n_symbols``, the ``n_rows`` quotes of the date and the ``carry``
         columns, which must be alike for a portfolio's positions.
         """
-        keys = ["portfolio_id", *self.history.scope, *carry, "n_symbols", "trade_date"]
+        keys = ["portfolio_id", *carry, "n_symbols", "trade_date"]
         sums = [F.sum(term).alias(name) for name, term in {"n_rows": "n_rows", **terms}.items()]
         narrow, wide = self.split_by_width()
         days = _unfolded(narrow.series_by_portfolio()).groupBy(*keys).agg(*sums)

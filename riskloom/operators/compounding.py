@@ -98,6 +98,5 @@ def _monthly_moves(returns: DataFrame) -> SeriesTable:
         .agg(F.map_from_entries(F.collect_list(F.struct("month_start", move))).alias("by_month"))
         .withColumn("months", calendar)
         .withColumns({"growths": each_month("growth", 1.0), "gains": each_month("gains", False)})
-        .drop("by_month"),
-        ["symbol"],
+        .drop("by_month")
     )

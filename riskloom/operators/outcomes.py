@@ -18,7 +18,7 @@ OUTCOMES = ("worst", "most_likely", "best")
 
 # A portfolio's report: the outcome, the column with its dollars and the sentence of each line.
 _REPORT = (
-    ("investment", "total_amount", "Portfolio %s starts with $%s."),
+    ("investment", "total_amount", "Portfolio %s has $%s invested."),
     ("worst", "worst_value", "In the worst case, portfolio %s is worth $%s a day later."),
     ("most_likely", "likely_value", "Most likely, portfolio %s is worth $%s a day later."),
     ("best", "best_value", "In the best case, portfolio %s is worth $%s a day later."),
@@ -36,22 +36,18 @@ def assess_portfolios(
 
     One row per funded portfolio whose symbols all have a history, with its ``losers``,
     ``n_losers``, ``n_dates`` and three percentiles. The last four are null if no date is complete.
-    A history with a scope, such as periods, gives such a row for each.
     """
-    keys = ["portfolio_id", *history.scope]
     standings = symbol_risk(equal_allocation(portfolios), history, trials, seed)
-    book = Book.of(
-        rebalance(standings, sell_fraction, history.scope).select(
-            *keys, "symbol", "n_symbols", "total_amount", "is_loser", "weight"
-        ),
-        history,
+    weights = rebalance(standings, sell_fraction).select(
+        "portfolio_id", "symbol", "n_symbols", "total_amount", "is_loser", "weight"
     )
-    decisions = book.positions.groupBy(*keys, "total_amount").agg(
+    book = Book.of(weights, history)
+    decisions = book.positions.groupBy("portfolio_id", "total_amount").agg(
         sorted_values(F.when(F.col("is_loser"), F.col("symbol"))).alias("losers"),
         F.count_if("is_loser").alias("n_losers"),
     )
-    risk = portfolio_risk(portfolio_daily_returns(book), trials, seed, keys)
-    return decisions.join(risk, keys, "left")
+    risk = portfolio_risk(portfolio_daily_returns(book), trials, seed)
+    return decisions.join(risk, "portfolio_id", "left")
 
 
 def with_outcomes(assessed: DataFrame) -> DataFrame:

@@ -4,21 +4,31 @@ Periods are requests, not market data: each multiplies the size of the result. T
 constants, a bounded group at a time, and cut each symbol's packed series without a join.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
-from itertools import islice
+from itertools import islice, starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import record
-from riskloom.functions.numeric import growth_factor
-from riskloom.functions.quantiles import CASE_VALUES
-from riskloom.operators.outcomes import assess_portfolios, case_values, with_outcomes
+from riskloom.functions.arrays import let
+from riskloom.functions.numeric import growth_factor, holding_value, is_losing, to_basis_points
+from riskloom.functions.quantiles import (
+    CASE_VALUES,
+    LIKELY,
+    nearest_rank,
+    sorted_array,
+    sorted_values,
+)
+from riskloom.operators.allocation import equal_allocation
+from riskloom.operators.book import Book
+from riskloom.operators.rebalancing import rebalance
+from riskloom.operators.returns import market_history
+from riskloom.operators.scenarios import complete_dates
 from riskloom.operators.series import SeriesTable
 
-PERIODS_PER_PASS = 64
+PERIODS_PER_PASS = 16
 _OPEN_BOUND = 2**31 - 1
 
 
@@ -41,27 +51,43 @@ def period_groups(periods: DataFrame, size: int = PERIODS_PER_PASS) -> Iterator[
         yield group
 
 
-def history_by_period(history: SeriesTable, periods: Sequence[Period]) -> SeriesTable:
-    """Each symbol's history within each period in which it has a return."""
-    arrays = [name for name in history.rows.columns if name not in history.keys]
-    cut = history.rows.select("*", F.inline(_cuts(periods))).where("length > 0")
-    return SeriesTable.store(
-        cut.select(
-            "symbol",
-            "period_id",
-            *(F.slice(name, F.col("start"), F.col("length")).alias(name) for name in arrays),
-        ),
-        ["symbol", "period_id"],
-    )
-
-
 def outcomes_by_period(
-    portfolios: DataFrame, history: SeriesTable, periods: Sequence[Period]
+    portfolios: DataFrame, returns: DataFrame, periods: Sequence[Period]
 ) -> DataFrame:
-    """Rebalanced outcomes without sampling noise, with losers decided anew in each period."""
-    assessed = assess_portfolios(portfolios, history_by_period(history, periods), trials=None)
-    return case_values(with_outcomes(assessed)).select(
-        "period_id", "portfolio_id", "n_losers", "n_dates", *CASE_VALUES
+    """Rebalanced outcomes without sampling noise, with losers decided anew in each period.
+
+    Periods differ only in their weights and dates, so history is replayed once for all of them,
+    with one sum per period.
+    """
+    day = F.unix_date("trade_date")
+    first, last = min(each.first_day for each in periods), max(each.last_day for each in periods)
+    history = market_history(returns.where(day.between(first, last)))
+    book = Book.of(_weights_by_period(portfolios, history, periods), history)
+    sums = {f"pct_{k}": F.col(f"weight_{k}") * F.col("return_pct") for k in range(len(periods))}
+
+    def ranked(k: int, period: Period) -> Column:
+        change_pct = F.when(day.between(period.first_day, period.last_day), F.col(f"pct_{k}"))
+        return sorted_values(to_basis_points(change_pct))
+
+    changes = (
+        complete_dates(book.sum_by_date(**sums))
+        .groupBy("portfolio_id")
+        .agg(F.array(*starmap(ranked, enumerate(periods))).alias("ascending"))
+    )
+    decisions = book.positions.select("portfolio_id", "total_amount", "n_losers").distinct()
+    by_period = F.arrays_zip("period_id", "n_losers", "ascending")
+    total, ascending = F.col("total_amount"), F.col("ascending")
+    values = {
+        name: holding_value(total, nearest_rank(ascending, p)) for name, p in CASE_VALUES.items()
+    }
+    return (
+        changes.join(decisions, "portfolio_id")
+        .withColumn("period_id", _constants(periods)["period_id"])
+        .select("portfolio_id", "total_amount", F.inline(by_period))
+        .withColumn("n_dates", F.size(ascending).cast("long"))
+        .where("n_dates > 0")
+        .withColumns(values)
+        .select("period_id", "portfolio_id", "n_losers", "n_dates", *values)
     )
 
 
@@ -71,20 +97,37 @@ def stress_replay(positions: DataFrame, history: SeriesTable, periods: DataFrame
     return reduce(DataFrame.union, (_replay(positions, history, group) for group in groups))
 
 
+def _weights_by_period(
+    portfolios: DataFrame, history: SeriesTable, periods: Sequence[Period]
+) -> DataFrame:
+    """Each position's ``weight_K`` in the K-th period, and its portfolio's ``n_losers`` in each.
+
+    Both are null where one of the portfolio's symbols has no return in the period.
+    """
+    medians = _per_period(history, periods, lambda part: nearest_rank(sorted_array(part), LIKELY))
+    identity = ["portfolio_id", "symbol", "n_symbols", "total_amount"]
+    standings = (
+        Book.of(equal_allocation(portfolios), medians)
+        .series_by_portfolio()
+        .select(*identity, F.posexplode("figures").alias("period_no", "median"))
+        .where(F.col("median").isNotNull())
+        .withColumn("is_loser", is_losing(to_basis_points(F.col("median") / F.col("n_symbols"))))
+    )
+
+    def in_each_period(name: str) -> list[Column]:
+        return [F.max(F.when(F.col("period_no") == k, F.col(name))) for k in range(len(periods))]
+
+    weights = (weight.alias(f"weight_{k}") for k, weight in enumerate(in_each_period("weight")))
+    n_losers = F.array(*in_each_period("n_losers")).alias("n_losers")
+    return rebalance(standings, scope=["period_no"]).groupBy(*identity).agg(n_losers, *weights)
+
+
 def _replay(positions: DataFrame, history: SeriesTable, periods: Sequence[Period]) -> DataFrame:
-    def growth_within(cut: Column) -> Column:
-        product = F.aggregate(
-            F.slice("returns", cut["start"], cut["length"]),
-            F.lit(1.0),
-            lambda grown, return_pct: grown * growth_factor(return_pct),
-        )
-        return F.when(cut["length"] > 0, product)
+    def compounded(part: Column) -> Column:
+        return F.aggregate(part, F.lit(1.0), lambda grown, change: grown * growth_factor(change))
 
-    growths = SeriesTable.store(
-        history.rows.select("symbol", F.transform(_cuts(periods), growth_within).alias("growths")),
-        ["symbol"],
-    )
-    growth = F.col("growths")[F.col("period_no")]
+    growths = _per_period(history, periods, compounded)
+    growth = F.col("figures")[F.col("period_no")]
     return (
         growths.lookup(positions, "left")
         .select("*", F.posexplode(_constants(periods)["period_id"]).alias("period_no", "period_id"))
@@ -102,12 +145,16 @@ def _constants(periods: Sequence[Period]) -> Column:
     return F.array(*rows).cast("array<struct<period_id long, first_day int, last_day int>>")
 
 
-def _cuts(periods: Sequence[Period]) -> Column:
-    """Per period, the ``start`` and ``length`` of its part of a packed row's ``dates``."""
+def _per_period(
+    history: SeriesTable, periods: Sequence[Period], figure: Callable[[Column], Column]
+) -> SeriesTable:
+    """Each symbol's ``figures``: a ``figure`` of its returns in each period that has any."""
 
-    def cut(period: Column) -> Column:
+    def within(period: Column) -> Column:
         before = F.size(F.filter("dates", lambda date: F.unix_date(date) < period["first_day"]))
         through = F.size(F.filter("dates", lambda date: F.unix_date(date) <= period["last_day"]))
-        return record(period_id=period["period_id"], start=before + 1, length=through - before)
+        returns = F.slice(F.slice("returns", 1, through), before + 1, F.size("returns"))
+        return let(returns, lambda part: F.when(F.size(part) > 0, figure(part)))
 
-    return F.transform(_constants(periods), cut)
+    figures = F.transform(_constants(periods), within).alias("figures")
+    return SeriesTable.store(history.rows.select("symbol", figures))

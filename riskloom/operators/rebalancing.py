@@ -44,7 +44,10 @@ def gainer_weight(sell_fraction: float) -> Column:
 def rebalance(
     standings: DataFrame, sell_fraction: float = SELL_FRACTION, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The new ``weight`` of equally weighted positions that are marked with ``is_loser``."""
+    """The new ``weight`` of equally weighted positions that are marked with ``is_loser``.
+
+    ``scope`` names columns, such as a month, within each of which the rule is applied on its own.
+    """
     if not 0 <= sell_fraction <= 1:
         raise ValueError(f"sell_fraction must be between 0 and 1, not {sell_fraction}")
     weight = F.when(F.col("is_loser"), loser_weight(sell_fraction)).otherwise(

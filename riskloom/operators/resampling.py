@@ -49,7 +49,7 @@ def symbol_risk(
         )
         risk = limits.lookup(positions).withColumns({name: worth(F.col(name)) for name in CASES})
     else:
-        pool = F.sum("n_scenarios").over(Window.partitionBy("portfolio_id", *history.scope))
+        pool = F.sum("n_scenarios").over(Window.partitionBy("portfolio_id"))
         key = F.col("key")
         n_draws = F.greatest(binomial(trials_column(trials), F.col("chance"), key), F.lit(1))
         draws = percentile_draws(F.col("n_scenarios"), F.col("n_draws"), key, CASES.values())
@@ -57,7 +57,7 @@ def symbol_risk(
             with_lengths(positions, history)
             .repartition(task_count(positions.sparkSession), "portfolio_id")
             .withColumn("chance", F.col("n_scenarios") / pool)
-            .withColumn("key", draw_key(seed, "symbol", "portfolio_id", *history.keys))
+            .withColumn("key", draw_key(seed, "symbol", "portfolio_id", "symbol"))
             .withColumn("n_draws", n_draws)
             .withColumn("draws", draws)
             .drop("chance", "key", "n_draws")

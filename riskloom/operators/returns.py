@@ -119,13 +119,10 @@ def monthly_records(returns: DataFrame) -> DataFrame:
     )
 
 
-def market_history(returns: DataFrame, scope: Sequence[str] = ()) -> SeriesTable:
-    """Each symbol's ``dates``, ``returns`` and quote ``counts``.
-
-    ``scope`` names columns, such as a period, within each of which a symbol has its own history.
-    """
-    keys = ["symbol", *scope]
-    return SeriesTable.store(pack(returns, keys, returns="return_pct", counts="n_rows"), keys)
+def market_history(returns: DataFrame) -> SeriesTable:
+    """Each symbol's ``dates``, ``returns`` and quote ``counts``."""
+    packed = pack(returns, ["symbol"], returns="return_pct", counts="n_rows")
+    return SeriesTable.store(packed)
 
 
 def indexed_by_day(packed: DataFrame, *kept: str) -> SeriesTable:
@@ -142,7 +139,7 @@ def indexed_by_day(packed: DataFrame, *kept: str) -> SeriesTable:
 
     by_day = F.flatten(F.transform("returns", with_gap_before))
     indexed = packed.select("symbol", *kept, dates[0].alias("first_date"), by_day.alias("by_day"))
-    return SeriesTable.store(indexed, ["symbol"])
+    return SeriesTable.store(indexed)
 
 
 def return_on(date: Column, suffix: str = "") -> Column:

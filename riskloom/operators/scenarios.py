@@ -109,7 +109,7 @@ def filter_symbol(portfolios: DataFrame, returns: DataFrame, ticker: str | None)
         .groupBy("n_symbols")
         .agg(sorted_values(F.struct("change_bp", "count", "share")).alias("steps"))
         .select("n_symbols", "steps.change_bp", "steps.count", "steps.share"),
-        ["n_symbols"],
+        "n_symbols",
     )
     steps = F.inline(F.arrays_zip("change_bp", "count", "share"))
     return spreads.scatter(holders, holders.count(), ["portfolio_id"]).select(

@@ -51,28 +51,23 @@ def unpack(packed: DataFrame, **columns: str) -> DataFrame:
 class SeriesTable:
     """Packed series, stored once and measured, that many rows can be joined to.
 
-    Apart from the keys, columns are numbers or dates, or equally long arrays of them. The measures
+    Apart from the key, columns are numbers or dates, or equally long arrays of them. The measures
     then bound the table's size in bytes, which decides whether a join may broadcast it.
     """
 
     rows: DataFrame
-    keys: tuple[str, ...]
+    key: str
     n_series: int
     n_values: int
     key_bytes: int
 
     @classmethod
-    def store(cls, packed: DataFrame, keys: Sequence[str]) -> Self:
+    def store(cls, packed: DataFrame, key: str = "symbol") -> Self:
         rows = checkpoint(packed)
         length = F.size(next(field.name for field in rows.schema if _is_array(field)))
-        key_length = F.octet_length(F.concat_ws("", *keys))
+        key_length = F.octet_length(F.col(key).cast("string"))
         measures = rows.agg(F.count("*"), F.sum(length), F.sum(key_length))
-        return cls(rows, tuple(keys), *(measure or 0 for measure in measures.collect()[0]))
-
-    @property
-    def scope(self) -> tuple[str, ...]:
-        """The keys after the first, such as the period within which a symbol has a series."""
-        return self.keys[1:]
+        return cls(rows, key, *(measure or 0 for measure in measures.collect()[0]))
 
     @property
     def n_bytes(self) -> int:
@@ -94,22 +89,18 @@ class SeriesTable:
 
     def select(self, *columns: Column | str) -> Self:
         """The same series with other columns. Arrays must not get longer."""
-        return replace(self, rows=self.rows.select(*self.keys, *columns))
+        return replace(self, rows=self.rows.select(self.key, *columns))
 
     def with_suffix(self, suffix: str) -> Self:
         """The same series under other names, so that one row can be joined to two of them."""
         rows = self.rows.toDF(*(name + suffix for name in self.rows.columns))
-        return replace(self, rows=rows, keys=tuple(key + suffix for key in self.keys))
+        return replace(self, rows=rows, key=self.key + suffix)
 
     def lookup(self, holders: DataFrame, how: str = "inner") -> DataFrame:
-        """Join for work that reads only a few values of a series per holder.
-
-        A holder without the scope's columns gets its series in every scope.
-        """
-        keys = [key for key in self.keys if key in holders.columns]
+        """Join for work that reads only a few values of a series per holder."""
         if self.fits_broadcast:
-            return holders.join(F.broadcast(self.rows), keys, how)
-        return join_lookup(holders, self.rows.hint("merge"), keys, how)
+            return holders.join(F.broadcast(self.rows), self.key, how)
+        return join_lookup(holders, self.rows.hint("merge"), [self.key], how)
 
     def attach(self, holders: DataFrame, n_holders: int, spread_by: Sequence[str]) -> DataFrame:
         """Inner join for work that reads a whole series for each of at most ``n_holders`` rows.
@@ -120,14 +111,14 @@ class SeriesTable:
             return self.lookup(holders)
         tasks = self.tasks_for(n_holders // _STREAMING_TASK_RATIO)
         return salted_join(
-            holders, self.rows, self.keys, spread_by=spread_by, n_rows=n_holders, tasks=tasks
+            holders, self.rows, [self.key], spread_by=spread_by, n_rows=n_holders, tasks=tasks
         )
 
     def scatter(self, holders: DataFrame, n_holders: int, spread_by: Sequence[str]) -> DataFrame:
         """Like :meth:`attach`, for holders that are not yet spread evenly over enough tasks."""
         if self.fits_broadcast:
             tasks = self.tasks_for(n_holders // _STREAMING_TASK_RATIO)
-            holders = holders.repartition(tasks, *spread_by, *self.keys)
+            holders = holders.repartition(tasks, *spread_by, self.key)
         return self.attach(holders, n_holders, spread_by)
 
     def gather(self, holders: DataFrame, n_holders: int, group: Sequence[str]) -> DataFrame:
@@ -138,7 +129,7 @@ class SeriesTable:
 
         def grouped(rows: DataFrame) -> DataFrame:
             together = rows.repartition(self.tasks_for(n_holders), *group)
-            return together.sortWithinPartitions(*group, *self.scope, self.keys[0])
+            return together.sortWithinPartitions(*group, self.key)
 
         if self.fits_broadcast:
             return self.lookup(grouped(holders))

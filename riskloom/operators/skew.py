@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.session import shuffle_partitions
+
 # Small enough for a task's sums to stay in the processor's cache, which nearly halves their time.
 _VALUES_PER_TASK = 400_000
 _MOST_TASKS_PER_CORE = 256
@@ -22,7 +24,7 @@ def task_count(spark: SparkSession, n_values: int = 0) -> int:
     cores = spark.sparkContext.defaultParallelism
     waves = min(n_values // (_VALUES_PER_TASK * cores) + 1, _MOST_TASKS_PER_CORE)
     by_size = min(waves * cores, _MOST_TASKS)
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores, by_size)
+    return max(shuffle_partitions(spark), cores, by_size)
 
 
 def join_lookup(

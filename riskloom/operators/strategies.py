@@ -68,34 +68,46 @@ def walk_forward_rebalance(
     sell_fraction: float = SELL_FRACTION,
 ) -> DataFrame:
     """Set weights from the months before each month, and compare its result with equal weights."""
-    scope = ["month_start"]
-    history = market_history(
-        returns.withColumn("month_start", F.trunc("trade_date", "month")), scope
-    )
+    history = market_history(returns)
     standings = (
         monthly_records(unpack(history.rows, return_pct="returns"))
         .withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(look_back_months))))
         .groupBy("symbol", F.add_months("month_start", F.col("ahead")).alias("trade_date"))
         .agg((~mostly_up(F.sum("n_up"), F.sum("n_dates"))).alias("is_loser"))
     )
-    by_symbol = SeriesTable.store(pack(standings, ["symbol"], losing="is_loser"), ["symbol"])
-    positions = equal_allocation(portfolios).select("portfolio_id", "symbol", "n_symbols")
-    monthly = unpack(Book.of(positions, by_symbol).series_by_portfolio(), is_loser="losing")
-    weights = rebalance(monthly.withColumnRenamed("trade_date", *scope), sell_fraction, scope)
-    days = Book.of(weights.drop("is_loser"), history).sum_by_date(
-        ["n_losers"],
-        rebalanced_pct=F.col("weight") * F.col("return_pct"),
+    book = Book.of(_monthly_weights(portfolios, standings, sell_fraction), history)
+    month_start = F.trunc("trade_date", "month")
+    days = book.sum_by_date(
+        rebalanced_pct=F.col("weight")[month_start] * F.col("return_pct"),
         summed_pct=F.col("return_pct"),
     )
-    return (
+    months = (
         complete_dates(days)
-        .groupBy("portfolio_id", "month_start", "n_losers")
+        .groupBy("portfolio_id", month_start.alias("month_start"))
         .agg(
             F.count("*").alias("n_dates"),
             F.sum(to_basis_points(F.col("rebalanced_pct"))).alias("rebalanced_bp"),
             F.sum(to_basis_points(F.col("summed_pct") / F.col("n_symbols"))).alias("equal_bp"),
         )
     )
+    decisions = book.positions.dropDuplicates(["portfolio_id"]).select(
+        "portfolio_id", F.explode("n_losers").alias("month_start", "n_losers")
+    )
+    return decisions.join(months.hint("merge"), ["portfolio_id", "month_start"])
+
+
+def _monthly_weights(
+    portfolios: DataFrame, standings: DataFrame, sell_fraction: float
+) -> DataFrame:
+    """Positions with maps from a month's first day to their ``weight`` and ``n_losers`` in it."""
+    by_symbol = SeriesTable.store(pack(standings, ["symbol"], losing="is_loser"))
+    positions = equal_allocation(portfolios).select("portfolio_id", "symbol", "n_symbols")
+    monthly = unpack(Book.of(positions, by_symbol).series_by_portfolio(), is_loser="losing")
+    maps = (
+        F.map_from_entries(F.collect_list(F.struct("trade_date", name))).alias(name)
+        for name in ("weight", "n_losers")
+    )
+    return rebalance(monthly, sell_fraction, ["trade_date"]).groupBy(*positions.columns).agg(*maps)
 
 
 def class_transitions(returns: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ report AS (
         SELECT portfolio_id, outcome, holding_value AS dollars FROM rebalanced_cases
         UNION SELECT portfolio_id, 'investment', total_amount FROM rebalanced_cases
     ) JOIN (VALUES
-        (1, 'investment', 'Portfolio %d starts with $%d.'),
+        (1, 'investment', 'Portfolio %d has $%d invested.'),
         (2, 'worst', 'In the worst case, portfolio %d is worth $%d a day later.'),
         (3, 'most_likely', 'Most likely, portfolio %d is worth $%d a day later.'),
         (4, 'best', 'In the best case, portfolio %d is worth $%d a day later.')

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -27,6 +28,17 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's setting. Unset on one machine, it is the cores rather than Spark's 200."""
+    if is_local(spark):
+        return int(spark.conf.get(SHUFFLE_SETTING, str(spark.sparkContext.defaultParallelism)))
+    return int(spark.conf.get(SHUFFLE_SETTING))
+
+
 @contextmanager
 def preferring(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the context, use those of ``settings`` that the session does not set itself."""

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.session import preferring
+from riskloom.session import SHUFFLE_SETTING, preferring, shuffle_partitions
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.lines import quick_listing
 from riskloom.workspace import checkpoint
@@ -61,7 +61,8 @@ class StreamJob(ABC):
             .foreachBatch(on_batch)
             .trigger(**trigger)
         )
-        with preferring(self.spark, _STATE_SETTINGS), quick_listing(self.spark):
+        settings = {**_STATE_SETTINGS, SHUFFLE_SETTING: str(shuffle_partitions(self.spark))}
+        with preferring(self.spark, settings), quick_listing(self.spark):
             return sink.start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ STATUSES = [
     (3, "ok", [], 180, 220, 220),
 ]
 REPORT = [
-    "Portfolio 1 starts with $10000.",
+    "Portfolio 1 has $10000 invested.",
     "In the worst case, portfolio 1 is worth $9000 a day later.",
     "Most likely, portfolio 1 is worth $10250 a day later.",
     "In the best case, portfolio 1 is worth $11375 a day later.",

@@ -7,13 +7,14 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskloom.jobs import backfill, prices
+from riskloom.operators.periods import PERIODS_PER_PASS
 from riskloom.operators.returns import daily_returns
-from riskloom.plans import sql_for
+from riskloom.plans import risk, sql_for, storage
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import read_tables
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql, select
 from tests.failures import Interrupted, failing
-from tests.market import frame
+from tests.market import DAYS, frame, odd_tables, write_tables
 
 SCHEMA = "key long, value string"
 
@@ -80,6 +81,13 @@ def test_refreshed_returns_equal_a_recomputation_and_then_stay(spark, odd_dir, t
     assert table.versions.latest() == written
 
 
+def test_more_periods_than_fit_in_one_pass(spark, tmp_path):
+    requested = [(day, "week", DAYS[day], DAYS[day + 4]) for day in range(PERIODS_PER_PASS + 1)]
+    data_dir = write_tables(tmp_path, **odd_tables() | {"history_periods": requested})
+    for query in (storage.outcomes_by_period, risk.stress_replay):
+        assert_matches_sql(query(spark, data_dir), data_dir, sql_for(query.__name__))
+
+
 def test_backfill_resumes_and_redoes_single_periods(spark, odd_dir, tmp_path):
     names = "portfolios", "daily_quotes", "history_periods"
     portfolios, *others = read_tables(spark, odd_dir, *names)
