@@ -26,7 +26,7 @@ def sorted_array(values: Column | str) -> Column:
 
 def rank_of(p: float, count: Column) -> Column:
     """``ceil(p * count)``, exact even where ``p`` has no exact binary form."""
-    share = Fraction(str(p))
+    share = Fraction(p).limit_denominator()
     return F.ceil(count.cast("long") * share.numerator / share.denominator).cast("int")
 
 

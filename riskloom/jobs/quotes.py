@@ -13,6 +13,7 @@ from riskloom.sources.quote_files import (
     read_written_quotes,
     rejected_quote_lines,
     scan_quotes,
+    source_of,
     write_quotes,
 )
 from riskloom.sources.schemas import FILE_STAMPS, QUOTE_FILE, REJECTED_LINES
@@ -66,8 +67,8 @@ class QuoteStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        traced, by_file = StructType([*QUOTE_FILE, FILE_STAMPS["file_path"]]), ["file_path"]
-        self._quotes = KeyedTable(spark, f"{folder}/quotes", traced, by_file)
+        traced, by_file = StructType(list(QUOTE_FILE)).add("source", "string"), ["file_path"]
+        self._quotes = KeyedTable(spark, f"{folder}/quotes", traced, ["source"])
         self._rejected = KeyedTable(spark, f"{folder}/rejected_quotes", REJECTED_LINES, by_file)
         self._files = KeyedTable(spark, f"{folder}/loaded_files", FILE_STAMPS, by_file)
 
@@ -83,11 +84,12 @@ class QuoteStore:
 
         # Each file also gets a row without a quote, so that it replaces its old rows in any case.
         files = parsed.select(*FILE_STAMPS.names).distinct()
-        self._quotes.upsert(accepted(parsed).unionByName(files, allowMissingColumns=True))
+        rows = accepted(parsed).unionByName(files, allowMissingColumns=True)
+        self._quotes.upsert(rows.withColumn("source", source_of(F.col("file_path"))))
         self._files.upsert(files)
 
     def quotes(self) -> DataFrame:
-        return self._quotes.read().where(F.col("symbol").isNotNull()).drop("file_path")
+        return self._quotes.read().where(F.col("symbol").isNotNull()).drop("source")
 
     def rejected_lines(self) -> DataFrame:
         return self._rejected.read()

@@ -41,7 +41,7 @@ def copula_portfolio_risk(
     holdings: DataFrame,
     history: SeriesTable,
     n_scenarios: int = SCENARIOS,
-    confidences: Sequence[int] = CONFIDENCES,
+    confidences: Sequence[float] = CONFIDENCES,
     seed: int = SEED,
 ) -> DataFrame:
     """Value at risk and expected shortfall over simulated days.

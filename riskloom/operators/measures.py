@@ -33,12 +33,12 @@ NORMAL_95 = 1.644854
 CHI_SQUARED_95 = 3.841
 
 
-def value_at_risk(days: DataFrame, confidences: Sequence[int] = CONFIDENCES) -> DataFrame:
+def value_at_risk(days: DataFrame, confidences: Sequence[float] = CONFIDENCES) -> DataFrame:
     """Historical value at risk and expected shortfall at each confidence, given in percent."""
     return tail_losses(ranked_changes(days, ["portfolio_id", "total_amount"]), confidences)
 
 
-def tail_losses(ranked: DataFrame, confidences: Sequence[int]) -> DataFrame:
+def tail_losses(ranked: DataFrame, confidences: Sequence[float]) -> DataFrame:
     """:func:`value_at_risk` from the lowest of ``n_dates`` changes, in ``ascending`` order."""
     tails = [
         record(

@@ -6,7 +6,7 @@ readers here take each ticker's files from the latest version that has it.
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import task_count
@@ -70,8 +70,16 @@ def read_written_quotes(spark: SparkSession, folder: str) -> DataFrame:
     return _current(spark, folder, read).select(*QUOTE_FILE.names).fillna("", "symbol")
 
 
+def source_of(file_path: Column) -> Column:
+    """What a file is a delivery of: itself, or in an output folder its ticker, in any version."""
+    return F.regexp_replace(file_path, r"/v[0-9]{8}[^/]*/quotes/(ticker=[^/]*)/[^/]*$", "/$1")
+
+
 def _current(spark: SparkSession, path: str, read: Callable[[list[str]], DataFrame]) -> DataFrame:
-    folders = [f"{version.path}/quotes" for version in Versions(spark, path).in_force("quotes")]
+    versions = Versions(spark, path)
+    folders = [f"{version.path}/quotes" for version in versions.in_force("quotes")]
+    if not folders and versions.next_number():
+        raise FileNotFoundError(f"{path} is an output folder, but holds no finished quotes.")
     rows = read(folders or [path])
     if len(folders) < 2:
         return rows

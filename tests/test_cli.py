@@ -1,4 +1,4 @@
-"""The command line."""
+"""The command line, on files whose contents, the broken lines too, are made up for the tests."""
 
 from unittest import mock
 

@@ -1,4 +1,7 @@
-"""The jobs from files to files: results, quarantine, reruns and interruptions."""
+"""The jobs from files to files: results, quarantine, reruns and interruptions.
+
+All file contents, the broken lines too, are made up for the tests.
+"""
 
 from datetime import date
 from itertools import pairwise
@@ -138,6 +141,19 @@ def test_loading_again_adds_new_files_and_replaces_changed_ones(spark, tmp_path,
     assert load(B=20, C=3) == [("A", 1), ("B", 20), ("C", 3)]
 
 
+def test_loading_quotes_that_were_prepared_again_does_not_double_them(spark, price_folder, output):
+    for _ in range(2):
+        quotes.prepare_quotes(spark, price_folder, f"{output}/files")
+        assert quotes.load_quote_files(spark, f"{output}/files", f"{output}/table").count() == 6
+
+
+def test_an_unfinished_preparation_is_not_read_as_quotes(spark, price_folder, output):
+    with failing(quotes, "write_quotes"), pytest.raises(Interrupted):
+        quotes.prepare_quotes(spark, price_folder, output)
+    with pytest.raises(FileNotFoundError, match="no finished quotes"):
+        scan_quotes(spark, output)
+
+
 def test_a_strict_load_stores_nothing_if_a_line_is_rejected(spark, quote_folder, output):
     with pytest.raises(quotes.RejectedLinesError, match="1 lines"):
         quotes.load_quote_files(spark, quote_folder, output, strict=True)

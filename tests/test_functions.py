@@ -1,4 +1,4 @@
-"""Column functions on hand-picked values."""
+"""Column functions on well-formed and broken values that are made up for the tests."""
 
 import math
 from datetime import date

@@ -1,11 +1,16 @@
 """What keeps the jobs working on a large cluster: balanced joins, lean plans, a shared folder."""
 
+import subprocess
+import sys
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from riskloom import workspace
+from riskloom.models import solvers
 from riskloom.operators.series import BROADCAST_SETTING
 from riskloom.operators.skew import join_lookup, salted_join, without_nearby_copies
 from riskloom.plans import inputs, outcomes, risk
@@ -90,6 +95,12 @@ def test_the_main_query_needs_no_python_and_no_single_task(spark, odd_dir, capsy
         assert operator not in plan
 
 
+def test_numpy_helpers_run_where_the_package_is_not_installed(tmp_path):
+    task = cloudpickle.dumps(lambda: solvers.least_variance(np.eye(3)))
+    command = [sys.executable, "-c", "import pickle, sys; pickle.load(sys.stdin.buffer)()"]
+    subprocess.run(command, input=task, cwd=tmp_path, check=True, timeout=60)
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     configured = spark.conf.get(workspace.CHECKPOINT_SETTING)
     assert workspace.new_folder(spark, "run").startswith(f"{configured}/run-")

@@ -100,6 +100,7 @@ def test_a_quote_sent_again_is_stored_once(spark, tmp_path):
     folder, output = tmp_path / "in", tmp_path / "output"
     ingest_quote_files(spark, write_files(folder, QUOTE_FILES), str(output))
     forget_last_commit(output)
+    # Made up for the test: a quote sent again, a new one and a line cut short.
     lines = ["2024-01-02,,,,,,,AAA,15e-1", "2024-01-02,,,,,,,AAA,7", "cut"]
     write_files(folder, {"again.csv": lines})
     os.utime(folder / "again.csv", (1e9, 1e9))
