@@ -6,13 +6,16 @@ Nothing is kept on an executor's own disk or memory, so losing one only repeats
 import tempfile
 import uuid
 from functools import cache
+from typing import Self
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.session import is_local
+from riskloom.session import is_local, preferring
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once a table is written nothing reads the shuffles behind it, so their disk space can go at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,6 +47,40 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def store(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a new Parquet table and read them back.
+
+    Unlike a checkpoint, the table can be read by column and Spark knows its size.
+    """
+    spark = rows.sparkSession
+    with preferring(spark, _FREE_SHUFFLES):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+class Scratch:
+    """A new folder for the tables between the steps of one job, removed when the job ends.
+
+    What the job returns must not read them, so it is checkpointed or stored elsewhere.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark = spark
+        self._folder = new_folder(spark, label)
+        self._n_tables = 0
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        self._n_tables += 1
+        return store(rows, f"{self._folder}/{self._n_tables}")
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 @cache
 def _temporary_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="riskloom-", ignore_cleanup_errors=True)
