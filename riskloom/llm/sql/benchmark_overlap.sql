@@ -7,10 +7,14 @@ WITH texts AS MATERIALIZED (
           UNION ALL SELECT true, NULL, item_id::VARCHAR, text FROM benchmark)
 ), sizes AS (
     SELECT DISTINCT least(len(words), 10) AS size FROM texts WHERE is_item AND len(words) > 0
+), words AS (
+    SELECT row_id, is_item, item_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts
 ), windows AS (
-    SELECT row_id, is_item, item_id, size, unnest(range(1, len(words) - size + 2)) AS first,
-           unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS content
-    FROM texts JOIN sizes ON NOT is_item OR size = least(len(words), 10)
+    SELECT row_id, is_item, item_id, size, place - size + 1 AS first,
+           string_agg(word, ' ') OVER (PARTITION BY row_id, size ORDER BY place ROWS size - 1 PRECEDING) AS content
+    FROM words JOIN sizes ON NOT is_item OR size = least(n_words, 10)
+    QUALIFY place >= size
 ), hits AS (
     SELECT doc.row_id, item.item_id, unnest(range(doc.first, doc.first + doc.size)) AS word
     FROM windows doc JOIN windows item USING (content)

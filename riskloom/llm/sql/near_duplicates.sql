@@ -4,10 +4,13 @@ WITH RECURSIVE texts AS MATERIALIZED (
                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
                '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), words AS (
+    SELECT node, doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts
 ), shingles AS (
     SELECT DISTINCT node, doc_id,
-           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
-    FROM texts WHERE len(words) > 0
+           string_agg(word, ' ') OVER (PARTITION BY node ORDER BY place ROWS 4 PRECEDING) AS shingle
+    FROM words QUALIFY place >= least(n_words, 5)
 ), sizes AS (
     SELECT node, count(*) AS size FROM shingles GROUP BY node
 ), shared AS (

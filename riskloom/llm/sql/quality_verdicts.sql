@@ -3,10 +3,13 @@ WITH texts AS MATERIALIZED (
            regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
            [line FOR line IN string_split(text, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM (SELECT doc_id, coalesce(text, '') AS text FROM documents)
-), windows AS (
-    SELECT row_id, unnest(range(1, len(words) - 6)) AS first,
-           unnest([array_to_string(words[i:i + 7], ' ') FOR i IN range(1, len(words) - 6)]) AS content
+), words AS (
+    SELECT row_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM texts
+), windows AS (
+    SELECT row_id, place - 7 AS first,
+           string_agg(word, ' ') OVER (PARTITION BY row_id ORDER BY place ROWS 7 PRECEDING) AS content
+    FROM words QUALIFY place >= 8
 ), repeats AS (
     SELECT row_id, count(DISTINCT place) AS n_repeated
     FROM (SELECT row_id, unnest(range(first, first + 8)) AS place

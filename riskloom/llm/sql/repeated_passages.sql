@@ -2,17 +2,19 @@ WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, doc_id,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
-), windows AS (
-    SELECT row_id, doc_id, unnest(range(1, len(words) - 48)) AS first,
-           unnest([array_to_string(words[i:i + 49], ' ') FOR i IN range(1, len(words) - 48)]) AS content
+), words AS (
+    SELECT row_id, doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM texts
+), windows AS (
+    SELECT row_id, doc_id, place - 49 AS first,
+           string_agg(word, ' ') OVER (PARTITION BY row_id ORDER BY place ROWS 49 PRECEDING) AS content
+    FROM words QUALIFY place >= 50
 ), removed AS (
     SELECT DISTINCT row_id, unnest(range(first, first + 50)) AS place
     FROM (SELECT * FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY content))
 ), kept AS (
     SELECT row_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
-    FROM (SELECT row_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts)
-    ANTI JOIN removed USING (row_id, place)
+    FROM words ANTI JOIN removed USING (row_id, place)
     GROUP BY row_id
 )
 SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
