@@ -6,7 +6,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,6 +18,7 @@ Columns = Mapping[str, Any]
 CHUNK_BYTES = 1 << 20
 # Rows count for at least this much, which bounds the rows of a chunk however short their texts are.
 _LEAST_ROW_BYTES = 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def in_chunks(
@@ -42,11 +43,14 @@ def map_task(
             yield pa.RecordBatch.from_pydict(columns, schema=layout)
 
     run.__name__ = function.__name__
+    _prefer_small_batches(rows.sparkSession)
     return rows.mapInArrow(run, schema)
 
 
-def struct_of(function: Callable[..., Columns], schema: str, **inputs: Column) -> Column:
-    """A struct with a value per row, which ``function`` computes from Arrow arrays of ``inputs``.
+def struct_of(
+    rows: DataFrame, function: Callable[..., Columns], schema: str, **inputs: Column
+) -> Column:
+    """A struct for each of ``rows``, which ``function`` computes from Arrow arrays of ``inputs``.
 
     One of the inputs is ``text``, by whose size the rows are chunked.
     """
@@ -59,6 +63,16 @@ def struct_of(function: Callable[..., Columns], schema: str, **inputs: Column) -
             yield pa.RecordBatch.from_pydict(columns, schema=layout).to_struct_array()
 
     run.__name__ = function.__name__
+    _prefer_small_batches(rows.sparkSession)
     # Spark would push a filter on a deterministic function below it, and so run it twice.
     udf = F.arrow_udf(run, fields).asNondeterministic()
     return udf(F.struct(*(value.alias(name) for name, value in inputs.items())))
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Spark's default of 64 MB needs fresh buffers for every batch of texts, at twice the time.
+
+    The setting is read only when a plan runs, so it has to stay. A session's own choice is kept.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, "4m")

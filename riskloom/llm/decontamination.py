@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,16 +99,19 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, pass_bytes: int)
     for number in range(n_passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), n_passes) == number).toArrow()
         windows = BenchmarkWindows(part["item_id"].to_pylist(), part["text"].combine_chunks(), window)
-        overlap = _overlap(docs.sparkSession.sparkContext.broadcast(windows))
+        overlap = _overlap(rows, windows)
         rows = (checkpoint(rows) if number else rows).select("row", overlap.alias("fields"))
     return rows
 
 
-def _overlap(windows: Broadcast) -> Column:
+def _overlap(rows: DataFrame, windows: BenchmarkWindows) -> Column:
+    shared_windows = rows.sparkSession.sparkContext.broadcast(windows)
+
     def search(text: pa.Array, hit_spans: pa.Array, item_ids: pa.Array) -> Columns:
-        return windows.value.search(text, hit_spans, item_ids)
+        return shared_windows.value.search(text, hit_spans, item_ids)
 
     return struct_of(
+        rows,
         search,
         _OVERLAP,
         text=F.col("row.text").cast("string"),

@@ -39,13 +39,6 @@ def unwrap(rows: DataFrame) -> DataFrame:
     return rows.select(*columns.values())
 
 
-def in_global_order(rows: DataFrame, *keys: str) -> DataFrame:
-    """Sort over all tasks, nulls last, and number the tasks in that order as ``part``."""
-    order = [F.col(key).asc_nulls_last() for key in keys]
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.withColumn("part", F.spark_partition_id())
-
-
 def fold_of(doc_id: Column, n_folds: int) -> Column:
     """A stable split for holding documents out of training: the CRC-32 of the id as text."""
     return F.crc32(doc_id.cast("string").cast("binary")) % n_folds

@@ -227,4 +227,5 @@ def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     def predict(text: pa.Array) -> Columns:
         return shared_model.value.predict(text)
 
-    return struct_of(predict, "lang_pred string, score double", text=F.col("text").cast("string"))
+    schema = "lang_pred string, score double"
+    return struct_of(docs, predict, schema, text=F.col("text").cast("string"))

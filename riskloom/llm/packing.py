@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import from_binary, offsets_of, run_offsets, to_binary
 from riskloom.llm.batches import Columns, in_chunks, map_task
-from riskloom.llm.documents import TEXT_KEYS, in_global_order, keyed_texts
+from riskloom.llm.documents import keyed_texts
+from riskloom.llm.key_ranges import in_global_order
 from riskloom.llm.round_robin import RoundRobin
 from riskloom.llm.tokenizer import ENCODING_CHUNK_BYTES, TextEncoder
 from riskloom.workspace import new_folder, store
@@ -125,7 +126,7 @@ def _tokenized(docs: DataFrame, sources: list[str], encoder: TextEncoder) -> Dat
     queue = F.coalesce(F.array_position(F.lit(sources).cast("array<string>"), source), F.lit(0))
     queued = keyed_texts(docs, source, queue.alias("queue"))
     schema = "part int, queue int, doc_id long, source string, start long, doc_tokens long"
-    ordered = in_global_order(queued, "queue", *TEXT_KEYS, "source")
+    ordered = in_global_order(queued, "queue", "doc_id")
     return map_task(ordered, tokenize, f"{schema}, ids binary")
 
 

@@ -64,4 +64,5 @@ def score_quality(docs: DataFrame, model: Forest) -> DataFrame:
     def score(text: pa.Array) -> Columns:
         return {"score": model.predict(text_statistics(text))}
 
-    return with_fields(docs, struct_of(score, "score double", text=F.col("text").cast("string")))
+    scores = struct_of(docs, score, "score double", text=F.col("text").cast("string"))
+    return with_fields(docs, scores)

@@ -60,7 +60,8 @@ def remove_repeated_passages(
 
     rows = keyed_texts(docs, whole_row()).drop("text").join(repeats, TEXT_KEYS, "left")
     schema = f"text string, n_words long, n_removed long, removed_spans {SPANS}"
-    cut = struct_of(_cut, schema, text=F.col("row.text").cast("string"), repeats=F.col("passages"))
+    text = F.col("row.text").cast("string")
+    cut = struct_of(rows, _cut, schema, text=text, repeats=F.col("passages"))
     return unwrap(rows.select("row", cut.alias("fields")))
 
 

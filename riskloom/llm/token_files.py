@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from riskloom.llm import simple8b
 from riskloom.llm.arrays import run_offsets, to_binary
 from riskloom.llm.batches import Columns, in_chunks, map_task
-from riskloom.llm.documents import TEXT_KEYS, in_global_order, keyed_texts
+from riskloom.llm.documents import keyed_texts
 from riskloom.llm.files import SharedFolder
+from riskloom.llm.key_ranges import in_global_order
 from riskloom.llm.tokenizer import ENCODING_CHUNK_BYTES, TextEncoder
 from riskloom.operators.skew import task_count
 from riskloom.workspace import store
@@ -34,7 +35,8 @@ _TRAILER = "<5Q8s"
 _BLOCK = np.dtype(("<i8", 3))
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("end", "<i8"), ("id_is_null", "?")])
 _MANIFEST = "part int, number int, file string, n_docs long, n_tokens long, n_bytes long"
-_IDS_READ_AT_ONCE = 1 << 18
+# The arrays for coding so many ids stay in the processor's cache.
+_IDS_AT_ONCE = 1 << 18
 
 
 def write_token_files(
@@ -65,7 +67,7 @@ def write_token_files(
             entry |= {"part": first["part"][0].as_py(), "number": number, "file": name}
             yield {column: [value] for column, value in entry.items()}
 
-    ordered = in_global_order(keyed_texts(docs), *TEXT_KEYS)
+    ordered = in_global_order(keyed_texts(docs), "doc_id")
     return store(map_task(ordered, write, _MANIFEST), f"{folder}/manifest")
 
 
@@ -81,7 +83,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
             with files.open(entry["file"]) as stream:
                 file = TokenFile(stream)
-                for first, last in pairwise(run_offsets(file.offsets[:-1] // _IDS_READ_AT_ONCE)):
+                for first, last in pairwise(run_offsets(file.offsets[:-1] // _IDS_AT_ONCE)):
                     offsets = file.offsets[first : last + 1]
                     yield {
                         "doc_id": file.doc_ids[first:last],
@@ -113,11 +115,12 @@ class TokenFileWriter:
         documents = np.empty(len(doc_ids), _DOCUMENT)
         documents["doc_id"], documents["id_is_null"] = doc_ids.fill_null(0), doc_ids.is_null()
         documents["end"] = self.n_tokens + offsets[1:]
-        blocks = simple8b.encode(ids)
-        self._stream.write(blocks.words.astype("<u8", copy=False))
-        self._escapes.append(blocks.escapes)
-        self._blocks.append(self._blocks[-1][-1] + blocks.offsets[1:])
         self._documents.append(documents)
+        for start in range(0, len(ids), _IDS_AT_ONCE):
+            blocks = simple8b.encode(ids[start : start + _IDS_AT_ONCE])
+            self._stream.write(blocks.words.astype("<u8", copy=False))
+            self._escapes.append(blocks.escapes)
+            self._blocks.append(self._blocks[-1][-1] + blocks.offsets[1:])
 
     def finish(self) -> int:
         """Write the tables and the trailer, and return the number of documents."""

@@ -10,11 +10,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from riskloom.llm.arrays import from_binary, offsets_of, ranges, to_binary
+from riskloom.llm.arrays import from_binary, to_binary
 
 # The text that a task encodes at once. The more it is, the fewer look-ups a word needs.
-ENCODING_CHUNK_BYTES = 4 << 20
+ENCODING_CHUNK_BYTES = 8 << 20
 _CACHE_BYTES = 48 << 20
+_CACHE_SCHEMA = pa.schema({"piece": pa.binary(), "ids": pa.binary()})
 _PIECES_PER_CALL = 256
 # A control character that is put between pieces, so that the library encodes many in one call.
 _DIVIDER = "\x01"
@@ -43,41 +44,39 @@ class TextEncoder:
         largest_id = max(end_id, *tokenizer.get_vocab().values())
         self.dtype = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
         self._can_cut = _encodes_pieces_alike(tokenizer)
-        self._forget()
+        self._cache = _CACHE_SCHEMA.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one text after another, and the offsets of the texts."""
         data, text_bounds = from_binary(texts)
         bounds = _piece_bounds(data, text_bounds) if self._can_cut else np.unique(text_bounds)
         pieces = to_binary(data, bounds).dictionary_encode()
-        entries = self._entries(pieces.dictionary)
-        starts, occurrences = self._offsets[entries], pieces.indices.to_numpy()
-        lengths = (self._offsets[entries + 1] - starts).take(occurrences)
-        ids = self._ids.take(ranges(starts.take(occurrences), lengths))
-        offsets = offsets_of(lengths)[np.searchsorted(bounds, text_bounds)]
+        encoded = self._look_up(pieces.dictionary).take(pieces.indices)
+        ids, piece_offsets = from_binary(encoded, self.dtype)
+        offsets = piece_offsets[np.searchsorted(bounds, text_bounds)]
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
-    def _entries(self, pieces: pa.Array) -> np.ndarray:
-        """Where each of these distinct pieces is in the cache, after adding those that were not."""
-        if self._pieces.nbytes + self._ids.nbytes + self._offsets.nbytes > _CACHE_BYTES:
-            self._forget()
-        places = pc.index_in(self._pieces, pieces).fill_null(-1).to_numpy()
-        known = np.flatnonzero(places >= 0)
-        entries = np.full(len(pieces), -1)
-        entries[places[known]] = known
-        unknown = np.flatnonzero(entries < 0)
-        entries[unknown] = len(self._pieces) + np.arange(len(unknown))
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The bytes of the ids of each of these distinct pieces, which are all cached afterwards."""
+        if self._cache.get_total_buffer_size() > _CACHE_BYTES:
+            self._cache = _CACHE_SCHEMA.empty_table()
+        places = pc.index_in(self._cache["piece"], pieces)
+        known, cached = places.drop_null().to_numpy(), self._cache["ids"].filter(places.is_valid())
+        unknown = np.delete(np.arange(len(pieces)), known)
 
         added = pieces.take(unknown)
         strings = added.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        all_ids, all_ends = [self._ids], [self._offsets]
+        all_ids, all_ends = [np.empty(0, self.dtype)], [np.zeros(1, np.int64)]
         for start in range(0, len(strings), _PIECES_PER_CALL):
             ids, ends = self._tokenize(strings[start : start + _PIECES_PER_CALL])
             all_ids.append(ids.astype(self.dtype))
             all_ends.append(all_ends[-1][-1] + ends)
-        self._pieces = pa.concat_arrays([self._pieces, added])
-        self._ids, self._offsets = np.concatenate(all_ids), np.concatenate(all_ends)
-        return entries
+        fresh = to_binary(np.concatenate(all_ids), np.concatenate(all_ends))
+        self._cache = pa.concat_tables([self._cache, pa.table([added, fresh], schema=_CACHE_SCHEMA)])
+
+        order = np.empty(len(pieces), np.int64)
+        order[np.append(known, unknown)] = np.arange(len(pieces))
+        return pa.concat_arrays([*cached.chunks, fresh]).take(order)
 
     def _tokenize(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the pieces, and where each piece's ids end."""
@@ -89,10 +88,6 @@ class TextEncoder:
         lists = _ids(self._plain, pieces)
         return np.fromiter(chain.from_iterable(lists), np.int64), np.cumsum(list(map(len, lists)))
 
-    def _forget(self) -> None:
-        self._pieces = pa.array([], pa.binary())
-        self._ids, self._offsets = np.empty(0, self.dtype), np.zeros(1, np.int64)
-
     def _load(self) -> Tokenizer:
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -15,13 +15,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.arrays import record
-from riskloom.operators.skew import task_count
+from riskloom.llm.key_ranges import KeyRanges
 from riskloom.workspace import checkpoint
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
-_SAMPLES_PER_RANGE = 32
-_SAMPLED_KEY_BYTES = 512
 
 
 def rule_table(spark: SparkSession, verdicts: dict[str, str]) -> DataFrame:
@@ -108,14 +106,14 @@ def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
         F.concat(key, F.lit(b"\0"), F.unhex(F.hex(F.xxhash64("row_id")))).alias("position"),
         F.struct(*points.drop("key").columns).alias("point"),
     )
-    borders = _range_borders(points.select("position").union(intervals.select("low")))
+    ranges = KeyRanges(points.select("position").union(intervals.select("low")))
 
-    reached = F.sequence(_range_of(F.col("low"), borders), _range_of(F.col("high"), borders))
+    reached = F.sequence(ranges.number_of(F.col("low")), ranges.number_of(F.col("high")))
     ends = F.array(
         record(position=F.col("low"), step=F.lit(1)), record(position=F.col("high"), step=F.lit(-1))
     )
     events = intervals.withColumn("range", F.explode(reached)).select("range", "entry", F.inline(ends))
-    stops = points.withColumns({"range": _range_of(F.col("position"), borders), "step": F.lit(0)})
+    stops = points.withColumns({"range": ranges.number_of(F.col("position")), "step": F.lit(0)})
 
     so_far = Window.partitionBy("range").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     depth = F.sum("step").over(so_far).cast("int").alias("depth")
@@ -127,7 +125,7 @@ def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     ]
     return (
         events.unionByName(stops, allowMissingColumns=True)
-        .repartitionById(len(borders) + 1, "range")
+        .repartitionById(len(ranges), "range")
         .select("*", depth)
         .select("point", "step", F.slice(F.array(*slots), 1, "depth").alias("stack"))
         .where("step = 0 AND size(stack) > 0")
@@ -135,29 +133,6 @@ def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     )
 
 
-def _range_borders(positions: DataFrame) -> list[bytes]:
-    """Positions that part the others evenly among the tasks, from a few samples per task."""
-    n_ranges = task_count(positions.sparkSession)
-    share = min(n_ranges * _SAMPLES_PER_RANGE / max(positions.count(), 1), 1.0)
-    sample = positions.sample(share, seed=0).select(F.substring("position", 1, _SAMPLED_KEY_BYTES))
-    ordered = sorted(bytes(position) for (position,) in sample.collect())
-    return sorted(set(ordered[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]))
-
-
-def _range_of(position: Column, borders: list[bytes]) -> Column:
-    """How many borders lie at or before a position, by binary search."""
-    if not borders:
-        return F.lit(0)
-    table = F.expr("array(" + ", ".join(f"X'{border.hex()}'" for border in borders) + ")")
-    strides = F.lit([1 << bit for bit in reversed(range(len(borders).bit_length()))])
-
-    def advance(passed: Column, stride: Column) -> Column:
-        is_behind = F.try_element_at(table, passed + stride) <= position
-        return F.when(is_behind, passed + stride).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
-
-
 def _reversed_host(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit("."))
 
