@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from riskloom.functions.numeric import BP_TOLERANCE
 from riskloom.functions.variates import draw_key
 from riskloom.models import student_t
-from riskloom.models.factors import count_above_noise, principal_factors
+from riskloom.models.factors import principal_factors
 from riskloom.models.matrices import (
     as_lists,
     calendar_of,
     flat_values,
+    list_values,
     map_groups,
     map_slices,
     on_calendar,
@@ -33,7 +34,10 @@ from riskloom.operators.resampling import SEED
 from riskloom.operators.scenarios import portfolio_daily_returns
 from riskloom.operators.series import SeriesTable
 
-SCENARIOS = 2000
+SCENARIOS = 10_000
+MIN_DATES = 20
+# The percentiles that are averaged over all symbols to give the market's typical distribution.
+_POOLED_LEVELS = (np.arange(100) + 0.5) / 100
 
 
 def copula_portfolio_risk(
@@ -46,19 +50,23 @@ def copula_portfolio_risk(
 ) -> DataFrame:
     """Value at risk and expected shortfall over simulated days.
 
-    A portfolio's symbols need not share a date, but each needs enough history to be fitted.
+    A portfolio's symbols need not share a date, but each needs a return. ``n_pooled`` of them have
+    too few for a fit of their own, and move like the market's typical symbol.
     """
     simulated = simulate_market(history, n_scenarios, seed)
-    narrow, wide = Book.held(portfolios, holdings, simulated).split_by_width()
+    book = Book.held(portfolios, holdings, simulated.select("returns"))
+    narrow, wide = book.split_by_width()
     ranked = _lowest_days(narrow, math.ceil(n_scenarios * (100 - min(confidences)) / 100))
     risk = tail_losses(ranked, confidences)
     if wide is not None:
         days = portfolio_daily_returns(wide.with_history(_as_history(simulated)))
         risk = risk.unionByName(value_at_risk(days, confidences))
-    return risk.withColumnRenamed("n_dates", "n_scenarios")
+    positions = simulated.select("is_pooled").lookup(book.positions)
+    pooled = positions.groupBy("portfolio_id").agg(F.count_if("is_pooled").alias("n_pooled"))
+    return risk.withColumnRenamed("n_dates", "n_scenarios").join(pooled, "portfolio_id")
 
 
-def return_distributions(history: SeriesTable, min_dates: int = 20) -> DataFrame:
+def return_distributions(history: SeriesTable, min_dates: int = MIN_DATES) -> DataFrame:
     """Each symbol's Student t distribution. Few degrees of freedom mean fat tails."""
 
     def compute(batch: pa.RecordBatch) -> dict:
@@ -76,39 +84,59 @@ def return_distributions(history: SeriesTable, min_dates: int = 20) -> DataFrame
 
 
 def simulate_market(
-    history: SeriesTable, n_scenarios: int = SCENARIOS, seed: int = SEED, min_dates: int = 20
+    history: SeriesTable, n_scenarios: int = SCENARIOS, seed: int = SEED, min_dates: int = MIN_DATES
 ) -> SeriesTable:
-    """``n_scenarios`` simulated ``returns`` for each symbol that has ``min_dates`` real ones."""
-    packed = history.rows.where(F.size("dates") >= min_dates).drop("counts")
-    calendar = calendar_of(packed)
-    if not calendar.size:
-        return SeriesTable.store(history.rows.limit(0))
+    """``n_scenarios`` simulated ``returns`` for every symbol.
+
+    One with fewer than ``min_dates`` real returns ``is_pooled``: it takes the mean percentiles and
+    loadings of the others. If no symbol has that many, all are fitted from what they have.
+    """
+    if not history.n_series:
+        return history.select("returns", F.lit(False).alias("is_pooled"))
+    series = history.rows.drop("counts").withColumn("is_pooled", F.size("dates") < min_dates)
+    packed = series.where("NOT is_pooled")
+    if packed.isEmpty():
+        return simulate_market(history, n_scenarios, seed, min_dates=1)
+    calendar = calendar_of(series)
 
     def scores(batch: pa.RecordBatch) -> np.ndarray:
         return student_t.normal_scores(on_calendar(batch, calendar))
 
-    shares, factors = principal_factors(packed, lambda batch: np.nan_to_num(scores(batch)))
-    n_factors = count_above_noise(shares, history.n_series)
-    moments = sum_slices(packed, lambda batch: _daily_moments(scores(batch)))
-    factors, freedom = factors[:, :n_factors].copy(), _common_freedom(moments, shares[:n_factors])
-    common, day_scale = _shared_draws(n_factors, freedom, n_scenarios, seed)
+    shares, factors = principal_factors(
+        packed, lambda batch: np.nan_to_num(scores(batch)), len(calendar)
+    )
+
+    def totals(batch: pa.RecordBatch) -> np.ndarray:
+        own = scores(batch)
+        percentiles = sum(np.quantile(each, _POOLED_LEVELS) for each in list_values(batch["returns"]))
+        loadings = _loadings(own, factors).sum(axis=0)
+        return np.hstack([len(own), percentiles, loadings, *_daily_moments(own)])[None]
+
+    n_fitted, percentiles, summed_loadings, moments = np.split(
+        sum_slices(packed, totals)[0], np.cumsum([1, len(_POOLED_LEVELS), len(shares)])
+    )
+    typical_fit = student_t.fit(percentiles[None] / n_fitted)
+    freedom = _common_freedom(moments.reshape(3, -1), shares)
+    common, day_scale = _shared_draws(len(shares), freedom, n_scenarios, seed)
 
     def compute(batch: pa.RecordBatch) -> dict:
+        is_pooled = np.asarray(batch["is_pooled"])
         generators = (np.random.default_rng(key % 2**64) for key in batch["key"].tolist())
         own = np.array([generator.standard_normal(n_scenarios) for generator in generators])
         loadings = _loadings(scores(batch), factors)
+        loadings[is_pooled] = summed_loadings / n_fitted
         own_weight = np.sqrt(np.maximum(1 - (loadings**2).sum(axis=1, keepdims=True), 0))
         latent = (loadings @ common + own_weight * own) * day_scale
         # Only the order of the latent values is used, so each symbol's days are evenly spaced
         # percentiles of its own distribution and carry no sampling noise of their own.
         levels = (latent.argsort(axis=1).argsort(axis=1) + 0.5) / n_scenarios
-        returns = student_t.quantiles(levels, *student_t.fit(on_calendar(batch)))
-        possible = np.maximum(returns, -100).astype(np.float32)
-        return dict(symbol=batch["symbol"], returns=as_lists(possible))
+        fits = np.where(is_pooled, typical_fit, student_t.fit(on_calendar(batch)))
+        possible = np.maximum(student_t.quantiles(levels, *fits), -100).astype(np.float32)
+        return dict(symbol=batch["symbol"], is_pooled=is_pooled, returns=as_lists(possible))
 
-    keyed = packed.withColumn("key", draw_key(seed, "copula", "symbol"))
-    simulated = map_slices(keyed, compute, "symbol string, returns array<float>")
-    return SeriesTable.store(simulated)
+    keyed = series.withColumn("key", draw_key(seed, "copula", "symbol"))
+    schema = "symbol string, is_pooled boolean, returns array<float>"
+    return SeriesTable.store(map_slices(keyed, compute, schema))
 
 
 def _lowest_days(book: Book, n_lowest: int) -> DataFrame:

@@ -1,7 +1,8 @@
 """The common daily factors behind the market's returns.
 
-Symbols grow without bound but dates do not, so the factors come from the dates-by-dates matrix of
-cross products, which tasks sum over their symbols in one pass.
+The factors are the leading eigenvectors of the dates-by-dates matrix of cross products. That matrix
+is never formed: in each pass, tasks apply it to a block of directions, symbol by symbol, and the
+images give the next block (block Krylov iteration; Musco and Musco, NeurIPS 2015).
 """
 
 from collections.abc import Callable
@@ -17,6 +18,10 @@ from riskloom.operators.returns import clipped
 from riskloom.operators.series import pack
 from riskloom.workspace import checkpoint
 
+_BLOCK_WIDTH = 128
+# The search ends once a pass adds less than this share to what the factors explain.
+_LEAST_GAIN = 1e-3
+
 
 @dataclass(frozen=True)
 class ReturnFactors:
@@ -33,30 +38,59 @@ def varying_series(packed: DataFrame, min_dates: int) -> DataFrame:
 
 
 def principal_factors(
-    packed: DataFrame, standardise: Callable[[pa.RecordBatch], np.ndarray]
+    packed: DataFrame,
+    standardise: Callable[[pa.RecordBatch], np.ndarray],
+    n_dates: int,
+    n_factors: int | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each factor's share of all squares, and the factors as unit columns, strongest first.
 
-    ``standardise`` turns a slice of ``packed`` into a symbols-by-dates matrix without gaps.
+    ``standardise`` turns a slice of ``packed`` into a symbols-by-dates matrix without gaps. Without
+    ``n_factors``, all factors that stand out from noise are returned, however many they are.
     """
-
-    def cross_products(batch: pa.RecordBatch) -> np.ndarray:
+    basis = images = np.empty((n_dates, 0))
+    image, explained = np.random.default_rng(0).standard_normal((n_dates, _BLOCK_WIDTH)), 0.0
+    while (block := _new_directions(image, basis)).size:
+        image, squares, n_symbols = _times_cross_products(packed, standardise, block)
+        basis, images = np.hstack([basis, block]), np.hstack([images, image])
+        strengths, mixes = np.linalg.eigh(basis.T @ images)
+        shares = np.maximum(strengths[::-1], 0) / (squares or 1)
+        shares = shares[: n_factors or _count_above_noise(shares, n_symbols, n_dates)]
+        if shares.sum() <= (1 + _LEAST_GAIN) * explained:
+            break
+        explained = shares.sum()
+    factors = basis @ mixes[:, ::-1][:, : len(shares)]
+    return shares, factors * np.sign(factors[np.abs(factors).argmax(axis=0), range(len(shares))])
+
+
+def _times_cross_products(
+    packed: DataFrame, standardise: Callable[[pa.RecordBatch], np.ndarray], block: np.ndarray
+) -> tuple[np.ndarray, float, float]:
+    """The image of a block, with the sum of all squares and the number of symbols."""
+
+    def compute(batch: pa.RecordBatch) -> np.ndarray:
         matrix = standardise(batch)
-        return matrix.T @ matrix
+        totals = np.tile([(matrix**2).sum(), len(matrix)], (len(block), 1))
+        return np.hstack([matrix.T @ (matrix @ block), totals]).T
+
+    sums = sum_slices(packed, compute).T
+    return sums[:, :-2], *sums[0, -2:]
+
 
-    strengths, factors = np.linalg.eigh(sum_slices(packed, cross_products))
-    strengths, factors = np.maximum(strengths[::-1], 0), factors[:, ::-1]
-    largest_entries = factors[np.abs(factors).argmax(axis=0), np.arange(len(factors))]
-    return strengths / (strengths.sum() or 1), factors * np.sign(largest_entries)
+def _new_directions(vectors: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Unit columns for what the vectors add to the span of an orthonormal basis."""
+    directions, sizes, _ = np.linalg.svd(vectors - basis @ (basis.T @ vectors), full_matrices=False)
+    directions = directions[:, sizes > 1e-8 * np.linalg.norm(vectors)]
+    return directions - basis @ (basis.T @ directions)
 
 
-def count_above_noise(shares: np.ndarray, n_symbols: int, most: int = 16) -> int:
-    """How many factors, from 1 to ``most``, explain more than they would in pure noise.
+def _count_above_noise(shares: np.ndarray, n_symbols: float, n_dates: int) -> int:
+    """How many factors, at least one, explain more than they would in pure noise.
 
     The limit is the upper edge of the Marchenko-Pastur law, with a margin for fat tails.
     """
-    edge = (n_symbols**-0.5 + len(shares) ** -0.5) ** 2
-    return int(np.clip((shares > 1.2 * edge).sum(), 1, most))
+    edge = (n_symbols**-0.5 + n_dates**-0.5) ** 2
+    return max(int((shares > 1.2 * edge).sum()), 1)
 
 
 def return_factors(returns: DataFrame, n_factors: int = 3, min_dates: int = 60) -> ReturnFactors:
@@ -76,14 +110,13 @@ def return_factors(returns: DataFrame, n_factors: int = 3, min_dates: int = 60)
         matrix -= np.nanmean(matrix, axis=1, keepdims=True)
         return np.nan_to_num(matrix / np.nanstd(matrix, axis=1, ddof=1, keepdims=True))
 
-    shares, factors = principal_factors(packed, standardise)
-    factors = factors[:, :n_factors].copy()
+    shares, factors = principal_factors(packed, standardise, len(calendar), n_factors)
     scores = pa.table(
         {
             "factor_no": np.repeat(np.arange(1, n_factors + 1, dtype=np.int32), len(calendar)),
             "trade_date": pa.array(np.tile(calendar, n_factors), pa.date32()),
             "score": factors.T.ravel(),
-            "explained_share": np.repeat(shares[:n_factors], len(calendar)),
+            "explained_share": np.repeat(shares, len(calendar)),
         }
     )
     loadings = (

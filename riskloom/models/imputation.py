@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.models.factors import count_above_noise, principal_factors
+from riskloom.models.factors import principal_factors
 from riskloom.models.matrices import map_slices, on_calendar, sum_slices
 from riskloom.operators.returns import clipped
 from riskloom.operators.series import SeriesTable, pack
@@ -74,9 +74,10 @@ def _fit_factors(history: SeriesTable, calendar: np.ndarray) -> np.ndarray:
     Principal factors take a missing return for zero and so understate thinly quoted days. Each day
     is therefore fitted again, by weighted least squares over only the symbols known on it.
     """
-    shares, factors = principal_factors(history.rows, lambda rows: _standardised(rows, calendar)[0])
-    n_factors = count_above_noise(shares, history.n_series)
-    factors = factors[:, :n_factors] * np.sqrt(len(calendar))
+    shares, factors = principal_factors(
+        history.rows, lambda rows: _standardised(rows, calendar)[0], len(calendar)
+    )
+    n_factors, factors = len(shares), factors * np.sqrt(len(calendar))
 
     def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
         values, known, _ = _standardised(batch, calendar)

@@ -19,6 +19,7 @@ from riskloom.models import (
 )
 from riskloom.operators import market
 from riskloom.operators.allocation import net_positions, position_weights
+from riskloom.operators.book import Book
 from riskloom.operators.resampling import SEED
 from riskloom.operators.scenarios import portfolio_daily_returns
 from riskloom.plans import inputs
@@ -78,7 +79,8 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regime_portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's worst, most likely and best day in a calm and in a stressed market."""
-    book = inputs.held_book(spark, data_dir)
+    portfolios, holdings = read_tables(spark, data_dir, "portfolios", "holdings")
+    book = Book.held(portfolios, holdings, inputs.history(spark, data_dir))
     labels = regimes.market_regimes(book.history)
     return regimes.regime_portfolio_risk(portfolio_daily_returns(book), labels)
 
@@ -88,11 +90,13 @@ def return_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return copula.return_distributions(inputs.history(spark, data_dir))
 
 
-def copula_portfolio_risk(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def copula_portfolio_risk(
+    spark: SparkSession, data_dir: str, n_scenarios: int = copula.SCENARIOS, seed: int = SEED
+) -> DataFrame:
     """Value at risk and shortfall over days simulated from fat-tailed, dependent returns."""
     portfolios, holdings = read_tables(spark, data_dir, "portfolios", "holdings")
     history = inputs.history(spark, data_dir)
-    return copula.copula_portfolio_risk(portfolios, holdings, history, seed=seed)
+    return copula.copula_portfolio_risk(portfolios, holdings, history, n_scenarios, seed=seed)
 
 
 def return_factors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from riskloom.operators.returns import market_history, symbol_returns
 from riskloom.operators.series import BROADCAST_SETTING
 from riskloom.plans import models
 from tests.compare import assert_same_rows, held_changes, nearest_rank, rows_of, select
-from tests.market import DAYS, frame, quotes_of
+from tests.market import DAYS, frame, quotes_of, write_tables
 
 
 def history_of(spark, matrix):
@@ -102,6 +102,42 @@ def test_simulated_days_keep_dependence_and_joint_extremes(spark, freedom):
     assert worst_cases[0] == pytest.approx(worst_cases[1], rel=0.15)
 
 
+def test_portfolios_in_one_of_many_sectors_are_breached_as_often_as_the_copula_says(spark):
+    generator, n_sectors, size = np.random.default_rng(8), 48, 20
+    sectors = np.repeat(generator.normal(size=(len(DAYS), n_sectors)), size, axis=1)
+    returns = 0.8 * sectors + 0.6 * generator.normal(size=sectors.shape)
+    portfolios = frame(spark, "portfolios", [(sector, size, None, None) for sector in range(n_sectors)])
+    lots = [(lot, lot // size, f"S{lot:03}", 1.0, None) for lot in range(n_sectors * size)]
+    risk = copula.copula_portfolio_risk(
+        portfolios, frame(spark, "holdings", lots), history_of(spark, returns), 4000, [95]
+    )
+    rows = risk.toPandas().sort_values("portfolio_id")
+    changes_bp = 100 * returns.reshape(len(DAYS), n_sectors, size).mean(axis=2)
+    assert (rows.n_scenarios == 4000).all()
+    assert 0.04 < (changes_bp < -rows.var_bp.to_numpy()).mean() < 0.06
+
+
+def test_a_short_history_moves_like_the_typical_symbol(spark):
+    returns = 2 * np.random.default_rng(3).normal(size=(len(DAYS), 12))
+    returns[1:, 0] = np.nan
+    short = copula.simulate_market(history_of(spark, returns)).rows.where("is_pooled").collect()
+    assert [row.symbol for row in short] == ["S000"]
+    assert np.std(short[0].returns) == pytest.approx(2, rel=0.1)
+
+
+def test_return_distributions_recover_known_parameters(spark, tmp_path):
+    known = {"FAT": (-0.5, 2.0, 3.0), "THIN": (1.5, 0.25, 12.0)}
+    generator, levels = np.random.default_rng(4), (np.arange(300) + 0.5) / 300
+    returns = {
+        symbol: centre + scale * np.quantile(generator.standard_t(freedom, 500_000), levels)
+        for symbol, (centre, scale, freedom) in known.items()
+    }
+    data_dir = write_tables(tmp_path, daily_quotes=quotes_of(returns | {"SHORT": [1.0] * 19}))
+    fitted = rows_of(models.return_distributions(spark, data_dir))
+    assert [row[:2] for row in fitted] == [("FAT", 300), ("THIN", 300)]
+    assert np.allclose([row[2:] for row in fitted], list(known.values()), rtol=0.03)
+
+
 def test_wide_portfolios_get_the_same_copula_risk(spark, odd_dir, configure):
     expected = rows_of(models.copula_portfolio_risk(spark, odd_dir))
     configure({WIDE_PORTFOLIO_SETTING: "1", BROADCAST_SETTING: "0"})
@@ -110,11 +146,11 @@ def test_wide_portfolios_get_the_same_copula_risk(spark, odd_dir, configure):
 
 @pytest.mark.query("copula_portfolio_risk")
 def test_copula_risk_is_breached_about_as_often_as_it_says(result, data_dir):
-    fitted = """
-        SELECT portfolio_id, unnest([95, 99]) FROM weights
-        WHERE symbol IN (SELECT symbol FROM returns GROUP BY symbol HAVING count(*) >= 20)
+    quoted = """
+        SELECT portfolio_id, unnest([95, 99]), count(*) FILTER (n_returns < 20) FROM weights
+        JOIN (SELECT symbol, count(*) AS n_returns FROM returns GROUP BY symbol) USING (symbol)
         GROUP BY portfolio_id, n_symbols HAVING count(*) = n_symbols"""
-    assert_same_rows(result.select(range(2)), select(data_dir, fitted))
+    assert_same_rows(result.select([0, 1, "n_pooled"]), select(data_dir, quoted))
     changes, rows = held_changes(data_dir), result.to_pandas()
     assert (rows.shortfall_bp >= rows.var_bp).all()
     for confidence, each in rows[rows.portfolio_id.isin(changes)].groupby("confidence"):
