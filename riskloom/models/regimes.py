@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.quantiles import CASE_VALUES, CASES, middle, sorted_array
+from riskloom.models.convergence import steps
 from riskloom.operators.outcomes import case_values
 from riskloom.operators.resampling import portfolio_risk
 from riskloom.operators.series import SeriesTable, unpack
 
 # In units of a symbol's typical move; keeps splits and wrong prices from looking like stress.
 _LARGEST_MOVE = 8.0
-_MOST_PASSES = 200
+# A market without regimes has a nearly flat likelihood, on which the fit moves slowly.
+_MOST_PASSES = 20_000
 _SCHEMA = "trade_date date, n_symbols long, turbulence double, stress_chance double"
 
 
@@ -72,7 +74,7 @@ def _stress_chances(features: np.ndarray, n_symbols: np.ndarray) -> np.ndarray:
     states = np.column_stack([~rough, rough]).astype(float)
     transitions = np.array([[0.95, 0.05], [0.05, 0.95]])
     least_variance = 0.02 * features.var(axis=0) + 1e-12
-    for _ in range(_MOST_PASSES):
+    for _ in steps(_MOST_PASSES, "market regimes"):
         weights = (states + 1e-12) * coverage
         weights /= weights.sum(axis=0)
         means = weights.T @ features

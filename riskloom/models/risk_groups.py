@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.quantiles import BEST, LIKELY, WORST, nearest_rank, sorted_values
+from riskloom.models.convergence import steps
 from riskloom.workspace import checkpoint
 
 _FEATURES = {"p05": WORST, "p50": LIKELY, "p95": BEST}
@@ -60,7 +61,7 @@ def _settle(
     """
     found = _regroup(points.withColumns({"group": group, "distance": F.lit(0.0)}), group)
     means, fresh = {row["group"]: row["mean"] for row in found}, {}
-    for _ in range(_MOST_PASSES):
+    for _ in steps(_MOST_PASSES, "risk groups"):
         nearest, distance = _nearest(means | fresh)
         assigned = points.withColumns({"group": nearest, "distance": distance})
         found = _regroup(assigned, group)

@@ -1,8 +1,13 @@
-"""Long-only weights for one portfolio. ``returns`` has a row per date and a column per symbol."""
+"""Long-only weights for one portfolio. ``returns`` has a row per date and a column per symbol.
+
+A solver that runs out of steps raises an error rather than return weights that are not the answer.
+"""
 
 import numpy as np
 
-_MOST_STEPS = 200
+from riskloom.models.convergence import steps
+
+_MOST_STEPS = 1000
 
 
 def least_variance(returns: np.ndarray) -> np.ndarray:
@@ -15,7 +20,7 @@ def least_variance(returns: np.ndarray) -> np.ndarray:
     target = spread.min() / spread
     gram = correlation + np.outer(target, target)
     y, free = np.zeros(len(target)), np.zeros(len(target), dtype=bool)
-    for _ in range(_MOST_STEPS + 3 * len(target)):
+    for _ in steps(_MOST_STEPS * len(target), "least variance"):
         pull = np.where(free, 0, target - gram @ y)
         if pull.max() < 1e-12:
             break
@@ -43,12 +48,13 @@ def equal_risk(returns: np.ndarray) -> np.ndarray | None:
         return None
     correlation, spread = _correlation(returns)
     y = 1 / np.sqrt(np.abs(correlation).sum(axis=1))
-    for _ in range(_MOST_STEPS):
+    for _ in steps(_MOST_STEPS, "equal risk"):
         gradient = correlation @ y - 1 / y
         if np.abs(gradient * y).max() < 1e-9 + 1e-14 * y.max() ** 2:
             return _normalised(y / spread)
         step = np.linalg.solve(correlation + np.diag(y**-2), gradient)
         y -= step / (1 + np.abs(step / y).max())
+        # Only along a mix without risk do the iterates grow without bound.
         if y.max() > 1e5:
             break
     return None
@@ -72,7 +78,7 @@ def least_shortfall(returns: np.ndarray, n_tail: int) -> np.ndarray:
     system, diagonal = np.zeros((n_symbols + 2, n_symbols + 2)), np.arange(n_symbols)
     system[:n_symbols, -1], system[-1, :n_symbols] = -1, 1
 
-    for _ in range(_MOST_STEPS):
+    for _ in steps(_MOST_STEPS, "least shortfall"):
         gap = primal @ dual
         if gap < 1e-4 * (1 + abs(mass @ returns @ weights)):
             break
