@@ -7,6 +7,8 @@ the key, so a retried task, a reordered input or another cluster all give the sa
 import math
 from collections.abc import Callable, Iterable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,11 +41,25 @@ def gamma(shape: Column, key: Column) -> Column:
     return F.when(shape == 0, 0.0).when(shape == 1, -F.log(uniform(key))).otherwise(F.abs(cube))
 
 
-def binomial(n_draws: Column, chance: Column, key: Column) -> Column:
-    """How many of ``n_draws`` succeed, by the normal approximation, which suits large counts."""
-    mean = n_draws * chance
-    count = F.floor(mean + normal(key) * F.sqrt(mean * (1 - chance)) + 0.5)
-    return F.least(F.greatest(count, F.lit(0)), n_draws)
+def multinomial(n_draws: Column, weights: Column, key: Column) -> Column:
+    """How many of ``n_draws`` fall to each of an array of ``weights``. They add up exactly.
+
+    Spark has no function for this, so numpy draws it, from a generator that each key resets.
+    """
+
+    @F.arrow_udf("array<long>")
+    def counts(keys: pa.Array, totals: pa.Array, odds: pa.Array) -> pa.Array:
+        offsets = np.append(0, odds.value_lengths().to_numpy().cumsum())
+        pools = np.split(odds.flatten().to_numpy(), offsets[1:-1])
+        generator, drawn = np.random.Generator(np.random.Philox(0)), []
+        start = generator.bit_generator.state
+        for own_key, total, pool in zip(keys.tolist(), totals.tolist(), pools, strict=True):
+            start["state"]["key"][0] = own_key % 2**64
+            generator.bit_generator.state = start
+            drawn.append(generator.multinomial(total, pool / pool.sum()))
+        return pa.ListArray.from_arrays(offsets, np.concatenate(drawn))
+
+    return counts(key, n_draws, weights)
 
 
 def percentile_draws(

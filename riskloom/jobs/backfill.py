@@ -5,13 +5,20 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.operators.periods import PERIODS_PER_PASS, outcomes_by_period, period_groups
+from riskloom.operators.periods import (
+    PERIODS_PER_PASS,
+    outcomes_by_period,
+    period_groups,
+    span_of,
+    within_periods,
+)
 from riskloom.operators.returns import symbol_returns
 from riskloom.sources.keyed_table import KeyedTable
+from riskloom.workspace import checkpoint, measured_checkpoint
 
 _OUTCOMES = (
     "period_id long, portfolio_id long, n_losers long, n_dates long,"
-    " worst_value long, likely_value long, best_value long"
+    " worst_value long, likely_value long, best_value long, start_date date, end_date date"
 )
 
 
@@ -27,14 +34,21 @@ def backfill_outcomes(
     """Compute the periods that ``output`` lacks, and those in ``redo``. Returns all its outcomes.
 
     Each pass replaces the rows of its own periods. With them it stores one row without a portfolio
-    per period, which marks the period as finished even if it has no outcomes.
+    per period, which marks the period as finished for its dates even if it has no outcomes. A period
+    whose dates have changed since is computed again.
     """
     table = KeyedTable(portfolios.sparkSession, f"{output}/outcomes", _OUTCOMES, ["period_id"])
     period_id, is_mark = F.col("period_id"), F.col("portfolio_id").isNull()
+    request = ["period_id", "start_date", "end_date"]
 
     finished = table.read().where(is_mark & ~period_id.isin(*redo))
-    for group in period_groups(periods.join(finished, "period_id", "left_anti"), periods_per_pass):
-        marks = periods.where(period_id.isin(*(period.period_id for period in group)))
-        outcomes = outcomes_by_period(portfolios, symbol_returns(quotes), group)
+    unfinished = periods.select(*request).subtract(finished.select(*request))
+    pending, size = measured_checkpoint(unfinished, n_periods=F.count("*"))
+    returns = symbol_returns(quotes)
+    if size["n_periods"] > periods_per_pass:
+        returns = checkpoint(within_periods(returns, [span_of(pending)]))
+    for group in period_groups(pending, periods_per_pass):
+        marks = pending.where(period_id.isin(*(period.period_id for period in group)))
+        outcomes = outcomes_by_period(portfolios, returns, group)
         table.upsert(outcomes.unionByName(marks, allowMissingColumns=True))
-    return table.read().where(~is_mark)
+    return table.read().where(~is_mark).drop("start_date", "end_date")

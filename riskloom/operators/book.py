@@ -1,8 +1,9 @@
 """Replaying many portfolios against one market history.
 
-This is the step whose work is positions times dates. That product is never shuffled: a position is
-joined to its symbol's packed series, a portfolio's positions meet in one task, and the series are
-unfolded and summed there. Portfolios too wide for one task are summed in parts instead.
+This is the step whose work is positions times dates. A portfolio's positions meet in one task, where
+their symbols' packed series are unfolded and summed. A small history is broadcast. Of a large one,
+each task is sent the series that it needs, so the shuffle is at most one series per position and
+far less for popular symbols. Portfolios too wide for one task are summed in parts instead.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.operators.allocation import held_weights, portfolio_symbols
 from riskloom.operators.series import SeriesTable, unpack
-from riskloom.workspace import checkpoint
+from riskloom.workspace import measured_checkpoint
 
 WIDE_PORTFOLIO_SETTING = "spark.riskloom.widePortfolioSymbols"
 _DEFAULT_WIDE_PORTFOLIO = 1000
@@ -34,9 +35,10 @@ class Book:
 
     @classmethod
     def of(cls, positions: DataFrame, history: SeriesTable) -> Self:
-        stored = checkpoint(positions)
-        n_positions, widest = stored.agg(F.count("*"), F.max("n_symbols")).collect()[0]
-        return cls(stored, history, n_positions, widest or 0)
+        stored, sizes = measured_checkpoint(
+            positions, n_positions=F.count("*"), widest=F.max("n_symbols")
+        )
+        return cls(stored, history, **sizes)
 
     @classmethod
     def held(cls, portfolios: DataFrame, holdings: DataFrame, history: SeriesTable) -> Self:
@@ -87,7 +89,11 @@ class Book:
         keys = ["portfolio_id", *carry, "n_symbols", "trade_date"]
         sums = [F.sum(term).alias(name) for name, term in {"n_rows": "n_rows", **terms}.items()]
         narrow, wide = self.split_by_width()
-        days = _unfolded(narrow.series_by_portfolio()).groupBy(*keys).agg(*sums)
+        if self.history.fits_broadcast:
+            days = _unfolded(narrow.series_by_portfolio()).groupBy(*keys).agg(*sums)
+        else:
+            series = self.history.deal(narrow.positions, self.n_positions, ["portfolio_id"])
+            days = _unfolded(series).groupBy("task", *keys).agg(*sums).drop("task")
         if wide is not None:
             days = days.unionByName(wide.position_days().groupBy(*keys).agg(*sums))
         return days

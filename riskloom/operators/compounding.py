@@ -1,15 +1,20 @@
 """The rebalancing rule applied month after month, with holdings carried forward.
 
 Daily returns are first reduced to one move per symbol and month. A portfolio's months depend on
-each other, so they are a fold over the moves of its ticker list.
+each other, so they are a fold over the moves of its ticker list. A list too long for one
+task is summed in parts first.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from riskloom.functions.arrays import array_total, let, record
 from riskloom.functions.numeric import mostly_up
 from riskloom.functions.quantiles import sorted_values
+from riskloom.models.matrices import map_groups, padded
 from riskloom.operators.allocation import equal_allocation
 from riskloom.operators.book import Book
 from riskloom.operators.rebalancing import SELL_FRACTION
@@ -18,13 +23,20 @@ from riskloom.operators.series import SeriesTable
 from riskloom.workspace import checkpoint
 
 _MONTH_END = "month_start date, n_losers long, cash double, total_value double, hold_value double"
+_FLOWS = ("sold", "held", "untraded", "n_quoted")
+_SYMBOLS_PER_PART = 1000
 
 
 def compounded_rebalancing(
     portfolios: DataFrame, returns: DataFrame, sell_fraction: float = SELL_FRACTION
 ) -> DataFrame:
     """Each portfolio's cash and value after every month's trades, and its value without any."""
-    book = Book.of(equal_allocation(portfolios), _monthly_moves(returns))
+    narrow, wide = Book.of(equal_allocation(portfolios), _monthly_moves(returns)).split_by_width()
+    months = _fold_lists(narrow, sell_fraction)
+    return months if wide is None else months.unionByName(_fold_flows(wide, sell_fraction))
+
+
+def _fold_lists(book: Book, sell_fraction: float) -> DataFrame:
     listed = (
         book.series_by_portfolio()
         .groupBy("portfolio_id", "n_symbols")
@@ -82,6 +94,66 @@ def _trade(state: Column, month: Column, sell_fraction: float) -> Column:
     return let(state["cash"] + array_total(F.zip_with(state["amounts"], moves, sold)), reinvest)
 
 
+def _fold_flows(book: Book, sell_fraction: float) -> DataFrame:
+    """The same rule for portfolios of any width, whose symbols never meet in one task.
+
+    Money enters the symbols in equal *stakes*: all get the first, and each month's gainers get one
+    more. What a stake of a dollar is worth and pays out in each later month adds up over symbols.
+    Only the stakes' sizes depend on each other, and those follow from the sums.
+    """
+
+    def flows(batch: pa.RecordBatch, parts: list[slice]) -> dict:
+        growths, gains = (padded(batch[name])[0] for name in ("growths", "gains"))
+        month, stake = np.tril_indices(growths.shape[1], 1, growths.shape[1] + 1)
+        sums = np.hstack([_flows(growths[rows], gains[rows], sell_fraction) for rows in parts])
+        firsts = np.repeat([rows.start for rows in parts], len(month))
+        return {
+            **{name: batch[name].take(firsts) for name in ("portfolio_id", "n_symbols", "amount")},
+            "month_start": batch["months"][0].values.take(np.tile(month, len(parts))),
+            "stake": np.tile(stake, len(parts)),
+            **dict(zip(_FLOWS, sums, strict=True)),
+        }
+
+    def fold(sums: pa.Table) -> pa.Table:
+        rows = sums.sort_by("stake").to_pandas()
+        stakes, cash, ends = [rows.amount[0]], 0.0, []
+        for start, month in rows.groupby("month_start"):
+            n_gainers = round(month.held.iloc[-1])
+            cash += month.sold.iloc[:-1] @ stakes
+            stakes.append(cash / n_gainers if n_gainers else 0.0)
+            cash = 0.0 if n_gainers else cash
+            values = cash, cash + month.held @ stakes, month.untraded @ stakes
+            ends.append((rows.portfolio_id[0], start, rows.n_symbols[0] - n_gainers, *values))
+        return pa.table(list(map(list, zip(*ends, strict=True))), names=result.names)
+
+    result = StructType.fromDDL(f"portfolio_id long, {_MONTH_END}")
+    keys = "portfolio_id long, n_symbols long, amount double, month_start date, stake long"
+    part = F.pmod(F.xxhash64("symbol"), F.ceil(F.col("n_symbols") / _SYMBOLS_PER_PART))
+    group = ["portfolio_id", "part"]
+    moves = book.history.select("months", "growths", F.col("gains").cast("array<byte>"))
+    series = moves.gather(book.positions.withColumn("part", part), book.n_positions, group)
+    return (
+        map_groups(series, group, flows, ", ".join([keys, *(f"{name} double" for name in _FLOWS)]))
+        .groupBy(*StructType.fromDDL(keys).names)
+        .agg(*(F.sum(name).alias(name) for name in _FLOWS))
+        .where("n_quoted = n_symbols")
+        .groupBy("portfolio_id")
+        .applyInArrow(fold, result)
+    )
+
+
+def _flows(growths: np.ndarray, gains: np.ndarray, sell_fraction: float) -> np.ndarray:
+    """A row for each of ``_FLOWS`` and a column per month and stake so far, summed over symbols."""
+    held, months = np.ones((len(growths), 1)), []
+    for growth, gained, untraded in zip(growths.T, gains.T, growths.cumprod(axis=1).sum(axis=0)):
+        grown = np.column_stack([held * growth[:, None], gained])
+        sold = grown * sell_fraction * (1 - gained[:, None])
+        held, is_first = grown - sold, np.arange(grown.shape[1]) == 0
+        n_quoted = np.full(len(is_first), len(growths))
+        months.append([sold.sum(axis=0), held.sum(axis=0), untraded * is_first, n_quoted])
+    return np.hstack(months)
+
+
 def _monthly_moves(returns: DataFrame) -> SeriesTable:
     """Each symbol's move in every month of the market. Without returns it is a flat loser."""
     records = checkpoint(monthly_records(returns))

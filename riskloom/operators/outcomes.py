@@ -25,23 +25,41 @@ _REPORT = (
 )
 
 
-def assess_portfolios(
+def rebalanced_book(
     portfolios: DataFrame,
     history: SeriesTable,
     trials: int | None = TRIALS,
     seed: int = SEED,
     sell_fraction: float = SELL_FRACTION,
-) -> DataFrame:
-    """Allocate equally, tell losers from gainers, rebalance and resample the new portfolio.
+) -> Book:
+    """Allocate equally, tell losers from gainers by their three cases, and set the new ``weight``.
 
-    One row per funded portfolio whose symbols all have a history, with its ``losers``,
-    ``n_losers``, ``n_dates`` and three percentiles. The last four are null if no date is complete.
+    A funded portfolio is left out if one of its symbols has no history or was never drawn.
     """
     standings = symbol_risk(equal_allocation(portfolios), history, trials, seed)
     weights = rebalance(standings, sell_fraction).select(
-        "portfolio_id", "symbol", "n_symbols", "total_amount", "is_loser", "weight"
+        "portfolio_id", "symbol", "n_symbols", "total_amount", *CASES, "is_loser", "weight"
     )
-    book = Book.of(weights, history)
+    return Book.of(weights, history)
+
+
+def assess_portfolios(
+    portfolios: DataFrame,
+    history: SeriesTable,
+    trials: int | None = TRIALS,
+    seed: int = SEED,
+    sell_fraction: float = SELL_FRACTION,
+) -> DataFrame:
+    """Rebalance the portfolios and resample the new ones: :func:`assess_book` of their book."""
+    book = rebalanced_book(portfolios, history, trials, seed, sell_fraction)
+    return assess_book(book, trials, seed)
+
+
+def assess_book(book: Book, trials: int | None = TRIALS, seed: int = SEED) -> DataFrame:
+    """Each rebalanced portfolio's ``losers``, ``n_losers``, ``n_dates`` and three percentiles.
+
+    The last four are null if no date is complete.
+    """
     decisions = book.positions.groupBy("portfolio_id", "total_amount").agg(
         sorted_values(F.when(F.col("is_loser"), F.col("symbol"))).alias("losers"),
         F.count_if("is_loser").alias("n_losers"),

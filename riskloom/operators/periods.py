@@ -1,11 +1,10 @@
 """Risk within requested periods of history.
 
-Periods are requests, not market data: each multiplies the size of the result. They enter a plan as
-constants, a bounded group at a time, and cut each symbol's packed series without a join.
+Periods are requests, not market data: each multiplies the size of the result. A bounded group of them
+is one array, which cuts each symbol's packed series without a join.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
 from itertools import islice, starmap
 from typing import NamedTuple
 
@@ -27,8 +26,10 @@ from riskloom.operators.rebalancing import rebalance
 from riskloom.operators.returns import market_history
 from riskloom.operators.scenarios import complete_dates
 from riskloom.operators.series import SeriesTable
+from riskloom.workspace import checkpoint
 
 PERIODS_PER_PASS = 16
+_REPLAYS_PER_PASS = 16_384
 _OPEN_BOUND = 2**31 - 1
 
 
@@ -42,15 +43,26 @@ class Period(NamedTuple):
 
 def period_groups(periods: DataFrame, size: int = PERIODS_PER_PASS) -> Iterator[list[Period]]:
     """The rows of a table of periods, ``size`` at a time. A null bound is open."""
-    rows = periods.select(
-        "period_id",
-        F.coalesce(F.unix_date("start_date"), F.lit(-_OPEN_BOUND)),
-        F.coalesce(F.unix_date("end_date"), F.lit(_OPEN_BOUND)),
-    ).toLocalIterator()
+    rows = _in_days(periods).toLocalIterator()
     while group := [Period(*row) for row in islice(rows, size)]:
         yield group
 
 
+def span_of(periods: DataFrame) -> Period:
+    """One period that covers all those of a table that is not empty."""
+    return Period(*_in_days(periods).agg(F.lit(0), F.min("first_day"), F.max("last_day")).first())
+
+
+def within_periods(rows: DataFrame, periods: Sequence[Period]) -> DataFrame:
+    """The rows from the first day of any period to the last, by bounds that a scan can apply."""
+    first, last = min(each.first_day for each in periods), max(each.last_day for each in periods)
+    if first > -_OPEN_BOUND:
+        rows = rows.where(F.col("trade_date") >= F.date_from_unix_date(F.lit(first)))
+    if last < _OPEN_BOUND:
+        rows = rows.where(F.col("trade_date") <= F.date_from_unix_date(F.lit(last)))
+    return rows
+
+
 def outcomes_by_period(
     portfolios: DataFrame, returns: DataFrame, periods: Sequence[Period]
 ) -> DataFrame:
@@ -60,8 +72,7 @@ def outcomes_by_period(
     with one sum per period.
     """
     day = F.unix_date("trade_date")
-    first, last = min(each.first_day for each in periods), max(each.last_day for each in periods)
-    history = market_history(returns.where(day.between(first, last)))
+    history = market_history(within_periods(returns, periods), equal_allocation(portfolios))
     book = Book.of(_weights_by_period(portfolios, history, periods), history)
     sums = {f"pct_{k}": F.col(f"weight_{k}") * F.col("return_pct") for k in range(len(periods))}
 
@@ -92,9 +103,29 @@ def outcomes_by_period(
 
 
 def stress_replay(positions: DataFrame, history: SeriesTable, periods: DataFrame) -> DataFrame:
-    """What each portfolio's positions, held without trading, would end each period with."""
-    groups = list(period_groups(periods)) or [[]]
-    return reduce(DataFrame.union, (_replay(positions, history, group) for group in groups))
+    """What each portfolio's positions, held without trading, would end each period with.
+
+    The periods are counted and reach the tasks as one array, so the plan does not grow with them.
+    Only beyond some sixteen thousand do they take further passes.
+    """
+    n_passes = periods.count() // _REPLAYS_PER_PASS + 1
+
+    def replay(number: int) -> DataFrame:
+        some = _in_days(periods).where(F.pmod(F.xxhash64("period_id"), n_passes) == number)
+        return _replay(positions, history, some.agg(sorted_values(F.struct("*"))).scalar())
+
+    replayed = replay(0)
+    for number in range(1, n_passes):
+        replayed = checkpoint(replayed).union(replay(number))
+    return replayed
+
+
+def _in_days(periods: DataFrame) -> DataFrame:
+    return periods.select(
+        "period_id",
+        F.coalesce(F.unix_date("start_date"), F.lit(-_OPEN_BOUND)).alias("first_day"),
+        F.coalesce(F.unix_date("end_date"), F.lit(_OPEN_BOUND)).alias("last_day"),
+    )
 
 
 def _weights_by_period(
@@ -104,7 +135,9 @@ def _weights_by_period(
 
     Both are null where one of the portfolio's symbols has no return in the period.
     """
-    medians = _per_period(history, periods, lambda part: nearest_rank(sorted_array(part), LIKELY))
+    medians = _per_period(
+        history, _constants(periods), lambda part: nearest_rank(sorted_array(part), LIKELY)
+    )
     identity = ["portfolio_id", "symbol", "n_symbols", "total_amount"]
     standings = (
         Book.of(equal_allocation(portfolios), medians)
@@ -122,7 +155,7 @@ def _weights_by_period(
     return rebalance(standings, scope=["period_no"]).groupBy(*identity).agg(n_losers, *weights)
 
 
-def _replay(positions: DataFrame, history: SeriesTable, periods: Sequence[Period]) -> DataFrame:
+def _replay(positions: DataFrame, history: SeriesTable, periods: Column) -> DataFrame:
     def compounded(part: Column) -> Column:
         return F.aggregate(part, F.lit(1.0), lambda grown, change: grown * growth_factor(change))
 
@@ -130,7 +163,8 @@ def _replay(positions: DataFrame, history: SeriesTable, periods: Sequence[Period
     growth = F.col("figures")[F.col("period_no")]
     return (
         growths.lookup(positions, "left")
-        .select("*", F.posexplode(_constants(periods)["period_id"]).alias("period_no", "period_id"))
+        .withColumn("periods", periods)
+        .select("*", F.posexplode("periods.period_id").alias("period_no", "period_id"))
         .groupBy("period_id", "portfolio_id")
         .agg(
             F.sum("amount").alias("start_value"),
@@ -146,7 +180,7 @@ def _constants(periods: Sequence[Period]) -> Column:
 
 
 def _per_period(
-    history: SeriesTable, periods: Sequence[Period], figure: Callable[[Column], Column]
+    history: SeriesTable, periods: Column, figure: Callable[[Column], Column]
 ) -> SeriesTable:
     """Each symbol's ``figures``: a ``figure`` of its returns in each period that has any."""
 
@@ -156,5 +190,5 @@ def _per_period(
         returns = F.slice(F.slice("returns", 1, through), before + 1, F.size("returns"))
         return let(returns, lambda part: F.when(F.size(part) > 0, figure(part)))
 
-    figures = F.transform(_constants(periods), within).alias("figures")
-    return SeriesTable.store(history.rows.select("symbol", figures))
+    figures = F.transform("periods", within).alias("figures")
+    return SeriesTable.store(history.rows.withColumn("periods", periods).select("symbol", figures))

@@ -7,16 +7,16 @@ and on the portfolio and symbol they are for, never on row order or on other por
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import is_losing, to_basis_points
 from riskloom.functions.quantiles import CASES, WORST, nearest_rank, sorted_array, sorted_values
 from riskloom.functions.variates import (
-    binomial,
     draw_key,
     drawn_percentiles,
     interpolate,
+    multinomial,
     percentile_draws,
 )
 from riskloom.operators.allocation import with_lengths
@@ -27,14 +27,34 @@ TRIALS = 1_000_000
 SEED = 42
 
 
+def trial_count(
+    positions: DataFrame, history: SeriesTable, trials: int = TRIALS, seed: int = SEED
+) -> DataFrame:
+    """The quoted positions of ticker lists, each with ``n_trials`` of its portfolio's ``trials``.
+
+    All of a portfolio's (symbol, date) scenarios are one pool, so the shares are one multinomial
+    draw by the symbols' ``n_scenarios``. With few trials, a share can be zero.
+    """
+    quoted = with_lengths(positions, history)
+    own_columns = quoted.drop("portfolio_id", "symbol").columns
+    key = draw_key(seed, "pool", "portfolio_id")
+    return (
+        quoted.repartition(task_count(positions.sparkSession), "portfolio_id")
+        .groupBy("portfolio_id")
+        .agg(sorted_values(F.struct("symbol", *own_columns)).alias("pool"))
+        .withColumn("n_trials", multinomial(trials_column(trials), F.col("pool.n_scenarios"), key))
+        .select("portfolio_id", F.inline(F.arrays_zip("pool", "n_trials")))
+        .select("portfolio_id", "pool.*", "n_trials")
+    )
+
+
 def symbol_risk(
     positions: DataFrame, history: SeriesTable, trials: int | None = TRIALS, seed: int = SEED
 ) -> DataFrame:
     """Each listed symbol's worst, most likely and best contribution under equal weights.
 
-    A portfolio's trials come from one pool, so a symbol's share of them follows the length of its
-    history; every quoted symbol gets at least one. Weighting keeps the order of returns, so each
-    symbol's history is sorted once, not once per holder.
+    The percentiles are those of the symbol's :func:`trial_count`, and one that is never drawn has
+    no row. Weighting keeps the order of returns, so a history is sorted once, not once per holder.
     """
 
     def worth(return_pct: Column) -> Column:
@@ -49,22 +69,12 @@ def symbol_risk(
         )
         risk = limits.lookup(positions).withColumns({name: worth(F.col(name)) for name in CASES})
     else:
-        pool = F.sum("n_scenarios").over(Window.partitionBy("portfolio_id"))
-        key = F.col("key")
-        n_draws = F.greatest(binomial(trials_column(trials), F.col("chance"), key), F.lit(1))
-        draws = percentile_draws(F.col("n_scenarios"), F.col("n_draws"), key, CASES.values())
-        shares = (
-            with_lengths(positions, history)
-            .repartition(task_count(positions.sparkSession), "portfolio_id")
-            .withColumn("chance", F.col("n_scenarios") / pool)
-            .withColumn("key", draw_key(seed, "symbol", "portfolio_id", "symbol"))
-            .withColumn("n_draws", n_draws)
-            .withColumn("draws", draws)
-            .drop("chance", "key", "n_draws")
-        )
+        key = draw_key(seed, "symbol", "portfolio_id", "symbol")
+        draws = percentile_draws(F.col("n_scenarios"), F.col("n_trials"), key, CASES.values())
+        shares = trial_count(positions, history, trials, seed).where("n_trials > 0")
         cases = interpolate(F.col("draws"), lambda index: worth(ascending[index]))
-        drawn = ranked.lookup(shares).withColumn("cases", cases)
-        risk = named_cases(drawn).drop("ascending", "draws")
+        drawn = ranked.lookup(shares.withColumn("draws", draws)).withColumn("cases", cases)
+        risk = named_cases(drawn).drop("ascending", "draws", "n_trials")
     return risk.withColumn("is_loser", is_losing(F.col("p50_bp")))
 
 

@@ -1,6 +1,7 @@
 """From prices to daily returns, and from quotes to each symbol's history."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,6 +90,13 @@ def usable_quotes(quotes: DataFrame) -> DataFrame:
     return quotes.where(is_finite(F.col("pct_change")))
 
 
+def within_dates(rows: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """The rows with a ``trade_date`` from ``start`` to ``end``, both included. None is open."""
+    if start is not None:
+        rows = rows.where(F.col("trade_date") >= start)
+    return rows if end is None else rows.where(F.col("trade_date") <= end)
+
+
 def preview(quotes: DataFrame, n_rows: int = 10) -> DataFrame:
     """The first usable quotes by date, symbol and return."""
     columns = ["trade_date", "symbol", "pct_change"]
@@ -119,8 +127,13 @@ def monthly_records(returns: DataFrame) -> DataFrame:
     )
 
 
-def market_history(returns: DataFrame) -> SeriesTable:
-    """Each symbol's ``dates``, ``returns`` and quote ``counts``."""
+def market_history(returns: DataFrame, wanted: DataFrame | None = None) -> SeriesTable:
+    """The ``dates``, ``returns`` and quote ``counts`` of each symbol, or of those in ``wanted``.
+
+    Spark moves a few wanted symbols down to the scan. Many are matched in the shuffle that packs.
+    """
+    if wanted is not None:
+        returns = returns.join(wanted.select("symbol").distinct(), "symbol", "left_semi")
     packed = pack(returns, ["symbol"], returns="return_pct", counts="n_rows")
     return SeriesTable.store(packed)
 
@@ -142,6 +155,6 @@ def indexed_by_day(packed: DataFrame, *kept: str) -> SeriesTable:
     return SeriesTable.store(indexed)
 
 
-def return_on(date: Column, suffix: str = "") -> Column:
-    """The return on ``date`` of a row joined to :func:`indexed_by_day`, in constant time."""
-    return F.get("by_day" + suffix, F.datediff(date, "first_date" + suffix))
+def return_on(day: Column, suffix: str = "") -> Column:
+    """The return on ``day`` of a row joined to :func:`indexed_by_day`, in constant time."""
+    return F.get("by_day" + suffix, F.datediff(day, "first_date" + suffix))

@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, DateType, FloatType, StructField
 
 from riskloom.functions.quantiles import sorted_values
 from riskloom.operators.skew import join_lookup, salted_join, task_count
-from riskloom.workspace import checkpoint
+from riskloom.workspace import measured_checkpoint
 
 BROADCAST_SETTING = "spark.riskloom.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 << 20
@@ -63,11 +63,12 @@ class SeriesTable:
 
     @classmethod
     def store(cls, packed: DataFrame, key: str = "symbol") -> Self:
-        rows = checkpoint(packed)
-        length = F.size(next(field.name for field in rows.schema if _is_array(field)))
+        length = F.size(next(field.name for field in packed.schema if _is_array(field)))
         key_length = F.octet_length(F.col(key).cast("string"))
-        measures = rows.agg(F.count("*"), F.sum(length), F.sum(key_length))
-        return cls(rows, key, *(measure or 0 for measure in measures.collect()[0]))
+        rows, measures = measured_checkpoint(
+            packed, n_series=F.count("*"), n_values=F.sum(length), key_bytes=F.sum(key_length)
+        )
+        return cls(rows, key, **measures)
 
     @property
     def n_bytes(self) -> int:
@@ -135,6 +136,22 @@ class SeriesTable:
             return self.lookup(grouped(holders))
         return grouped(self.attach(holders, n_holders, group))
 
+    def deal(self, holders: DataFrame, n_holders: int, group: Sequence[str]) -> DataFrame:
+        """Like :meth:`gather` without a broadcast, but moving a series once per task, not holder.
+
+        Groups are dealt to numbered tasks first, and each task is sent the series that its holders
+        ask for. However popular a series is, it has at most one request per task. To aggregate the
+        result without another shuffle, group it by ``task`` as well.
+        """
+        tasks = self.tasks_for(n_holders // _STREAMING_TASK_RATIO)
+        dealt = holders.withColumn("task", F.pmod(F.hash(*group), tasks))
+        requests = dealt.groupBy(self.key).agg(F.collect_set("task").alias("task"))
+        copies = self.rows.hint("merge").join(requests, self.key)
+        copies = copies.withColumn("task", F.explode("task"))
+        dealt, copies = (side.repartitionById(tasks, "task") for side in (dealt, copies))
+        joined = dealt.join(copies.hint("merge"), ["task", self.key])
+        return joined.sortWithinPartitions(*group, self.key)
+
 
 def _is_array(field: StructField) -> bool:
     return isinstance(field.dataType, ArrayType)

@@ -1,22 +1,18 @@
 """Trial tables: how often each scenario is drawn, instead of a row per trial.
 
-The counts of a pool are one multinomial draw, which Spark has no function for. numpy makes it from
-a key, so the counts add up to exactly the trial count and do not depend on row order or on other
-portfolios.
+The counts of a pool are one multinomial draw that is made from a key, so they add up to exactly the
+trial count and do not depend on row order or on other portfolios.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.quantiles import CASES, sorted_values
-from riskloom.functions.variates import draw_key
-from riskloom.operators.allocation import with_lengths
+from riskloom.functions.quantiles import CASES
+from riskloom.functions.variates import draw_key, multinomial
 from riskloom.operators.book import Book
-from riskloom.operators.resampling import SEED, TRIALS, named_cases, trials_column
+from riskloom.operators.resampling import SEED, TRIALS, named_cases, trial_count, trials_column
 from riskloom.operators.series import SeriesTable, pack, unpack
 
 
@@ -29,17 +25,9 @@ def resample_rows(
     dates. That is the same distribution, and a portfolio's scenarios never meet in one task.
     """
     n_trials = trials_column(trials)
-    by_symbol = _multinomial(draw_key(seed, "pool", "portfolio_id"), n_trials, F.col("n_scenarios"))
-    shares = (
-        with_lengths(positions, history)
-        .groupBy("portfolio_id", "n_symbols")
-        .agg(sorted_values(F.struct("symbol", "n_scenarios")).alias("pool"))
-        .select("portfolio_id", "n_symbols", "pool.symbol", "pool.n_scenarios")
-        .withColumn("share", by_symbol)
-        .select("portfolio_id", "n_symbols", F.inline(F.arrays_zip("symbol", "share")))
-    )
+    shares = trial_count(positions, history, trials, seed)
     key = draw_key(seed, "rows", "portfolio_id", "symbol")
-    drawn = _with_draws(Book.of(shares, history.select("dates")).series(), key, F.col("share"))
+    drawn = _with_draws(Book.of(shares, history.select("dates")).series(), key, F.col("n_trials"))
     return unpack(drawn, n_draws="draws").select(
         "portfolio_id", "symbol", "trade_date", "n_draws", n_trials.alias("n_trials")
     )
@@ -52,11 +40,6 @@ def resample_dates(days: DataFrame, trials: int = TRIALS, seed: int = SEED) -> D
     return unpack(drawn, change_bp="changes", n_draws="draws").withColumn("n_trials", n_trials)
 
 
-def trial_count(draws: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """How many of the trials in a trial table fell to each key."""
-    return draws.groupBy(*keys).agg(F.sum("n_draws").alias("n_trials"))
-
-
 def trial_percentiles(draws: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Interpolated percentiles of ``change_bp`` in a trial table, each row ``n_draws`` times."""
     cases = F.percentile("change_bp", list(CASES.values()), F.col("n_draws"))
@@ -68,18 +51,4 @@ def trial_percentiles(draws: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _with_draws(packed: DataFrame, key: Column, n_draws: Column) -> DataFrame:
     """Add ``draws``: how many of ``n_draws`` uniform draws fall on each of a row's ``dates``."""
     alike = F.array_repeat(F.lit(1).cast("byte"), F.size("dates"))
-    return packed.withColumn("draws", _multinomial(key, n_draws, alike))
-
-
-def _multinomial(key: Column, n_draws: Column, weights: Column) -> Column:
-    @F.arrow_udf("array<long>")
-    def counts(keys: pa.Array, totals: pa.Array, odds: pa.Array) -> pa.Array:
-        offsets = np.append(0, odds.value_lengths().to_numpy().cumsum())
-        pools = np.split(odds.flatten().to_numpy(), offsets[1:-1])
-        drawn = [
-            np.random.default_rng(seed % 2**64).multinomial(total, pool / pool.sum())
-            for seed, total, pool in zip(keys.tolist(), totals.tolist(), pools, strict=True)
-        ]
-        return pa.ListArray.from_arrays(offsets, np.concatenate(drawn))
-
-    return counts(key, n_draws, weights)
+    return packed.withColumn("draws", multinomial(n_draws, alike, key))

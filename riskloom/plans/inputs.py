@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskloom.operators.allocation import portfolio_symbols
 from riskloom.operators.book import Book
 from riskloom.operators.returns import market_history, symbol_returns
 from riskloom.operators.scenarios import portfolio_daily_returns
@@ -20,20 +21,21 @@ def returns(spark: SparkSession, data_dir: str) -> DataFrame:
     return symbol_returns(read_table(spark, data_dir, "daily_quotes"))
 
 
-def history(spark: SparkSession, data_dir: str) -> SeriesTable:
-    """Each symbol's returns, packed."""
-    return market_history(returns(spark, data_dir))
+def history(spark: SparkSession, data_dir: str, wanted: DataFrame | None = None) -> SeriesTable:
+    """The packed returns of each symbol, or of only those in ``wanted``."""
+    return market_history(returns(spark, data_dir), wanted)
 
 
 def lists_and_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SeriesTable]:
-    """The portfolio definitions and the history that their ticker lists point into."""
-    return portfolios(spark, data_dir), history(spark, data_dir)
+    """The portfolio definitions and the history of the symbols that they list."""
+    lists = portfolios(spark, data_dir)
+    return lists, history(spark, data_dir, portfolio_symbols(lists))
 
 
 def held_book(spark: SparkSession, data_dir: str) -> Book:
-    """The portfolios as they are actually held."""
-    tables = read_tables(spark, data_dir, "portfolios", "holdings")
-    return Book.held(*tables, history(spark, data_dir))
+    """The portfolios as they are actually held, with the history of the held symbols."""
+    lists, holdings = read_tables(spark, data_dir, "portfolios", "holdings")
+    return Book.held(lists, holdings, history(spark, data_dir, holdings))
 
 
 def held_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def held_pair_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of symbols that are held together and move together."""
-    return correlation.correlation_clusters(*inputs.lists_and_history(spark, data_dir))
+    portfolios, history = inputs.portfolios(spark, data_dir), inputs.history(spark, data_dir)
+    return correlation.correlation_clusters(portfolios, history)
 
 
 def correlated_peers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,7 +76,7 @@ def worst_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def stress_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """What today's positions, held without trading, would end each history period with."""
     holdings, requested = read_tables(spark, data_dir, "holdings", "history_periods")
-    history = inputs.history(spark, data_dir)
+    history = inputs.history(spark, data_dir, holdings)
     return periods.stress_replay(net_positions(holdings), history, requested)
 
 

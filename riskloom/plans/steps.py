@@ -4,17 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import numeric, text
-from riskloom.operators import (
-    allocation,
-    outcomes,
-    rebalancing,
-    resampling,
-    returns,
-    scenarios,
-    trials,
-)
+from riskloom.operators import allocation, outcomes, rebalancing, resampling, returns, scenarios
 from riskloom.operators.book import Book
-from riskloom.operators.resampling import TRIALS
+from riskloom.operators.resampling import SEED, TRIALS
+from riskloom.operators.trials import resample_dates, trial_percentiles
 from riskloom.plans import inputs
 from riskloom.sources import lines, price_files, quote_files
 from riskloom.sources.tables import read_table, read_tables
@@ -141,17 +134,21 @@ def filter_symbol(spark: SparkSession, data_dir: str, ticker: str | None = None)
     return scenarios.filter_symbol(portfolios, returns.symbol_returns(quotes), ticker)
 
 
-def trial_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def trial_count(
+    spark: SparkSession, data_dir: str, trials: int = TRIALS, seed: int = SEED
+) -> DataFrame:
     """How many of its portfolio's trials fall to each listed symbol."""
     portfolios, history = inputs.lists_and_history(spark, data_dir)
-    draws = trials.resample_rows(allocation.portfolio_symbols(portfolios), history)
-    return trials.trial_count(draws, ["portfolio_id", "symbol"])
+    shares = resampling.trial_count(allocation.portfolio_symbols(portfolios), history, trials, seed)
+    return shares.select("portfolio_id", "symbol", "n_trials")
 
 
-def portfolio_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_percentiles(
+    spark: SparkSession, data_dir: str, trials: int = TRIALS, seed: int = SEED
+) -> DataFrame:
     """The three percentiles of each held portfolio's table of drawn days."""
-    draws = trials.resample_dates(inputs.held_days(spark, data_dir))
-    return trials.trial_percentiles(draws, ["portfolio_id"])
+    draws = resample_dates(inputs.held_days(spark, data_dir), trials, seed)
+    return trial_percentiles(draws, ["portfolio_id"])
 
 
 def losing_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +205,8 @@ def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_weights(spark: SparkSession, data_dir: str) -> Book:
     portfolios, holdings = read_tables(spark, data_dir, "portfolios", "holdings")
-    return Book.of(allocation.held_weights(portfolios, holdings), inputs.history(spark, data_dir))
+    history = inputs.history(spark, data_dir, holdings)
+    return Book.of(allocation.held_weights(portfolios, holdings), history)
 
 
 def _standings(spark: SparkSession, data_dir: str) -> DataFrame:

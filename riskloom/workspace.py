@@ -9,7 +9,7 @@ from functools import cache
 from typing import Self
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from riskloom.session import is_local, preferring
 
@@ -42,6 +42,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint(eager=True)
 
 
+def measured_checkpoint(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict[str, int]]:
+    """A :func:`checkpoint`, with aggregates that are taken while it is written. Null becomes 0."""
+    observation = Observation()
+    named = (total.alias(name) for name, total in totals.items())
+    stored = checkpoint(rows.observe(observation, *named))
+    return stored, {name: value or 0 for name, value in observation.get.items()}
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for the output of one run."""
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"

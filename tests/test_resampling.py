@@ -77,6 +77,17 @@ def test_symbol_risk(result, data_dir):
         assert row["is_loser"] == (row["p50_bp"] <= 0)
 
 
+def test_with_few_trials_only_the_drawn_symbols_have_a_risk(spark, sample_dir):
+    risk, shares = (
+        named_queries()[query](spark, sample_dir, trials=5).toPandas()
+        for query in ("symbol_risk", "trial_count")
+    )
+    drawn = shares[shares.n_trials > 0]
+    assert (shares.groupby("portfolio_id").n_trials.sum() == 5).all()
+    assert risk.groupby("portfolio_id").size().max() <= 5 and len(risk) < len(shares)
+    assert set(zip(risk.portfolio_id, risk.symbol)) == set(zip(drawn.portfolio_id, drawn.symbol))
+
+
 @pytest.mark.parametrize("name", ["portfolio_risk", "portfolio_percentiles"])
 def test_portfolio_percentiles_with_and_without_a_trial_table(name, result, data_dir):
     changes = held_changes(data_dir)
@@ -166,6 +177,9 @@ def reordered_subset(tmp_path_factory):
     ("query", "options"),
     [
         ("rebalanced_outcomes", {"trials": 300}),
+        ("symbol_risk", {"trials": 300}),
+        ("portfolio_risk", {"trials": 300}),
+        ("trial_count", {"trials": 300}),
         ("resample_rows", {"trials": 300}),
         ("resample_dates", {"trials": 300}),
         ("trial_convergence", {}),

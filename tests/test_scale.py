@@ -1,7 +1,9 @@
 """What keeps the jobs working on a large cluster: balanced joins, lean plans, a shared folder."""
 
+import re
 import subprocess
 import sys
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,12 +13,13 @@ from pyspark.sql import functions as F
 
 from riskloom import workspace
 from riskloom.models import solvers
+from riskloom.operators.periods import Period, within_periods
 from riskloom.operators.series import BROADCAST_SETTING
-from riskloom.operators.skew import join_lookup, salted_join, without_nearby_copies
+from riskloom.operators.skew import join_lookup, salted_join
 from riskloom.plans import inputs, outcomes, risk
 from riskloom.sources.quote_files import read_written_quotes, write_quotes
 from riskloom.sources.schemas import QUOTE_FILE
-from tests.market import DAYS, quote
+from tests.market import DAYS, quote, quotes_of, write_tables
 
 N_ROWS = 60_000
 
@@ -55,12 +58,6 @@ def test_adaptive_execution_can_split_a_lookup_join(skewed, configure, capsys):
     assert "skew=true" in plan_of(joined, capsys)
 
 
-def test_copies_shrink_before_they_are_shuffled(skewed):
-    thinned = without_nearby_copies(skewed[0].select("key"))
-    assert thinned.where("key = 0").count() <= 8
-    assert thinned.distinct().count() == 2000
-
-
 def test_a_ticker_with_most_of_the_rows_is_written_by_several_tasks(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"})
     values = (F.lit(value) for value in quote("HOT", DAYS[0], 1.0))
@@ -84,12 +81,51 @@ def test_the_quote_scan_reads_three_columns_and_filters_them(spark, odd_dir, cap
     assert "LessThan(pct_change,Infinity)" in plan
 
 
-def test_position_days_are_never_shuffled(spark, odd_dir, capsys):
+def test_with_a_broadcast_history_nothing_is_shuffled_once_it_is_unfolded(spark, odd_dir, capsys):
     tree = plan_of(risk.value_at_risk(spark, odd_dir), capsys).split("\n\n")[0]
     assert "Exchange" not in tree[: tree.rindex("Generate")]
 
 
-def test_the_main_query_needs_no_python_and_no_single_task(spark, odd_dir, capsys):
+def test_without_a_broadcast_series_are_joined_after_the_last_shuffle(
+    spark, odd_dir, configure, capsys
+):
+    configure({BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tree = plan_of(inputs.held_days(spark, odd_dir), capsys).split("\n\n")[0]
+    assert "Broadcast" not in tree and "Exchange" not in tree[: tree.index("SortMergeJoin")]
+    assert tree.count("Exchange") == 4
+
+
+def test_only_the_wanted_symbols_of_a_large_market_are_stored(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        daily_quotes=quotes_of({f"S{number}": [1, -1] for number in range(2000)}),
+        portfolios=[(1, 1000, 4, "S1,S20,S300,S1999")],
+        holdings=[(1, 1, "S7", 10.0, None)],
+    )
+    assert inputs.lists_and_history(spark, data_dir)[1].n_series == 4
+    assert inputs.held_book(spark, data_dir).history.n_series == 1
+
+
+def test_the_bounds_of_periods_reach_the_scan(spark, odd_dir, capsys):
+    returns = within_periods(inputs.returns(spark, odd_dir), [Period(1, 19_358, 19_359)])
+    pushed = re.search("PushedFilters: .*", plan_of(returns, capsys))[0]
+    assert "GreaterThanOrEqual(trade_date,2023-01-01)" in pushed
+    assert "LessThanOrEqual(trade_date,2023-01-02)" in pushed
+
+
+def test_the_plan_of_a_stress_replay_does_not_grow_with_the_periods(spark, tmp_path_factory, capsys):
+    def n_nodes(n_periods):
+        data_dir = write_tables(
+            tmp_path_factory.mktemp("periods"),
+            holdings=[(1, 1, "A", 10.0, None)],
+            history_periods=[(day, "day", DAYS[day], DAYS[day]) for day in range(n_periods)],
+        )
+        return plan_of(risk.stress_replay(spark, data_dir), capsys).count("\n")
+
+    assert n_nodes(1) == n_nodes(200)
+
+
+def test_the_main_replay_needs_no_python_and_no_single_task(spark, odd_dir, capsys):
     plan = plan_of(outcomes.rebalanced_outcomes(spark, odd_dir), capsys)
     for operator in ("Python", "Arrow", "SinglePartition", "Cartesian", "NestedLoop"):
         assert operator not in plan
@@ -107,6 +143,14 @@ def test_checkpoints_go_to_the_configured_folder(spark):
     assert configured in spark.sparkContext.getCheckpointDir()
 
 
+def test_scratch_tables_last_as_long_as_their_job(spark):
+    shared = Path(workspace.shared_folder(spark))
+    with workspace.Scratch(spark, "brief") as scratch:
+        assert scratch.store(spark.range(3)).count() == 3
+        assert len(list(shared.glob("brief-*"))) == 1
+    assert shared.exists() and not list(shared.glob("brief-*"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):

@@ -81,7 +81,8 @@ def test_refreshed_returns_equal_a_recomputation_and_then_stay(spark, odd_dir, t
     assert table.versions.latest() == written
 
 
-def test_more_periods_than_fit_in_one_pass(spark, tmp_path):
+def test_more_periods_than_fit_in_one_pass(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskloom.operators.periods._REPLAYS_PER_PASS", 7)
     requested = [(day, "week", DAYS[day], DAYS[day + 4]) for day in range(PERIODS_PER_PASS + 1)]
     data_dir = write_tables(tmp_path, **odd_tables() | {"history_periods": requested})
     for query in (storage.outcomes_by_period, risk.stress_replay):
@@ -103,3 +104,14 @@ def test_backfill_resumes_and_redoes_single_periods(spark, odd_dir, tmp_path):
 
     redone = run(portfolios.where("portfolio_id = 1"), redo=[2])
     assert rows_of(redone) == [row for row in complete if row[0] != 2 or row[1] == 1]
+
+
+def test_backfill_redoes_a_period_whose_dates_have_changed(spark, odd_dir, tmp_path):
+    tables = read_tables(spark, odd_dir, "portfolios", "daily_quotes")
+
+    def most_dates(end):
+        requested = frame(spark, "history_periods", [(1, "open start", None, end)])
+        outcomes = backfill.backfill_outcomes(*tables, requested, str(tmp_path))
+        return outcomes.agg(F.max("n_dates")).first()[0]
+
+    assert [most_dates(DAYS[4]), most_dates(DAYS[9])] == [5, 10]

@@ -26,10 +26,13 @@ def test_normal(spark):
     assert_same_distribution(ours, np.random.default_rng(0).standard_normal(SIZE))
 
 
-@pytest.mark.parametrize("chance", [0.001, 0.3, 1.0])
-def test_binomial(spark, chance):
-    ours = drawn(spark, variates.binomial(F.lit(1_000_000), F.lit(chance), F.col("key")))
-    assert_same_distribution(ours, np.random.default_rng(0).binomial(1_000_000, chance, SIZE))
+@pytest.mark.parametrize("n_draws", [5, 1_000_000])
+def test_multinomial(spark, n_draws):
+    counts = variates.multinomial(F.lit(n_draws), F.lit([1, 300, 699]), F.col("key"))
+    ours = drawn(spark, counts, 20_000)
+    assert (ours.sum(axis=1) == n_draws).all()
+    for column, chance in zip(ours.T, [0.001, 0.3, 0.699], strict=True):
+        assert_same_distribution(column, np.random.default_rng(0).binomial(n_draws, chance, SIZE))
 
 
 @pytest.mark.parametrize("shape", [1, 2, 5, 50_000])
