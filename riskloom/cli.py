@@ -3,6 +3,7 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,11 @@ from riskloom.operators.outcomes import report_lines
 from riskloom.operators.resampling import SEED, TRIALS
 from riskloom.plans.catalog import named_queries
 from riskloom.session import build_session
-from riskloom.sources.lines import stream_lines
 from riskloom.sources.tables import read_portfolios, read_table, read_tables, single_portfolio
 from riskloom.sources.versions import Versions
 from riskloom.streaming.quotes import QuoteIngest
 
-_QUERY_OPTIONS = ("output", "trials", "seed", "ticker")
+_QUERY_OPTIONS = ("output", "trials", "seed", "ticker", "n_scenarios")
 _REPORT_LINES_SHOWN = 20
 
 
@@ -41,7 +41,7 @@ def run_query(options: Namespace) -> None:
     values = vars(options)
     given = {name: values[name] for name in _QUERY_OPTIONS if values[name] is not None}
     if unknown := sorted(given.keys() - inspect.signature(query).parameters.keys()):
-        raise SystemExit(f"{options.name} takes no --{unknown[0]}")
+        raise SystemExit(f"{options.name} takes no --{unknown[0].replace('_', '-')}")
     result = query(_session(options), options.data_dir, **given)
     if options.save:
         result.write.parquet(options.save)
@@ -52,10 +52,11 @@ def run_query(options: Namespace) -> None:
 def prepare_quotes(options: Namespace) -> None:
     """Turn raw price files into quote files with daily returns."""
     spark = _session(options)
-    quotes.prepare_quotes(spark, options.input, options.output)
+    quotes.prepare_quotes(spark, options.input, options.output, options.start, options.end)
     version = Versions(spark, options.output).latest("quotes").path
     print(f"Quotes: {version}/quotes")
     _print_rejected(spark.read.parquet(f"{version}/rejected_prices"))
+    _print_unwritable(spark, options.output)
 
 
 def load_quotes(options: Namespace) -> None:
@@ -71,13 +72,12 @@ def export_quotes(options: Namespace) -> None:
     if options.ticker:
         history = history.where(F.col("symbol").isin(options.ticker))
     quotes.export_quote_files(history, options.output)
+    _print_unwritable(history.sparkSession, options.output)
 
 
 def ingest_quotes(options: Namespace) -> None:
     """Load quote files as they arrive in a folder."""
-    spark = _session(options)
-    job = QuoteIngest(spark, options.output)
-    job.start(stream_lines(spark, options.input), options.every).awaitTermination()
+    QuoteIngest(_session(options), options.output).follow(options.input, options.every)
 
 
 def backfill_periods(options: Namespace) -> None:
@@ -107,8 +107,8 @@ def _report(job: Callable[..., DataFrame], options: Namespace) -> None:
         else single_portfolio(spark, options.amount, options.tickers)
     )
     trials = None if options.exact else options.trials
-    settings = {"trials": trials, "seed": options.seed, "overwrite": options.overwrite}
-    job(options.input, portfolios, options.output, **settings)
+    settings = {name: getattr(options, name) for name in ("seed", "start", "end", "overwrite")}
+    job(options.input, portfolios, options.output, trials=trials, **settings)
 
     version = reporting.current_report(spark, options.output)
     statuses = reporting.read_status(spark, version)
@@ -122,6 +122,12 @@ def _print_rejected(lines: DataFrame) -> None:
     print("Rejected lines:", _tally(lines, "reason"))
 
 
+def _print_unwritable(spark: SparkSession, output: str) -> None:
+    versions = Versions(spark, output)
+    if (version := versions.latest("quotes")) == versions.latest("quotes-unwritable"):
+        print(f"Quotes whose symbol a quote file cannot hold: {version.path}/quotes-unwritable")
+
+
 def _tally(rows: DataFrame, label: str) -> str:
     counts = sorted(rows.groupBy(label).count().collect())
     return ", ".join(f"{count} {value}" for value, count in counts) or "none"
@@ -144,8 +150,13 @@ def _parser() -> ArgumentParser:
             added.add_argument(argument)
         return added
 
+    def with_dates(job: ArgumentParser) -> ArgumentParser:
+        job.add_argument("--start", type=date.fromisoformat, help="the first date to use")
+        job.add_argument("--end", type=date.fromisoformat, help="the last date to use")
+        return job
+
     for name, run in (("risk-report", risk_report), ("prices-to-report", prices_to_report)):
-        report = command(name, run, "input", "output")
+        report = with_dates(command(name, run, "input", "output"))
         source = report.add_mutually_exclusive_group(required=True)
         source.add_argument("--portfolios", help="a Parquet table or .csv file of portfolios")
         source.add_argument("--tickers", help="one portfolio's symbols, separated by commas")
@@ -155,7 +166,7 @@ def _parser() -> ArgumentParser:
         report.add_argument("--seed", type=int, default=SEED)
         report.add_argument("--overwrite", action="store_true", help="redo finished work")
 
-    command("prepare-quotes", prepare_quotes, "input", "output")
+    with_dates(command("prepare-quotes", prepare_quotes, "input", "output"))
     load = command("load-quotes", load_quotes, "input", "output")
     load.add_argument("--strict", action="store_true", help="fail on any rejected line")
     export = command("export-quotes", export_quotes, "data_dir", "output")
@@ -174,4 +185,5 @@ def _parser() -> ArgumentParser:
     query.add_argument("--trials", type=int)
     query.add_argument("--seed", type=int)
     query.add_argument("--ticker")
+    query.add_argument("--n-scenarios", type=int)
     return parser

@@ -1,19 +1,22 @@
 """Jobs that prepare, load and export quote files."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from riskloom.operators.returns import quotes_from_prices, usable_quotes
-from riskloom.operators.skew import join_lookup
+from riskloom.operators.returns import quotes_from_prices, usable_quotes, within_dates
+from riskloom.operators.skew import matching
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.lines import accepted, rejected, without_accepted_text
 from riskloom.sources.price_files import scan_prices
 from riskloom.sources.quote_files import (
+    list_quote_files,
+    parse_quote_lines,
     read_written_quotes,
     rejected_quote_lines,
-    scan_quotes,
-    source_of,
+    superseded_files,
     write_quotes,
 )
 from riskloom.sources.schemas import FILE_STAMPS, QUOTE_FILE, REJECTED_LINES
@@ -25,17 +28,25 @@ class RejectedLinesError(ValueError):
     """A strict load found lines that it cannot use."""
 
 
-def prepare_quotes(spark: SparkSession, price_folder: str, output: str) -> DataFrame:
+def prepare_quotes(
+    spark: SparkSession,
+    price_folder: str,
+    output: str,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
     """Turn a folder of raw price files into quote files with symbol and daily percent change.
 
-    Writes the unusable lines, ``rejected_prices``, and then ``quotes`` as a version of ``output``
-    that replaces all earlier ones. Returns the quotes as the files hold them.
+    Only prices from ``start`` to ``end`` are used, as if no others had been downloaded. Writes the
+    unusable lines, ``rejected_prices``, and then ``quotes`` as a version of ``output`` that replaces
+    all earlier ones. Returns the quotes as the files hold them.
     """
     lines = without_accepted_text(scan_prices(spark, price_folder))
     parsed = checkpoint(lines.drop("file_size", "modified_at"))
     version = Versions(spark, output).new(since=0)
     writer(rejected(parsed)).parquet(f"{version}/rejected_prices")
-    write_quotes(quotes_from_prices(accepted(parsed)), f"{version}/quotes")
+    prices = within_dates(accepted(parsed), start, end)
+    write_quotes(quotes_from_prices(prices), f"{version}/quotes")
     return read_written_quotes(spark, output)
 
 
@@ -62,37 +73,42 @@ class QuoteStore:
     """A quote table that quote files are loaded into, with the rejected lines beside it.
 
     A file that was loaded before is passed over. If its size or time has changed, it is loaded
-    again and its new rows take the place of the old ones.
+    again, and its quotes and rejected lines take the place of the old ones even if it now has none.
+    From a job's output folder, a ticker's files also replace its files of earlier versions.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        traced, by_file = StructType(list(QUOTE_FILE)).add("source", "string"), ["file_path"]
-        self._quotes = KeyedTable(spark, f"{folder}/quotes", traced, ["source"])
+        traced, by_file = StructType(list(QUOTE_FILE)).add("file_path", "string"), ["file_path"]
+        self._quotes = KeyedTable(spark, f"{folder}/quotes", traced, by_file)
         self._rejected = KeyedTable(spark, f"{folder}/rejected_quotes", REJECTED_LINES, by_file)
         self._files = KeyedTable(spark, f"{folder}/loaded_files", FILE_STAMPS, by_file)
 
     def load(self, path: str, strict: bool = False) -> None:
         """Load a quote file, folder or pattern. If ``strict``, one bad line stops the load."""
-        lines = without_accepted_text(scan_quotes(self.spark, path)).drop("block", "position")
-        parsed = checkpoint(join_lookup(lines, self._files.read(), FILE_STAMPS.names, "left_anti"))
+        files, loaded = list_quote_files(self.spark, path), self._files.read()
+        changed = checkpoint(files.stamps().subtract(loaded))
+        known = changed.select("file_path").union(loaded.select("file_path"))
+        superseded = superseded_files(known)
+        # Each of these gets a row of nulls, which replaces its old rows if nothing else does.
+        replaced = checkpoint(changed.select("file_path").union(superseded))
+
+        lines = matching(files.lines(), changed.join(superseded, "file_path", "anti"), "file_path")
+        lines = lines.select("file_path", "file_name", "line_text")
+        parsed = checkpoint(without_accepted_text(parse_quote_lines(lines)))
         faulty = rejected_quote_lines(parsed)
-        self._rejected.upsert(faulty)
+        self._rejected.upsert(faulty.unionByName(replaced, allowMissingColumns=True))
         if strict and (n_faulty := faulty.count()):
             quarantine = self._rejected.versions.folder
             raise RejectedLinesError(f"{n_faulty} lines were rejected; see {quarantine}")
-
-        # Each file also gets a row without a quote, so that it replaces its old rows in any case.
-        files = parsed.select(*FILE_STAMPS.names).distinct()
-        rows = accepted(parsed).unionByName(files, allowMissingColumns=True)
-        self._quotes.upsert(rows.withColumn("source", source_of(F.col("file_path"))))
-        self._files.upsert(files)
+        self._quotes.upsert(accepted(parsed).unionByName(replaced, allowMissingColumns=True))
+        self._files.upsert(changed)
 
     def quotes(self) -> DataFrame:
-        return self._quotes.read().where(F.col("symbol").isNotNull()).drop("source")
+        return self._quotes.read().where(F.col("symbol").isNotNull()).drop("file_path")
 
     def rejected_lines(self) -> DataFrame:
-        return self._rejected.read()
+        return self._rejected.read().where(F.col("reason").isNotNull())
 
 
 def load_quote_files(

@@ -1,16 +1,22 @@
 """The main job: from quote or price files to a text report on every portfolio.
 
-A run writes a new version of its output folder. There ``status`` has a row per portfolio with its
-outcomes or the reason why it has none, and ``report`` has the text. The report is written last, so
-a run that stops leaves none that looks finished.
+A run writes a new version of its output folder. There ``positions`` has each ticker's three cases and
+new weight, ``status`` a row per portfolio with its outcomes or the reason why it has none, and
+``report`` the text. The report is written last, so a run that stops leaves none that looks finished.
 """
 
+import hashlib
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from riskloom.functions.quantiles import CASES
 from riskloom.jobs.quotes import prepare_quotes
-from riskloom.operators.outcomes import assess_portfolios, portfolio_status, report_lines
+from riskloom.operators.allocation import equal_allocation
+from riskloom.operators.outcomes import assess_book, portfolio_status, rebalanced_book, report_lines
 from riskloom.operators.resampling import SEED, TRIALS
-from riskloom.operators.returns import market_history, symbol_returns
+from riskloom.operators.returns import market_history, symbol_returns, within_dates
 from riskloom.sources.lines import without_accepted_text
 from riskloom.sources.quote_files import (
     project_returns,
@@ -19,6 +25,7 @@ from riskloom.sources.quote_files import (
     scan_quotes,
 )
 from riskloom.sources.reports import write_report
+from riskloom.sources.text_files import TextFiles
 from riskloom.sources.versions import Versions, writer
 from riskloom.workspace import checkpoint
 
@@ -35,12 +42,14 @@ def risk_report(
     *,
     trials: int | None = TRIALS,
     seed: int = SEED,
+    start: date | None = None,
+    end: date | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
     """Report on ``portfolios`` from a quote file, folder or pattern. Returns the report's lines.
 
-    Lines that cannot be used go to ``rejected_quotes``. A finished report is replaced only if
-    ``overwrite`` is set.
+    Only quotes from ``start`` to ``end`` count. Lines that cannot be used go to ``rejected_quotes``.
+    A finished report is replaced only if ``overwrite`` is set.
     """
     spark = portfolios.sparkSession
     versions = Versions(spark, output)
@@ -53,7 +62,8 @@ def risk_report(
     )
     version = versions.new()
     writer(rejected_quote_lines(parsed)).parquet(f"{version}/rejected_quotes")
-    _assess_and_report(project_returns(parsed), portfolios, version, trials, seed)
+    quotes = within_dates(project_returns(parsed), start, end)
+    _assess_and_report(quotes, portfolios, version, trials, seed)
     return report_lines(read_status(spark, version))
 
 
@@ -64,26 +74,36 @@ def prices_to_report(
     *,
     trials: int | None = TRIALS,
     seed: int = SEED,
+    start: date | None = None,
+    end: date | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
     """Prepare quote files from raw prices, then report from them. Returns each portfolio's status.
 
-    Run again on the same ``output``, it keeps the stages that are finished and redoes the others.
-    Set ``overwrite`` to redo all, as is needed when the input or the parameters have changed.
+    Run again on the same ``output``, it keeps a finished stage only if its inputs are the same: the
+    price files' names, sizes and times and the dates for the first, and also the portfolios, trials
+    and seed for the second. With ``overwrite`` it redoes both in any case.
     """
     spark = portfolios.sparkSession
     versions = Versions(spark, output)
 
-    def is_done(part: str, after: str) -> bool:
+    def is_done(part: str, inputs: str, after: str) -> bool:
         written, before = versions.latest(part), versions.latest(after)
-        return bool(written and before) and written.number >= before.number
+        is_current = bool(written and before) and written.number >= before.number
+        return is_current and versions.is_marked(written.path, inputs)
 
-    if is_done("quotes", after="rejected_prices") and not overwrite:
+    inputs = _digest(TextFiles(spark, [price_folder]).stamps(), start, end)
+    if is_done("quotes", inputs, after="rejected_prices") and not overwrite:
         quotes = read_written_quotes(spark, output)
     else:
-        quotes = prepare_quotes(spark, price_folder, output)
-    if not is_done("report", after="quotes"):
-        _assess_and_report(quotes, portfolios, versions.new(), trials, seed)
+        quotes = prepare_quotes(spark, price_folder, output, start, end)
+        versions.mark(versions.latest("quotes").path, inputs)
+
+    inputs = _digest(portfolios.select("portfolio_id", "total_amount", "ticker_list"), trials, seed)
+    if not is_done("report", inputs, after="quotes"):
+        version = versions.new()
+        versions.mark(version, inputs)
+        _assess_and_report(quotes, portfolios, version, trials, seed)
     return read_status(spark, current_report(spark, output)).drop("total_amount")
 
 
@@ -102,6 +122,17 @@ def read_status(spark: SparkSession, version: str) -> DataFrame:
 def _assess_and_report(
     quotes: DataFrame, portfolios: DataFrame, version: str, trials: int | None, seed: int
 ) -> None:
-    assessed = assess_portfolios(portfolios, market_history(symbol_returns(quotes)), trials, seed)
-    writer(portfolio_status(portfolios, assessed)).parquet(f"{version}/status")
+    history = market_history(symbol_returns(quotes), equal_allocation(portfolios))
+    book = rebalanced_book(portfolios, history, trials, seed)
+    positions = book.positions.select("portfolio_id", "symbol", *CASES, "is_loser", "weight")
+    writer(positions).parquet(f"{version}/positions")
+    statuses = portfolio_status(portfolios, assess_book(book, trials, seed))
+    writer(statuses).parquet(f"{version}/status")
     write_report(report_lines(read_status(quotes.sparkSession, version)), f"{version}/report")
+
+
+def _digest(rows: DataFrame, *parameters: object) -> str:
+    """A label that changes with any row or parameter, but not with the order of the rows."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"), {"timeZone": "UTC"})).cast("decimal(38)")
+    summary = (*rows.agg(F.count("*"), F.sum(row_hash)).first(), *parameters)
+    return f"inputs-{hashlib.sha256(repr(summary).encode()).hexdigest()[:32]}"

@@ -2,18 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from riskloom.operators.skew import join_lookup
+from riskloom.session import shuffle_partitions
+from riskloom.sources.text_files import quick_listing
 from riskloom.sources.versions import Version, Versions, from_latest_version, version_of, writer
 
+# One partition is written by at most this share of the tasks, which bounds the number of its files.
+_TASKS_PER_WRITER = 8
+
 
 class KeyedTable:
     """A table in which a key's rows are those of the last upsert that had the key.
 
     Repeating an upsert therefore changes nothing. Without ``keys``, rows are only ever added.
+
+    ``partition`` is an integer of a row's keys with a bounded number of values, such as a bucket or
+    a month. Each value gets a subfolder, and :meth:`read_near` opens only those that it needs.
     """
 
     def __init__(
@@ -23,12 +31,14 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str] = (),
         fold_every: int = 8,
+        partition: Column | None = None,
     ):
         self.spark = spark
         self.versions = Versions(spark, folder)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
         self.fold_every = fold_every
+        self.partition = partition
 
     def exists(self) -> bool:
         return self.versions.latest() is not None
@@ -36,6 +46,11 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._read(self.versions.in_force())
 
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The partitions that any of ``rows`` would lie in."""
+        parts = {part for (part,) in rows.select(self.partition).distinct().collect()}
+        return self._read(self.versions.in_force(), parts)
+
     def upsert(self, rows: DataFrame) -> None:
         """Write ``rows`` as the next version.
 
@@ -49,23 +64,37 @@ class KeyedTable:
         folded = [each for each in self.versions.in_force() if each.number > number - span]
         if folded:
             rows = self._overlay(self._read(folded), rows)
-        writer(rows).parquet(self.versions.new(folded[0].since if folded else None))
+        path = self.versions.new(folded[0].since if folded else None)
+        if self.partition is None:
+            writer(rows).parquet(path)
+        else:
+            n_writers = max(shuffle_partitions(self.spark) // _TASKS_PER_WRITER, 1)
+            salt = F.pmod(F.xxhash64(*self.keys), n_writers)
+            rows = rows.withColumn("part", self.partition).repartition("part", salt)
+            writer(rows).partitionBy("part").parquet(path)
 
-    def _read(self, versions: Sequence[Version]) -> DataFrame:
-        if not versions:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
-            return self.spark.range(1).select(*nulls).limit(0)
+    def _read(self, versions: Sequence[Version], parts: set[int] | None = None) -> DataFrame:
+        if not self.keys or len(versions) < 2:
+            return self._scan(versions, parts).drop("version")
         first, *later = versions
-        if not self.keys or not later:
-            return self._scan(versions)
-        changes = self._scan(later)
+        changes = self._scan(later, parts)
         if len(later) > 1:
-            numbered = changes.withColumn("version", version_of(F.col("_metadata.file_path")))
-            changes = from_latest_version(numbered, self.keys)
-        return self._overlay(self._scan([first]), changes)
+            changes = from_latest_version(changes, self.keys)
+        return self._overlay(self._scan([first], parts).drop("version"), changes.drop("version"))
 
-    def _scan(self, versions: Sequence[Version]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
+    def _scan(self, versions: Sequence[Version], parts: set[int] | None) -> DataFrame:
+        """The rows as they are stored, each with the number of its ``version``."""
+        paths = [version.path for version in versions]
+        if parts is not None:
+            pattern = "part={" + ",".join(map(str, parts)) + "}"
+            paths = [folder for path in paths for folder in self.versions.find(path, pattern)]
+        if not paths:
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(1).select(*nulls, F.lit(0).alias("version")).limit(0)
+        with quick_listing(self.spark):
+            rows = self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
+        levels_up = 1 if self.partition is None else 2
+        return rows.withColumn("version", version_of(F.col("_metadata.file_path"), levels_up))
 
     def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
         if self.keys:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.sources.lines import parse_lines, scan_lines
+from riskloom.sources.lines import parse_lines
 from riskloom.sources.schemas import PRICE_FILE
+from riskloom.sources.text_files import TextFiles
 
 
 def tag_symbol(lines: DataFrame) -> DataFrame:
@@ -20,4 +21,4 @@ def parse_price_lines(lines: DataFrame) -> DataFrame:
 
 def scan_prices(spark: SparkSession, path: str) -> DataFrame:
     """The parsed lines of all price files under ``path``, in one scan."""
-    return parse_price_lines(scan_lines(spark, path))
+    return parse_price_lines(TextFiles(spark, [path]).lines())

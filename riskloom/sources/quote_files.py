@@ -4,15 +4,14 @@ Jobs write them as ``OUTPUT/VERSION/quotes/ticker=SYMBOL/*.csv``. Given such an
 readers here take each ticker's files from the latest version that has it.
 """
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import task_count
 from riskloom.session import preferring
-from riskloom.sources.lines import accepted, parse_lines, quick_listing, rejected, scan_lines
+from riskloom.sources.lines import accepted, parse_lines, rejected
 from riskloom.sources.schemas import QUOTE_FILE, QUOTE_HEADER
+from riskloom.sources.text_files import TextFiles, quick_listing
 from riskloom.sources.versions import Versions, folder_name, from_latest_version, version_of, writer
 
 
@@ -25,7 +24,23 @@ def parse_quote_lines(lines: DataFrame) -> DataFrame:
 
 def scan_quotes(spark: SparkSession, path: str) -> DataFrame:
     """The parsed lines of a quote file, folder or pattern. Files may be joined or lack a header."""
-    return parse_quote_lines(_current(spark, path, lambda paths: scan_lines(spark, paths)))
+    lines = list_quote_files(spark, path).lines()
+    return parse_quote_lines(_of_latest_versions(lines, finished_quote_folders(spark, path)))
+
+
+def list_quote_files(spark: SparkSession, path: str) -> TextFiles:
+    """The files at ``path``, or those of the versions in force if it is an output folder."""
+    folders = finished_quote_folders(spark, path)
+    return TextFiles(spark, folders or [path], hidden_too=not folders)
+
+
+def finished_quote_folders(spark: SparkSession, path: str) -> list[str]:
+    """The quotes in force of an output folder, oldest first. Any other path has none."""
+    versions = Versions(spark, path)
+    folders = [f"{version.path}/quotes" for version in versions.in_force("quotes")]
+    if not folders and versions.next_number():
+        raise FileNotFoundError(f"{path} is an output folder, but holds no finished quotes.")
+    return folders
 
 
 def accepted_quotes(parsed: DataFrame) -> DataFrame:
@@ -41,13 +56,23 @@ def project_returns(parsed: DataFrame) -> DataFrame:
     return accepted(parsed).select("trade_date", "symbol", "pct_change")
 
 
+def fits_quote_file(symbol: Column) -> Column:
+    """Whether a symbol reads back as it is. The format has no quoting, and readers trim spaces."""
+    return F.coalesce(symbol.rlike(r"\A(?! )[^,\r\n\x00]+(?<! )\z"), F.lit(False))
+
+
 def write_quotes(quotes: DataFrame, folder: str) -> None:
     """Write CSV files with a header to a new folder, under ``ticker=SYMBOL`` and in date order.
 
-    Adaptive execution splits a ticker with very many rows over several tasks and files.
+    Quotes whose symbol the format cannot hold are not written there, but to the Parquet table
+    ``FOLDER-unwritable``. Adaptive execution splits a very large ticker over several files.
     """
+    fits = fits_quote_file(F.col("symbol"))
+    if not quotes.select("symbol").distinct().where(~fits).isEmpty():
+        writer(quotes.where(~fits).select(*QUOTE_FILE.names)).parquet(f"{folder}-unwritable")
     by_ticker = (
-        quotes.select(*QUOTE_FILE.names, F.col("symbol").alias("ticker"))
+        quotes.where(fits)
+        .select(*QUOTE_FILE.names, F.col("symbol").alias("ticker"))
         .hint("rebalance", task_count(quotes.sparkSession), "ticker")
         .sortWithinPartitions("ticker", "trade_date")
         .toDF(*QUOTE_HEADER.split(","), "ticker")
@@ -56,31 +81,28 @@ def write_quotes(quotes: DataFrame, folder: str) -> None:
     # Creating a file costs more than filling it, so even small tasks are worth keeping apart.
     small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
     with preferring(quotes.sparkSession, small_tasks):
-        writer(by_ticker).partitionBy("ticker").csv(folder, header=True, **as_given)
+        writer(by_ticker).partitionBy("ticker").csv(folder, header=True, quote="", **as_given)
 
 
 def read_written_quotes(spark: SparkSession, folder: str) -> DataFrame:
     """Read back what :func:`write_quotes` wrote. A malformed line is an error here."""
-
-    def read(paths: list[str]) -> DataFrame:
-        with quick_listing(spark):
-            reader = spark.read.options(header=True, mode="FAILFAST", recursiveFileLookup=True)
-            return reader.csv(paths, QUOTE_FILE, multiLine=True).select("*", "_metadata.file_path")
-
-    return _current(spark, folder, read).select(*QUOTE_FILE.names).fillna("", "symbol")
+    folders = finished_quote_folders(spark, folder)
+    reader = spark.read.options(header=True, quote="", mode="FAILFAST", recursiveFileLookup=True)
+    with quick_listing(spark):
+        rows = reader.csv(folders or [folder], QUOTE_FILE).select("*", "_metadata.file_path")
+    return _of_latest_versions(rows, folders).select(*QUOTE_FILE.names)
 
 
-def source_of(file_path: Column) -> Column:
-    """What a file is a delivery of: itself, or in an output folder its ticker, in any version."""
-    return F.regexp_replace(file_path, r"/v[0-9]{8}[^/]*/quotes/(ticker=[^/]*)/[^/]*$", "/$1")
+def superseded_files(files: DataFrame) -> DataFrame:
+    """Those of some ``file_path`` in output folders whose ticker a later version has as well."""
+    in_output = r"(.*)/v([0-9]{8})[^/]*/quotes/(ticker=[^/]*)/[^/]*\z"
+    output, version, ticker = (F.regexp_extract("file_path", in_output, n) for n in (1, 2, 3))
+    latest = F.max(version).over(Window.partitionBy(output, ticker))
+    versioned = files.where(F.col("file_path").rlike(in_output))
+    return versioned.withColumn("is_old", version < latest).where("is_old").select("file_path")
 
 
-def _current(spark: SparkSession, path: str, read: Callable[[list[str]], DataFrame]) -> DataFrame:
-    versions = Versions(spark, path)
-    folders = [f"{version.path}/quotes" for version in versions.in_force("quotes")]
-    if not folders and versions.next_number():
-        raise FileNotFoundError(f"{path} is an output folder, but holds no finished quotes.")
-    rows = read(folders or [path])
+def _of_latest_versions(rows: DataFrame, folders: list[str]) -> DataFrame:
     if len(folders) < 2:
         return rows
     file_path = F.col("file_path")

@@ -57,6 +57,19 @@ class Versions:
                 kept.append(version)
         return kept[::-1]
 
+    def find(self, version: str, pattern: str) -> list[str]:
+        """The paths in the version at this path whose names match a glob pattern."""
+        folder, names = self._hadoop.fs.Path(version), self._hadoop.fs.GlobFilter(pattern)
+        entries = self._files.listStatus(folder, names)
+        return [f"{version}/{entry.getPath().getName()}" for entry in entries]
+
+    def mark(self, version: str, label: str) -> None:
+        """Note a ``label``, such as a digest of its inputs, on the version at this path."""
+        self._files.create(self._hadoop.fs.Path(f"{version}/_{label}")).close()
+
+    def is_marked(self, version: str, label: str) -> bool:
+        return self._files.exists(self._hadoop.fs.Path(f"{version}/_{label}"))
+
     def _is_finished(self, version: Version, part: str) -> bool:
         return self._files.exists(self._hadoop.fs.Path(f"{version.path}/{part}/_SUCCESS"))
 

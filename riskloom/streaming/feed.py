@@ -14,9 +14,9 @@ from riskloom.operators.returns import (
     symbol_returns,
     with_returns,
 )
-from riskloom.operators.skew import join_lookup, matching, without_nearby_copies
+from riskloom.operators.skew import join_lookup, matching
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.streaming.job import StreamJob, within_dates_of
+from riskloom.streaming.job import StreamJob, bucket_of, within_dates_of
 from riskloom.workspace import checkpoint
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -32,6 +32,7 @@ class DailyReturns(StreamJob):
             f"{folder}/closes",
             "symbol string, trade_date date, close_price double, update_id long, pct_change double",
             SYMBOL_DAY,
+            partition=bucket_of("symbol"),
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
@@ -39,9 +40,10 @@ class DailyReturns(StreamJob):
 
     def publish(self, changes: DataFrame) -> None:
         columns = self.table.schema.names
-        stored = matching(self.table.read(), changes, "symbol").select(*columns)
+        stored = matching(self.table.read_near(changes), changes, "symbol").select(*columns)
         unchanged = stored.drop("pct_change").join(changes, list(SYMBOL_DAY), "left_anti")
-        current = with_returns(unchanged.unionByName(changes)).select(*columns)
+        closes = unchanged.unionByName(changes.select(*unchanged.columns))
+        current = with_returns(closes).select(*columns)
         self.table.upsert(current.subtract(stored))
 
 
@@ -119,11 +121,23 @@ class LossAlerts(StreamJob):
 
 
 class FeedHealth(StreamJob):
-    """Keeps counts of late, repeated and unusable updates per symbol and UTC hour."""
+    """Keeps counts of late, repeated and unusable updates per symbol and UTC hour.
+
+    The stream keeps no state. Each batch's deliveries go to a table partitioned by hour, from which
+    the hours that the batch touches are counted anew.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, late_after_seconds: int = 60):
         super().__init__(spark, folder)
         self.late_after_seconds = late_after_seconds
+        self.deliveries = KeyedTable(
+            spark,
+            f"{folder}/deliveries",
+            "batch_id long, update_id long, symbol string, hour_start timestamp, delay_us long,"
+            " usable boolean, n_rows long",
+            ["batch_id", "update_id", "hour_start"],
+            partition=F.floor(F.unix_micros("hour_start") / _MICROS_PER_HOUR),
+        )
         self.table = KeyedTable(
             spark,
             f"{folder}/health",
@@ -133,29 +147,31 @@ class FeedHealth(StreamJob):
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        """A stream cannot count distinct values, so each update's first delivery comes twice."""
-        quoted, is_first = F.unix_micros("quoted_at"), F.col("is_first")
-        deliveries = stream.select(
+        quoted = F.unix_micros("quoted_at")
+        return stream.select(
             "update_id",
             "symbol",
             F.timestamp_micros(quoted - F.pmod(quoted, _MICROS_PER_HOUR)).alias("hour_start"),
             (F.unix_micros("received_at") - quoted).alias("delay_us"),
             F.coalesce(is_positive(F.col("close_price")), F.lit(False)).alias("usable"),
         )
-        firsts = without_nearby_copies(deliveries).dropDuplicates(["update_id"])
-        is_late = F.col("delay_us") > self.late_after_seconds * 1_000_000
-        return (
-            firsts.withColumn("is_first", F.lit(True))
-            .unionByName(deliveries.withColumn("is_first", F.lit(False)))
-            .groupBy("symbol", "hour_start")
-            .agg(
-                F.count_if(~is_first).alias("n_rows"),
-                F.count_if(is_first).alias("n_updates"),
-                F.count_if(is_first & is_late).alias("n_late"),
-                F.count_if(is_first & ~F.col("usable")).alias("n_invalid"),
-                F.max("delay_us").alias("max_delay_us"),
-            )
+
+    def publish(self, changes: DataFrame) -> None:
+        self.deliveries.upsert(changes.groupBy(*changes.columns).agg(F.count("*").alias("n_rows")))
+        keys = self.table.keys
+        updates = (
+            matching(self.deliveries.read_near(changes), changes, *keys)
+            .groupBy(*keys, "update_id", "delay_us", "usable")
+            .agg(F.sum("n_rows").alias("n_rows"))
+        )
+        health = updates.groupBy(*keys).agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("*").alias("n_updates"),
+            F.count_if(F.col("delay_us") > self.late_after_seconds * 1_000_000).alias("n_late"),
+            F.count_if(~F.col("usable")).alias("n_invalid"),
+            F.max("delay_us").alias("max_delay_us"),
         )
+        self.table.upsert(health)
 
 
 def _with_move(updates: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.session import SHUFFLE_SETTING, preferring, shuffle_partitions
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.lines import quick_listing
+from riskloom.sources.text_files import quick_listing
 from riskloom.workspace import checkpoint
 
 # State that is never dropped has to live on disk rather than on the executors' heaps.
@@ -41,8 +41,8 @@ class StreamJob(ABC):
     def publish(self, changes: DataFrame) -> None:
         """The batch part: bring the job's tables up to date with one batch's changes.
 
-        Joins here start from a table, not from ``changes``: a stateful stream's own session has
-        adaptive execution turned off.
+        The changes also have their ``batch_id``. Joins here start from a table, not from them: a
+        stateful stream's own session has adaptive execution turned off.
         """
         self.table.upsert(changes)
 
@@ -51,7 +51,7 @@ class StreamJob(ABC):
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             # Storing the batch commits its state exactly once, however often it is then read.
-            self.publish(checkpoint(batch))
+            self.publish(checkpoint(batch).withColumn("batch_id", F.lit(batch_id)))
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         sink = (
@@ -71,6 +71,11 @@ class StreamJob(ABC):
         return self.table.read()
 
 
+def bucket_of(key: str, n_buckets: int = 32) -> Column:
+    """A partition for tables that are read back by ``key``."""
+    return F.pmod(F.xxhash64(key), n_buckets)
+
+
 def within_dates_of(changes: DataFrame) -> Column:
     """A filter for a batch's range of dates, by which a scan can skip most of a table's files."""
     day = F.unix_date("trade_date")

@@ -1,21 +1,29 @@
 """Streams of daily quotes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import is_losing, to_basis_points
 from riskloom.functions.quantiles import LIKELY, nearest_rank, sorted_values
+from riskloom.operators.allocation import held_weights
 from riskloom.operators.book import Book
 from riskloom.operators.outcomes import case_values
 from riskloom.operators.resampling import portfolio_risk
 from riskloom.operators.returns import SYMBOL_DAY, market_history, symbol_returns
 from riskloom.operators.scenarios import portfolio_daily_returns
-from riskloom.operators.skew import matching
+from riskloom.operators.skew import join_lookup, matching
 from riskloom.sources.keyed_table import KeyedTable
-from riskloom.sources.lines import stream_lines, without_accepted_text
-from riskloom.sources.quote_files import parse_quote_lines, project_returns, rejected_quote_lines
+from riskloom.sources.lines import without_accepted_text
+from riskloom.sources.quote_files import (
+    finished_quote_folders,
+    parse_quote_lines,
+    project_returns,
+    rejected_quote_lines,
+    scan_quotes,
+)
 from riskloom.sources.schemas import BAR_COLUMNS, REJECTED_LINES
-from riskloom.streaming.job import StreamJob, within_dates_of
+from riskloom.sources.text_files import HiddenFiles, stream_lines
+from riskloom.streaming.job import StreamJob, bucket_of, within_dates_of
 from riskloom.workspace import checkpoint
 
 
@@ -32,30 +40,64 @@ class QuoteIngest(StreamJob):
         self.table = KeyedTable(spark, f"{folder}/returns", schema)
         quarantine = f"{folder}/rejected_quotes"
         self.rejected = KeyedTable(spark, quarantine, REJECTED_LINES, ["file_path"])
+        self._followed, self._hidden_listing = [], []
+
+    def follow(self, quote_folder: str, interval: str | None = None) -> None:
+        """Load a folder's files: a batch every ``interval``, or only until caught up.
+
+        Files whose names Spark passes over are looked for at the start and with each batch. A job's
+        output folder also holds replaced and unfinished versions, which a stream cannot tell apart,
+        so its current quotes are loaded once and it cannot be followed at an interval.
+        """
+        if finished_quote_folders(self.spark, quote_folder):
+            if interval:
+                raise ValueError(f"{quote_folder} is an output folder; load it without an interval.")
+            self._store(checkpoint(_lean(scan_quotes(self.spark, quote_folder))))
+        else:
+            self._followed = [quote_folder]
+            self._store_hidden_files()
+            self.start(stream_lines(self.spark, quote_folder), interval).awaitTermination()
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        parsed = without_accepted_text(parse_quote_lines(stream))
-        return parsed.drop(*BAR_COLUMNS)
+        return _lean(parse_quote_lines(stream))
 
     def publish(self, changes: DataFrame) -> None:
-        self.rejected.upsert(rejected_quote_lines(changes))
-        quotes = project_returns(changes)
+        self._store(changes)
+        self._store_hidden_files()
+
+    def _store(self, parsed: DataFrame) -> None:
+        self.rejected.upsert(rejected_quote_lines(parsed))
+        quotes = project_returns(parsed)
         known = self.table.read().where(within_dates_of(quotes))
         self.table.upsert(quotes.distinct().join(known, quotes.columns, "left_anti"))
 
+    def _store_hidden_files(self) -> None:
+        files = HiddenFiles(self.spark, self._followed)
+        if files and files.listing() != self._hidden_listing:
+            self._store(checkpoint(self.changes(files.lines())))
+            self._hidden_listing = files.listing()
+
 
 def ingest_quote_files(spark: SparkSession, quote_folder: str, output: str) -> DataFrame:
     """Load the quote files that have arrived since the last run, and return the returns table."""
-    return QuoteIngest(spark, output).catch_up(stream_lines(spark, quote_folder))
+    job = QuoteIngest(spark, output)
+    job.follow(quote_folder)
+    return job.table.read()
+
+
+def _lean(parsed: DataFrame) -> DataFrame:
+    return without_accepted_text(parsed).drop(*BAR_COLUMNS)
 
 
 class _ReturnsJob(StreamJob):
     """A job that sums quotes per symbol and date and recomputes what the changed sums touch."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, partition: Column):
         super().__init__(spark, folder)
         schema = "symbol string, trade_date date, return_pct double, n_rows long"
-        self.returns = KeyedTable(spark, f"{folder}/returns", schema, SYMBOL_DAY)
+        self.returns = KeyedTable(
+            spark, f"{folder}/returns", schema, SYMBOL_DAY, partition=partition
+        )
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return symbol_returns(stream)
@@ -65,7 +107,7 @@ class SymbolClasses(_ReturnsJob):
     """Keeps each symbol's median day and its standing as loser or gainer."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, bucket_of("symbol"))
         schema = "symbol string, n_dates long, last_date date, median_bp long, is_loser boolean"
         self.table = KeyedTable(spark, f"{folder}/standings", schema, ["symbol"])
 
@@ -73,7 +115,7 @@ class SymbolClasses(_ReturnsJob):
         self.returns.upsert(changes)
         median = nearest_rank(sorted_values("return_pct"), LIKELY)
         standings = (
-            matching(self.returns.read(), changes, "symbol")
+            matching(self.returns.read_near(changes), changes, "symbol")
             .groupBy("symbol")
             .agg(
                 F.count("*").alias("n_dates"),
@@ -88,13 +130,23 @@ class SymbolClasses(_ReturnsJob):
 class PortfolioRisk(_ReturnsJob):
     """Keeps each held portfolio's worst, most likely and best value.
 
-    Quotes are only ever added, so a date that is complete stays so and no row has to be withdrawn.
+    Each portfolio's daily changes are stored, so a batch replays only its own dates. Quotes are only
+    ever added, so a date that is complete stays so and no row has to be withdrawn. The portfolios and
+    their lots must stay the same from run to run.
     """
 
     def __init__(self, portfolios: DataFrame, holdings: DataFrame, folder: str):
-        super().__init__(portfolios.sparkSession, folder)
-        self.portfolios = portfolios
-        self.holdings = holdings
+        month = 12 * F.year("trade_date") + F.month("trade_date")
+        super().__init__(portfolios.sparkSession, folder, month)
+        self.positions = checkpoint(held_weights(portfolios, holdings))
+        self.quoted = KeyedTable(self.spark, f"{folder}/symbols", "symbol string", ["symbol"])
+        self.days = KeyedTable(
+            self.spark,
+            f"{folder}/days",
+            "portfolio_id long, trade_date date, total_amount long, change_bp long",
+            ["portfolio_id", "trade_date"],
+            partition=bucket_of("portfolio_id"),
+        )
         self.table = KeyedTable(
             self.spark,
             f"{folder}/outcomes",
@@ -104,9 +156,18 @@ class PortfolioRisk(_ReturnsJob):
 
     def publish(self, changes: DataFrame) -> None:
         self.returns.upsert(changes)
-        lots = self.holdings.select("portfolio_id", "symbol", "amount")
-        affected = checkpoint(matching(lots, matching(lots, changes, "symbol"), "portfolio_id"))
-        history = market_history(matching(self.returns.read(), affected, "symbol"))
-        days = portfolio_daily_returns(Book.held(self.portfolios, affected, history))
+        self.quoted.upsert(changes.select("symbol").distinct())
+        moved = matching(self.positions, changes, "symbol")
+        affected = matching(self.positions, moved, "portfolio_id")
+        # A batch has at most as many distinct dates as the calendar.
+        dates = F.broadcast(changes.select("trade_date").distinct())
+        returns = self.returns.read_near(changes).join(dates, "trade_date", "left_semi")
+        book = Book.of(affected, market_history(returns))
+        self.days.upsert(portfolio_daily_returns(book))
+
+        # Repeats can complete a date while one of the portfolio's symbols has never been quoted.
+        unquoted = join_lookup(book.positions, self.quoted.read(), ["symbol"], "left_anti")
+        ready = book.positions.select("portfolio_id").subtract(unquoted.select("portfolio_id"))
+        days = self.days.read_near(book.positions).join(ready, "portfolio_id", "left_semi")
         risk = portfolio_risk(days, trials=None, keys=["portfolio_id", "total_amount"])
         self.table.upsert(case_values(risk))

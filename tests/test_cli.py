@@ -6,8 +6,9 @@ import pytest
 
 from riskloom import cli
 from riskloom.jobs.quotes import QuoteStore
+from riskloom.sources.quote_files import read_written_quotes
 from riskloom.streaming.quotes import QuoteIngest
-from tests.market import PRICE_FILES, write_files
+from tests.market import DAYS, PRICE_FILES, write_files
 
 
 @pytest.fixture
@@ -41,6 +42,28 @@ def test_portfolios_from_a_csv_file(run, tmp_path):
     assert "Portfolios: 1 missing_history, 1 ok" in printed
 
 
+def test_a_date_range_changes_the_report_and_the_written_weights_explain_it(run, spark, tmp_path):
+    returns = {"A": [-30, 10, 20], "B": [40, -2, 20]}
+    lines = [f"{DAYS[day]},,,,,,,{each},{returns[each][day]}" for each in "AB" for day in range(3)]
+    folder = write_files(tmp_path / "in", {"all.csv": lines})
+    options = "--tickers", "A,B", "--amount", 1000
+    assert "worth $1200" in run("risk-report", folder, tmp_path / "all", *options)
+
+    one_day = "--start", DAYS[1], "--end", DAYS[1]
+    printed = run("risk-report", folder, tmp_path / "day", *options, *one_day)
+    positions = sorted(spark.read.parquet(f"{tmp_path}/day/v00000000/positions").collect())
+    assert positions == [(1, "A", 500, 500, 500, False, 0.75), (1, "B", -100, -100, -100, True, 0.25)]
+    value = 1000 + sum(10 * row.weight * returns[row.symbol][1] for row in positions)
+    assert printed.count(f"worth ${value:.0f} ") == 3
+
+
+def test_quotes_are_prepared_from_the_prices_in_a_date_range(run, spark, tmp_path):
+    lines = [f"{DAYS[day]},,,,{2**day},," for day in range(5)]
+    folder, output = write_files(tmp_path / "in", {"A.csv": lines}), str(tmp_path / "out")
+    run("prepare-quotes", folder, output, "--start", DAYS[1], "--end", DAYS[3])
+    assert sorted(row.trade_date for row in read_written_quotes(spark, output).collect()) == DAYS[2:4]
+
+
 def test_preparing_quotes_tells_what_was_rejected(run, tmp_path):
     printed = run("prepare-quotes", write_files(tmp_path / "in", PRICE_FILES), tmp_path / "out")
     assert "Rejected lines: 1 bad_close, 2 bad_date, 1 empty, 1 short" in printed

@@ -11,6 +11,8 @@ import pytest
 
 from riskloom.jobs import quotes, reporting
 from riskloom.sources.keyed_table import KeyedTable
+from riskloom.sources.lines import accepted
+from riskloom.sources.price_files import scan_prices
 from riskloom.sources.quote_files import accepted_quotes, read_written_quotes, scan_quotes
 from riskloom.sources.schemas import QUOTE_HEADER
 from tests.compare import assert_same_rows, rows_of
@@ -95,6 +97,22 @@ def test_prepare_quotes_orders_by_date_then_position_and_reports_the_rest(spark,
     assert lines_in(f"{output}/{FIRST}/quotes/ticker=AAA")[0] == QUOTE_HEADER
 
 
+def test_tickers_may_start_with_a_dot_or_an_underscore(spark, tmp_path, output):
+    lines = [f"{DAYS[0]},,,,100,,", f"{DAYS[1]},,,,150,,", "cut"]
+    names = ["UP.csv", ".DJI.csv", "_X +.csv", "_SUCCESS", ".upload.csv.part"]
+    folder = write_files(tmp_path / "in", dict.fromkeys(names, lines))
+    write_files(tmp_path / "in" / "more", {".SPX.csv": lines})
+    write_files(tmp_path / "in" / "_temporary", {".HALF.csv": lines})
+    symbols = [".DJI", ".SPX", "UP", "_X +"]
+
+    prepared = quotes.prepare_quotes(spark, folder, output)
+    assert rows_of(prepared.select("symbol", "pct_change")) == [(each, 50.0) for each in symbols]
+    rejected = spark.read.parquet(f"{output}/{FIRST}/rejected_prices")
+    assert rows_of(rejected.select("file_name")) == [(f"{each}.csv",) for each in symbols]
+    for pattern, n_files in (("*.csv", 3), (".DJI.csv", 1)):
+        assert accepted(scan_prices(spark, f"{folder}/{pattern}")).count() == 2 * n_files
+
+
 def test_a_file_split_over_many_tasks_keeps_its_order(spark, tmp_path, output, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "0"})
     prices = [(DAYS[3 - line % 4], 100.0 + line) for line in range(1500)]
@@ -141,6 +159,31 @@ def test_loading_again_adds_new_files_and_replaces_changed_ones(spark, tmp_path,
     assert load(B=20, C=3) == [("A", 1), ("B", 20), ("C", 3)]
 
 
+@pytest.mark.parametrize("file_name", ["A b%.csv", ".A.csv"])
+def test_a_corrected_or_emptied_file_replaces_all_that_it_gave(spark, tmp_path, output, file_name):
+    store = quotes.QuoteStore(spark, output)
+
+    def load(*returns):
+        lines = [f"2024-01-02,,,,,,,A,{value}" for value in returns]
+        store.load(write_files(tmp_path / "in", {file_name: lines}))
+        return store.quotes().count(), store.rejected_lines().count()
+
+    assert [load(1, "wrong"), load(1, 2), load()] == [(1, 1), (2, 0), (0, 0)]
+
+
+def test_the_part_files_of_a_ticker_add_up_until_a_later_version_has_it(spark, tmp_path, output):
+    def load(version, part, value):
+        folder = tmp_path / "files" / f"v{version:08}" / "quotes" / "ticker=A"
+        folder.mkdir(parents=True, exist_ok=True)
+        write_files(folder, {part: [f"2024-01-02,,,,,,,A,{value}"]})
+        table = quotes.load_quote_files(spark, str(folder / part), output)
+        return sorted(row.pct_change for row in table.collect())
+
+    load(0, "part-0.csv", 1)
+    assert load(0, "part-1.csv", 2) == [1, 2]
+    assert load(1, "part-0.csv", 3) == load(0, "part-2.csv", 4) == [3]
+
+
 def test_loading_quotes_that_were_prepared_again_does_not_double_them(spark, price_folder, output):
     for _ in range(2):
         quotes.prepare_quotes(spark, price_folder, f"{output}/files")
@@ -173,7 +216,7 @@ def test_an_interrupted_load_can_be_repeated(spark, quote_folder, output, writes
 def test_exported_files_read_back_unchanged_and_in_date_order(spark, output):
     rows = [
         (DAYS[day], 1e-300, 0.1 + 0.2, None, 1e22, volume, -0.5, symbol, day / 3)
-        for symbol, volume in (("A", 2**60), ("a", None), ("B/C=D", 0))
+        for symbol, volume in (("A", 2**60), ("a", None), ("B/C=D", 0), ('"B', 1), ('q\\" #', 2))
         for day in (5, 1, 3)
     ]
     unusable = quote("A", DAYS[0], NAN)
@@ -186,6 +229,13 @@ def test_exported_files_read_back_unchanged_and_in_date_order(spark, output):
         assert len({line.split(",")[7] for line in lines}) == 1
 
 
+def test_symbols_that_a_quote_file_cannot_hold_are_set_aside(spark, output):
+    rows = [quote(symbol, DAYS[0], 1.0) for symbol in ("A", "C,D", "E\nF", " G", "")]
+    quotes.export_quote_files(frame(spark, "daily_quotes", rows), output)
+    assert rows_of(scan_quotes(spark, output).select("status")) == [("accepted",), ("header",)]
+    assert rows_of(spark.read.parquet(f"{output}/{FIRST}/quotes-unwritable")) == rows_of(rows[1:])
+
+
 def test_exporting_one_ticker_again_replaces_only_its_files(spark, output):
     def export(*rows):
         summary = quotes.export_quote_files(frame(spark, "daily_quotes", rows), output)
@@ -236,12 +286,27 @@ def test_prices_to_report_resumes_after_its_last_finished_stage(price_folder, po
         reporting.prices_to_report(price_folder, portfolios, output)
     with failing(reporting, "prepare_quotes"):
         assert rows_of(reporting.prices_to_report(price_folder, portfolios, output)) == STATUSES
-        with failing(reporting, "assess_portfolios"):
+        with failing(reporting, "assess_book"):
             assert rows_of(reporting.prices_to_report(price_folder, portfolios, output)) == STATUSES
     version = reporting.current_report(portfolios.sparkSession, output)
     assert set(REPORT) < set(lines_in(f"{version}/report"))
 
 
+def test_prices_to_report_redoes_the_stages_whose_inputs_changed(price_folder, portfolios, output):
+    def best_values(of, **options):
+        statuses = reporting.prices_to_report(price_folder, of, output, trials=None, **options)
+        return rows_of(statuses.select("portfolio_id", "best_value"))
+
+    first, third = (portfolios.where(f"portfolio_id = {number}") for number in (1, 3))
+    assert best_values(first) == [(1, 11_375)]
+    with failing(reporting, "prepare_quotes"):
+        assert best_values(third) == [(3, 220)]
+        with failing(reporting, "assess_book"), pytest.raises(Interrupted):
+            best_values(third, seed=1)
+    write_files(Path(price_folder), {"UP.csv": [f"{DAYS[0]},,,,1,,", f"{DAYS[1]},,,,2,,"]})
+    assert best_values(third) == [(3, 400)]
+
+
 def test_a_stopped_overwrite_is_not_resumed_from_the_old_quotes(price_folder, portfolios, output):
     reporting.prices_to_report(f"{price_folder}/UP.csv", portfolios, output, trials=None)
     with failing(quotes, "write_quotes"), pytest.raises(Interrupted):

@@ -9,14 +9,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from riskloom.jobs import quotes as quote_jobs
 from riskloom.plans import sql_for, streams
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.schemas import TABLES
 from riskloom.sources.tables import stream_table
-from riskloom.streaming.quotes import QuoteIngest, SymbolClasses, ingest_quote_files
+from riskloom.streaming.quotes import PortfolioRisk, QuoteIngest, SymbolClasses, ingest_quote_files
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
-from tests.failures import failing
-from tests.market import DAYS, QUOTE_FILES, arrow_table, odd_tables, quote, write_files
+from tests.failures import Interrupted, failing
+from tests.market import (
+    DAYS,
+    QUOTE_FILES,
+    arrow_table,
+    frame,
+    odd_tables,
+    quote,
+    quotes_of,
+    write_files,
+)
 
 STREAMED_TABLE = {
     "stream_symbol_classes": "daily_quotes",
@@ -86,6 +96,29 @@ def test_only_changed_symbols_are_published_and_a_half_done_batch_is_repeated(sp
     assert rows_of(published.select("symbol")) == [("A",)]
 
 
+def test_one_quote_reads_one_partition_per_table_and_replays_its_own_date(
+    spark, tmp_path, monkeypatch
+):
+    portfolios = frame(spark, "portfolios", [(number, 100, 1, None) for number in range(12)])
+    lots = frame(spark, "holdings", [(n, n, f"S{n}", 100.0, None) for n in range(12)])
+    job, read_near, opened = PortfolioRisk(portfolios, lots, str(tmp_path)), KeyedTable.read_near, []
+
+    def watched(table, rows):
+        near = read_near(table, rows)
+        opened.append(len({Path(file).parent.name for file in near.inputFiles()}))
+        return near
+
+    monkeypatch.setattr(KeyedTable, "read_near", watched)
+    deliver(tmp_path, "daily_quotes", 0, quotes_of({f"S{n}": [1.0] * 80 for n in range(12)}))
+    job.catch_up(stream_table(spark, str(tmp_path), "daily_quotes"))
+    deliver(tmp_path, "daily_quotes", 1, [quote("S3", DAYS[40], -6.0)])
+    job.catch_up(stream_table(spark, str(tmp_path), "daily_quotes"))
+
+    assert min(opened[:2]) > 3 and opened[2:] == [1, 1]
+    replayed = spark.read.parquet(job.days.versions.latest().path).drop("part")
+    assert rows_of(replayed) == [(3, DAYS[40], 100, -500)]
+
+
 def test_many_batches_in_one_run(spark, odd_dir, tmp_path):
     for number in range(5):
         deliver(tmp_path, "daily_quotes", number, odd_tables()["daily_quotes"][number::5])
@@ -114,3 +147,26 @@ def test_a_quote_sent_again_is_stored_once(spark, tmp_path):
     ]
     rejected = QuoteIngest(spark, str(output)).rejected.read()
     assert rows_of(rejected.groupBy("file_name").count()) == [("again.csv", 1), ("joined.csv", 10)]
+
+
+def test_files_that_spark_passes_over_are_ingested_too(spark, tmp_path):
+    folder = write_files(tmp_path / "in", {".DJI.csv": ["2024-01-02,,,,,,,.DJI,1"]})
+    ingested = ingest_quote_files(spark, folder, str(tmp_path / "output"))
+    assert rows_of(ingested) == [(date(2024, 1, 2), ".DJI", 1.0)]
+
+
+def test_replaced_and_unfinished_versions_are_not_ingested(spark, tmp_path):
+    prepared, job = str(tmp_path / "prepared"), QuoteIngest(spark, str(tmp_path / "output"))
+
+    def prepare(close):
+        lines = [f"{DAYS[0]},,,,100,,", f"{DAYS[1]},,,,{close},,"]
+        quote_jobs.prepare_quotes(spark, write_files(tmp_path / "in", {"A.csv": lines}), prepared)
+
+    prepare(110)
+    prepare(150)
+    with failing(quote_jobs, "write_quotes"), pytest.raises(Interrupted):
+        prepare(200)
+    job.follow(prepared)
+    assert rows_of(job.table.read()) == [(DAYS[1], "A", 50.0)] and job.rejected.read().isEmpty()
+    with pytest.raises(ValueError, match="output folder"):
+        job.follow(prepared, "1 minute")
