@@ -28,7 +28,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies, and one of repeated rows."""
+    """Of each group of near copies keep the one with the least id, and of repeated rows one."""
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
@@ -45,13 +45,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten words in a row of a benchmark item, or all of a shorter one."""
+    """Drop the documents with ten words in a row of a benchmark item, or all of a shorter one."""
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), benchmark)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their token ids, of sequences that each mix the sources as the corpus does."""
+    """The pieces, with their token ids, of sequences that each have the corpus's mixture."""
     return describe_pieces(pack_documents(docs, load_encoder(WORD_TOKENIZER)))
 
 

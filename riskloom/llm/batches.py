@@ -24,7 +24,7 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 def in_chunks(
     batches: Iterable[pa.RecordBatch], column: str = "text", chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Slice batches so that each holds at most ``chunk_bytes`` of ``column`` before its last row."""
+    """Slices that each hold at most ``chunk_bytes`` of ``column`` before their last row."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         chunk_of_row = offsets_of(sizes.clip(min=_LEAST_ROW_BYTES))[:-1] // chunk_bytes

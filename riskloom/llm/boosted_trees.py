@@ -40,7 +40,7 @@ class Boosting:
     penalty: float = 1.0
 
     def fit(self, rows: np.ndarray, labels: np.ndarray) -> Forest:
-        """Fit labels between 0 and 1. Without rows, the forest gives every row a chance of a half."""
+        """Fit labels between 0 and 1. Without rows, the forest always predicts a half."""
         n_inner = 2**self.depth - 1
         forest = Forest(
             base=float(np.log((labels.sum() + 1) / ((1 - labels).sum() + 1))),
@@ -62,7 +62,8 @@ class Boosting:
                 forest.features[tree, width - 1 : 2 * width - 1] = features
                 forest.thresholds[tree, width - 1 : 2 * width - 1] = edges[features, cuts]
                 places = 2 * places + (bins[features[places], everyone] > cuts[places])
-            pull, weight = (np.bincount(places, each, n_inner + 1) for each in (residuals, curvatures))
+            pull = np.bincount(places, residuals, n_inner + 1)
+            weight = np.bincount(places, curvatures, n_inner + 1)
             forest.leaves[tree] = self.learning_rate * pull / (weight + self.penalty)
             log_odds += forest.leaves[tree, places]
         return forest

@@ -24,10 +24,10 @@ def find_benchmark_overlap(
 ) -> DataFrame:
     """Mark the words of each document that lie in ``window`` consecutive words of an item.
 
-    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. An item
-    of fewer words is searched as a whole, and one without words is ignored. Every row is returned
-    with ``n_words``, ``n_hit``, ``hit_spans`` (half-open, in words) and ``item_ids`` (sorted
-    strings), which replace columns of those names.
+    Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. An
+    item of fewer words is searched as a whole, and one without words is ignored. Every row is
+    returned with ``n_words``, ``n_hit``, ``hit_spans`` (half-open, in words) and ``item_ids``
+    (sorted strings), which replace columns of those names.
 
     A null text has no words, and rows are judged alone, whatever their ids. Items that share an id
     are listed once; one without an id is searched but not listed. Either table may be empty.
@@ -80,7 +80,8 @@ class BenchmarkWindows:
             in_one_text = firsts + matcher.length <= words.offsets[rows + 1]
             all_firsts.append(firsts[in_one_text])
             all_lengths.append(np.full(in_one_text.sum(), matcher.length))
-            for row, pattern in set(zip(rows[in_one_text].tolist(), patterns[in_one_text].tolist())):
+            hits = zip(rows[in_one_text].tolist(), patterns[in_one_text].tolist())
+            for row, pattern in set(hits):
                 found[row].update(items[bounds[pattern] : bounds[pattern + 1]].tolist())
         spans, n_hit = words.cover(np.concatenate(all_firsts), np.concatenate(all_lengths))
         listed = [ids or [] for ids in item_ids.to_pylist()]
@@ -98,8 +99,8 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, pass_bytes: int)
     rows = docs.select(whole_row(), F.lit(None).cast(f"struct<{_OVERLAP}>").alias("fields"))
     for number in range(n_passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), n_passes) == number).toArrow()
-        windows = BenchmarkWindows(part["item_id"].to_pylist(), part["text"].combine_chunks(), window)
-        overlap = _overlap(rows, windows)
+        item_ids, texts = part["item_id"].to_pylist(), part["text"].combine_chunks()
+        overlap = _overlap(rows, BenchmarkWindows(item_ids, texts, window))
         rows = (checkpoint(rows) if number else rows).select("row", overlap.alias("fields"))
     return rows
 

@@ -47,8 +47,8 @@ class KeyRanges:
 def in_global_order(texts: DataFrame, *keys: str) -> DataFrame:
     """Sort over all tasks by integer ``keys``, nulls last, and number the tasks as ``part``.
 
-    ``text_key`` breaks ties, also between tasks, so a hot key is split. Any other uniform hash gives
-    borders that are as good, which lets the sample leave the texts unread.
+    ``text_key`` breaks ties, also between tasks, so a hot key is split. Any other uniform hash
+    gives borders that are as good, which lets the sample leave the texts unread.
     """
 
     def position(tie_breaker: Column) -> Column:
@@ -57,7 +57,8 @@ def in_global_order(texts: DataFrame, *keys: str) -> DataFrame:
     stand_in = F.xxhash64(F.monotonically_increasing_id())
     ranges = KeyRanges(texts.select(position(stand_in).alias("position")))
     dealt = texts.withColumn("part", ranges.number_of(position(F.col("text_key"))))
-    order = map(F.asc_nulls_last, [*keys, "text_key", *texts.drop(*keys, "text_key", "text").columns])
+    others = texts.drop(*keys, "text_key", "text").columns
+    order = map(F.asc_nulls_last, [*keys, "text_key", *others])
     return dealt.repartitionById(len(ranges), "part").sortWithinPartitions(*order)
 
 

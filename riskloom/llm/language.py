@@ -1,8 +1,8 @@
 """Language identification in two steps: the family first, then the language within it.
 
-Each step is a round of *contests*: one linear support vector machine for every two candidates. Those
-within a family see only its two languages, and so learn the few marks that tell relatives apart.
-Spark samples and featurises the training texts and fits each contest in a task of its own.
+Each step is a set of *contests*: one linear support vector machine for every two candidates.
+Those within a family see only its two languages, and so learn the few marks that tell relatives
+apart. Spark samples and featurises the training texts and fits each contest in a task of its own.
 """
 
 from collections import defaultdict
@@ -85,7 +85,8 @@ def train_language_model(
 
     Each side of a contest is a sample of at most ``texts_per_side`` distinct whole texts, chosen by
     their hash, so that neither repeated rows nor their order matter. Without any such row the model
-    knows no language. More than ``max_languages`` labels are refused, which bounds the model's size.
+    knows no language. More than ``max_languages`` labels are refused, which bounds the model's
+    size.
     """
     spark = docs.sparkSession
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string"))
@@ -129,8 +130,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Every row with ``lang_pred`` and a ``score`` from 0 to 1, judged from its whole text alone.
 
     The two replace columns of those names. The score is the winning family's chance in its closest
-    contest times that of the winning language. Ties go to the label that sorts first. A text that is
-    null or has no letter is ``und`` with score 0, as is any text if the model knows no language.
+    contest times that of the winning language. Ties go to the label that sorts first. A text that
+    is null or has no letter is ``und`` with score 0, as is any text if the model knows no language.
     """
     return with_fields(docs, _prediction(docs, model))
 

@@ -31,12 +31,12 @@ def pack_documents(
 ) -> DataFrame:
     """Cut all documents into pieces that fill sequences of ``window`` tokens, but for the last.
 
-    Each ``source`` is a queue of its documents in ``doc_id`` order, and deficit round-robin gives it
-    its share of every sequence. By default that is its share of all tokens, so that the queues run
-    out together; the ``max_queues`` sources with the most documents have a queue each and the others
-    share one. With ``weights``, the named sources have a queue each, and the others share one whose
-    weight is under ``None``. Once a queue is drained the rest split its share, and those of weight
-    zero come last. No token is dropped or repeated.
+    Each ``source`` is a queue of its documents in ``doc_id`` order, and deficit round-robin gives
+    it its share of every sequence. By default that is its share of all tokens, so that the queues
+    run out together; the ``max_queues`` sources with the most documents have a queue each and the
+    others share one. With ``weights``, the named sources have a queue each, and the others share
+    one whose weight is under ``None``. Once a queue is drained the rest split its share, and those
+    of weight zero come last. No token is dropped or repeated.
 
     A row is a piece: ``doc_id``, ``source``, ``doc_tokens``, its ``start`` in the document,
     ``length``, ``sequence_id``, its ``offset`` there, and ``ids`` as the bytes of little-endian

@@ -26,9 +26,9 @@ def train_quality_model(
     """Learn the 0 or 1 that column ``label`` of ``labels`` gives to some ``doc_id``.
 
     At most ``max_rows`` labelled ids are drawn, by their hash. Only those are broadcast, and only
-    the statistics of their texts are fetched for the fit. Null ids and labels other than 0 and 1 are
-    ignored, several labels of an id are averaged, and one of several texts with an id stands for it.
-    With nothing to learn from, the model scores every text 0.5.
+    the statistics of their texts are fetched for the fit. Null ids and labels other than 0 and 1
+    are ignored, several labels of an id are averaged, and one of several texts with an id stands
+    for it. With nothing to learn from, the model scores every text 0.5.
     """
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
@@ -48,7 +48,8 @@ def train_quality_model(
     drawn = drawn.where(draw <= share).orderBy(draw, "doc_id").limit(max_rows)
 
     texts = keyed_texts(docs).join(F.broadcast(drawn), "doc_id")
-    measured = map_task(texts, measure, "doc_id long, text_key long, label double, statistics binary")
+    schema = "doc_id long, text_key long, label double, statistics binary"
+    measured = map_task(texts, measure, schema)
     one_text = F.min_by("statistics", "text_key").alias("statistics")
     sample = measured.groupBy("doc_id", "label").agg(one_text).toArrow().sort_by("doc_id")
     values, _ = from_binary(sample["statistics"].combine_chunks(), np.float32)

@@ -84,18 +84,19 @@ def plan_cascade(
 ) -> list[RuleProfile]:
     """Order the rules by trying each on about ``sample_rows`` documents.
 
-    A rule's cost is read from the executor's clock just before and after it, so neither reading
-    the sample nor starting a job counts towards it. Times vary, and so may the order of close rules.
+    A rule's cost is read from the executor's clock just before and after it, so neither reading the
+    sample nor starting a job counts towards it. Times vary, and so may the order of close rules.
     """
     if not rules:
         return []
     sample = docs.select("text").sample(min(sample_rows / max(docs.count(), 1), 1.0), seed=0)
     passed = _measured(sample).where(~_fails_base(F.col("measures")))
     trials = passed.select(*(_timed(rule) for rule in rules.values())).collect()
+    # The slowest hundredth is left out, since it holds the pauses of the garbage collector.
+    n_undisturbed = len(trials) - len(trials) // 100
     costs, rejected = {}, {}
     for column, name in enumerate(rules):
-        # The slowest hundredth is left out, since it holds the pauses of the garbage collector.
-        times = sorted(row[column].nanoseconds for row in trials)[: len(trials) - len(trials) // 100]
+        times = sorted(row[column].nanoseconds for row in trials)[:n_undisturbed]
         costs[name] = max(sum(times) / max(len(times), 1), 1.0)
         rejected[name] = {number for number, row in enumerate(trials) if row[column].rejects}
     return order_rules(costs, rejected, len(trials))
@@ -119,8 +120,8 @@ def text_measures(text: Column) -> Column:
     """A struct of counts over a text that is not null, with words split at ASCII white space.
 
     ``word_chars`` are the code points in words and ``n_symbols`` the characters of ``#*$%&|<>``.
-    ``n_lines`` have a word, and ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words`` lie
-    in a window of eight words that the text has more than once.
+    ``n_lines`` have a word, and ``n_dup_lines`` of them equal an earlier one. ``n_repeat_words``
+    lie in a window of eight words that the text has more than once.
     """
     words = F.array_remove(F.split(text, f"[{_SPACE}]"), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
@@ -170,7 +171,7 @@ def _n_repeat_words(words: Column) -> Column:
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """Each ``row`` with its ``measures``. A generator keeps Spark from copying them into filters."""
+    """Each ``row`` with its ``measures``. As a generator's output, no filter repeats them."""
     measures = F.explode(F.array(text_measures(_text())))
     return docs.select(whole_row()).select("row", measures.alias("measures"))
 

@@ -39,7 +39,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the fifth that is ``held_out``."""
     docs, held_out = _documents(spark, data_dir), fold_of(F.col("doc_id"), 5) == 0
-    found = identify_languages(docs, train_language_model(docs.where(~held_out)))
+    model = train_language_model(docs.where(~held_out))
+    found = identify_languages(docs.select("doc_id", "text"), model)
     return found.select("doc_id", _flag(held_out, "held_out"), "lang_pred", "score")
 
 
@@ -65,7 +66,9 @@ def token_files(
     return read_token_files(spark, output).select("doc_id", "start", "n_tokens", _ids_checksum())
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences that mix the sources evenly."""
     encoder = load_encoder(WORD_TOKENIZER, tokenizer_dir)
     return describe_pieces(pack_documents(_documents(spark, data_dir), encoder)).drop("ids")

@@ -36,8 +36,9 @@ def remove_repeated_passages(
 
     Words are split at ASCII white space and compared unchanged, always against the input. Every row
     is returned with its ``text`` cut and with ``n_words`` (before), ``n_removed`` and
-    ``removed_spans`` (half-open, in words), which replace columns of those names. What is left keeps
-    its own white space. A text that loses all its words becomes empty, and a null text stays null.
+    ``removed_spans`` (half-open, in words), which replace columns of those names. What is left
+    keeps its own white space. A text that loses all its words becomes empty, and a null text stays
+    null.
 
     Rows with the same id, such as repeated rows, take nothing from each other. A row without an id
     neither loses words nor takes any. No rows give no rows.
@@ -78,7 +79,8 @@ def _passages(docs: DataFrame, window: int) -> DataFrame:
             anchors, rows = _sliding_minimum(runs, reach)[windows], owners_of(offsets)
             bounds = _split_long_runs(run_offsets(anchors, rows), reach)
             heads, lengths = bounds[:-1], np.diff(bounds) + window - 1
-            yield _passage_columns(chunk, words, rows[heads], windows[heads], lengths, anchors[heads])
+            rows, firsts, anchors = rows[heads], windows[heads], anchors[heads]
+            yield _passage_columns(chunk, words, rows, firsts, lengths, anchors)
 
     return map_task(keyed_texts(docs).where("doc_id IS NOT NULL"), anchor, _PASSAGES)
 

@@ -1,9 +1,9 @@
 """Deficit round-robin over queues of tokens (Shreedhar and Varghese, 1995), in closed form.
 
-In each round a queue earns its quantum, sends as many whole tokens as it has earned, and carries the
-rest as its deficit. What it has sent after any number of rounds is thus the whole part of all it has
-earned. A task can work that out for any round without hearing from the tasks before it, and so
-arrives at exactly the deficits that one sequential pass would have carried there.
+In each round a queue earns its quantum, sends as many whole tokens as it has earned, and carries
+the rest as its deficit. What it has sent after any number of rounds is thus the whole part of all
+it has earned. A task can work that out for any round without hearing from the tasks before it, and
+so arrives at exactly the deficits that one sequential pass would have carried there.
 """
 
 from collections.abc import Sequence

@@ -1,11 +1,11 @@
 """Simple-8b coding of unsigned ids (Anh and Moffat, 2010), with escapes and independent blocks.
 
 The top four bits of a 64-bit word select how many ids share the other sixty. One id per word may be
-too wide for its slot: the slot is then all ones, and the id is the next of the *escapes*. That keeps
-a rare large id from widening the slots of its neighbours.
+too wide for its slot: the slot is then all ones, and the id is the next of the *escapes*. That
+keeps a rare large id from widening the slots of its neighbours.
 
-No word spans two blocks, and a table gives each block's first id, word and escape. Any run of blocks
-can therefore be decoded alone, with array operations only.
+No word spans two blocks, and a table gives each block's first id, word and escape. Any run of
+blocks can therefore be decoded alone, with array operations only.
 """
 
 from typing import NamedTuple
@@ -22,7 +22,7 @@ _SELECTOR_SHIFT = 60
 
 
 class Blocks(NamedTuple):
-    """``offsets`` has a row for each block and one for the end: the ids, words and escapes before."""
+    """``offsets`` counts the ids, words and escapes before each block and before the end."""
 
     words: np.ndarray
     escapes: np.ndarray
@@ -40,7 +40,8 @@ def encode(ids: np.ndarray, block_ids: int = BLOCK_IDS) -> Blocks:
     slots = np.minimum(ids, masks, out=masks)
     slots <<= shifts
     # Slots do not overlap, so the difference of running sums puts each word's together.
-    words = np.diff(np.cumsum(slots, out=slots)[np.append(firsts, len(ids))[1:] - 1], prepend=np.uint64(0))
+    lasts = np.append(firsts, len(ids))[1:] - 1
+    words = np.diff(np.cumsum(slots, out=slots)[lasts], prepend=np.uint64(0))
     words |= selectors.astype(np.uint64) << _SELECTOR_SHIFT
     before = [np.searchsorted(positions, block_bounds) for positions in (firsts, escaped)]
     return Blocks(words, ids[escaped], np.column_stack([block_bounds, *before]))

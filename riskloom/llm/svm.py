@@ -11,8 +11,8 @@ _MOST_NEWTON_STEPS = 200
 def fit_svm(features: np.ndarray, is_positive: np.ndarray, penalty: float) -> np.ndarray:
     """The weights of a hyperplane through the origin, with both sides counting alike.
 
-    Minimises ``penalty / 2 * |w|^2`` plus half the mean squared shortfall of each side's margins, by
-    Newton's method on the rows that fall short (Keerthi and DeCoste, 2005).
+    Minimises ``penalty / 2 * |w|^2`` plus half the mean squared shortfall of each side's margins,
+    by Newton's method on the rows that fall short (Keerthi and DeCoste, 2005).
     """
     signs = np.where(is_positive, 1, -1).astype(features.dtype)
     costs = (1 / np.bincount(is_positive)[is_positive.astype(np.intp)]).astype(features.dtype)

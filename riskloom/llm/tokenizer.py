@@ -1,4 +1,4 @@
-"""Token ids from a file of the ``tokenizers`` library, with each distinct word encoded only once."""
+"""Token ids from a file of the ``tokenizers`` library, with each distinct word encoded once."""
 
 import os
 from functools import cached_property
@@ -57,7 +57,7 @@ class TextEncoder:
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
-        """The bytes of the ids of each of these distinct pieces, which are all cached afterwards."""
+        """The ids, as bytes, of each of these distinct pieces. All are cached afterwards."""
         if self._cache.get_total_buffer_size() > _CACHE_BYTES:
             self._cache = _CACHE_SCHEMA.empty_table()
         places = pc.index_in(self._cache["piece"], pieces)
@@ -72,7 +72,7 @@ class TextEncoder:
             all_ids.append(ids.astype(self.dtype))
             all_ends.append(all_ends[-1][-1] + ends)
         fresh = to_binary(np.concatenate(all_ids), np.concatenate(all_ends))
-        self._cache = pa.concat_tables([self._cache, pa.table([added, fresh], schema=_CACHE_SCHEMA)])
+        self._cache = pa.concat_tables([self._cache, pa.table({"piece": added, "ids": fresh})])
 
         order = np.empty(len(pieces), np.int64)
         order[np.append(known, unknown)] = np.arange(len(pieces))

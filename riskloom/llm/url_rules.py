@@ -1,9 +1,9 @@
 """Allowing and blocking URLs by rules on host and path, as a sort-merge range join.
 
-A host is keyed by its labels in reverse, so that ``net.example.`` is a prefix of the keys of all its
-subdomains. The keys with a given prefix form an interval, and any two such intervals are nested or
-apart. One sweep over URLs and interval ends in sorted order therefore finds each URL's rules: they
-are the stack of intervals that are open when the sweep reaches it.
+A host is keyed by its labels in reverse, so that ``net.example.`` is a prefix of the keys of all
+its subdomains. The keys with a given prefix form an interval, and any two such intervals are nested
+or apart. One sweep over URLs and interval ends in sorted order therefore finds each URL's rules:
+they are the stack of intervals that are open when the sweep reaches it.
 
 A first sweep finds the hosts with rules above a URL, and a second their paths. Rules are a table of
 any size and are never collected. Everything runs in Spark SQL.
@@ -41,10 +41,10 @@ def judge_urls(
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case, and the
     path follows it up to ``?`` or ``#``. Both are empty for a null URL or one without ``://``.
 
-    ``rules`` have ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if the
-    URL's path starts with its own. The longest rule wins, then the one with the longer host, and of
-    equal rules the one that blocks. Without a rule, the verdict is ``default``. A null path fits
-    every path; a rule with a null host, a NUL character or an unknown verdict is ignored.
+    ``rules`` have ``host``, ``path`` and ``verdict``. A rule fits its host and all subdomains if
+    the URL's path starts with its own. The longest rule wins, then the one with the longer host,
+    and of equal rules the one that blocks. Without a rule, the verdict is ``default``. A null path
+    fits every path; a rule with a null host, a NUL character or an unknown verdict is ignored.
 
     Null keys and repeated rows are judged like any other, other columns are ignored, and either
     table may be empty.
@@ -64,15 +64,15 @@ def judge_urls(
     ruled_hosts = rules.select(host_key.alias("key"), host_key.alias("entry")).distinct()
     under_hosts = _sweep(urls.select("row_id", "path", host_key.alias("key")), ruled_hosts)
     probes = under_hosts.select("row_id", "path", F.explode("stack").alias("ruled_host"))
-    probes = checkpoint(probes.select("row_id", F.concat_ws("/", "ruled_host", "path").alias("key")))
+    probes = probes.select("row_id", F.concat_ws("/", "ruled_host", "path").alias("key"))
 
     name = F.concat("host", "path")
     entry = record(
         length=F.length(name), host_length=F.length("host"), rule=name, verdict=F.col("verdict")
     )
-    ruled_paths = rules.select(F.concat_ws("/", host_key, "path").alias("key"), entry.alias("entry"))
+    ruled_paths = rules.select(F.concat_ws("/", host_key, "path"), entry).toDF("key", "entry")
     winner = F.max(F.array_max("stack")).alias("winner")
-    winners = _sweep(probes, ruled_paths).groupBy("row_id").agg(winner)
+    winners = _sweep(checkpoint(probes), ruled_paths).groupBy("row_id").agg(winner)
     return urls.join(winners, "row_id", "left").select(
         F.col("page").alias(key),
         "host",
@@ -93,15 +93,16 @@ def _canonical(rules: DataFrame) -> DataFrame:
 
 
 def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
-    """Give each point the ``stack`` of the ``entry`` of every prefix of its ``key``, shortest first.
+    """The points whose ``key`` has any of the prefixes, with the ``stack`` of their ``entry``.
 
-    The key space is cut into ranges of equal load, one per task. An interval is copied to each range
-    that it reaches into, so every task can start with an empty stack. A point's position ends in a
-    hash of its ``row_id``, which lets the ranges part the points of a hot key.
+    The key space is cut into ranges of equal load, one per task. An interval is copied to each
+    range that it reaches into, so every task can start with an empty stack. A point's position ends
+    in a hash of its ``row_id``, which lets the ranges part the points of a hot key.
     """
     key = F.col("key").cast("binary")
     # No UTF-8 text has the byte FF, so it sorts after whatever may follow a prefix.
-    intervals = prefixes.select(key.alias("low"), F.concat(key, F.lit(b"\xff")).alias("high"), "entry")
+    beyond = F.concat(key, F.lit(b"\xff"))
+    intervals = prefixes.select(key.alias("low"), beyond.alias("high"), "entry")
     points = points.select(
         F.concat(key, F.lit(b"\0"), F.unhex(F.hex(F.xxhash64("row_id")))).alias("position"),
         F.struct(*points.drop("key").columns).alias("point"),
@@ -112,10 +113,12 @@ def _sweep(points: DataFrame, prefixes: DataFrame) -> DataFrame:
     ends = F.array(
         record(position=F.col("low"), step=F.lit(1)), record(position=F.col("high"), step=F.lit(-1))
     )
-    events = intervals.withColumn("range", F.explode(reached)).select("range", "entry", F.inline(ends))
+    copies = intervals.withColumn("range", F.explode(reached))
+    events = copies.select("range", "entry", F.inline(ends))
     stops = points.withColumns({"range": ranges.number_of(F.col("position")), "step": F.lit(0)})
 
-    so_far = Window.partitionBy("range").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.partitionBy("range").orderBy("position")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     depth = F.sum("step").over(so_far).cast("int").alias("depth")
     deepest = events.select(depth).agg(F.max("depth")).first()[0] or 1
     pushed_at = F.when(F.col("step") == 1, F.col("depth"))

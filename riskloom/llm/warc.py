@@ -1,8 +1,8 @@
 """Web archives as seekable Zstandard bundles, with an index from record id to place.
 
-An archive is a folder. ``bundles/`` holds the ``.warc.zst`` files, and ``index/`` is a Parquet table
-with each record's bundle, frame, and offset and length within that frame. Reading a record costs
-one frame, however large its bundle is.
+An archive is a folder. ``bundles/`` holds the ``.warc.zst`` files, and ``index/`` is a Parquet
+table with each record's bundle, frame, and offset and length within that frame. Reading a record
+costs one frame, however large its bundle is.
 """
 
 import hashlib
@@ -36,7 +36,7 @@ def write_archive(
     bundle_bytes: int = 1 << 30,
     level: int = 3,
 ) -> DataFrame:
-    """Write a record per row of ``page_id``, ``url`` and ``html`` to a new folder; return its index.
+    """Archive each row of ``page_id``, ``url`` and ``html`` in a new folder; return its index.
 
     The payload is the HTML in UTF-8, or empty if that is null. Of equal payloads of at least
     ``min_revisit_bytes``, the one with the least ``page_id`` is a response and the others are
@@ -57,8 +57,14 @@ def write_archive(
                 writer = SeekableWriter(stream, frame_bytes, level)
                 for capture, record in chain([first], records):
                     frame, offset = writer.append(record)
-                    place = {"bundle": name, "frame": frame, "offset": offset, "length": len(record)}
-                    yield {"record_id": capture.record_id, "page_id": capture.page_id, **place}
+                    yield {
+                        "record_id": capture.record_id,
+                        "page_id": capture.page_id,
+                        "bundle": name,
+                        "frame": frame,
+                        "offset": offset,
+                        "length": len(record),
+                    }
                     if stream.tell() >= bundle_bytes:
                         break
                 writer.finish()
@@ -79,8 +85,8 @@ def write_archive(
 def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
     """The records of an archive, parsed from its bundles and checked against their digests.
 
-    With ``wanted``, a table of ``record_id`` or of ``page_id``, only the frames of those records are
-    read. A revisit has no ``payload``, but the size and digest of the one that it refers to.
+    With ``wanted``, a table of ``record_id`` or of ``page_id``, only the frames of those records
+    are read. A revisit has no ``payload``, but the size and digest of the one that it refers to.
     """
     files = SharedFolder(spark, f"{folder}/bundles")
 

@@ -7,7 +7,9 @@ import uuid
 from typing import NamedTuple
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _BLANK_LINE = b"\r\n\r\n"
 _NO_URL = "about:invalid"
 _UNSAFE_IN_HEADER = re.compile(r"[\x00-\x20\x7f]")
@@ -37,7 +39,7 @@ class Capture(NamedTuple):
 
 
 def format_record(capture: Capture, date: str, payload: bytes, original: Capture | None) -> bytes:
-    """A response, or a revisit of ``original`` that has the HTTP head but leaves the payload out."""
+    """A response, or a revisit of ``original`` with the HTTP head but no payload."""
     block = _HTTP_HEAD.format(len(payload)).encode() + (b"" if original else payload)
     fields = {
         "WARC-Type": "revisit" if original else "response",

@@ -49,7 +49,7 @@ class Words:
         return [self.data[start:end] for start, end in bounds]
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first words of all runs of ``length`` words within a text, and each text's offsets."""
+        """The first words of all runs of ``length`` words within a text, and the texts' offsets."""
         n_windows = (self.counts - length + 1).clip(min=0)
         return ranges(self.offsets[:-1], n_windows), offsets_of(n_windows)
 
@@ -81,7 +81,7 @@ class Words:
         return mix(shifted * np.uint64(pow(multiplier, -n_words, 1 << 64)))
 
     def cover(self, firsts: np.ndarray, lengths: np.ndarray) -> tuple[pa.Array, np.ndarray]:
-        """For each text, the merged spans of its words that the runs cover, and how many those are."""
+        """For each text, the merged spans of words that the runs cover, and their total."""
         # One unused number after each text keeps the spans of neighbouring texts apart.
         bases = self.offsets + np.arange(len(self.offsets))
         firsts = firsts + np.searchsorted(self.offsets, firsts, "right") - 1

@@ -45,7 +45,8 @@ class WuManber:
         keys = self._bucket_keys(windows)
         firsts = np.searchsorted(self._keys, keys)
         sizes = np.searchsorted(self._keys, keys, "right") - firsts
-        stops, patterns = np.repeat(np.arange(len(keys)), sizes), self._by_key[ranges(firsts, sizes)]
+        stops = np.repeat(np.arange(len(keys)), sizes)
+        patterns = self._by_key[ranges(firsts, sizes)]
         is_equal = (windows[stops] == self._patterns[patterns]).all(axis=1)
         return starts[stops[is_equal]], patterns[is_equal]
 

@@ -46,7 +46,8 @@ def test_each_coordinate_is_the_minimum_under_a_circular_shift():
     minhash = CirculantMinHash(bands=4, rows_per_band=3, universe_bits=10)
     shingles, offsets = shingle_sets(pa.array([prose(1, 600), "short"]), 5)
     scatter, shifted = minhash.permutations()
-    for signature, own in zip(minhash.signatures(shingles, offsets), np.split(shingles, offsets[1:])):
+    signatures = minhash.signatures(shingles, offsets)
+    for signature, own in zip(signatures, np.split(shingles, offsets[1:])):
         positions = scatter[own >> 54]
         assert signature.tolist() == [np.roll(shifted, k)[positions].min() for k in range(1, 13)]
 
@@ -77,7 +78,9 @@ def test_links_that_no_hub_shows_are_found_exactly(spark):
     """With a universe of two positions all documents share one bucket, and so one hub."""
     generator, common = random.Random(2), prose("common", 60)
     originals = [f"{common} {prose(number, generator.randint(5, 60))}" for number in range(30)]
-    copies = [edited(text, *generator.sample(range(65), n)) for text in originals for n in (1, 2, 3)]
+    copies = [
+        edited(text, *generator.sample(range(65), n)) for text in originals for n in (1, 2, 3)
+    ]
     texts = list(enumerate(generator.sample(originals + copies, 110)))
     one_bucket = CirculantMinHash(bands=1, rows_per_band=1, universe_bits=1)
     classes = near_duplicate_classes(documents(spark, texts), minhash=one_bucket)
@@ -102,7 +105,7 @@ def test_comparisons_grow_with_a_hot_group_and_not_with_its_square(spark, monkey
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose("kept", 80)
-    texts = [(5, text), (2, edited(text, 0)), (2, edited(text, 0)), (None, text), (7, None), (8, None)]
+    texts = [(5, text), *[(2, edited(text, 0))] * 2, (None, text), (7, None), (8, None)]
     docs = with_clashing_columns(documents(spark, texts))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

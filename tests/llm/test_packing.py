@@ -65,7 +65,7 @@ def test_any_stretch_of_a_queue_is_placed_as_a_sequential_pass_would(seed):
     assert placed == dict(enumerate(sequential_stream(totals, weights, window)))
 
 
-def test_every_id_of_odd_rows_lies_in_one_piece_however_the_work_is_split(spark, encoder, configure):
+def test_every_id_lies_in_one_piece_however_the_work_is_split(spark, encoder, configure):
     texts = [(*row, None, ["a", None, "b", "c"][n % 4]) for n, row in enumerate(odd_texts())]
     docs = with_clashing_columns(documents(spark, texts))
     pieces = pack_documents(docs, encoder, window=512, max_queues=2).collect()
@@ -76,7 +76,8 @@ def test_every_id_of_odd_rows_lies_in_one_piece_however_the_work_is_split(spark,
         unfinished[piece.source] += ids_of(piece)
         if len(unfinished[piece.source]) == piece.doc_tokens:
             rebuilt.append((piece.doc_id, unfinished.pop(piece.source)))
-    assert rows_of(rebuilt) == rows_of((row[0], library_ids(WORD_TOKENIZER, row[1])) for row in texts)
+    expected = [(doc_id, library_ids(WORD_TOKENIZER, text)) for doc_id, text in odd_texts()]
+    assert rows_of(rebuilt) == rows_of(expected)
     assert {counts.total() for counts in tokens_by_sequence(pieces)[:-1]} == {512}
 
     configure(

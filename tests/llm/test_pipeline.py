@@ -35,7 +35,8 @@ def test_planted_faults_are_removed_and_nothing_else(spark, tmp_path):
     packed = {}
     for piece in sorted(corpus_pipeline.run(spark, data_dir).collect()):
         packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4"))
-    assert packed == {n: library_ids(WORD_TOKENIZER, text) for n, text in (clean | {54: own}).items()}
+    left = clean | {54: own}
+    assert packed == {doc_id: library_ids(WORD_TOKENIZER, text) for doc_id, text in left.items()}
     assert not list(Path(shared_folder(spark)).glob("pipeline-*"))
 
 

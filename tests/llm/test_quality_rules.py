@@ -24,7 +24,8 @@ JUNK = {
 
 
 def brute_force(text):
-    words, lines = split_words(text), [line for line in (text or "").split("\n") if split_words(line)]
+    words = split_words(text)
+    lines = [line for line in (text or "").split("\n") if split_words(line)]
     windows = [tuple(words[first : first + 8]) for first in range(len(words) - 7)]
     counts = Counter(windows)
     repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(8)}

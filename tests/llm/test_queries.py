@@ -55,7 +55,8 @@ def fold(doc_id, n_folds):
 @pytest.mark.parametrize("query", WITH_SQL)
 def test_query_matches_its_sql(result_of, folders, query, corpus):
     actual, expected = result_of(query, corpus), run_sql(folders[corpus], queries.sql_for(query))
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, expected)
 
 

@@ -19,7 +19,8 @@ def brute_force(texts, window):
         return [tuple(words[first : first + window]) for first in range(len(words) - window + 1)]
 
     first_ids = {}
-    for doc_id, text in sorted((row for row in texts if row[0] is not None), key=lambda row: -row[0]):
+    with_id = [(doc_id, text or "") for doc_id, text in texts if doc_id is not None]
+    for doc_id, text in sorted(with_id, reverse=True):
         first_ids |= dict.fromkeys(windows(text), doc_id)
     for doc_id, text in texts:
         removed = {
@@ -48,8 +49,8 @@ def test_the_wavelet_tree_counts_right_in_about_the_entropy():
     tree = WaveletTree(sequence)
     symbols, positions = generator.choice(sequence, 300), generator.integers(0, 20_001, (2, 300))
     positions[:, 0] = 0, len(sequence)
-    expected = [[(sequence[:end] == s).sum() for s, end in zip(symbols, ends)] for ends in positions]
-    assert tree.rank(symbols, positions).tolist() == expected
+    for ranks, ends in zip(tree.rank(symbols, positions).tolist(), positions):
+        assert ranks == [(sequence[:end] == symbol).sum() for symbol, end in zip(symbols, ends)]
 
     shares = np.bincount(sequence) / len(sequence)
     assert tree.n_bits / len(sequence) < 2 - shares @ np.log2(shares) < np.log2(len(shares))

@@ -14,7 +14,7 @@ from riskloom.llm.token_files import TokenFile, TokenFileWriter, read_token_file
 from tests.compare import rows_of
 from tests.llm.corpus import documents, library_ids, odd_texts, prose, with_clashing_columns
 
-EDGE_VALUES = sorted({min(max(2**bits + off, 0), 2**32 - 1) for bits in range(33) for off in (-2, -1, 0)})
+EDGE_VALUES = sorted({(2**bits - less) % 2**32 for bits in range(33) for less in range(3)})
 RUNS = st.lists(st.tuples(st.sampled_from(EDGE_VALUES), st.sampled_from([1, 1, 2, 7, 61, 300])))
 
 
@@ -73,6 +73,7 @@ def test_documents_come_back_in_order_from_several_files(spark, tmp_path, config
     rows = sorted(read_token_files(spark, folder).collect(), key=lambda row: row.start)
     read = [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in rows]
     assert rows_of(read) == rows_of((key, library_ids(BYTE_TOKENIZER, text)) for key, text in texts)
-    assert [row.doc_id for row in rows] == [*sorted(k for k, _ in texts if k is not None), None, None]
+    ascending = sorted(doc_id for doc_id, _ in texts if doc_id is not None)
+    assert [row.doc_id for row in rows] == [*ascending, None, None]
     assert [row.n_tokens for row in rows] == [len(ids) for _, ids in read]
     assert [row.start for row in rows] == [0, *np.cumsum([row.n_tokens for row in rows[:-1]])]

@@ -56,8 +56,8 @@ def test_odd_rules_and_urls(spark):
         ("other", "/", None),
         ("other", "/", "maybe"),
     ]
-    urls = ["x://test", "x://a.test/", "x://b.test/ab", "x://b.test:80/", "x://other/", "test", None]
-    pages = with_clashing_columns(frame_of(spark, "pages", list(enumerate(urls))))
+    urls = ["x://test", "x://a.test/", "x://b.test/ab", "x://b.test:80/", "x://other/", "test"]
+    pages = with_clashing_columns(frame_of(spark, "pages", list(enumerate([*urls, None]))))
     assert rows_of(judge_urls(pages, frame(spark, RULE_COLUMNS, rules))) == [
         (0, "test", "", "test", "block"),
         (1, "a.test", "/", "a.test/", "block"),

@@ -17,8 +17,9 @@ from tests.compare import rows_of
 from tests.llm.corpus import frame_of, prose, with_clashing_columns
 from tests.market import frame
 
+RECORD_HEAD = re.compile(rb"WARC/1\.1\r\n(?:[\w-]+: .*\r\n)*?Content-Length: (\d+)\r\n\r\n")
 PAGES = [
-    *((number, f"https://site.test/{number}", prose(number % 70, 60, "de")) for number in range(90)),
+    *((n, f"https://site.test/{n}", prose(n % 70, 60, "de")) for n in range(90)),
     (100, "https://site.test/a b\r\nWARC-Type: forged", "\r\n\r\nWARC/1.1\r\n\r\n"),
     (101, None, None),
     (102, "https://site.test/é", ""),
@@ -57,7 +58,7 @@ def test_a_bundle_is_an_ordinary_compressed_warc_file(archive):
         with bundle.open("rb") as file:
             rest = zstandard.ZstdDecompressor().stream_reader(file, read_across_frames=True).read()
         while rest:
-            head = re.match(rb"WARC/1\.1\r\n(?:[\w-]+: .*\r\n)*?Content-Length: (\d+)\r\n\r\n", rest)
+            head = RECORD_HEAD.match(rest)
             end = head.end() + int(head[1])
             assert rest[end : end + 4] == b"\r\n\r\n"
             rest, n_records = rest[end + 4 :], n_records + 1
@@ -65,14 +66,16 @@ def test_a_bundle_is_an_ordinary_compressed_warc_file(archive):
 
 
 def test_records_are_fetched_by_their_id(spark, archive):
-    (by_page,) = read_archive(spark, archive, frame(spark, "page_id long", [(42,), (42,)])).collect()
+    wanted = frame(spark, "page_id long", [(42,), (42,)])
+    (by_page,) = read_archive(spark, archive, wanted).collect()
     wanted = frame(spark, "record_id string", [(by_page.record_id,), ("unknown",)])
     assert read_archive(spark, archive, wanted).collect() == [by_page]
     assert by_page.payload.decode() == PAGES[42][2]
 
 
 def test_repeated_rows_null_ids_and_small_payloads(spark, tmp_path):
-    pages = [(None, "u", "large"), *[(7, "u", "large")] * 2, *[(8, "u", "tiny")] * 2, (9, "u", "tiny")]
+    pages = [(page_id, "u", "large") for page_id in (None, 7, 7)]
+    pages += [(page_id, "u", "tiny") for page_id in (8, 8, 9)]
     write_archive(frame_of(spark, "pages", pages), str(tmp_path), min_revisit_bytes=5)
     records = read_archive(spark, str(tmp_path)).collect()
     assert len({record.record_id for record in records}) == len(pages)
