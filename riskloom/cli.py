@@ -17,7 +17,7 @@ from riskloom.sources.tables import read_portfolios, read_table, read_tables, si
 from riskloom.sources.versions import Versions
 from riskloom.streaming.quotes import QuoteIngest
 
-_QUERY_OPTIONS = ("output", "trials", "seed", "ticker", "n_scenarios")
+_QUERY_OPTIONS = ("output", "trials", "seed", "ticker", "n_scenarios", "months")
 _REPORT_LINES_SHOWN = 20
 
 
@@ -186,4 +186,5 @@ def _parser() -> ArgumentParser:
     query.add_argument("--seed", type=int)
     query.add_argument("--ticker")
     query.add_argument("--n-scenarios", type=int)
+    query.add_argument("--months", nargs="+", type=date.fromisoformat, help="a date in each")
     return parser

@@ -34,8 +34,8 @@ def backfill_outcomes(
     """Compute the periods that ``output`` lacks, and those in ``redo``. Returns all its outcomes.
 
     Each pass replaces the rows of its own periods. With them it stores one row without a portfolio
-    per period, which marks the period as finished for its dates even if it has no outcomes. A period
-    whose dates have changed since is computed again.
+    per period, which marks the period as finished for its dates even if it has no outcomes. A
+    period whose dates have changed since is computed again.
     """
     table = KeyedTable(portfolios.sparkSession, f"{output}/outcomes", _OUTCOMES, ["period_id"])
     period_id, is_mark = F.col("period_id"), F.col("portfolio_id").isNull()

@@ -38,8 +38,8 @@ def prepare_quotes(
     """Turn a folder of raw price files into quote files with symbol and daily percent change.
 
     Only prices from ``start`` to ``end`` are used, as if no others had been downloaded. Writes the
-    unusable lines, ``rejected_prices``, and then ``quotes`` as a version of ``output`` that replaces
-    all earlier ones. Returns the quotes as the files hold them.
+    unusable lines, ``rejected_prices``, and then ``quotes`` as a version of ``output`` that
+    replaces all earlier ones. Returns the quotes as the files hold them.
     """
     lines = without_accepted_text(scan_prices(spark, price_folder))
     parsed = checkpoint(lines.drop("file_size", "modified_at"))

@@ -1,8 +1,9 @@
 """The main job: from quote or price files to a text report on every portfolio.
 
-A run writes a new version of its output folder. There ``positions`` has each ticker's three cases and
-new weight, ``status`` a row per portfolio with its outcomes or the reason why it has none, and
-``report`` the text. The report is written last, so a run that stops leaves none that looks finished.
+A run writes a new version of its output folder. There ``statements`` has each ticker's three cases
+and new weight, ``status`` a row per portfolio with its outcomes or the reason why it has none, and
+``report`` the text. The report is written last, so a run that stops leaves none that looks
+finished.
 """
 
 import hashlib
@@ -11,10 +12,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.quantiles import CASES
 from riskloom.jobs.quotes import prepare_quotes
 from riskloom.operators.allocation import equal_allocation
-from riskloom.operators.outcomes import assess_book, portfolio_status, rebalanced_book, report_lines
+from riskloom.operators.outcomes import (
+    assess_book,
+    portfolio_status,
+    rebalanced_book,
+    report_lines,
+    ticker_statements,
+)
 from riskloom.operators.resampling import SEED, TRIALS
 from riskloom.operators.returns import market_history, symbol_returns, within_dates
 from riskloom.sources.lines import without_accepted_text
@@ -48,8 +54,8 @@ def risk_report(
 ) -> DataFrame:
     """Report on ``portfolios`` from a quote file, folder or pattern. Returns the report's lines.
 
-    Only quotes from ``start`` to ``end`` count. Lines that cannot be used go to ``rejected_quotes``.
-    A finished report is replaced only if ``overwrite`` is set.
+    Only quotes from ``start`` to ``end`` count. Lines that cannot be used go to
+    ``rejected_quotes``. A finished report is replaced only if ``overwrite`` is set.
     """
     spark = portfolios.sparkSession
     versions = Versions(spark, output)
@@ -119,15 +125,18 @@ def read_status(spark: SparkSession, version: str) -> DataFrame:
     return spark.read.schema(_STATUS).parquet(f"{version}/status")
 
 
+def read_statements(spark: SparkSession, version: str) -> DataFrame:
+    return spark.read.parquet(f"{version}/statements")
+
+
 def _assess_and_report(
     quotes: DataFrame, portfolios: DataFrame, version: str, trials: int | None, seed: int
 ) -> None:
     history = market_history(symbol_returns(quotes), equal_allocation(portfolios))
     book = rebalanced_book(portfolios, history, trials, seed)
-    positions = book.positions.select("portfolio_id", "symbol", *CASES, "is_loser", "weight")
-    writer(positions).parquet(f"{version}/positions")
-    statuses = portfolio_status(portfolios, assess_book(book, trials, seed))
-    writer(statuses).parquet(f"{version}/status")
+    assessed = checkpoint(assess_book(book, trials, seed))
+    writer(ticker_statements(book, assessed)).parquet(f"{version}/statements")
+    writer(portfolio_status(portfolios, assessed)).parquet(f"{version}/status")
     write_report(report_lines(read_status(quotes.sparkSession, version)), f"{version}/report")
 
 

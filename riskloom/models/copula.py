@@ -107,8 +107,8 @@ def simulate_market(
     )
 
     def totals(batch: pa.RecordBatch) -> np.ndarray:
-        own = scores(batch)
-        percentiles = sum(np.quantile(each, _POOLED_LEVELS) for each in list_values(batch["returns"]))
+        own, returns = scores(batch), list_values(batch["returns"])
+        percentiles = sum(np.quantile(each, _POOLED_LEVELS) for each in returns)
         loadings = _loadings(own, factors).sum(axis=0)
         return np.hstack([len(own), percentiles, loadings, *_daily_moments(own)])[None]
 

@@ -1,9 +1,9 @@
 """Replaying many portfolios against one market history.
 
-This is the step whose work is positions times dates. A portfolio's positions meet in one task, where
-their symbols' packed series are unfolded and summed. A small history is broadcast. Of a large one,
-each task is sent the series that it needs, so the shuffle is at most one series per position and
-far less for popular symbols. Portfolios too wide for one task are summed in parts instead.
+This is the step whose work is positions times dates. A portfolio's positions meet in one task,
+where their symbols' packed series are unfolded and summed. A small history is broadcast. Of a large
+one, each task is sent the series that it needs, so the shuffle is at most one series per position
+and far less for popular symbols. Portfolios too wide for one task are summed in parts instead.
 """
 
 from collections.abc import Sequence
@@ -32,6 +32,8 @@ class Book:
     history: SeriesTable
     n_positions: int
     widest: int
+    #: The columns of a position's day, each with the array of the history that it comes from.
+    daily: tuple[tuple[str, str], ...] = (("return_pct", "returns"), ("n_rows", "counts"))
 
     @classmethod
     def of(cls, positions: DataFrame, history: SeriesTable) -> Self:
@@ -58,6 +60,10 @@ class Book:
         """The same positions against other series of their symbols."""
         return replace(self, history=history)
 
+    def unfolding(self, **daily: str) -> Self:
+        """The same book for a history of other arrays, each given as ``column="array_name"``."""
+        return replace(self, daily=tuple(daily.items()))
+
     def split_by_width(self) -> tuple[Self, Self | None]:
         """The portfolios that one task can hold, and the wider ones if there are any."""
         conf = self.positions.sparkSession.conf
@@ -78,26 +84,26 @@ class Book:
 
     def position_days(self) -> DataFrame:
         """One row per position and quoted date, with ``return_pct`` and ``n_rows``."""
-        return _unfolded(self.series())
+        return self._unfolded(self.series())
 
     def sum_by_date(self, carry: Sequence[str] = (), **terms: Column) -> DataFrame:
         """Sum ``terms`` over each portfolio's position days of one date.
 
-        The result also has ``n_symbols``, the ``n_rows`` quotes of the date and the ``carry``
+        The result also has ``n_symbols``, any ``n_rows`` quotes of the date and the ``carry``
         columns, which must be alike for a portfolio's positions.
         """
         keys = ["portfolio_id", *carry, "n_symbols", "trade_date"]
-        sums = [F.sum(term).alias(name) for name, term in {"n_rows": "n_rows", **terms}.items()]
+        counts = {"n_rows": "n_rows"} if "n_rows" in dict(self.daily) else {}
+        sums = [F.sum(term).alias(name) for name, term in (counts | terms).items()]
         narrow, wide = self.split_by_width()
         if self.history.fits_broadcast:
-            days = _unfolded(narrow.series_by_portfolio()).groupBy(*keys).agg(*sums)
+            days = self._unfolded(narrow.series_by_portfolio()).groupBy(*keys).agg(*sums)
         else:
             series = self.history.deal(narrow.positions, self.n_positions, ["portfolio_id"])
-            days = _unfolded(series).groupBy("task", *keys).agg(*sums).drop("task")
+            days = self._unfolded(series).groupBy("task", *keys).agg(*sums).drop("task")
         if wide is not None:
             days = days.unionByName(wide.position_days().groupBy(*keys).agg(*sums))
         return days
 
-
-def _unfolded(series: DataFrame) -> DataFrame:
-    return unpack(series, return_pct="returns", n_rows="counts")
+    def _unfolded(self, series: DataFrame) -> DataFrame:
+        return unpack(series, **dict(self.daily))

@@ -37,10 +37,7 @@ def rebalanced_book(
     A funded portfolio is left out if one of its symbols has no history or was never drawn.
     """
     standings = symbol_risk(equal_allocation(portfolios), history, trials, seed)
-    weights = rebalance(standings, sell_fraction).select(
-        "portfolio_id", "symbol", "n_symbols", "total_amount", *CASES, "is_loser", "weight"
-    )
-    return Book.of(weights, history)
+    return Book.of(rebalance(standings, sell_fraction).drop("amount", "n_losers"), history)
 
 
 def assess_portfolios(
@@ -127,6 +124,21 @@ def portfolio_status(portfolios: DataFrame, assessed: DataFrame) -> DataFrame:
     )
 
 
+def ticker_statements(book: Book, assessed: DataFrame) -> DataFrame:
+    """Each ticker's three cases and new weight, beside the outcomes that these weights lead to."""
+    outcomes = case_values(with_outcomes(assessed)).select("portfolio_id", "n_dates", *CASE_VALUES)
+    tickers = book.positions.select(
+        "portfolio_id",
+        "symbol",
+        "n_scenarios",
+        *(F.col(case).cast("double") for case in CASES),
+        "is_loser",
+        F.col("weight").alias("new_weight"),
+        (F.col("weight") * F.col("total_amount")).alias("new_amount"),
+    )
+    return tickers.join(outcomes, "portfolio_id")
+
+
 def report_lines(statuses: DataFrame) -> DataFrame:
     """Four numbered sentences for each portfolio with outcomes: its investment and three cases."""
     lines = [

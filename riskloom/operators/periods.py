@@ -1,7 +1,7 @@
 """Risk within requested periods of history.
 
-Periods are requests, not market data: each multiplies the size of the result. A bounded group of them
-is one array, which cuts each symbol's packed series without a join.
+Periods are requests, not market data: each multiplies the size of the result. A bounded group of
+them is one array, which cuts each symbol's packed series without a join.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.allocation import portfolio_symbols
 from riskloom.operators.book import Book
+from riskloom.operators.closes import consolidate_closes
 from riskloom.operators.returns import market_history, symbol_returns
 from riskloom.operators.scenarios import portfolio_daily_returns
 from riskloom.operators.series import SeriesTable
+from riskloom.sources.lines import accepted
+from riskloom.sources.price_files import parse_price_lines
+from riskloom.sources.quote_files import parse_quote_lines
 from riskloom.sources.tables import read_table, read_tables
 from riskloom.sources.versions import Versions
 from riskloom.workspace import new_folder
@@ -43,6 +47,14 @@ def held_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio_daily_returns(held_book(spark, data_dir))
 
 
+def consolidated_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One close and return per symbol and date, from the feed, the stored tables and the files."""
+    tables = read_tables(spark, data_dir, "price_updates", "daily_prices", "daily_quotes")
+    quote_lines = accepted(parse_quote_lines(read_table(spark, data_dir, "quote_lines")))
+    price_lines = accepted(parse_price_lines(read_table(spark, data_dir, "price_lines")))
+    return consolidate_closes(*tables, quote_lines, price_lines)
+
+
 def new_path(spark: SparkSession, output: str | None, name: str) -> str:
     """Where to write ``name``: in a new version of ``output``, or else in the shared folder."""
     return f"{Versions(spark, output).new()}/{name}" if output else new_folder(spark, name)

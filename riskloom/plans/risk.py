@@ -1,11 +1,15 @@
 """Risk figures of portfolios as they are actually held."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskloom.operators import allocation, attribution, exposure, measures, periods
+from riskloom.functions.numeric import is_positive
+from riskloom.operators import allocation, attribution, exposure, ledger, measures, periods
 from riskloom.operators.allocation import net_positions
+from riskloom.operators.returns import stored_closes
 from riskloom.plans import inputs
 from riskloom.sources.tables import read_table, read_tables
+from riskloom.workspace import checkpoint
 
 
 def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +100,13 @@ def mark_to_market(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.mark_to_market(*read_tables(spark, data_dir, "holdings", "daily_prices"))
 
 
+def portfolio_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each portfolio's worth day by day, and its growth apart from money paid in or out."""
+    lots, prices, days = read_tables(spark, data_dir, "holdings", "daily_prices", "trading_days")
+    closes = checkpoint(stored_closes(prices).where(is_positive(F.col("close_price"))))
+    return ledger.portfolio_performance(lots, closes, days)
+
+
 def liquidation_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days each portfolio needs to close at a tenth of its symbols' turnover."""
     holdings, prices = read_tables(spark, data_dir, "holdings", "daily_prices")

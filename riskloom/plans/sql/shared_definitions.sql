@@ -53,6 +53,26 @@ parsed_quote_lines AS (
     FROM typed_lines WHERE kind = 'quote'
 ),
 
+consolidated_closes AS (
+    SELECT *, (close_price / lag(close_price) OVER (PARTITION BY symbol ORDER BY trade_date) - 1) * 100
+              AS pct_change
+    FROM (
+        SELECT symbol, trade_date, first(close ORDER BY place, price_id DESC, close DESC) AS close_price,
+               arg_min(origin, place) AS source, count(DISTINCT close) AS n_closes
+        FROM (
+            SELECT 1, 'price_updates', symbol, trade_date, close_price, 0 FROM newest_updates
+            UNION ALL SELECT 2, 'daily_prices', symbol, trade_date, close_price, price_id FROM daily_prices
+            UNION ALL SELECT 3, 'daily_quotes', symbol, trade_date, close_price, 0 FROM daily_quotes
+            UNION ALL SELECT 4, 'quote_lines', symbol, trade_date, close_price, 0
+                      FROM parsed_quote_lines WHERE status = 'accepted'
+            UNION ALL SELECT 5, 'price_lines', regexp_replace(file_name, '\.csv$', ''), trade_date, close_price, 0
+                      FROM typed_lines WHERE kind = 'price' AND len(fields) >= 7 AND trade_date IS NOT NULL
+        ) AS candidates(place, origin, symbol, trade_date, close, price_id)
+        WHERE isfinite(close) AND close > 0
+        GROUP BY symbol, trade_date
+    )
+),
+
 -- Portfolios as their ticker lists define them.
 list_entries AS (
     SELECT portfolio_id, total_amount, trim(entry, ' ') AS symbol

@@ -1,13 +1,16 @@
 """Queries that write tables or files: under ``output``, or else in a new shared folder."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.jobs import backfill, prices, quotes
+from riskloom.jobs import backfill, month_end, prices, quotes
 from riskloom.operators.returns import usable_quotes
 from riskloom.plans import inputs, steps
 from riskloom.sources import quote_files, reports
 from riskloom.sources.tables import read_table, read_tables
-from riskloom.workspace import new_folder
+from riskloom.workspace import checkpoint, new_folder
 
 
 def outcomes_by_period(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -16,6 +19,22 @@ def outcomes_by_period(spark: SparkSession, data_dir: str, output: str | None =
     return backfill.backfill_outcomes(*tables, output or new_folder(spark, "backfill"))
 
 
+def consolidate_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One history of closes and returns from all sources, showing origins and conflicts."""
+    closes = inputs.consolidated_closes(spark, data_dir)
+    return month_end.publish_history(closes, output or new_folder(spark, "history"))
+
+
+def month_end_risk_changes(
+    spark: SparkSession, data_dir: str, output: str | None = None, months: Collection[date] = ()
+) -> DataFrame:
+    """Each month's change in each portfolio's value at risk, by history, prices and trades."""
+    holdings, trading_days = read_tables(spark, data_dir, "holdings", "trading_days")
+    closes = checkpoint(inputs.consolidated_closes(spark, data_dir).drop("source", "n_closes"))
+    output = output or new_folder(spark, "month-end")
+    return month_end.close_months(holdings, closes, trading_days, output, months)
+
+
 def upsert_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stored prices with the feed's new and corrected bars merged in."""
     tables = read_tables(spark, data_dir, "daily_prices", "price_updates")

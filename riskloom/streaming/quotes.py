@@ -51,7 +51,7 @@ class QuoteIngest(StreamJob):
         """
         if finished_quote_folders(self.spark, quote_folder):
             if interval:
-                raise ValueError(f"{quote_folder} is an output folder; load it without an interval.")
+                raise ValueError(f"{quote_folder} is an output folder; drop the interval.")
             self._store(checkpoint(_lean(scan_quotes(self.spark, quote_folder))))
         else:
             self._followed = [quote_folder]
@@ -130,9 +130,9 @@ class SymbolClasses(_ReturnsJob):
 class PortfolioRisk(_ReturnsJob):
     """Keeps each held portfolio's worst, most likely and best value.
 
-    Each portfolio's daily changes are stored, so a batch replays only its own dates. Quotes are only
-    ever added, so a date that is complete stays so and no row has to be withdrawn. The portfolios and
-    their lots must stay the same from run to run.
+    Each portfolio's daily changes are stored, so a batch replays only its own dates. Quotes are
+    only ever added, so a date that is complete stays so and no row has to be withdrawn. The
+    portfolios and their lots must stay the same from run to run.
     """
 
     def __init__(self, portfolios: DataFrame, holdings: DataFrame, folder: str):

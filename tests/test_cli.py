@@ -51,9 +51,12 @@ def test_a_date_range_changes_the_report_and_the_written_weights_explain_it(run,
 
     one_day = "--start", DAYS[1], "--end", DAYS[1]
     printed = run("risk-report", folder, tmp_path / "day", *options, *one_day)
-    positions = sorted(spark.read.parquet(f"{tmp_path}/day/v00000000/positions").collect())
-    assert positions == [(1, "A", 500, 500, 500, False, 0.75), (1, "B", -100, -100, -100, True, 0.25)]
-    value = 1000 + sum(10 * row.weight * returns[row.symbol][1] for row in positions)
+    statements = sorted(spark.read.parquet(f"{tmp_path}/day/v00000000/statements").collect())
+    assert statements == [
+        (1, "A", 1, 500, 500, 500, False, 0.75, 750, 1, 1070, 1070, 1070),
+        (1, "B", 1, -100, -100, -100, True, 0.25, 250, 1, 1070, 1070, 1070),
+    ]
+    value = sum(row.new_amount * (1 + returns[row.symbol][1] / 100) for row in statements)
     assert printed.count(f"worth ${value:.0f} ") == 3
 
 
@@ -61,7 +64,8 @@ def test_quotes_are_prepared_from_the_prices_in_a_date_range(run, spark, tmp_pat
     lines = [f"{DAYS[day]},,,,{2**day},," for day in range(5)]
     folder, output = write_files(tmp_path / "in", {"A.csv": lines}), str(tmp_path / "out")
     run("prepare-quotes", folder, output, "--start", DAYS[1], "--end", DAYS[3])
-    assert sorted(row.trade_date for row in read_written_quotes(spark, output).collect()) == DAYS[2:4]
+    prepared = read_written_quotes(spark, output).collect()
+    assert sorted(row.trade_date for row in prepared) == DAYS[2:4]
 
 
 def test_preparing_quotes_tells_what_was_rejected(run, tmp_path):

@@ -10,7 +10,7 @@ from riskloom.plans import models
 
 @pytest.mark.parametrize(
     "solve",
-    [solvers.least_variance, solvers.equal_risk, lambda returns: solvers.least_shortfall(returns, 5)],
+    [solvers.least_variance, solvers.equal_risk, lambda days: solvers.least_shortfall(days, 5)],
 )
 def test_solvers(solve, monkeypatch):
     monkeypatch.setattr(solvers, "_MOST_STEPS", 1)
@@ -19,7 +19,8 @@ def test_solvers(solve, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("module", "query"), [(regimes, models.market_regimes), (risk_groups, models.symbol_risk_groups)]
+    ("module", "query"),
+    [(regimes, models.market_regimes), (risk_groups, models.symbol_risk_groups)],
 )
 def test_market_models(spark, sample_dir, monkeypatch, module, query):
     monkeypatch.setattr(module, "_MOST_PASSES", 1)

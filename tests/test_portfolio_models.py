@@ -106,7 +106,7 @@ def test_portfolios_in_one_of_many_sectors_are_breached_as_often_as_the_copula_s
     generator, n_sectors, size = np.random.default_rng(8), 48, 20
     sectors = np.repeat(generator.normal(size=(len(DAYS), n_sectors)), size, axis=1)
     returns = 0.8 * sectors + 0.6 * generator.normal(size=sectors.shape)
-    portfolios = frame(spark, "portfolios", [(sector, size, None, None) for sector in range(n_sectors)])
+    portfolios = frame(spark, "portfolios", [(n, size, None, None) for n in range(n_sectors)])
     lots = [(lot, lot // size, f"S{lot:03}", 1.0, None) for lot in range(n_sectors * size)]
     risk = copula.copula_portfolio_risk(
         portfolios, frame(spark, "holdings", lots), history_of(spark, returns), 4000, [95]

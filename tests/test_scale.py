@@ -113,7 +113,7 @@ def test_the_bounds_of_periods_reach_the_scan(spark, odd_dir, capsys):
     assert "LessThanOrEqual(trade_date,2023-01-02)" in pushed
 
 
-def test_the_plan_of_a_stress_replay_does_not_grow_with_the_periods(spark, tmp_path_factory, capsys):
+def test_a_replays_plan_does_not_grow_with_the_periods(spark, tmp_path_factory, capsys):
     def n_nodes(n_periods):
         data_dir = write_tables(
             tmp_path_factory.mktemp("periods"),

@@ -101,7 +101,8 @@ def test_one_quote_reads_one_partition_per_table_and_replays_its_own_date(
 ):
     portfolios = frame(spark, "portfolios", [(number, 100, 1, None) for number in range(12)])
     lots = frame(spark, "holdings", [(n, n, f"S{n}", 100.0, None) for n in range(12)])
-    job, read_near, opened = PortfolioRisk(portfolios, lots, str(tmp_path)), KeyedTable.read_near, []
+    job = PortfolioRisk(portfolios, lots, str(tmp_path))
+    read_near, opened = KeyedTable.read_near, []
 
     def watched(table, rows):
         near = read_near(table, rows)

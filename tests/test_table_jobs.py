@@ -1,17 +1,19 @@
 """The jobs that keep tables: upserts, refreshes and backfills, repeated and interrupted."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from riskloom.jobs import backfill, prices
+from riskloom.jobs import backfill, month_end, prices
 from riskloom.operators.periods import PERIODS_PER_PASS
 from riskloom.operators.returns import daily_returns
 from riskloom.plans import risk, sql_for, storage
 from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.tables import read_tables
+from riskloom.sources.versions import Versions
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql, select
 from tests.failures import Interrupted, failing
 from tests.market import DAYS, frame, odd_tables, write_tables
@@ -115,3 +117,23 @@ def test_backfill_redoes_a_period_whose_dates_have_changed(spark, odd_dir, tmp_p
         return outcomes.agg(F.max("n_dates")).first()[0]
 
     assert [most_dates(DAYS[4]), most_dates(DAYS[9])] == [5, 10]
+
+
+def test_a_consolidated_history_replaces_the_one_before(spark, odd_dir, tmp_path):
+    first, second = (storage.consolidate_history(spark, odd_dir, str(tmp_path)) for _ in range(2))
+    assert first.count() == second.count() > 0
+    assert [version.number for version in Versions(spark, str(tmp_path)).in_force()] == [1]
+
+
+def test_a_month_end_explains_the_change_in_risk_and_can_be_run_again_alone(spark, tmp_path):
+    """Ten shares lose 20% and then 50% in a day. Ten more are bought at the last close."""
+    ends = [date(2024, month, 28) for month in (1, 2, 3)]
+    history = zip("AAA", ends, [100.0, 80.0, 40.0], [None, -20.0, -50.0], strict=True)
+    columns = "symbol string, trade_date date, close_price double, pct_change double"
+    tables = frame(spark, columns, list(history)), frame(spark, "trading_days", list(zip(ends)))
+    lots = frame(spark, "holdings", [(1, 7, "A", 1000.0, ends[0]), (2, 7, "A", 400.0, ends[2])])
+    february = (7, ends[1], 1, 0.0, 200.0, 160.0, 160.0)
+    march = (7, ends[2], 2, 160.0, 400.0, 200.0, 400.0)
+    assert_same_rows(month_end.close_months(lots, *tables, str(tmp_path)), [february, march])
+    again = month_end.close_months(lots.limit(0), *tables, str(tmp_path), months=[ends[1]])
+    assert_same_rows(again, [march])
