@@ -1,11 +1,13 @@
 """Running numpy on the rows of a Spark task, a chunk of bounded size at a time."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -69,6 +71,21 @@ def struct_of(
     return udf(F.struct(*(value.alias(name) for name, value in inputs.items())))
 
 
+def share(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a bounded object with its class, so executors need no copy of this package.
+
+    Each Python worker loads it once and keeps it from task to task.
+    """
+    return spark.sparkContext.broadcast(_ByValue(cloudpickle.dumps(value)))
+
+
+class _ByValue(bytes):
+    """Unpickles as the object in it. A broadcast's own pickling would only name the class."""
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (bytes(self),)
+
+
 def _prefer_small_batches(spark: SparkSession) -> None:
     """Spark's default of 64 MB needs fresh buffers for every batch of texts, at twice the time.
 

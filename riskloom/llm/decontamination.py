@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import from_lists, offsets_of, owners_of, ranges
-from riskloom.llm.batches import Columns, struct_of
+from riskloom.llm.batches import Columns, share, struct_of
 from riskloom.llm.documents import unwrap, whole_row
 from riskloom.llm.words import ASCII_NON_ALPHANUMERIC, SPANS, Words
 from riskloom.llm.wu_manber import WuManber
@@ -106,7 +106,7 @@ def _search(docs: DataFrame, benchmark: DataFrame, window: int, pass_bytes: int)
 
 
 def _overlap(rows: DataFrame, windows: BenchmarkWindows) -> Column:
-    shared_windows = rows.sparkSession.sparkContext.broadcast(windows)
+    shared_windows = share(rows.sparkSession, windows)
 
     def search(text: pa.Array, hit_spans: pa.Array, item_ids: pa.Array) -> Columns:
         return shared_windows.value.search(text, hit_spans, item_ids)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import from_binary, owners_of, to_binary
-from riskloom.llm.batches import CHUNK_BYTES, Columns, in_chunks, map_task, struct_of
+from riskloom.llm.batches import CHUNK_BYTES, Columns, in_chunks, map_task, share, struct_of
 from riskloom.llm.documents import whole_row, with_fields
 from riskloom.llm.svm import fit_svm
 from riskloom.operators.skew import task_count
@@ -79,7 +79,7 @@ def train_language_model(
     texts_per_side: int = 2000,
     penalty: float = 1e-3,
     families: Mapping[str, Iterable[str]] = FAMILIES,
-    max_languages: int = 200,
+    max_languages: int = 100,
 ) -> LanguageModel:
     """Learn from the ``text`` and ``lang`` of the rows that have a label and a letter.
 
@@ -223,7 +223,7 @@ def _winners(margins: np.ndarray, n_candidates: int) -> tuple[np.ndarray, np.nda
 
 
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
-    shared_model = docs.sparkSession.sparkContext.broadcast(model)
+    shared_model = share(docs.sparkSession, model)
 
     def predict(text: pa.Array) -> Columns:
         return shared_model.value.predict(text)

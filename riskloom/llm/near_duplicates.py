@@ -8,7 +8,7 @@ No step pairs all members of a bucket, gathers a bucket in one task or caps one:
 3. Where a bucket's other members are still in different components, the links between those
    components are found exactly, by prefix filtering (Xiao et al., WWW 2008).
 
-Every link is confirmed on the two full sets.
+Every link is confirmed on the two full sets, in which a shingle is its 64-bit hash.
 """
 
 from collections.abc import Iterable, Iterator

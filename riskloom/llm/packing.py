@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.arrays import from_binary, offsets_of, run_offsets, to_binary
-from riskloom.llm.batches import Columns, in_chunks, map_task
+from riskloom.llm.batches import Columns, in_chunks, map_task, share
 from riskloom.llm.documents import keyed_texts
 from riskloom.llm.key_ranges import in_global_order
 from riskloom.llm.round_robin import RoundRobin
@@ -108,7 +108,7 @@ def _tokenized(docs: DataFrame, sources: list[str], encoder: TextEncoder) -> Dat
 
     Queue 0 is the shared one.
     """
-    shared_encoder = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared_encoder = share(docs.sparkSession, encoder)
 
     def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         n_before = 0

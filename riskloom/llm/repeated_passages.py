@@ -5,9 +5,10 @@ Each window of words has an *anchor*, the least hash among the shorter runs insi
 neighbouring windows with the same anchor form a *passage*. Equal windows have equal anchors, so a
 passage need only be searched in the shard of its own anchor, and only if another document has it.
 
-Two steps bound a shard whatever the skew. Of many equal passages, the first is indexed and the last
-is searched for all later ones. And where too many different passages share an anchor, their windows
-become passages of their own, anchored by their whole content.
+Two steps bound a shard whatever the skew. Of many passages with the same anchor and 64-bit digest,
+the first is indexed and the last is searched for all later ones. And where too many different
+passages share an anchor, their windows become passages of their own, anchored by their whole
+content.
 """
 
 from collections.abc import Iterable, Iterator

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import simple8b
 from riskloom.llm.arrays import run_offsets, to_binary
-from riskloom.llm.batches import Columns, in_chunks, map_task
+from riskloom.llm.batches import Columns, in_chunks, map_task, share
 from riskloom.llm.documents import keyed_texts
 from riskloom.llm.files import SharedFolder
 from riskloom.llm.key_ranges import in_global_order
@@ -50,7 +50,7 @@ def write_token_files(
     takes it past ``file_tokens``, so no document is in two files.
     """
     files = SharedFolder(docs.sparkSession, f"{folder}/ids")
-    shared_encoder = docs.sparkSession.sparkContext.broadcast(encoder)
+    shared_encoder = share(docs.sparkSession, encoder)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         chunks = in_chunks(batches, chunk_bytes=ENCODING_CHUNK_BYTES)

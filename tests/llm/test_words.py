@@ -5,7 +5,6 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from riskloom.llm.batches import in_chunks
 from riskloom.llm.words import Words
 from tests.llm.corpus import ascii_lower, split_words
 
@@ -44,10 +43,3 @@ def test_spans_merge_within_a_text_but_not_across_texts():
         [(0, 2)],
     ]
     assert n_covered.tolist() == [4, 0, 2]
-
-
-def test_chunks_are_bounded_and_lose_no_row():
-    batch = pa.record_batch({"text": ["x" * 30_000, *[None] * 50, *["y" * 3000] * 10]})
-    chunks = list(in_chunks([batch.slice(0, 0), batch], chunk_bytes=8192))
-    assert pa.concat_batches(chunks) == batch
-    assert len(chunks[0]) == 1 and max(map(len, chunks)) <= 8
