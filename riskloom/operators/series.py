@@ -5,6 +5,7 @@ and portfolios there are. Joining packed rows moves one record per position wher
 would move one per position and date.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
@@ -21,6 +22,7 @@ BROADCAST_SETTING = "spark.riskloom.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 128 << 20
 # Tasks that only stream series through can be this much larger than those that sum them by date.
 _STREAMING_TASK_RATIO = 8
+_DATE_SLICES = 8
 
 
 def pack(days: DataFrame, keys: Sequence[str], **arrays: str) -> DataFrame:
@@ -137,19 +139,37 @@ class SeriesTable:
         return grouped(self.attach(holders, n_holders, group))
 
     def deal(self, holders: DataFrame, n_holders: int, group: Sequence[str]) -> DataFrame:
-        """Like :meth:`gather` without a broadcast, but moving a series once per task, not holder.
+        """Join without a broadcast, so that a ``group`` has all series of a date in one task.
 
-        Groups are dealt to numbered tasks first, and each task is sent the series that its holders
-        ask for. However popular a series is, it has at most one request per task. To aggregate the
-        result without another shuffle, group it by ``task`` as well.
+        Tasks form a grid of a few slices of the dates by many blocks of groups. A holder goes to
+        each slice, which costs little, and a series moves once per block that asks for it rather
+        than once per holder. To aggregate the result without another shuffle, group it by ``task``
+        too.
         """
-        tasks = self.tasks_for(n_holders // _STREAMING_TASK_RATIO)
-        dealt = holders.withColumn("task", F.pmod(F.hash(*group), tasks))
-        requests = dealt.groupBy(self.key).agg(F.collect_set("task").alias("task"))
-        copies = self.rows.hint("merge").join(requests, self.key)
-        copies = copies.withColumn("task", F.explode("task"))
-        dealt, copies = (side.repartitionById(tasks, "task") for side in (dealt, copies))
-        joined = dealt.join(copies.hint("merge"), ["task", self.key])
+        n_blocks = math.ceil(self.tasks_for(n_holders // _STREAMING_TASK_RATIO) / _DATE_SLICES)
+        arrays = [field.name for field in self.rows.schema if _is_array(field)]
+        block = F.pmod(F.hash(*group), n_blocks)
+        each_slice = F.explode(F.lit(list(range(_DATE_SLICES))))
+
+        def in_slice(day: Column) -> Column:
+            return F.pmod(F.hash(day["dates"]), _DATE_SLICES) == F.col("slice")
+
+        def to_tasks(rows: DataFrame) -> DataFrame:
+            numbered = rows.withColumn("task", F.col("block") * _DATE_SLICES + F.col("slice"))
+            return numbered.drop("block", "slice").repartitionById(n_blocks * _DATE_SLICES, "task")
+
+        requests = holders.groupBy(self.key).agg(F.collect_set(block).alias("block"))
+        copies = (
+            self.rows.hint("merge")
+            .join(requests, self.key)
+            .withColumn("slice", each_slice)
+            .withColumn("days", F.filter(F.arrays_zip(*arrays), in_slice))
+            .withColumns({name: F.col("days")[name] for name in arrays})
+            .withColumn("block", F.explode("block"))
+            .drop("days")
+        )
+        dealt = holders.withColumn("block", block).withColumn("slice", each_slice)
+        joined = to_tasks(dealt).join(to_tasks(copies).hint("merge"), ["task", self.key])
         return joined.sortWithinPartitions(*group, self.key)
 
 
