@@ -5,6 +5,8 @@ but the last return the columns of ``documents`` and drop any others. An empty t
 result. The docstrings of the operators say how they treat nulls, ties and repeated rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from riskloom.llm.packing import pack_documents
 from riskloom.llm.queries import describe_pieces
 from riskloom.llm.repeated_passages import remove_repeated_passages
 from riskloom.llm.tables import DOCUMENT_COLUMNS, WORD_TOKENIZER, load_encoder, read_corpus_table
+from riskloom.session import build_session
 from riskloom.workspace import Scratch, new_folder, store
 
 
@@ -76,3 +79,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         for _, stage in cleaning:
             docs = scratch.store(stage(spark, docs, sf_dir))
         return store(last_stage(spark, docs, sf_dir), output or new_folder(spark, "packed"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the documents and benchmark tables")
+    parser.add_argument("output", help="the new Parquet folder for the packed pieces")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output)

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 import numpy as np
 import pytest
 
+from riskloom.llm import __main__ as command_line
 from riskloom.llm import queries
 from riskloom.llm.tables import BYTE_TOKENIZER, WORD_TOKENIZER
 from tests.compare import assert_same_rows, rows_of
@@ -118,3 +119,10 @@ def test_pieces_cover_each_document_and_fill_each_sequence(result_of, sample_dir
             assert (piece.start, piece.ids_crc32, piece.doc_tokens) == expected
             done += piece.length
         assert done == len(ids)
+
+
+def test_a_query_runs_from_the_command_line(spark, odd_corpus, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    saved, archive = str(tmp_path / "saved"), tmp_path / "archive"
+    command_line.main(["archived_pages", odd_corpus, "--save", saved, "--output", str(archive)])
+    assert spark.read.parquet(saved).count() == 8 and list(archive.glob("bundles/*.warc.zst"))
