@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # Ids may repeat, so a document is found again by its id together with a hash of its text.
 TEXT_KEYS = ["doc_id", "text_key"]
+_MOST_BROADCAST_KEYS = 1_000_000
 
 
 def keyed_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
@@ -15,8 +16,15 @@ def keyed_texts(docs: DataFrame, *others: Column | str) -> DataFrame:
 
 
 def with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
-    """Add ``text`` to rows that name a document each, once even if that document is repeated."""
-    return keyed_texts(docs).dropDuplicates(TEXT_KEYS).join(rows, TEXT_KEYS)
+    """Add ``text`` to rows that name a document each, once even if that document is repeated.
+
+    If the rows are few, their keys are broadcast, so that no other text is shuffled. The rows are
+    read more than once, so they should be stored or cheap.
+    """
+    texts, keys = keyed_texts(docs), rows.select(*TEXT_KEYS)
+    if keys.count() <= _MOST_BROADCAST_KEYS:
+        texts = texts.join(F.broadcast(keys), TEXT_KEYS, "left_semi")
+    return texts.dropDuplicates(TEXT_KEYS).join(rows, TEXT_KEYS)
 
 
 def whole_row() -> Column:
