@@ -56,7 +56,6 @@ def prepare_quotes(options: Namespace) -> None:
     version = Versions(spark, options.output).latest("quotes").path
     print(f"Quotes: {version}/quotes")
     _print_rejected(spark.read.parquet(f"{version}/rejected_prices"))
-    _print_unwritable(spark, options.output)
 
 
 def load_quotes(options: Namespace) -> None:
@@ -72,7 +71,9 @@ def export_quotes(options: Namespace) -> None:
     if options.ticker:
         history = history.where(F.col("symbol").isin(options.ticker))
     quotes.export_quote_files(history, options.output)
-    _print_unwritable(history.sparkSession, options.output)
+    versions = Versions(history.sparkSession, options.output)
+    if (version := versions.latest("quotes")) == versions.latest("unwritable_quotes"):
+        print(f"Quotes whose symbol a quote file cannot hold: {version.path}/unwritable_quotes")
 
 
 def ingest_quotes(options: Namespace) -> None:
@@ -122,12 +123,6 @@ def _print_rejected(lines: DataFrame) -> None:
     print("Rejected lines:", _tally(lines, "reason"))
 
 
-def _print_unwritable(spark: SparkSession, output: str) -> None:
-    versions = Versions(spark, output)
-    if (version := versions.latest("quotes")) == versions.latest("quotes-unwritable"):
-        print(f"Quotes whose symbol a quote file cannot hold: {version.path}/quotes-unwritable")
-
-
 def _tally(rows: DataFrame, label: str) -> str:
     counts = sorted(rows.groupBy(label).count().collect())
     return ", ".join(f"{count} {value}" for value, count in counts) or "none"

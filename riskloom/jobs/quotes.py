@@ -12,10 +12,12 @@ from riskloom.sources.keyed_table import KeyedTable
 from riskloom.sources.lines import accepted, rejected, without_accepted_text
 from riskloom.sources.price_files import scan_prices
 from riskloom.sources.quote_files import (
+    fits_quote_file,
     list_quote_files,
     parse_quote_lines,
     read_written_quotes,
     rejected_quote_lines,
+    set_aside_unwritable,
     superseded_files,
     write_quotes,
 )
@@ -41,8 +43,10 @@ def prepare_quotes(
     unusable lines, ``rejected_prices``, and then ``quotes`` as a version of ``output`` that
     replaces all earlier ones. Returns the quotes as the files hold them.
     """
-    lines = without_accepted_text(scan_prices(spark, price_folder))
-    parsed = checkpoint(lines.drop("file_size", "modified_at"))
+    is_unwritable = (F.col("status") == "accepted") & ~fits_quote_file(F.col("symbol"))
+    status = F.when(is_unwritable, "bad_symbol").otherwise(F.col("status"))
+    lines = scan_prices(spark, price_folder).withColumn("status", status)
+    parsed = checkpoint(without_accepted_text(lines))
     version = Versions(spark, output).new(since=0)
     writer(rejected(parsed)).parquet(f"{version}/rejected_prices")
     prices = within_dates(accepted(parsed), start, end)
@@ -54,10 +58,12 @@ def export_quote_files(quotes: DataFrame, output: str) -> DataFrame:
     """Write usable quotes as per-ticker files under ``output``, and describe each ticker's files.
 
     The new files replace only those of the tickers in ``quotes``, so one ticker can be exported
-    again on its own.
+    again on its own. Quotes whose symbol the format cannot hold go to ``unwritable_quotes``.
     """
     spark = quotes.sparkSession
-    write_quotes(usable_quotes(quotes), f"{Versions(spark, output).new()}/quotes")
+    version = Versions(spark, output).new()
+    writable = set_aside_unwritable(usable_quotes(quotes), f"{version}/unwritable_quotes")
+    write_quotes(writable, f"{version}/quotes")
     written = read_written_quotes(spark, output)
     return written.groupBy("symbol").agg(
         F.count("*").alias("n_rows"),

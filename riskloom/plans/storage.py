@@ -56,7 +56,9 @@ def export_quote_files(spark: SparkSession, data_dir: str, output: str | None =
 def write_quotes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The usable quotes, row by row, as they read back from freshly written per-ticker files."""
     folder = inputs.new_path(spark, output, "quotes")
-    quote_files.write_quotes(usable_quotes(read_table(spark, data_dir, "daily_quotes")), folder)
+    usable = usable_quotes(read_table(spark, data_dir, "daily_quotes"))
+    writable = quote_files.set_aside_unwritable(usable, f"{folder}-unwritable")
+    quote_files.write_quotes(writable, folder)
     return quote_files.read_written_quotes(spark, folder)
 
 

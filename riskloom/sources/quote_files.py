@@ -61,18 +61,25 @@ def fits_quote_file(symbol: Column) -> Column:
     return F.coalesce(symbol.rlike(r"\A(?! )[^,\r\n\x00]+(?<! )\z"), F.lit(False))
 
 
+def set_aside_unwritable(quotes: DataFrame, folder: str) -> DataFrame:
+    """The quotes that fit a quote file. Any others are written to a new Parquet folder."""
+    fits = fits_quote_file(F.col("symbol"))
+    if not quotes.where(~fits).isEmpty():
+        writer(quotes.where(~fits)).parquet(folder)
+    return quotes.where(fits)
+
+
 def write_quotes(quotes: DataFrame, folder: str) -> None:
     """Write CSV files with a header to a new folder, under ``ticker=SYMBOL`` and in date order.
 
-    Quotes whose symbol the format cannot hold are not written there, but to the Parquet table
-    ``FOLDER-unwritable``. Adaptive execution splits a very large ticker over several files.
+    A symbol that does not fit the format is an error. Adaptive execution splits a ticker with very
+    many rows over several tasks and files.
     """
-    fits = fits_quote_file(F.col("symbol"))
-    if not quotes.select("symbol").distinct().where(~fits).isEmpty():
-        writer(quotes.where(~fits).select(*QUOTE_FILE.names)).parquet(f"{folder}-unwritable")
+    symbol = F.col("symbol")
+    refusal = F.raise_error(F.format_string("A quote file cannot hold the symbol '%s'.", symbol))
     by_ticker = (
-        quotes.where(fits)
-        .select(*QUOTE_FILE.names, F.col("symbol").alias("ticker"))
+        quotes.select(*QUOTE_FILE.names)
+        .withColumn("ticker", F.when(fits_quote_file(symbol), symbol).otherwise(refusal))
         .hint("rebalance", task_count(quotes.sparkSession), "ticker")
         .sortWithinPartitions("ticker", "trade_date")
         .toDF(*QUOTE_HEADER.split(","), "ticker")

@@ -233,7 +233,14 @@ def test_symbols_that_a_quote_file_cannot_hold_are_set_aside(spark, output):
     rows = [quote(symbol, DAYS[0], 1.0) for symbol in ("A", "C,D", "E\nF", " G", "")]
     quotes.export_quote_files(frame(spark, "daily_quotes", rows), output)
     assert rows_of(scan_quotes(spark, output).select("status")) == [("accepted",), ("header",)]
-    assert rows_of(spark.read.parquet(f"{output}/{FIRST}/quotes-unwritable")) == rows_of(rows[1:])
+    assert rows_of(spark.read.parquet(f"{output}/{FIRST}/unwritable_quotes")) == rows_of(rows[1:])
+
+
+def test_prices_of_a_ticker_that_a_quote_file_cannot_hold_are_rejected(spark, tmp_path, output):
+    folder = write_files(tmp_path / "in", {"C,D.csv": [f"{day},,,,1,," for day in DAYS[:2]]})
+    assert quotes.prepare_quotes(spark, folder, output).isEmpty()
+    rejected = spark.read.parquet(f"{output}/{FIRST}/rejected_prices")
+    assert rows_of(rejected.select("reason")) == [("bad_symbol",)] * 2
 
 
 def test_exporting_one_ticker_again_replaces_only_its_files(spark, output):
