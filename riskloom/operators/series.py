@@ -135,7 +135,9 @@ class SeriesTable:
             return together.sortWithinPartitions(*group, self.key)
 
         if self.fits_broadcast:
-            return self.lookup(grouped(holders))
+            # Sorting before the join moves no arrays. Spark drops a sort beneath a join unless
+            # something depends on the order of the rows, as their number does.
+            return self.lookup(grouped(holders).where(F.monotonically_increasing_id() >= 0))
         return grouped(self.attach(holders, n_holders, group))
 
     def deal(self, holders: DataFrame, n_holders: int, group: Sequence[str]) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 import subprocess
 import sys
+from itertools import groupby
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -75,6 +76,17 @@ def test_history_is_broadcast_only_below_its_measured_size(spark, odd_dir, confi
     assert "SortMergeJoin" in plan_of(book.series(), capsys)
 
 
+@pytest.mark.parametrize("limit", ["0", "100000000"])
+def test_a_portfolios_series_arrive_together_and_in_order(spark, odd_dir, configure, limit):
+    configure({BROADCAST_SETTING: limit})
+    book = inputs.held_book(spark, odd_dir)
+    scattered = workspace.checkpoint(book.positions.repartition(5, "symbol"))
+    rows = book.with_positions(scattered).series_by_portfolio().collect()
+    runs = [[row.symbol for row in run] for _, run in groupby(rows, lambda row: row.portfolio_id)]
+    assert len(runs) == len({row.portfolio_id for row in rows})
+    assert all(run == sorted(run) for run in runs)
+
+
 def test_the_quote_scan_reads_three_columns_and_filters_them(spark, odd_dir, capsys):
     plan = plan_of(inputs.returns(spark, odd_dir), capsys)
     assert "ReadSchema: struct<trade_date:date,symbol:string,pct_change:double>" in plan
