@@ -7,7 +7,7 @@ asked for, so a series travels once per tile instead of once per partner.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.quantiles import sorted_values
@@ -15,7 +15,7 @@ from riskloom.models.matrices import map_groups, nullable, on_calendar
 from riskloom.operators.allocation import portfolio_symbols, with_lengths
 from riskloom.operators.components import component_roots
 from riskloom.operators.series import SeriesTable
-from riskloom.operators.skew import join_lookup
+from riskloom.operators.skew import join_lookup, task_count
 from riskloom.workspace import checkpoint
 
 _TILE = ("list_id", "part_a", "part_b")
@@ -95,21 +95,22 @@ def correlation_clusters(
 
 def _tiles(positions: DataFrame, side: int) -> DataFrame:
     """The symbols of each tile: two parts, or one part twice, of a distinct sorted list."""
-
-    def parts_from(first: Column) -> Column:
-        return F.explode(F.sequence(first, ((F.size("symbols") - 1) / side).cast("int")))
-
-    members = F.explode(F.slice("symbols", F.col("part") * side + 1, side))
+    each_part = F.explode(F.sequence(F.lit(0), F.col("last_part")))
+    part_a, part_b = F.least("part", "other"), F.greatest("part", "other")
     return (
         positions.groupBy("portfolio_id")
         .agg(sorted_values("symbol").alias("symbols"))
         .where(F.size("symbols") > 1)
         .groupBy("symbols")
         .agg(F.min("portfolio_id").alias("list_id"), F.count("*").alias("n_copies"))
-        .withColumn("part_a", parts_from(F.lit(0)))
-        .withColumn("part_b", parts_from(F.col("part_a")))
-        .withColumn("part", F.explode(F.array_distinct(F.array("part_a", "part_b"))))
-        .select(*_TILE, "part", "n_copies", members.alias("symbol"))
+        .withColumn("last_part", ((F.size("symbols") - 1) / side).cast("int"))
+        .withColumn("part", each_part)
+        .withColumn("symbols", F.slice("symbols", F.col("part") * side + 1, side))
+        # Parts are spread before each is copied to its tiles, which is the quadratic step.
+        .repartition(task_count(positions.sparkSession), "list_id", "part")
+        .withColumn("other", each_part)
+        .withColumns({"part_a": part_a, "part_b": part_b})
+        .select(*_TILE, "part", "n_copies", F.explode("symbols").alias("symbol"))
     )
 
 

@@ -36,10 +36,10 @@ def lists_and_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Se
     return lists, history(spark, data_dir, portfolio_symbols(lists))
 
 
-def held_book(spark: SparkSession, data_dir: str) -> Book:
-    """The portfolios as they are actually held, with the history of the held symbols."""
+def held_book(spark: SparkSession, data_dir: str, whole_market: bool = False) -> Book:
+    """The portfolios as they are actually held, with the history of their symbols or of all."""
     lists, holdings = read_tables(spark, data_dir, "portfolios", "holdings")
-    return Book.held(lists, holdings, history(spark, data_dir, holdings))
+    return Book.held(lists, holdings, history(spark, data_dir, None if whole_market else holdings))
 
 
 def held_days(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from riskloom.models import (
     factors,
     forecasts,
     garch,
+    hedges,
     imputation,
     limits,
     regimes,
@@ -19,7 +20,6 @@ from riskloom.models import (
 )
 from riskloom.operators import market
 from riskloom.operators.allocation import net_positions, position_weights
-from riskloom.operators.book import Book
 from riskloom.operators.resampling import SEED
 from riskloom.operators.scenarios import portfolio_daily_returns
 from riskloom.plans import inputs
@@ -50,6 +50,11 @@ def rebalance_to_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     return limits.rebalance_to_limit(inputs.held_book(spark, data_dir))
 
 
+def best_hedges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outside symbol, and how much of it, that removes most of each portfolio's variance."""
+    return hedges.best_hedges(inputs.held_book(spark, data_dir, whole_market=True))
+
+
 def var_confidence_interval(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """How uncertain each portfolio's worst case is, given that its history is only a sample."""
     return bootstrap.var_confidence_interval(inputs.held_days(spark, data_dir), seed=seed)
@@ -79,8 +84,7 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regime_portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each portfolio's worst, most likely and best day in a calm and in a stressed market."""
-    portfolios, holdings = read_tables(spark, data_dir, "portfolios", "holdings")
-    book = Book.held(portfolios, holdings, inputs.history(spark, data_dir))
+    book = inputs.held_book(spark, data_dir, whole_market=True)
     labels = regimes.market_regimes(book.history)
     return regimes.regime_portfolio_risk(portfolio_daily_returns(book), labels)
 

@@ -33,8 +33,10 @@ def data_dir(odd_dir, configure):
         "held_pair_correlations",
         "incremental_var",
         "mark_to_market",
+        "month_end_risk_changes",
         "outcomes_by_period",
         "portfolio_daily_returns",
+        "portfolio_performance",
         "rebalanced_outcomes_exact",
         "scenario_counts",
         "sell_fraction_sweep",

@@ -4,12 +4,19 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskloom.models import copula, regimes, student_t
+from riskloom.models import copula, hedges, regimes, student_t
 from riskloom.operators.book import WIDE_PORTFOLIO_SETTING
 from riskloom.operators.returns import market_history, symbol_returns
 from riskloom.operators.series import BROADCAST_SETTING
-from riskloom.plans import models
-from tests.compare import assert_same_rows, held_changes, nearest_rank, rows_of, select
+from riskloom.plans import inputs, models
+from tests.compare import (
+    assert_same_rows,
+    held_changes,
+    nearest_rank,
+    returns_by_symbol,
+    rows_of,
+    select,
+)
 from tests.market import DAYS, frame, quotes_of, write_tables
 
 
@@ -156,3 +163,25 @@ def test_copula_risk_is_breached_about_as_often_as_it_says(result, data_dir):
     for confidence, each in rows[rows.portfolio_id.isin(changes)].groupby("confidence"):
         breaches = [changes[row.portfolio_id] < -row.var_bp for row in each.itertuples()]
         assert 0.6 < np.concatenate(breaches).mean() / (1 - confidence / 100) < 1.6
+
+
+def test_the_best_hedge_is_that_of_trying_every_symbol(spark, data_dir):
+    book = inputs.held_book(spark, data_dir, whole_market=True)
+    found = {row.portfolio_id: row for row in hedges.best_hedges(book, tile_side=16).collect()}
+    returns = returns_by_symbol(data_dir).fillna(0)
+    positions = select(data_dir, "SELECT portfolio_id, list(symbol) FROM weights GROUP BY ALL")
+    held, n_expected = dict(rows_of(positions)), 0
+    for portfolio, days in select(data_dir, "FROM held_days").to_pandas().groupby("portfolio_id"):
+        changes = days.set_index("trade_date").change_bp
+        others = returns.loc[changes.index].drop(columns=held[portfolio])
+        others = others.loc[:, others.min() < others.max()]
+        if len(changes) < 60 or changes.nunique() == 1 or others.empty:
+            continue
+        row, n_expected = found[portfolio], n_expected + 1
+        correlations, hedge = others.corrwith(changes), others[row.symbol]
+        weight = -changes.cov(hedge) / (100 * hedge.var())
+        hedged = (changes + 100 * weight * hedge).std()
+        assert row.n_dates == len(changes)
+        assert abs(row.correlation) == pytest.approx(correlations.abs().max())
+        assert row[3:] == pytest.approx((correlations[row.symbol], weight, changes.std(), hedged))
+    assert len(found) == n_expected > 0
