@@ -145,8 +145,7 @@ class SeriesTable:
 
         Tasks form a grid of a few slices of the dates by many blocks of groups. A holder goes to
         each slice, which costs little, and a series moves once per block that asks for it rather
-        than once per holder. To aggregate the result without another shuffle, group it by ``task``
-        too.
+        than once per holder. Grouping the result by ``task`` too spares another shuffle.
         """
         n_blocks = math.ceil(self.tasks_for(n_holders // _STREAMING_TASK_RATIO) / _DATE_SLICES)
         arrays = [field.name for field in self.rows.schema if _is_array(field)]

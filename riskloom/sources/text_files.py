@@ -1,6 +1,7 @@
 """Finding and reading text files line by line, whatever their names."""
 
 from contextlib import AbstractContextManager
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -29,7 +30,6 @@ class TextFiles:
 
     def __init__(self, spark: SparkSession, paths: list[str], hidden_too: bool = True):
         self._spark, self._paths = spark, paths
-        self._plain = self._scan("text")
         self._hidden = HiddenFiles(spark, paths if hidden_too else [])
 
     def lines(self) -> DataFrame:
@@ -43,18 +43,23 @@ class TextFiles:
     def stamps(self) -> DataFrame:
         """Every ``file_path`` with its ``file_size`` and ``modified_at``. No file is opened.
 
-        Scans leave out empty files, so those are taken from the listing, which gives no time.
+        Scans leave out empty files, so those are taken from the listing, which gives no time. Ask
+        for the stamps before the lines: a file that changes in between then has an outdated stamp.
         """
-        paths = pa.table({"path": pa.array(self._plain.inputFiles(), pa.string())})
-        listed = self._spark.createDataFrame(paths).select(_canonical("path").alias("file_path"))
         filled = self._scan("binaryFile").select(
             _canonical("_metadata.file_path").alias("file_path"),
             F.col("length").alias("file_size"),
             F.col("modificationTime").alias("modified_at"),
         )
-        stamps = listed.join(filled, "file_path", "left").fillna(0, "file_size")
+        paths = pa.table({"path": pa.array(self._plain.inputFiles(), pa.string())})
+        listed = self._spark.createDataFrame(paths).select(_canonical("path").alias("file_path"))
+        stamps = listed.join(filled, "file_path", "full").fillna(0, "file_size")
         return stamps.unionByName(self._hidden.stamps().drop("copy")) if self._hidden else stamps
 
+    @cached_property
+    def _plain(self) -> DataFrame:
+        return self._scan("text")
+
     def _scan(self, kind: str) -> DataFrame:
         with quick_listing(self._spark):
             return self._spark.read.load(self._paths, kind, recursiveFileLookup=True)

@@ -159,7 +159,7 @@ def test_loading_again_adds_new_files_and_replaces_changed_ones(spark, tmp_path,
     assert load(B=20, C=3) == [("A", 1), ("B", 20), ("C", 3)]
 
 
-@pytest.mark.parametrize("file_name", ["A b%.csv", ".A.csv"])
+@pytest.mark.parametrize("file_name", ["Ä b%#?+.csv", ".A.csv"])
 def test_a_corrected_or_emptied_file_replaces_all_that_it_gave(spark, tmp_path, output, file_name):
     store = quotes.QuoteStore(spark, output)
 
