@@ -9,6 +9,7 @@ from functools import cache
 from typing import Self
 from urllib.parse import urlparse
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from riskloom.session import is_local, preferring
@@ -22,7 +23,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
     A session on one machine that names none gets a temporary folder, which lasts as long as the
-    process. A cluster must name one, because every executor has to reach it.
+    process. A cluster must name one, because every executor has to reach it. If that is a path of
+    the local file system, it is tried once and refused unless it proves to be a shared mount.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir() or ""
@@ -31,6 +33,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not is_local(spark):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = _temporary_folder().name
+    if not is_local(spark):
+        _require_shared(spark, folder)
     if not in_use or urlparse(folder).path.strip("./") not in in_use:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -85,8 +89,29 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+        files, folder = _locate(self._spark, self._folder)
+        files.delete(folder, True)
+
+
+@cache
+def _require_shared(spark: SparkSession, folder: str) -> None:
+    """Tasks that write to their own machine's disk succeed, but their rows never reach a table."""
+    files, trial = _locate(spark, f"{folder}/trial-{uuid.uuid4().hex}")
+    if files.getUri().getScheme() != "file":
+        return
+    n_tasks = spark.sparkContext.defaultParallelism
+    try:
+        n_found = store(spark.range(n_tasks, numPartitions=n_tasks), trial.toString()).count()
+    finally:
+        files.delete(trial, True)
+    if n_found != n_tasks:
+        raise RuntimeError(f"Executors do not share {folder}, which {CHECKPOINT_SETTING} names.")
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system for a path, and the path as it takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 @cache

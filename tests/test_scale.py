@@ -167,3 +167,15 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_cluster_takes_a_local_path_only_if_it_is_shared(spark, monkeypatch):
+    folder, store = workspace.shared_folder(spark), workspace.store
+    monkeypatch.setattr(workspace, "is_local", lambda _: False)
+    with monkeypatch.context() as unshared:
+        # Made up for the test: the first task's row stays on the disk of another machine.
+        unshared.setattr(workspace, "store", lambda rows, path: store(rows.where("id > 0"), path))
+        with pytest.raises(RuntimeError, match="do not share"):
+            workspace.shared_folder(spark)
+    assert workspace.shared_folder(spark) == folder
+    assert not list(Path(folder).glob("trial-*"))
