@@ -1,5 +1,7 @@
 """Estimates of missing returns from how other symbols moved that day."""
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,6 +15,8 @@ from riskloom.operators.series import SeriesTable, pack
 # A symbol's loadings are pulled towards zero as much as by this many days without any signal.
 _PRIOR_DAYS = 20
 _HOLD_OUT_ONE_IN = 20
+# The most values that a task sums in one pass: 32 MB.
+_VALUES_PER_PASS = 1 << 22
 _ESTIMATES = "symbol string, trade_date date, actual_pct double, estimate_pct double"
 
 
@@ -72,23 +76,33 @@ def _fit_factors(history: SeriesTable, calendar: np.ndarray) -> np.ndarray:
     """Daily factors from the known returns.
 
     Principal factors take a missing return for zero and so understate thinly quoted days. Each day
-    is therefore fitted again, by weighted least squares over only the symbols known on it.
+    is therefore fitted again, by weighted least squares over only the symbols known on it. That
+    takes a matrix per day, so many factors over a long calendar are fitted a stretch at a time.
     """
     shares, factors = principal_factors(
         history.rows, lambda rows: _standardised(rows, calendar)[0], len(calendar)
     )
-    n_factors, factors = len(shares), factors * np.sqrt(len(calendar))
+    factors = factors * np.sqrt(len(calendar))
+    n_days = max(_VALUES_PER_PASS // len(shares) ** 2, 1)
+    stretches = (slice(first, first + n_days) for first in range(0, len(calendar), n_days))
+    return np.vstack([_refit(history, calendar, factors, days) for days in stretches])
+
 
+def _refit(
+    history: SeriesTable, calendar: np.ndarray, factors: np.ndarray, days: slice
+) -> np.ndarray:
     def normal_equations(batch: pa.RecordBatch) -> np.ndarray:
         values, known, _ = _standardised(batch, calendar)
         loadings = _loadings(values, known, factors)
         unexplained = ((values - loadings @ factors.T) ** 2 * known).sum(axis=1, keepdims=True)
         precision = (known.sum(axis=1, keepdims=True) + _PRIOR_DAYS) / (unexplained + _PRIOR_DAYS)
-        targets, grams = values.T @ (loadings * precision), known.T @ (_outer(loadings) * precision)
+        targets = values[:, days].T @ (loadings * precision)
+        grams = [gram.ravel() for gram in _grams(loadings, (known[:, days] * precision).T)]
         return np.hstack([targets, grams])
 
-    sums = sum_slices(history.rows, normal_equations)
-    return _ridge(sums[:, n_factors:], sums[:, :n_factors], penalty=1)
+    n_factors = factors.shape[1]
+    targets, grams = np.hsplit(sum_slices(history.rows, normal_equations), [n_factors])
+    return _ridge(grams.reshape(-1, n_factors, n_factors), targets, penalty=1)
 
 
 def _standardised(batch: pa.RecordBatch, calendar: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -101,16 +115,16 @@ def _standardised(batch: pa.RecordBatch, calendar: np.ndarray) -> tuple[np.ndarr
 
 
 def _loadings(values: np.ndarray, known: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    return _ridge(known @ _outer(factors), values @ factors, _PRIOR_DAYS)
+    return _ridge(_grams(factors, known), values @ factors, _PRIOR_DAYS)
 
 
-def _outer(rows: np.ndarray) -> np.ndarray:
-    """Each row's outer product with itself, flattened."""
-    return (rows[:, :, None] * rows[:, None, :]).reshape(len(rows), -1)
+def _grams(rows: np.ndarray, weightings: np.ndarray) -> Iterator[np.ndarray]:
+    """The Gram matrix of ``rows`` under each weighting of them, one at a time."""
+    return ((rows.T * weights) @ rows for weights in weightings)
 
 
-def _ridge(grams: np.ndarray, targets: np.ndarray, penalty: float) -> np.ndarray:
-    """Solve one ridge regression per row, given its flattened Gram matrix and right-hand side."""
-    size = targets.shape[1]
-    systems = grams.reshape(-1, size, size) + penalty * np.eye(size)
-    return np.linalg.solve(systems, targets[:, :, None])[:, :, 0]
+def _ridge(grams: Iterable[np.ndarray], targets: np.ndarray, penalty: float) -> np.ndarray:
+    """Solve one ridge regression for each Gram matrix and right-hand side."""
+    prior = penalty * np.eye(targets.shape[1])
+    systems = zip(grams, targets, strict=True)
+    return np.array([np.linalg.solve(gram + prior, target) for gram, target in systems])

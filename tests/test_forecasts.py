@@ -2,11 +2,12 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from unittest import mock
 
 import numpy as np
 import pytest
 
-from riskloom.models import forecasts
+from riskloom.models import forecasts, imputation
 from riskloom.plans import inputs, models
 from tests.compare import assert_same_rows, rows_of, select
 from tests.market import odd_tables, write_tables
@@ -115,6 +116,16 @@ def test_imputation_beats_the_mean_of_the_day(result, data_dir):
     assert errors.estimate_pct.mean() < errors.baseline_pct.mean()
 
 
+def test_imputation_is_the_same_in_several_passes(spark, odd_dir, monkeypatch):
+    refit = mock.Mock(wraps=imputation._refit)
+    monkeypatch.setattr(imputation, "_refit", refit)
+    at_once = models.impute_missing_returns(spark, odd_dir).toArrow()
+    n_days, n_factors = refit.call_args.args[2].shape
+    monkeypatch.setattr(imputation, "_VALUES_PER_PASS", (n_days // 3 + 1) * n_factors**2)
+    assert_same_rows(models.impute_missing_returns(spark, odd_dir).toArrow(), at_once)
+    assert refit.call_count == 1 + 3
+
+
 def test_imputation_does_not_see_hidden_returns(spark, odd_dir, tmp_path):
     def is_hidden(symbol, day):
         return (day.day + ord(symbol[:1] or "\0")) % 20 == 0
