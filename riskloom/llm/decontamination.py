@@ -1,6 +1,7 @@
 """Finding the text of benchmark items in documents, with Wu-Manber search."""
 
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -9,12 +10,14 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.arrays import record
 from riskloom.llm.arrays import from_lists, offsets_of, owners_of, ranges
 from riskloom.llm.batches import Columns, share, struct_of
 from riskloom.llm.documents import unwrap, whole_row
 from riskloom.llm.words import ASCII_NON_ALPHANUMERIC, SPANS, Words
 from riskloom.llm.wu_manber import WuManber
-from riskloom.workspace import checkpoint
+from riskloom.operators.skew import join_lookup
+from riskloom.workspace import Scratch, checkpoint
 
 _OVERLAP = f"n_words long, n_hit long, hit_spans {SPANS}, item_ids array<string>"
 
@@ -33,7 +36,8 @@ def find_benchmark_overlap(
     are listed once; one without an id is searched but not listed. Either table may be empty.
 
     The benchmark is measured, and at most about ``pass_bytes`` of it are broadcast at a time. A
-    larger one takes several passes over the documents, with the same result.
+    larger one takes several passes over the documents, with the same result. Only the hits are
+    stored between passes, never the texts.
     """
     return unwrap(_search(docs, benchmark, window, pass_bytes))
 
@@ -92,26 +96,48 @@ class BenchmarkWindows:
 
 def _search(docs: DataFrame, benchmark: DataFrame, window: int, pass_bytes: int) -> DataFrame:
     """Each ``row`` with its overlap as ``fields``."""
-    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
-    items = items.where("text IS NOT NULL").distinct()
-    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
-    n_passes = n_bytes // pass_bytes + 1
+    *earlier, last = _parts(benchmark, pass_bytes)
     rows = docs.select(whole_row(), F.lit(None).cast(f"struct<{_OVERLAP}>").alias("fields"))
-    for number in range(n_passes):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), n_passes) == number).toArrow()
-        item_ids, texts = part["item_id"].to_pylist(), part["text"].combine_chunks()
-        overlap = _overlap(rows, BenchmarkWindows(item_ids, texts, window))
-        rows = (checkpoint(rows) if number else rows).select("row", overlap.alias("fields"))
-    return rows
+    if earlier:
+        hits = _hits(rows, earlier, window)
+        rows = join_lookup(rows.select("row", _text_digest()), hits, ["digest"], "left")
+    return _search_part(rows, last, window)
 
 
-def _overlap(rows: DataFrame, windows: BenchmarkWindows) -> Column:
+def _parts(benchmark: DataFrame, pass_bytes: int) -> list[DataFrame]:
+    """The distinct items, in as many parts of about ``pass_bytes`` as they need."""
+    items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"))
+    items = items.where("text IS NOT NULL").distinct()
+    n_bytes = items.agg(F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text")))).first()[0] or 0
+    n_parts = n_bytes // pass_bytes + 1
+    part = F.pmod(F.xxhash64("item_id", "text"), n_parts)
+    return [items.where(part == number) for number in range(n_parts)]
+
+
+def _hits(rows: DataFrame, parts: list[DataFrame], window: int) -> DataFrame:
+    """The ``digest`` of each text that any of the parts hits, with all its hits as ``fields``."""
+    with Scratch(rows.sparkSession, "benchmark-hits") as scratch:
+        tables = []
+        for part in parts:
+            hit = _search_part(rows, part, window).where("fields.n_hit > 0")
+            tables.append(scratch.store(hit.select(_text_digest(), "fields.*").distinct()))
+        # A text has at most one row per part, however many copies of it there are.
+        spans, ids = (F.flatten(F.collect_list(name)) for name in ("hit_spans", "item_ids"))
+        fields = record(hit_spans=spans, item_ids=F.sort_array(F.array_distinct(ids)))
+        by_text = reduce(DataFrame.union, tables).groupBy("digest")
+        return checkpoint(by_text.agg(fields.alias("fields")))
+
+
+def _search_part(rows: DataFrame, part: DataFrame, window: int) -> DataFrame:
+    """Add what one part of the benchmark hits to the ``fields`` of each ``row``."""
+    items = part.toArrow()
+    windows = BenchmarkWindows(items["item_id"].to_pylist(), items["text"].combine_chunks(), window)
     shared_windows = share(rows.sparkSession, windows)
 
     def search(text: pa.Array, hit_spans: pa.Array, item_ids: pa.Array) -> Columns:
         return shared_windows.value.search(text, hit_spans, item_ids)
 
-    return struct_of(
+    overlap = struct_of(
         rows,
         search,
         _OVERLAP,
@@ -119,6 +145,11 @@ def _overlap(rows: DataFrame, windows: BenchmarkWindows) -> Column:
         hit_spans=F.col("fields.hit_spans"),
         item_ids=F.col("fields.item_ids"),
     )
+    return rows.select("row", overlap.alias("fields"))
+
+
+def _text_digest() -> Column:
+    return F.unhex(F.sha2(F.col("row.text").cast("string"), 256)).alias("digest")
 
 
 def _words(texts: pa.Array) -> Words:

@@ -6,8 +6,10 @@ import re
 import numpy as np
 import pytest
 
+from riskloom.llm import decontamination
 from riskloom.llm.decontamination import drop_contaminated, find_benchmark_overlap
 from riskloom.llm.wu_manber import WuManber
+from riskloom.workspace import checkpoint
 from tests.compare import rows_of
 from tests.llm.corpus import ascii_lower, documents, frame_of, prose, with_clashing_columns
 
@@ -66,6 +68,22 @@ def test_items_of_all_lengths_in_one_pass_or_several(spark, pass_bytes):
     assert rows_of(columns) == rows_of(brute_force(texts, items, 4))
 
 
+def test_earlier_passes_store_one_row_per_text_that_they_hit(spark, monkeypatch):
+    items = [(number, prose(("item", number), 12)) for number in range(8)]
+    leak = " ".join(text for _, text in items)
+    docs = documents(spark, [(n, leak if n % 2 else prose(n, 50)) for n in range(100)])
+    stored = []
+
+    def keeping(rows):
+        stored.append(checkpoint(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "checkpoint", keeping)
+    clean = drop_contaminated(docs, frame_of(spark, "benchmark", items), pass_bytes=250)
+    assert rows_of(clean) == rows_of(docs.where("doc_id % 2 = 0"))
+    assert [rows.count() for rows in stored] == [1]
+
+
 def test_ten_words_contaminate_but_nine_or_ten_across_two_documents_do_not(spark):
     words = prose("item", 30).split()
     spans = [(3, 13), (3, 12), (12, 20)]
