@@ -4,6 +4,8 @@ Spark's own range partitioning keeps its borders to itself, and reads every colu
 sample them. Here the borders come from the positions alone, and other tables can share them.
 """
 
+from operator import eq
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,14 +17,20 @@ _SAMPLED_BYTES = 512
 
 
 class KeyRanges:
-    """Ranges of about equal load, one per task, from a few samples of ``position`` for each."""
+    """Ranges of about equal load, one per task, from a few samples of ``position`` for each.
+
+    There are more of them the more rows there are. ``is_crowded`` says whether one position alone
+    has more than the load of a range.
+    """
 
     def __init__(self, positions: DataFrame):
-        n_samples = task_count(positions.sparkSession) * _SAMPLES_PER_RANGE
-        sample = positions.sample(min(n_samples / max(positions.count(), 1), 1.0), seed=0)
+        n_rows = positions.count()
+        n_samples = task_count(positions.sparkSession, n_rows) * _SAMPLES_PER_RANGE
+        sample = positions.sample(min(n_samples / max(n_rows, 1), 1.0), seed=0)
         starts = sample.select(F.substring("position", 1, _SAMPLED_BYTES))
         ordered = sorted(bytes(start) for (start,) in starts.collect())
         self._borders = sorted(set(ordered[_SAMPLES_PER_RANGE::_SAMPLES_PER_RANGE]))
+        self.is_crowded = any(map(eq, ordered, ordered[_SAMPLES_PER_RANGE:]))
 
     def __len__(self) -> int:
         return len(self._borders) + 1
@@ -47,21 +55,27 @@ class KeyRanges:
 def in_global_order(texts: DataFrame, *keys: str) -> DataFrame:
     """Sort over all tasks by integer ``keys``, nulls last, and number the tasks as ``part``.
 
-    ``text_key`` breaks ties, also between tasks, so a hot key is split. Any other uniform hash
-    gives borders that are as good, which lets the sample leave the texts unread.
+    Hashes of the text and then of the other columns break ties. Borders come from the keys alone,
+    which leaves the texts unread, unless one key is too much for a task. Then the hashes count too,
+    and so does a row's input partition: that parts even equal rows, whose order does not matter,
+    and it is the same when a task is repeated.
     """
-
-    def position(tie_breaker: Column) -> Column:
-        return F.concat(*map(_sortable, [*map(F.col, keys), tie_breaker])).cast("binary")
-
-    stand_in = F.xxhash64(F.monotonically_increasing_id())
-    ranges = KeyRanges(texts.select(position(stand_in).alias("position")))
-    dealt = texts.withColumn("part", ranges.number_of(position(F.col("text_key"))))
     others = texts.drop(*keys, "text_key", "text").columns
-    order = map(F.asc_nulls_last, [*keys, "text_key", *others])
+    ties = [F.col("text_key"), F.xxhash64("text_key", *others)]
+    position = _position(*map(F.col, keys))
+    ranges = KeyRanges(texts.select(position.alias("position")))
+    if ranges.is_crowded:
+        position = _position(*map(F.col, keys), *ties, F.xxhash64(F.spark_partition_id()))
+        ranges = KeyRanges(texts.select(position.alias("position")))
+    dealt = texts.withColumn("part", ranges.number_of(position))
+    order = [*map(F.asc_nulls_last, keys), *ties]
     return dealt.repartitionById(len(ranges), "part").sortWithinPartitions(*order)
 
 
+def _position(*numbers: Column) -> Column:
+    return F.concat(*map(_sortable, numbers)).cast("binary")
+
+
 def _sortable(number: Column) -> Column:
     digits = F.lpad(F.hex(number.cast("long").bitwiseXOR(F.lit(-(2**63)))), 16, "0")
     return F.coalesce(digits, F.lit("~"))
