@@ -6,6 +6,7 @@ result. The docstrings of the operators say how they treat nulls, ties and repea
 """
 
 from argparse import ArgumentParser
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,14 +71,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, each reading what the one before wrote as Parquet.
 
-    The last table stays at ``output``, by default a new place in the shared folder. The tables
-    between the stages are removed at the end.
+    The last table stays at ``output``, by default a new place in the shared folder. A table
+    between two stages is removed once the next is written, so there are never more than two.
     """
     docs = read_corpus_table(spark, sf_dir, "documents")
     *cleaning, (_, last_stage) = STAGES
-    with Scratch(spark, "pipeline") as scratch:
-        for _, stage in cleaning:
-            docs = scratch.store(stage(spark, docs, sf_dir))
+    with ExitStack() as latest_table:
+        for name, stage in cleaning:
+            previous_table = latest_table.pop_all()
+            with previous_table:
+                scratch = latest_table.enter_context(Scratch(spark, f"pipeline-{name}"))
+                docs = scratch.store(stage(spark, docs, sf_dir))
         return store(last_stage(spark, docs, sf_dir), output or new_folder(spark, "packed"))
 
 

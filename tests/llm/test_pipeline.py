@@ -10,6 +10,7 @@ import corpus_pipeline
 from riskloom.llm.tables import DOCUMENT_COLUMNS, WORD_TOKENIZER, read_corpus_table
 from riskloom.workspace import shared_folder
 from tests.compare import rows_of
+from tests.failures import Interrupted
 from tests.llm.corpus import document_rows, edited, library_ids, prose, write_corpus
 
 LEAST, GREATEST = -(2**63), 2**63 - 1
@@ -40,6 +41,23 @@ def test_planted_faults_are_removed_and_nothing_else(spark, tmp_path):
     assert not list(Path(shared_folder(spark)).glob("pipeline-*"))
 
 
+def test_a_table_goes_once_the_next_is_written_or_a_stage_fails(spark, odd_corpus, monkeypatch):
+    def tables():
+        return [path.name.split("-")[1] for path in Path(shared_folder(spark)).glob("pipeline-*")]
+
+    def stage(_, docs, __):
+        seen.append((tables(), docs.count()))
+        if len(seen) == 4:
+            raise Interrupted
+        return docs.select(*DOCUMENT_COLUMNS)
+
+    seen = []
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage) for name in "abcde"])
+    with pytest.raises(Interrupted):
+        corpus_pipeline.run(spark, odd_corpus)
+    assert seen == [([], 20), (["a"], 20), (["b"], 20), (["c"], 20)] and not tables()
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, empty_corpus):
     assert corpus_pipeline.run(spark, empty_corpus).isEmpty()
 
