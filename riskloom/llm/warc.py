@@ -25,6 +25,7 @@ from riskloom.workspace import checkpoint, store
 _INDEX = "record_id string, page_id long, bundle string, frame int, offset long, length long"
 _FRAMES_READ_TOGETHER = 16
 _INDEX_ROWS_AT_ONCE = 4096
+_COPIES_WRITTEN_TOGETHER = 1024
 
 
 def write_archive(
@@ -76,10 +77,8 @@ def write_archive(
             yield _columns(some)
 
     captures = _captures(pages)
-    revisits = _revisits(captures.where(F.length("payload") >= min_revisit_bytes))
-    # Records are spread by their own key, so a payload that many pages share burdens no one task.
-    rows = captures.drop("digest").repartition("key").join(revisits, "key", "left")
-    return store(map_task(rows.sortWithinPartitions("key"), write, _INDEX), f"{folder}/index")
+    rows = _numbered_copies(captures.drop("digest"), _repeats(captures, min_revisit_bytes))
+    return store(map_task(rows, write, _INDEX), f"{folder}/index")
 
 
 def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
@@ -117,30 +116,60 @@ def _captures(pages: DataFrame) -> DataFrame:
     return captures.withColumn("key", F.unhex(F.md5(identity)))
 
 
-def _revisits(captures: DataFrame) -> DataFrame:
-    """The ``key`` of each capture that is not the first of its payload, with the ``original``."""
-    captures = checkpoint(captures.drop("payload"))
+def _repeats(captures: DataFrame, min_revisit_bytes: int) -> DataFrame:
+    """The ``key`` of each capture that has an ``original`` to revisit or ``n_copies`` above one."""
+    size = F.length("payload").alias("size")
+    by_row = captures.groupBy("key", "page_id", "url", "digest", size)
+    distinct = checkpoint(by_row.agg(F.count("*").alias("n_copies")))
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "key", "url")).alias("first")
-    firsts = captures.groupBy("digest").agg(first, F.count("*").alias("n")).where("n > 1")
-    later = join_lookup(captures, firsts, ["digest"]).where("key != first.key")
-    original = F.struct("first.key", "first.page_id", "first.url").alias("original")
-    return later.select("key", original).distinct()
+    by_payload = distinct.where(F.col("size") >= min_revisit_bytes).groupBy("digest")
+    firsts = by_payload.agg(first, F.count("*").alias("n")).where("n > 1")
+    is_later = F.col("key") != F.col("first.key")
+    original = F.when(is_later, F.struct("first.key", "first.page_id", "first.url"))
+    return checkpoint(
+        join_lookup(distinct, firsts, ["digest"], "left")
+        .where(is_later | (F.col("n_copies") > 1))
+        .select("key", "n_copies", original.alias("original"))
+    )
+
+
+def _numbered_copies(captures: DataFrame, repeats: DataFrame) -> DataFrame:
+    """Every capture with its ``original``, if any, and its ``number`` among the copies of its row.
+
+    Captures are joined by their own key, so a payload that many pages share burdens no one task.
+    The copies of a repeated row shrink to one, and are made anew in blocks that many tasks share.
+    """
+    rows = join_lookup(captures, repeats, ["key"], "left")
+    singles = rows.where("n_copies IS NULL OR n_copies = 1").withColumn("number", F.lit(0))
+    repeated = repeats.where("n_copies > 1")
+    if repeated.isEmpty():
+        return singles
+    first, last = F.col("number"), F.col("n_copies") - 1
+    block_starts = F.sequence(F.lit(0), last, F.lit(_COPIES_WRITTEN_TOGETHER))
+    block = F.sequence(first, F.least(first + _COPIES_WRITTEN_TOGETHER - 1, last))
+    copies = (
+        join_lookup(captures, repeated, ["key"])
+        .dropDuplicates(["key"])
+        .withColumn("number", F.explode(block_starts))
+        .repartition(task_count(captures.sparkSession), "key", "number")
+        .withColumn("number", F.explode(block))
+    )
+    return singles.unionByName(copies)
 
 
 def _records(
     rows: Iterable[dict], date: str, min_revisit_bytes: int
 ) -> Iterator[tuple[Capture, bytes]]:
-    """Format rows that are sorted by key. Those with the same key are copies of one row."""
-    for key, copies in groupby(rows, itemgetter("key")):
-        for number, row in enumerate(copies):
-            capture = Capture(key, row["page_id"], row["url"])
-            original = row["original"] and Capture(**row["original"])
-            if number:
-                if len(row["payload"]) >= min_revisit_bytes:
-                    original = original or capture
-                own_key = hashlib.md5(b"%b %d" % (key, number), usedforsecurity=False).digest()
-                capture = capture._replace(key=own_key)
-            yield capture, format_record(capture, date, row["payload"], original)
+    for row in rows:
+        key, number = row["key"], row["number"]
+        capture = Capture(key, row["page_id"], row["url"])
+        original = row["original"] and Capture(**row["original"])
+        if number:
+            if len(row["payload"]) >= min_revisit_bytes:
+                original = original or capture
+            own_key = hashlib.md5(b"%b %d" % (key, number), usedforsecurity=False).digest()
+            capture = capture._replace(key=own_key)
+        yield capture, format_record(capture, date, row["payload"], original)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

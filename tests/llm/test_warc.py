@@ -3,6 +3,7 @@
 import base64
 import hashlib
 import re
+from collections import Counter
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -10,6 +11,7 @@ import pyarrow as pa
 import pytest
 import zstandard
 
+from riskloom.llm import warc
 from riskloom.llm.seekable_zstd import SeekableReader, SeekableWriter
 from riskloom.llm.warc import read_archive, write_archive
 from riskloom.llm.warc_records import Capture, format_record, parse_record
@@ -88,6 +90,21 @@ def test_repeated_rows_null_ids_and_small_payloads(spark, tmp_path):
     ]
 
 
+def test_the_copies_of_one_row_are_written_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "_COPIES_WRITTEN_TOGETHER", 8)
+    pages = [(2, "u", "same")] * 801 + [(3, "u", "same")] * 16 + [(4, "u", "other")]
+    index = write_archive(frame_of(spark, "pages", pages), str(tmp_path))
+    assert max(Counter(entry.bundle for entry in index.collect()).values()) < len(pages) / 2
+    records = read_archive(spark, str(tmp_path)).collect()
+    assert len({record.record_id for record in records}) == len(pages)
+    assert Counter((row.page_id, row.record_type, row.refers_to) for row in records) == {
+        (2, "response", None): 1,
+        (2, "revisit", 2): 800,
+        (3, "revisit", 2): 16,
+        (4, "response", None): 1,
+    }
+
+
 def test_a_frame_is_read_without_the_others():
     stream = pa.BufferOutputStream()
     writer = SeekableWriter(stream, frame_bytes=5, level=1)
