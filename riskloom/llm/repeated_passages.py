@@ -38,8 +38,8 @@ def remove_repeated_passages(
     Words are split at ASCII white space and compared unchanged, always against the input. Every row
     is returned with its ``text`` cut and with ``n_words`` (before), ``n_removed`` and
     ``removed_spans`` (half-open, in words), which replace columns of those names. What is left
-    keeps its own white space. A text that loses all its words becomes empty, and a null text stays
-    null.
+    keeps its own white space, and any bytes that are not UTF-8. A text that loses all its words
+    becomes empty, and a null text stays null.
 
     Rows with the same id, such as repeated rows, take nothing from each other. A row without an id
     neither loses words nor takes any. No rows give no rows.
@@ -234,11 +234,11 @@ def _cut(text: pa.Array, repeats: pa.Array) -> Columns:
     _, _, firsts, lengths = _locate(words, repeats)
     spans, n_removed = words.cover(firsts, lengths)
     changed = np.flatnonzero(n_removed)
-    remains = pa.array([_without(words, row, spans[row].as_py()) for row in changed], text.type)
+    remains = pa.array([_without(words, row, spans[row].as_py()) for row in changed], pa.binary())
     sources = np.arange(len(text))
     sources[changed] = len(text) + np.arange(len(changed))
     return {
-        "text": pa.concat_arrays([text, remains]).take(sources),
+        "text": pa.concat_arrays([text, remains.cast(text.type, safe=False)]).take(sources),
         "n_words": words.counts,
         "n_removed": n_removed,
         "removed_spans": spans,

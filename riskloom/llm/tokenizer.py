@@ -29,7 +29,8 @@ class TextEncoder:
 
     Texts are cut into pieces where the tokenizer would start a new word anyway, and a bounded cache
     maps pieces to their ids. A tokenizer that fails a probe of such cuts gets whole texts instead.
-    Either way the ids are those of ``Tokenizer.encode``. A null text is empty.
+    Either way the ids are those of ``Tokenizer.encode``. A null text is empty, and bytes that are
+    not UTF-8 are read as U+FFFD.
 
     With ``special_tokens_as_text``, a special token spelled out in a text is encoded as ordinary
     characters. An encoder holds only the file's content until it is first used, so broadcasting it
@@ -65,7 +66,7 @@ class TextEncoder:
         unknown = np.delete(np.arange(len(pieces)), known)
 
         added = pieces.take(unknown)
-        strings = added.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        strings = [piece.decode(errors="replace") for piece in added.to_numpy(zero_copy_only=False)]
         all_ids, all_ends = [np.empty(0, self.dtype)], [np.zeros(1, np.int64)]
         for start in range(0, len(strings), _PIECES_PER_CALL):
             ids, ends = self._tokenize(strings[start : start + _PIECES_PER_CALL])

@@ -43,7 +43,8 @@ def write_archive(
     ``min_revisit_bytes``, the one with the least ``page_id`` is a response and the others are
     revisits of it. Null ids count as greatest, and ties go by a hash of the URL. Each copy of a
     repeated row is a record with an id of its own. A null or empty URL is written as
-    ``about:invalid``. Other columns are ignored, and no rows give an empty archive.
+    ``about:invalid``. Bytes that are not UTF-8 stay in a payload and become U+FFFD in a URL. Other
+    columns are ignored, and no rows give an empty archive.
 
     ``captured_at`` is the date of all records, by default now. ``frame_bytes`` is a frame's content
     before compression, and ``bundle_bytes`` the size at which a task starts another file.
@@ -110,7 +111,8 @@ def read_archive(spark: SparkSession, folder: str, wanted: DataFrame | None = No
 def _captures(pages: DataFrame) -> DataFrame:
     """Payloads are told apart by SHA-256, since different ones with equal SHA-1 can be made."""
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")
-    captures = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload)
+    url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
+    captures = pages.select(F.col("page_id").cast("long"), url, payload)
     captures = captures.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     identity = F.to_json(F.struct("page_id", "url", "digest"))
     return captures.withColumn("key", F.unhex(F.md5(identity)))
