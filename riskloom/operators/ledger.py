@@ -5,12 +5,16 @@ amount bought at the close in force on its date. Lots without an amount, a date
 not count.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numeric import is_finite
 from riskloom.functions.quantiles import WORST, nearest_rank, sorted_values
-from riskloom.functions.text import scenario_key
+from riskloom.models.matrices import as_lists, flat_values, list_values, map_groups, map_slices
 from riskloom.operators.book import Book
 from riskloom.operators.closes import closes_in_force
 from riskloom.operators.returns import SYMBOL_DAY
@@ -19,6 +23,14 @@ from riskloom.operators.skew import join_lookup
 from riskloom.workspace import checkpoint
 
 RISK_WINDOW_DAYS = 250
+# The run that gives each figure its lots, its prices and its history: 0 the previous, 1 this one.
+_STEPS = {
+    "old_var": (0, 0, 0),
+    "after_history": (0, 0, 1),
+    "after_prices": (0, 1, 1),
+    "new_var": (1, 1, 1),
+}
+_UNDATED = -(2**31)
 
 
 def portfolio_performance(
@@ -73,59 +85,101 @@ def month_end_risk_changes(
     lots = _priced_lots(holdings, closes)
     first_day = lots.agg(F.min("bought_on")).scalar()
     runs = runs.where(F.col("previous_run").isNotNull() & (F.col("run_date") >= first_day))
-    each_run = F.inline(runs.agg(F.collect_list(F.struct("run_date", "previous_run"))).scalar())
-    # A symbol's history as one run sees it is a series of its own.
-    series_key = scenario_key(F.col("run_date"), F.col("symbol")).alias("symbol")
-
-    daily = _daily_closes(lots, closes, trading_days)
-    daily = daily.join(closes.select(*SYMBOL_DAY, "pct_change"), list(SYMBOL_DAY), "left")
-    packed = pack(daily.fillna(0.0), ["symbol"], closes="close_price", returns="pct_change")
-    windows = SeriesTable.store(packed.select("*", each_run).select(series_key, *_run_windows()))
-
-    is_old = F.col("bought_on") <= F.col("previous_run")
-    positions = (
-        lots.select("*", each_run)
-        .where("bought_on <= run_date")
-        .withColumn("shares", F.col("amount") / F.col("cost_close"))
-        .groupBy("portfolio_id", "run_date", series_key)
-        .agg(
-            F.sum("n_lots").alias("n_lots"),
-            F.sum("shares").alias("shares"),
-            F.sum(F.when(is_old, F.col("shares")).otherwise(0)).alias("old_shares"),
-        )
-    )
-    steps = {
-        "old_var": "old_shares * old_close * old_pct / 100",
-        "after_history": "old_shares * old_close * new_pct / 100",
-        "after_prices": "old_shares * close * new_pct / 100",
-        "new_var": "shares * close * new_pct / 100",
-    }
-    book = Book.of(_with_width(positions), windows)
-    days = book.unfolding(old_pct="old_returns", new_pct="returns").sum_by_date(
-        ["run_date"], n_lots=F.col("n_lots"), **{name: F.expr(term) for name, term in steps.items()}
+    run_days = _day_numbers(runs, "previous_run", "run_date")
+    if not len(run_days):
+        return lots.sparkSession.createDataFrame([], _run_schema("double"))
+    calendar = _day_numbers(trading_days, "trade_date").ravel()
+    first, last = np.searchsorted(calendar, [run_days.min(), run_days.max()], side="right")
+    calendar = calendar[max(first - RISK_WINDOW_DAYS, 0) : last]
+
+    held = closes.join(lots.select("symbol").distinct(), "symbol", "left_semi")
+    book = Book.of(_with_width(lots), _run_series(held, calendar, np.unique(run_days)))
+    narrow, wide = book.split_by_width()
+    changes = _replay_runs(narrow.series_by_portfolio(), calendar, run_days, in_parts=False)
+    if wide is None:
+        return changes
+    parts = _replay_runs(wide.series_by_part(), calendar, run_days, in_parts=True)
+    sums = (F.sum(F.col("sums")[name]).alias(name) for name in _STEPS)
+    losses = ((0 - nearest_rank(sorted_values(name), WORST)).alias(name) for name in _STEPS)
+    return changes.unionByName(
+        parts.select("*", F.posexplode(F.arrays_zip(*_STEPS)).alias("day", "sums"))
+        .groupBy("portfolio_id", "run_date", "day")
+        .agg(F.sum("n_lots").alias("n_lots"), *sums)
+        .groupBy("portfolio_id", "run_date")
+        .agg(F.max("n_lots").alias("n_lots"), *losses)
     )
-    losses = ((0 - nearest_rank(sorted_values(name), WORST)).alias(name) for name in steps)
-    return days.groupBy("portfolio_id", "run_date").agg(F.max("n_lots").alias("n_lots"), *losses)
 
 
-def _run_windows() -> list[Column]:
-    """A run's and the previous run's close and returns. The shorter window is filled with nulls."""
-    now, before = (
-        F.array_position("dates", F.col(run)).cast("int") for run in ("run_date", "previous_run")
-    )
+def _day_numbers(calendar: DataFrame, *dates: str) -> np.ndarray:
+    """The distinct rows of a calendar in order, as days since 1970-01-01."""
+    days = calendar.dropna(subset=dates).select(*map(F.unix_date, dates)).distinct()
+    return np.array(sorted(days.collect()), dtype=np.int32)
+
+
+def _run_series(closes: DataFrame, calendar: np.ndarray, marks: np.ndarray) -> SeriesTable:
+    """Each symbol's ``figures``: its returns on ``calendar``, then its closes as of ``marks``.
+
+    All runs share this one series. A figure that does not exist is 0.
+    """
+
+    def figures(days: np.ndarray, returns: np.ndarray, prices: np.ndarray) -> np.ndarray:
+        nearest = np.searchsorted(days, calendar).clip(max=len(days) - 1)
+        in_force = np.append(0.0, prices)[np.searchsorted(days, marks, side="right")]
+        return np.append(np.where(days[nearest] == calendar, returns[nearest], 0.0), in_force)
+
+    def compute(batch: pa.RecordBatch) -> dict:
+        arrays = (list_values(batch[name]) for name in ("dates", "returns", "closes"))
+        return dict(symbol=batch["symbol"], figures=as_lists(np.array([*map(figures, *arrays)])))
 
-    def window(array: str, last: Column) -> Column:
-        length = F.least(last, F.lit(RISK_WINDOW_DAYS))
-        return F.slice(array, last - length + 1, length)
-
-    old_returns = F.zip_with(window("returns", before), window("returns", now), lambda old, _: old)
-    return [
-        window("dates", now).alias("dates"),
-        window("returns", now).alias("returns"),
-        old_returns.alias("old_returns"),
-        F.element_at("closes", now).alias("close"),
-        F.element_at("closes", before).alias("old_close"),
-    ]
+    day = F.coalesce(F.unix_date("trade_date"), F.lit(_UNDATED))
+    numbered = closes.withColumn("trade_date", day).fillna(0.0, "pct_change")
+    packed = pack(numbered, ["symbol"], returns="pct_change", closes="close_price")
+    return SeriesTable.store(map_slices(packed, compute, "symbol string, figures array<double>"))
+
+
+def _replay_runs(
+    lots: DataFrame, calendar: np.ndarray, run_days: np.ndarray, in_parts: bool
+) -> DataFrame:
+    """Each portfolio's four figures at each run or, ``in_parts``, the daily sums behind them."""
+    lot_days, price_days, history_days = run_days[:, list(_STEPS.values())].reshape(-1, 3).T
+    prices = len(calendar) + np.searchsorted(np.unique(run_days), price_days)
+    ends = np.searchsorted(calendar, history_days, side="right")
+    starts = np.maximum(ends - RISK_WINDOW_DAYS, 0)
+
+    def finish(sums: np.ndarray) -> pa.Array:
+        if in_parts:
+            return as_lists(sums)
+        place = math.ceil(sums.shape[1] / 20) - 1
+        return pa.array(0 - np.partition(sums, place)[:, place])
+
+    def compute(batch: pa.RecordBatch, groups: list[slice]) -> dict:
+        figures = flat_values(batch["figures"]).reshape(batch.num_rows, -1)
+        bought_on = batch["bought_on"].cast(pa.int32()).to_numpy()[:, None]
+        shares = (batch["amount"].to_numpy() / batch["cost_close"].to_numpy())[:, None]
+        values = np.where(bought_on <= lot_days, shares * figures[:, prices] / 100, 0.0)
+        steps, firsts = [], [rows.start for rows in groups]
+        for run in np.arange(len(ends)).reshape(len(run_days), -1):
+            first = starts[run[0]]
+            held, returns = values[:, run].T, figures[:, first : ends[run[-1]]]
+            sums = np.stack([held[:, rows] @ returns[rows] for rows in groups], axis=1)
+            windows = zip(sums, starts[run] - first, ends[run] - first, strict=True)
+            steps += [finish(days[:, start:end]) for days, start, end in windows]
+        counted = (bought_on <= run_days[:, 1]) * batch["n_lots"].to_numpy()[:, None]
+        return {
+            "portfolio_id": batch["portfolio_id"].take(firsts * len(run_days)),
+            "run_date": pa.array(run_days[:, 1].repeat(len(groups))).cast(pa.date32()),
+            "n_lots": np.add.reduceat(counted, firsts).T.ravel(),
+            **{name: pa.concat_arrays(steps[k :: len(_STEPS)]) for k, name in enumerate(_STEPS)},
+        }
+
+    keys = ["portfolio_id", "part"] if in_parts else ["portfolio_id"]
+    schema = _run_schema("array<double>" if in_parts else "double")
+    return map_groups(lots, keys, compute, schema).where("n_lots > 0")
+
+
+def _run_schema(kind: str) -> str:
+    figures = ", ".join(f"{name} {kind}" for name in _STEPS)
+    return f"portfolio_id long, run_date date, n_lots long, {figures}"
 
 
 def _priced_lots(holdings: DataFrame, closes: DataFrame) -> DataFrame:
