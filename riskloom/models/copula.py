@@ -3,10 +3,11 @@
 Each symbol gets its own fat-tailed distribution. Dependence comes from a few common factors and one
 common scale per day, which makes large moves coincide. Given those shared draws, every symbol is
 fitted and simulated on its own, so the work spreads over symbols and no covariance matrix is built.
+A symbol's draws depend only on its few parameters, so those travel and its days are drawn in place.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count, islice
 
 import numpy as np
@@ -33,11 +34,16 @@ from riskloom.operators.measures import CONFIDENCES, tail_losses, value_at_risk
 from riskloom.operators.resampling import SEED
 from riskloom.operators.scenarios import portfolio_daily_returns
 from riskloom.operators.series import SeriesTable
+from riskloom.operators.skew import matching
 
 SCENARIOS = 10_000
 MIN_DATES = 20
 # The percentiles that are averaged over all symbols to give the market's typical distribution.
 _POOLED_LEVELS = (np.arange(100) + 0.5) / 100
+_SYMBOLS_PER_PRODUCT = 32
+
+#: Turns rows of fitted parameters into a row of simulated returns for each.
+Simulator = Callable[[pa.RecordBatch], np.ndarray]
 
 
 def copula_portfolio_risk(
@@ -53,15 +59,16 @@ def copula_portfolio_risk(
     A portfolio's symbols need not share a date, but each needs a return. ``n_pooled`` of them have
     too few for a fit of their own, and move like the market's typical symbol.
     """
-    simulated = simulate_market(history, n_scenarios, seed)
-    book = Book.held(portfolios, holdings, simulated.select("returns"))
+    fitted, simulate = fit_market(history, n_scenarios, seed)
+    book = Book.held(portfolios, holdings, fitted)
     narrow, wide = book.split_by_width()
-    ranked = _lowest_days(narrow, math.ceil(n_scenarios * (100 - min(confidences)) / 100))
-    risk = tail_losses(ranked, confidences)
+    n_lowest = math.ceil(n_scenarios * (100 - min(confidences)) / 100)
+    risk = tail_losses(_lowest_days(narrow, simulate, n_lowest), confidences)
     if wide is not None:
+        simulated = _simulated(matching(fitted.rows, wide.positions, "symbol"), simulate)
         days = portfolio_daily_returns(wide.with_history(_as_history(simulated)))
         risk = risk.unionByName(value_at_risk(days, confidences))
-    positions = simulated.select("is_pooled").lookup(book.positions)
+    positions = fitted.select("is_pooled").lookup(book.positions)
     pooled = positions.groupBy("portfolio_id").agg(F.count_if("is_pooled").alias("n_pooled"))
     return risk.withColumnRenamed("n_dates", "n_scenarios").join(pooled, "portfolio_id")
 
@@ -86,17 +93,26 @@ def return_distributions(history: SeriesTable, min_dates: int = MIN_DATES) -> Da
 def simulate_market(
     history: SeriesTable, n_scenarios: int = SCENARIOS, seed: int = SEED, min_dates: int = MIN_DATES
 ) -> SeriesTable:
-    """``n_scenarios`` simulated ``returns`` for every symbol.
+    """``n_scenarios`` simulated ``returns`` for every symbol of :func:`fit_market`."""
+    fitted, simulate = fit_market(history, n_scenarios, seed, min_dates)
+    return _simulated(fitted.rows, simulate)
+
+
+def fit_market(
+    history: SeriesTable, n_scenarios: int = SCENARIOS, seed: int = SEED, min_dates: int = MIN_DATES
+) -> tuple[SeriesTable, Simulator]:
+    """Every symbol's parameters, and the function that draws ``n_scenarios`` days from them.
 
     One with fewer than ``min_dates`` real returns ``is_pooled``: it takes the mean percentiles and
     loadings of the others. If no symbol has that many, all are fitted from what they have.
     """
     if not history.n_series:
-        return history.select("returns", F.lit(False).alias("is_pooled"))
+        nothing = history.select(F.lit(False).alias("is_pooled"))
+        return nothing, lambda _: np.empty((0, n_scenarios), dtype=np.float32)
     series = history.rows.drop("counts").withColumn("is_pooled", F.size("dates") < min_dates)
     packed = series.where("NOT is_pooled")
     if packed.isEmpty():
-        return simulate_market(history, n_scenarios, seed, min_dates=1)
+        return fit_market(history, n_scenarios, seed, min_dates=1)
     calendar = calendar_of(series)
 
     def scores(batch: pa.RecordBatch) -> np.ndarray:
@@ -117,35 +133,65 @@ def simulate_market(
     )
     typical_fit = student_t.fit(percentiles[None] / n_fitted)
     freedom = _common_freedom(moments.reshape(3, -1), shares)
-    common, day_scale = _shared_draws(len(shares), freedom, n_scenarios, seed)
 
     def compute(batch: pa.RecordBatch) -> dict:
         is_pooled = np.asarray(batch["is_pooled"])
-        generators = (np.random.default_rng(key % 2**64) for key in batch["key"].tolist())
-        own = np.array([generator.standard_normal(n_scenarios) for generator in generators])
         loadings = _loadings(scores(batch), factors)
         loadings[is_pooled] = summed_loadings / n_fitted
-        own_weight = np.sqrt(np.maximum(1 - (loadings**2).sum(axis=1, keepdims=True), 0))
-        latent = (loadings @ common + own_weight * own) * day_scale
-        # Only the order of the latent values is used, so each symbol's days are evenly spaced
-        # percentiles of its own distribution and carry no sampling noise of their own.
-        levels = (latent.argsort(axis=1).argsort(axis=1) + 0.5) / n_scenarios
         fits = np.where(is_pooled, typical_fit, student_t.fit(on_calendar(batch)))
-        possible = np.maximum(student_t.quantiles(levels, *fits), -100).astype(np.float32)
-        return dict(symbol=batch["symbol"], is_pooled=is_pooled, returns=as_lists(possible))
+        kept = {name: batch[name] for name in ("symbol", "is_pooled", "key")}
+        return dict(kept, parameters=as_lists(np.hstack([fits.T, loadings])))
 
     keyed = series.withColumn("key", draw_key(seed, "copula", "symbol"))
+    schema = "symbol string, is_pooled boolean, key long, parameters array<double>"
+    simulate = _simulator(*_shared_draws(len(shares), freedom, n_scenarios, seed))
+    return SeriesTable.store(map_slices(keyed, compute, schema)), simulate
+
+
+def _simulator(common: np.ndarray, day_scale: np.ndarray) -> Simulator:
+    """Draws from a ``key`` and ``parameters``: centre, scale, degrees of freedom and loadings."""
+    n_scenarios, freedoms = len(day_scale), student_t.FREEDOMS
+    levels = np.tile((np.arange(n_scenarios) + 0.5) / n_scenarios, (len(freedoms), 1))
+    shapes = student_t.quantiles(levels, np.zeros_like(freedoms), np.ones_like(freedoms), freedoms)
+    percentiles = dict(zip(freedoms, shapes, strict=True))
+
+    def simulate(batch: pa.RecordBatch) -> np.ndarray:
+        fits, loadings = np.hsplit(flat_values(batch["parameters"]).reshape(len(batch), -1), [3])
+        own_weights = np.sqrt(np.maximum(1 - (loadings**2).sum(axis=1), 0))
+        returns = np.empty((len(batch), n_scenarios), dtype=np.float32)
+        for row, key in enumerate(batch["key"].tolist()):
+            if row % _SYMBOLS_PER_PRODUCT == 0:
+                shared = loadings[row : row + _SYMBOLS_PER_PRODUCT] @ common
+            own = np.random.default_rng(key % 2**64).standard_normal(n_scenarios)
+            latent = (shared[row % _SYMBOLS_PER_PRODUCT] + own_weights[row] * own) * day_scale
+            # Only the order of the latent values is used, so each symbol's days are evenly spaced
+            # percentiles of its own distribution and carry no sampling noise of their own.
+            centre, scale, freedom = fits[row]
+            possible = np.maximum(centre + scale * percentiles[freedom], -100)
+            returns[row][latent.argsort()] = possible.astype(np.float32)
+        return returns
+
+    return simulate
+
+
+def _simulated(fitted: DataFrame, simulate: Simulator) -> SeriesTable:
+    def compute(batch: pa.RecordBatch) -> dict:
+        returns = as_lists(simulate(batch))
+        return dict(symbol=batch["symbol"], is_pooled=batch["is_pooled"], returns=returns)
+
     schema = "symbol string, is_pooled boolean, returns array<float>"
-    return SeriesTable.store(map_slices(keyed, compute, schema))
+    return SeriesTable.store(map_slices(fitted, compute, schema))
 
 
-def _lowest_days(book: Book, n_lowest: int) -> DataFrame:
+def _lowest_days(book: Book, simulate: Simulator, n_lowest: int) -> DataFrame:
     """Each portfolio's lowest simulated changes. Without gaps, its days are one matrix product."""
 
     def compute(batch: pa.RecordBatch, portfolios: list[slice]) -> dict:
-        returns = flat_values(batch["returns"]).reshape(batch.num_rows, -1)
+        symbols = batch["symbol"].dictionary_encode().indices.to_numpy()
+        returns = simulate(batch.take(np.unique(symbols, return_index=True)[1]))
         weights, firsts = batch["weight"].to_numpy(), [rows.start for rows in portfolios]
-        lowest = np.sort([weights[rows] @ returns[rows] for rows in portfolios])[:, :n_lowest]
+        days = (weights[rows] @ returns[symbols[rows]] for rows in portfolios)
+        lowest = np.array([np.sort(np.partition(each, n_lowest - 1)[:n_lowest]) for each in days])
         return {
             "portfolio_id": batch["portfolio_id"].take(firsts),
             "total_amount": batch["total_amount"].take(firsts),

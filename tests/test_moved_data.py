@@ -73,3 +73,8 @@ def test_a_lower_memory_limit_gives_more_blocks_with_the_same_rows(spark, crowde
     assert all(block == sorted(block) for block in blocks)
     assert sum(len({number for number, _ in block}) for block in blocks) == len(LISTS)
     assert sorted(tuple(row) for block in blocks for row in block) == POSITIONS
+
+
+def test_simulated_days_are_never_shuffled(spark, crowded_dir):
+    risk = named_queries()["copula_portfolio_risk"](spark, crowded_dir)
+    assert 0 < shuffled(risk) < len(POSITIONS) * SERIES_BYTES
