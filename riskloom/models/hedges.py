@@ -1,16 +1,20 @@
 """The one outside symbol that would take most of the variance out of each portfolio.
 
-The search is exact. Blocks of portfolios meet blocks of symbols in tiles of bounded size, each tile
-is three matrix products, and only each portfolio's best symbol of a tile leaves it. The arithmetic
-still grows with portfolios times symbols.
+The search is exact. Blocks of portfolios meet blocks of symbols in tiles of bounded size, and only
+each portfolio's best symbol of a tile leaves it. A series is copied to every tile that it is in, so
+tiles are as large as a task can hold and are searched piece by piece. The arithmetic still grows
+with portfolios times symbols.
 """
 
 import math
+from collections.abc import Iterator
+from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,18 +24,18 @@ from riskloom.models.matrices import flat_values, on_calendar
 from riskloom.operators.book import Book
 from riskloom.operators.scenarios import portfolio_daily_returns
 from riskloom.operators.series import SeriesTable, pack
-from riskloom.operators.skew import task_count
 
-_TILE = ("portfolio_block", "symbol_block")
 _HEDGES = (
     "portfolio_id long, n_dates long, symbol string, correlation double, hedge_weight double,"
     " stddev_bp double, hedged_stddev_bp double"
 )
 # A scatter below this share of its sum of squares is only the rounding of equal values.
 _LEAST_VARIATION = 1e-12
+_PORTFOLIOS_PER_PIECE = 512
+_SYMBOLS_PER_PIECE = 1024
 
 
-def best_hedges(book: Book, min_dates: int = 60, tile_side: int = 2048) -> DataFrame:
+def best_hedges(book: Book, min_dates: int = 60, tile_side: int = 48_000) -> DataFrame:
     """For each portfolio, the symbol it does not hold that is most correlated with it, either way.
 
     ``hedge_weight`` is the share of its total to put there, negative for a short sale. All figures
@@ -40,9 +44,10 @@ def best_hedges(book: Book, min_dates: int = 60, tile_side: int = 2048) -> DataF
     """
     packed = pack(portfolio_daily_returns(book), ["portfolio_id"], returns="change_bp")
     changes = SeriesTable.store(varying_series(packed, min_dates), "portfolio_id")
-    tasks = task_count(packed.sparkSession)
+    cores = packed.sparkSession.sparkContext.defaultParallelism
     n_symbol_blocks = math.ceil(book.history.n_series / tile_side) or 1
-    n_portfolio_blocks = math.ceil(max(changes.n_series / tile_side, tasks / n_symbol_blocks))
+    fewest_tiles = math.ceil(changes.n_series / tile_side) * n_symbol_blocks
+    n_portfolio_blocks = math.ceil(fewest_tiles / cores) * cores // n_symbol_blocks or 1
     symbol_block = F.pmod(F.hash("symbol"), n_symbol_blocks).alias("symbol_block")
 
     held = book.positions.groupBy("portfolio_id", symbol_block).agg(
@@ -61,34 +66,68 @@ def best_hedges(book: Book, min_dates: int = 60, tile_side: int = 2048) -> DataF
     def search(some_portfolios: pa.Table, some_symbols: pa.Table) -> pa.Table:
         if not (len(some_portfolios) and len(some_symbols)):
             return layout.empty_table()
-        sides = (pa.concat_batches(side.to_batches()) for side in (some_portfolios, some_symbols))
-        return pa.table(_search_tile(*sides), schema=layout)
+        found = _search_tile(some_portfolios, some_symbols)
+        return pa.concat_tables(pa.table(piece, schema=layout) for piece in found)
+
+    def by_tile(rows: DataFrame) -> GroupedData:
+        tile = F.col("portfolio_block") * n_symbol_blocks + F.col("symbol_block")
+        n_tiles = n_portfolio_blocks * n_symbol_blocks
+        return rows.withColumn("tile", tile).repartitionById(n_tiles, "tile").groupBy("tile")
 
-    tasks = max(tasks, min(n_portfolio_blocks * n_symbol_blocks, 64 * tasks))
-    left = portfolios.repartition(tasks, *_TILE).groupBy(*_TILE)
-    right = symbols.repartition(tasks, *_TILE).groupBy(*_TILE)
     best = F.max_by(F.struct(*schema.names), F.struct(F.abs("correlation"), "symbol")).alias("best")
-    found = left.cogroup(right).applyInArrow(search, schema)
+    found = by_tile(portfolios).cogroup(by_tile(symbols)).applyInArrow(search, schema)
     return found.groupBy("portfolio_id").agg(best).select("best.*")
 
 
-def _search_tile(portfolios: pa.RecordBatch, symbols: pa.RecordBatch) -> dict:
-    symbols = symbols.sort_by([("symbol", "descending")])
-    calendar = np.union1d(flat_values(portfolios["dates"]), flat_values(symbols["dates"]))
-    changes, returns = on_calendar(portfolios, calendar), on_calendar(symbols, calendar, fill=0.0)
+def _search_tile(portfolios: pa.Table, symbols: pa.Table) -> Iterator[dict]:
+    pieces = chain(*(side.to_batches(_SYMBOLS_PER_PIECE) for side in (portfolios, symbols)))
+    calendar = reduce(np.union1d, (np.unique(flat_values(piece["dates"])) for piece in pieces))
+    names = symbols["symbol"].combine_chunks().sort("descending")
+    places = pc.index_in(symbols["symbol"], names)
+    returns = np.empty((len(names), len(calendar)))
+    for piece in symbols.append_column("place", places).to_batches(_SYMBOLS_PER_PIECE):
+        returns[piece["place"].to_numpy()] = on_calendar(piece, calendar, fill=0.0)
+    for piece in portfolios.to_batches(_PORTFOLIOS_PER_PIECE):
+        yield _search(piece, on_calendar(piece, calendar), names, returns)
+
+
+def _best_symbols(
+    changes: np.ndarray, counts: np.ndarray, returns: np.ndarray, held: np.ndarray
+) -> np.ndarray:
+    """The first row of ``returns`` that removes most of each portfolio's scatter, or -1 if none.
+
+    ``held`` lists the pairs of a portfolio and a row that are no candidates.
+    """
+    days, each = counts.any(axis=0), np.arange(len(changes))
+    changes, counts = changes.compress(days, axis=1), counts.compress(days, axis=1).astype(float)
+    n_dates = counts.sum(axis=1, keepdims=True)
+    best, most = np.full(len(each), -1), np.full(len(each), -1.0)
+    for start in range(0, len(returns), _SYMBOLS_PER_PIECE):
+        some = returns[start : start + _SYMBOLS_PER_PIECE].compress(days, axis=1)
+        squares = counts @ (some**2).T
+        scatter = squares - (counts @ some.T) ** 2 / n_dates
+        is_candidate = scatter > _LEAST_VARIATION * squares
+        holders, places = held[:, (held[1] >= start) & (held[1] < start + len(some))]
+        is_candidate[holders, places - start] = False
+        removed = np.full_like(scatter, -1)
+        np.divide((changes @ some.T) ** 2, scatter, out=removed, where=is_candidate)
+        found = removed.argmax(axis=1)
+        is_better = removed[each, found] > most
+        best[is_better], most[is_better] = start + found[is_better], removed[each, found][is_better]
+    return best
+
+
+def _search(
+    portfolios: pa.RecordBatch, changes: np.ndarray, names: pa.Array, returns: np.ndarray
+) -> dict:
     counts = np.isfinite(changes)
     n_dates, changes = counts.sum(axis=1), _centred(changes)
-
-    squares = counts @ (returns**2).T
-    scatter = squares - (counts @ returns.T) ** 2 / n_dates[:, None]
-    is_candidate = scatter > _LEAST_VARIATION * squares
     holders = np.repeat(np.arange(len(portfolios)), portfolios["held"].value_lengths().fill_null(0))
-    is_candidate[holders, pc.index_in(portfolios["held"].flatten(), symbols["symbol"])] = False
-    removed = np.full_like(scatter, -1)
-    np.divide((changes @ returns.T) ** 2, scatter, out=removed, where=is_candidate)
+    held = np.array([holders, pc.index_in(portfolios["held"].flatten(), names).to_numpy()])
+    best = _best_symbols(changes, counts, returns, held)
 
-    rows = np.flatnonzero(is_candidate.any(axis=1))
-    best, own, n_dates = removed.argmax(axis=1)[rows], changes[rows], n_dates[rows]
+    rows = np.flatnonzero(best >= 0)
+    best, own, n_dates = best[rows], changes[rows], n_dates[rows]
     hedge = _centred(np.where(counts[rows], returns[best], np.nan))
     product = (own * hedge).sum(axis=1)
     own_size, hedge_size = np.linalg.norm(own, axis=1), np.linalg.norm(hedge, axis=1)
@@ -97,7 +136,7 @@ def _search_tile(portfolios: pa.RecordBatch, symbols: pa.RecordBatch) -> dict:
     return {
         "portfolio_id": portfolios["portfolio_id"].take(rows),
         "n_dates": n_dates,
-        "symbol": symbols["symbol"].take(best),
+        "symbol": names.take(best),
         "correlation": (product / (own_size * hedge_size)).clip(-1, 1),
         "hedge_weight": -slope / 100,
         "stddev_bp": own_size / np.sqrt(n_dates - 1),

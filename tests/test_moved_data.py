@@ -78,3 +78,19 @@ def test_a_lower_memory_limit_gives_more_blocks_with_the_same_rows(spark, crowde
 def test_simulated_days_are_never_shuffled(spark, crowded_dir):
     risk = named_queries()["copula_portfolio_risk"](spark, crowded_dir)
     assert 0 < shuffled(risk) < len(POSITIONS) * SERIES_BYTES
+
+
+def test_a_portfolio_travels_once_to_meet_thousands_of_hedges(spark, tmp_path):
+    returns = np.random.default_rng(2).integers(-9, 10, size=(2100, 60))
+    names, held = [f"S{number:04}" for number in range(len(returns))], range(0, len(returns), 70)
+    data_dir = write_tables(
+        tmp_path,
+        daily_quotes=quotes_of(dict(zip(names, returns, strict=True))),
+        portfolios=[(number, 1, 1, None) for number in held],
+        holdings=[(number, number, names[number], 1.0, None) for number in held],
+    )
+    hedges = named_queries()["best_hedges"](spark, data_dir)
+    assert shuffled(hedges, ["returns", "held"], "shuffleRecordsWritten") == len(held)
+    best = np.abs(np.corrcoef(returns) - np.eye(len(returns))).argmax(axis=1)
+    found = {row.portfolio_id: row.symbol for row in hedges.collect()}
+    assert found == {number: names[best[number]] for number in held}
