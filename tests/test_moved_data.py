@@ -94,3 +94,14 @@ def test_a_portfolio_travels_once_to_meet_thousands_of_hedges(spark, tmp_path):
     best = np.abs(np.corrcoef(returns) - np.eye(len(returns))).argmax(axis=1)
     found = {row.portfolio_id: row.symbol for row in hedges.collect()}
     assert found == {number: names[best[number]] for number in held}
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "incremental_var",
+    ],
+)
+def test_the_holders_of_a_symbol_share_its_series(spark, crowded_dir, query):
+    rows = named_queries()[query](spark, crowded_dir)
+    assert 0 < shuffled(rows) < len(POSITIONS) * SERIES_BYTES / 2
