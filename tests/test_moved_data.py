@@ -100,6 +100,7 @@ def test_a_portfolio_travels_once_to_meet_thousands_of_hedges(spark, tmp_path):
     "query",
     [
         "incremental_var",
+        "volatility_contributions",
     ],
 )
 def test_the_holders_of_a_symbol_share_its_series(spark, crowded_dir, query):
