@@ -22,6 +22,7 @@ from riskloom.sources.quote_files import (
     write_quotes,
 )
 from riskloom.sources.schemas import FILE_STAMPS, QUOTE_FILE, REJECTED_LINES
+from riskloom.sources.text_files import small_files
 from riskloom.sources.versions import Versions, writer
 from riskloom.workspace import checkpoint
 
@@ -46,7 +47,8 @@ def prepare_quotes(
     is_unwritable = (F.col("status") == "accepted") & ~fits_quote_file(F.col("symbol"))
     status = F.when(is_unwritable, "bad_symbol").otherwise(F.col("status"))
     lines = scan_prices(spark, price_folder).withColumn("status", status)
-    parsed = checkpoint(without_accepted_text(lines))
+    with small_files(spark):
+        parsed = checkpoint(without_accepted_text(lines))
     version = Versions(spark, output).new(since=0)
     writer(rejected(parsed)).parquet(f"{version}/rejected_prices")
     prices = within_dates(accepted(parsed), start, end)

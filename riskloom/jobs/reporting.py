@@ -31,7 +31,7 @@ from riskloom.sources.quote_files import (
     scan_quotes,
 )
 from riskloom.sources.reports import write_report
-from riskloom.sources.text_files import TextFiles
+from riskloom.sources.text_files import TextFiles, small_files
 from riskloom.sources.versions import Versions, writer
 from riskloom.workspace import checkpoint
 
@@ -98,7 +98,8 @@ def prices_to_report(
         is_current = bool(written and before) and written.number >= before.number
         return is_current and versions.is_marked(written.path, inputs)
 
-    inputs = _digest(TextFiles(spark, [price_folder]).stamps(), start, end)
+    with small_files(spark):
+        inputs = _digest(TextFiles(spark, [price_folder]).stamps(), start, end)
     if is_done("quotes", inputs, after="rejected_prices") and not overwrite:
         quotes = read_written_quotes(spark, output)
     else:

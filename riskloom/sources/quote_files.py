@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from riskloom.operators.skew import task_count
 from riskloom.session import preferring
 from riskloom.sources.lines import accepted, parse_lines, rejected
+from riskloom.sources.mounted import new_mounted_path, write_lines
 from riskloom.sources.schemas import QUOTE_FILE, QUOTE_HEADER
 from riskloom.sources.text_files import TextFiles, quick_listing
 from riskloom.sources.versions import Versions, folder_name, from_latest_version, version_of, writer
@@ -88,7 +89,12 @@ def write_quotes(quotes: DataFrame, folder: str) -> None:
     # Creating a file costs more than filling it, so even small tasks are worth keeping apart.
     small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
     with preferring(quotes.sparkSession, small_tasks):
-        writer(by_ticker).partitionBy("ticker").csv(folder, header=True, quote="", **as_given)
+        if root := new_mounted_path(quotes.sparkSession, folder):
+            options = {"quote": "", **dict.fromkeys(as_given, "false")}
+            line = F.to_csv(F.struct(*QUOTE_HEADER.split(",")), options).alias("line_text")
+            write_lines(by_ticker.select("ticker", line), root, "ticker", QUOTE_HEADER)
+        else:
+            writer(by_ticker).partitionBy("ticker").csv(folder, header=True, quote="", **as_given)
 
 
 def read_written_quotes(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,11 @@ def quick_listing(spark: SparkSession) -> AbstractContextManager:
     return preferring(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
 
 
+def small_files(spark: SparkSession) -> AbstractContextManager:
+    """Within the context, a scan gives a task hundreds of small files, not a few dozen."""
+    return preferring(spark, {"spark.sql.files.openCostInBytes": "128k"})
+
+
 class TextFiles:
     """The files that some paths name: each a file, a folder with its subfolders, or a pattern.
 
