@@ -107,3 +107,9 @@ def test_a_portfolio_travels_once_to_meet_thousands_of_hedges(spark, tmp_path):
 def test_the_holders_of_a_symbol_share_its_series(spark, crowded_dir, query):
     rows = named_queries()[query](spark, crowded_dir)
     assert 0 < shuffled(rows) < len(POSITIONS) * SERIES_BYTES / 2
+
+
+def test_the_links_of_clusters_come_from_shared_series(spark, crowded_dir):
+    lists, history = inputs.lists_and_history(spark, crowded_dir)
+    links = correlation.held_pair_correlations(lists, history, 60, min_correlation=0.0)
+    assert 0 < shuffled(links) < len(POSITIONS) * SERIES_BYTES / 2
