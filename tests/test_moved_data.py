@@ -102,6 +102,7 @@ def test_a_portfolio_travels_once_to_meet_thousands_of_hedges(spark, tmp_path):
         "incremental_var",
         "volatility_contributions",
         "diversification_benefit",
+        "rebalance_to_limit",
     ],
 )
 def test_the_holders_of_a_symbol_share_its_series(spark, crowded_dir, query):
