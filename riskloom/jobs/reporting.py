@@ -133,7 +133,8 @@ def read_statements(spark: SparkSession, version: str) -> DataFrame:
 def _assess_and_report(
     quotes: DataFrame, portfolios: DataFrame, version: str, trials: int | None, seed: int
 ) -> None:
-    history = market_history(symbol_returns(quotes), equal_allocation(portfolios))
+    with small_files(quotes.sparkSession):
+        history = market_history(symbol_returns(quotes), equal_allocation(portfolios))
     book = rebalanced_book(portfolios, history, trials, seed)
     assessed = checkpoint(assess_book(book, trials, seed))
     writer(ticker_statements(book, assessed)).parquet(f"{version}/statements")

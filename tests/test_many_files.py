@@ -35,3 +35,12 @@ def test_small_price_files_are_parsed_in_few_tasks(spark, tmp_path, monkeypatch)
     counts = tasks_of_calls(monkeypatch, quotes, "checkpoint")
     assert report_on_many_tickers(spark, tmp_path).first().status == "ok"
     assert max(counts) <= spark.sparkContext.defaultParallelism + 1
+
+
+def test_statements_read_small_quote_files_in_few_tasks(spark, tmp_path, monkeypatch):
+    counts = tasks_of_calls(monkeypatch, reporting, "symbol_returns")
+    report_on_many_tickers(spark, tmp_path, start=DAYS[1])
+    version = reporting.current_report(spark, str(tmp_path / "out"))
+    statements = reporting.read_statements(spark, version).collect()
+    assert [row.n_scenarios for row in statements] == [2, 2]
+    assert max(counts) <= spark.sparkContext.defaultParallelism + 1
