@@ -114,3 +114,15 @@ def test_the_links_of_clusters_come_from_shared_series(spark, crowded_dir):
     lists, history = inputs.lists_and_history(spark, crowded_dir)
     links = correlation.held_pair_correlations(lists, history, 60, min_correlation=0.0)
     assert 0 < shuffled(links) < len(POSITIONS) * SERIES_BYTES / 2
+
+
+@pytest.mark.parametrize(
+    "query, n_replays",
+    [
+        ("dirty_quote_impact", 2),
+    ],
+)
+def test_a_replay_copies_history_to_few_blocks(spark, crowded_dir, configure, query, n_replays):
+    configure({"spark.sql.shuffle.partitions": "48"})
+    rows, history = named_queries()[query](spark, crowded_dir), inputs.history(spark, crowded_dir)
+    assert 0 < shuffled(rows, ["dates", "returns"]) < 3 * n_replays * history.n_bytes
