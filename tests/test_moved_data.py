@@ -105,6 +105,7 @@ def test_a_portfolio_travels_once_to_meet_thousands_of_hedges(spark, tmp_path):
         "rebalance_to_limit",
         "min_variance_weights",
         "risk_parity_weights",
+        "min_shortfall_weights",
     ],
 )
 def test_the_holders_of_a_symbol_share_its_series(spark, crowded_dir, query):
