@@ -22,7 +22,7 @@ from riskloom.sources.quote_files import (
     scan_quotes,
 )
 from riskloom.sources.schemas import BAR_COLUMNS, REJECTED_LINES
-from riskloom.sources.text_files import HiddenFiles, stream_lines
+from riskloom.sources.text_files import HiddenFiles, quick_listing, small_files, stream_lines
 from riskloom.streaming.job import StreamJob, bucket_of, within_dates_of
 from riskloom.workspace import checkpoint
 
@@ -56,7 +56,9 @@ class QuoteIngest(StreamJob):
         else:
             self._followed = [quote_folder]
             self._store_hidden_files()
-            self.start(stream_lines(self.spark, quote_folder), interval).awaitTermination()
+            # Each batch lists its files under this session's settings, not under the stream's copy.
+            with quick_listing(self.spark), small_files(self.spark):
+                self.start(stream_lines(self.spark, quote_folder), interval).awaitTermination()
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return _lean(parse_quote_lines(stream))

@@ -44,3 +44,21 @@ def test_statements_read_small_quote_files_in_few_tasks(spark, tmp_path, monkeyp
     statements = reporting.read_statements(spark, version).collect()
     assert [row.n_scenarios for row in statements] == [2, 2]
     assert max(counts) <= spark.sparkContext.defaultParallelism + 1
+
+
+def test_a_stream_lists_and_reads_small_files_in_few_tasks(spark, tmp_path, monkeypatch):
+    files = {f"S{n}.csv": [f"{DAYS[0]},2,1,1,1,10,1,S{n},0.5"] for n in range(N_FILES)}
+    folder, tracker = write_files(tmp_path / "in", files), spark.sparkContext.statusTracker()
+    counts = tasks_of_calls(monkeypatch, QuoteIngest, "publish", argument=1)
+    start, runs = QuoteIngest.start, []
+
+    def remembered(*arguments):
+        runs.append(start(*arguments))
+        return runs[-1]
+
+    monkeypatch.setattr(QuoteIngest, "start", remembered)
+    assert ingest_quote_files(spark, folder, str(tmp_path / "out")).count() == N_FILES
+    assert max(counts) <= spark.sparkContext.defaultParallelism + 1
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(runs[0].runId))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < N_FILES / 10
