@@ -131,3 +131,10 @@ def test_a_replay_copies_history_to_few_blocks(spark, crowded_dir, configure, qu
     configure({"spark.sql.shuffle.partitions": "48"})
     rows, history = named_queries()[query](spark, crowded_dir), inputs.history(spark, crowded_dir)
     assert 0 < shuffled(rows, ["dates", "returns"]) < 3 * n_replays * history.n_bytes
+
+
+def test_periods_copy_history_to_few_blocks(spark, crowded_dir, configure):
+    configure({"spark.sql.shuffle.partitions": "48"})
+    lists, history = inputs.lists_and_history(spark, crowded_dir)
+    rows = outcomes_by_period(lists, inputs.returns(spark, crowded_dir), [Period(1, 0, 30_000)])
+    assert 0 < shuffled(rows, ["dates", "returns"]) < 3 * history.n_bytes
