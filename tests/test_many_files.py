@@ -62,3 +62,20 @@ def test_a_stream_lists_and_reads_small_files_in_few_tasks(spark, tmp_path, monk
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(runs[0].runId))
     stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
     assert max(stage.numTasks for stage in stages if stage) < N_FILES / 10
+
+
+def test_a_mounted_folder_gets_the_files_of_sparks_writer_and_no_more(spark, tmp_path, monkeypatch):
+    symbols = ["A", "a", "^DJI", ".X", "../B", 'Q"\\ =%41', "{[*?]}:#'\t"]
+    rows = [quote(symbol, day, 1e-7, None) for symbol in symbols for day in DAYS[2::-1]]
+    history = frame(spark, "daily_quotes", rows)
+
+    def written(name, pattern):
+        quote_files.write_quotes(history, str(tmp_path / name))
+        assert (tmp_path / name / "_SUCCESS").exists()
+        files = (tmp_path / name).glob(pattern)
+        return sorted((file.parent.name, file.read_bytes()) for file in files)
+
+    direct = written("direct", "*/*")
+    monkeypatch.setattr(quote_files, "new_mounted_path", lambda *_: None, raising=False)
+    assert direct == written("hadoop", "*/part-*.csv")
+    assert len(direct) == len(symbols)
