@@ -79,3 +79,12 @@ def test_a_mounted_folder_gets_the_files_of_sparks_writer_and_no_more(spark, tmp
     monkeypatch.setattr(quote_files, "new_mounted_path", lambda *_: None, raising=False)
     assert direct == written("hadoop", "*/part-*.csv")
     assert len(direct) == len(symbols)
+
+
+def test_an_export_costs_one_file_per_ticker_and_replaces_only_that(spark, tmp_path):
+    first = frame(spark, "daily_quotes", [quote(name, DAYS[0], 1.0) for name in ("A", "ÄÖ", "ÖÄ")])
+    again = frame(spark, "daily_quotes", [quote("ÄÖ", DAYS[0], 2.0)])
+    quotes.export_quote_files(first, str(tmp_path))
+    summary = quotes.export_quote_files(again, str(tmp_path)).collect()
+    assert {row.symbol: row.min_pct for row in summary} == {"A": 1, "ÄÖ": 2, "ÖÄ": 1}
+    assert len(list(tmp_path.glob("*/quotes/*/*"))) == 4
