@@ -126,6 +126,7 @@ def test_the_links_of_clusters_come_from_shared_series(spark, crowded_dir):
         ("dirty_quote_impact", 2),
         ("sell_fraction_sweep", 1),
         ("var_backtest", 1),
+        ("age_weighted_var", 1),
     ],
 )
 def test_a_replay_copies_history_to_few_blocks(spark, crowded_dir, configure, query, n_replays):
