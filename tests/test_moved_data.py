@@ -5,6 +5,7 @@ from itertools import combinations, islice
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom.models import correlation
 from riskloom.operators import ledger
@@ -26,6 +27,13 @@ def no_broadcasts(configure):
     configure({BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
 
+@pytest.fixture
+def nearly_enough(spark, crowded_dir):
+    """A broadcast limit a tenth too low for the dates and returns of the crowded market."""
+    returns = inputs.history(spark, crowded_dir).select("dates", "returns")
+    return {BROADCAST_SETTING: str(returns.n_bytes * 9 // 10)}
+
+
 @pytest.fixture(scope="module")
 def crowded_dir(tmp_path_factory):
     """Many portfolios that all hold most of a few symbols."""
@@ -57,6 +65,17 @@ def shuffled(rows, having=(), metric="dataSize") -> int:
     return sum(amounts(rows._jdf.queryExecution().executedPlan()))
 
 
+def series_shuffled(rows) -> int:
+    return shuffled(rows, ["dates", "returns"], "shuffleRecordsWritten")
+
+
+def assert_same_rows(rows, expected):
+    for row, other in zip(sorted(rows.collect()), sorted(expected.collect()), strict=True):
+        assert list(row) == [
+            pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in other
+        ]
+
+
 def test_month_end_runs_share_one_series_per_symbol(spark, crowded_dir):
     holdings, days = read_tables(spark, crowded_dir, "holdings", "trading_days")
     closes = inputs.consolidated_closes(spark, crowded_dir)
@@ -140,3 +159,35 @@ def test_periods_copy_history_to_few_blocks(spark, crowded_dir, configure):
     lists, history = inputs.lists_and_history(spark, crowded_dir)
     rows = outcomes_by_period(lists, inputs.returns(spark, crowded_dir), [Period(1, 0, 30_000)])
     assert 0 < shuffled(rows, ["dates", "returns"]) < 3 * history.n_bytes
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        "volatility_contributions",
+    ],
+)
+def test_beyond_the_broadcast_limit_only_the_excess_is_copied(
+    spark, crowded_dir, configure, nearly_enough, query
+):
+    configure(nearly_enough)
+    rows = named_queries()[query](spark, crowded_dir)
+    assert 0 < series_shuffled(rows) < 3 * len(SYMBOLS)
+    configure({BROADCAST_SETTING: str(2**30)})
+    assert_same_rows(rows, named_queries()[query](spark, crowded_dir))
+
+
+@pytest.mark.parametrize("held", [["S00"], ["S00", "UNQUOTED"], [*SYMBOLS, "UNQUOTED"]])
+def test_broadcast_and_copied_series_arrive_as_one_ordered_join(
+    spark, crowded_dir, configure, nearly_enough, held
+):
+    configure(nearly_enough)
+    history = inputs.history(spark, crowded_dir)
+    series = {row.symbol: row.returns for row in history.rows.collect()}
+    pairs = [(number, symbol) for symbol in held[::-1] for number in range(9)]
+    holders = spark.createDataFrame(pairs, "portfolio_id long, symbol string")
+    joined = history.gather(holders, len(pairs), ["portfolio_id"])
+    rows = joined.select(F.spark_partition_id(), "portfolio_id", "symbol", "returns").collect()
+    assert rows == sorted(rows) and len({row[:2] for row in rows}) == 9
+    expected = [(number, symbol, series[symbol]) for number, symbol in pairs if symbol in series]
+    assert sorted(row[1:] for row in rows) == sorted(expected)
