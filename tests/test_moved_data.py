@@ -165,6 +165,7 @@ def test_periods_copy_history_to_few_blocks(spark, crowded_dir, configure):
     "query",
     [
         "volatility_contributions",
+        "diversification_benefit",
     ],
 )
 def test_beyond_the_broadcast_limit_only_the_excess_is_copied(
@@ -191,3 +192,17 @@ def test_broadcast_and_copied_series_arrive_as_one_ordered_join(
     assert rows == sorted(rows) and len({row[:2] for row in rows}) == 9
     expected = [(number, symbol, series[symbol]) for number, symbol in pairs if symbol in series]
     assert sorted(row[1:] for row in rows) == sorted(expected)
+
+
+@pytest.mark.parametrize("query", ["diversification_benefit"])
+def test_quote_counts_take_little_room_from_returns(spark, crowded_dir, configure, query):
+    returns = inputs.history(spark, crowded_dir).select("dates", "returns")
+    configure({BROADCAST_SETTING: str(returns.n_bytes * 6 // 5)})
+    assert series_shuffled(named_queries()[query](spark, crowded_dir)) == 0
+
+
+@pytest.mark.parametrize("n_repeats", [2**7, 2**15])
+def test_small_counts_hold_any_number_of_repeats(spark, tmp_path, n_repeats):
+    data_dir = write_tables(tmp_path, daily_quotes=quotes_of({"A": [1]}) * n_repeats)
+    book = inputs.held_book(spark, data_dir, whole_market=True).with_small_counts()
+    assert book.history.rows.first().counts == [n_repeats]
