@@ -206,3 +206,12 @@ def test_small_counts_hold_any_number_of_repeats(spark, tmp_path, n_repeats):
     data_dir = write_tables(tmp_path, daily_quotes=quotes_of({"A": [1]}) * n_repeats)
     book = inputs.held_book(spark, data_dir, whole_market=True).with_small_counts()
     assert book.history.rows.first().counts == [n_repeats]
+
+
+def test_the_links_of_clusters_copy_only_the_excess(spark, crowded_dir, configure, nearly_enough):
+    lists, history = inputs.lists_and_history(spark, crowded_dir)
+    expected = correlation.correlation_clusters(lists, history, 0.08)
+    configure(nearly_enough)
+    links = correlation.held_pair_correlations(lists, history, 60, min_correlation=0.08)
+    assert 0 < series_shuffled(links) < 2 * len(SYMBOLS)
+    assert_same_rows(correlation.correlation_clusters(lists, history, 0.08), expected)
