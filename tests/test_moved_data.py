@@ -166,6 +166,7 @@ def test_periods_copy_history_to_few_blocks(spark, crowded_dir, configure):
     [
         "volatility_contributions",
         "diversification_benefit",
+        "rebalance_to_limit",
     ],
 )
 def test_beyond_the_broadcast_limit_only_the_excess_is_copied(
@@ -194,7 +195,7 @@ def test_broadcast_and_copied_series_arrive_as_one_ordered_join(
     assert sorted(row[1:] for row in rows) == sorted(expected)
 
 
-@pytest.mark.parametrize("query", ["diversification_benefit"])
+@pytest.mark.parametrize("query", ["diversification_benefit", "rebalance_to_limit"])
 def test_quote_counts_take_little_room_from_returns(spark, crowded_dir, configure, query):
     returns = inputs.history(spark, crowded_dir).select("dates", "returns")
     configure({BROADCAST_SETTING: str(returns.n_bytes * 6 // 5)})
