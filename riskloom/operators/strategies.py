@@ -2,12 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import record
 from riskloom.functions.numeric import mostly_up, to_basis_points
-from riskloom.functions.quantiles import CASES, nearest_rank, sorted_values
+from riskloom.functions.quantiles import CASES
 from riskloom.operators.allocation import equal_allocation
 from riskloom.operators.book import Book
 from riskloom.operators.rebalancing import (
@@ -21,6 +20,7 @@ from riskloom.operators.resampling import symbol_risk
 from riskloom.operators.returns import market_history, monthly_records
 from riskloom.operators.scenarios import complete_dates
 from riskloom.operators.series import SeriesTable, pack, unpack
+from riskloom.operators.weightings import ALL_DAYS, cases_by_weighting
 from riskloom.workspace import checkpoint
 
 
@@ -31,33 +31,22 @@ def sell_fraction_sweep(
 ) -> DataFrame:
     """Each portfolio's three cases for several shares of its losers sold.
 
-    All losers have one weight and all gainers another, so history is replayed once, summing the two
-    sides apart, whatever the number of shares.
+    The shares differ only in their weights, so history is replayed once for all of them.
     """
     standings = loser_count(symbol_risk(equal_allocation(portfolios), history, trials=None))
     book = Book.of(
         standings.select("portfolio_id", "symbol", "n_symbols", "n_losers", "is_loser"), history
     )
-    is_loser, return_pct = F.col("is_loser"), F.col("return_pct")
-    days = book.sum_by_date(
-        ["n_losers"],
-        losers_pct=F.when(is_loser, return_pct).otherwise(0.0),
-        gainers_pct=F.when(is_loser, 0.0).otherwise(return_pct),
-    )
-
-    def ranked(percent: int) -> Column:
-        from_losers = loser_weight(percent / 100) * F.col("losers_pct")
-        from_gainers = gainer_weight(percent / 100) * F.col("gainers_pct")
-        ascending = sorted_values(to_basis_points(from_losers + from_gainers))
-        return record(sell_percent=F.lit(percent), ascending=ascending)
-
-    return (
-        complete_dates(days)
-        .groupBy("portfolio_id")
-        .agg(F.array(*map(ranked, sell_percents)).alias("sweep"))
-        .select("portfolio_id", F.inline("sweep"))
-        .withColumns({name: nearest_rank(F.col("ascending"), p) for name, p in CASES.items()})
-        .drop("ascending")
+    weights = {
+        f"weight_{k}": F.when(F.col("is_loser"), loser_weight(percent / 100)).otherwise(
+            gainer_weight(percent / 100)
+        )
+        for k, percent in enumerate(sell_percents)
+    }
+    weighted = book.with_positions(book.positions.withColumns(weights))
+    sell_percent = F.lit(list(sell_percents))[F.col("weighting")]
+    return cases_by_weighting(weighted, [ALL_DAYS] * len(weights)).select(
+        "portfolio_id", sell_percent.alias("sell_percent"), *CASES
     )
 
 

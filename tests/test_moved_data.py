@@ -171,6 +171,7 @@ def test_periods_copy_history_to_few_blocks(spark, crowded_dir, configure):
         "risk_parity_weights",
         "min_shortfall_weights",
         "held_pair_correlations",
+        "sell_fraction_sweep",
     ],
 )
 def test_beyond_the_broadcast_limit_only_the_excess_is_copied(
@@ -220,3 +221,8 @@ def test_the_links_of_clusters_copy_only_the_excess(spark, crowded_dir, configur
     links = correlation.held_pair_correlations(lists, history, 60, min_correlation=0.08)
     assert 0 < series_shuffled(links) < 2 * len(SYMBOLS)
     assert_same_rows(correlation.correlation_clusters(lists, history, 0.08), expected)
+
+
+def test_a_sweep_never_shuffles_the_days_of_portfolios(spark, crowded_dir):
+    rows = named_queries()["sell_fraction_sweep"](spark, crowded_dir)
+    assert 0 < shuffled(rows, ["portfolio_id"]) < len(LISTS) * SERIES_BYTES / 2
