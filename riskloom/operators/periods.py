@@ -5,7 +5,7 @@ them is one array, which cuts each symbol's packed series without a join.
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from itertools import islice, starmap
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +15,7 @@ from riskloom.functions.arrays import let
 from riskloom.functions.numeric import growth_factor, holding_value, is_losing, to_basis_points
 from riskloom.functions.quantiles import (
     CASE_VALUES,
+    CASES,
     LIKELY,
     nearest_rank,
     sorted_array,
@@ -24,8 +25,8 @@ from riskloom.operators.allocation import equal_allocation
 from riskloom.operators.book import Book
 from riskloom.operators.rebalancing import rebalance
 from riskloom.operators.returns import market_history
-from riskloom.operators.scenarios import complete_dates
 from riskloom.operators.series import SeriesTable
+from riskloom.operators.weightings import cases_by_weighting
 from riskloom.workspace import checkpoint
 
 PERIODS_PER_PASS = 16
@@ -71,34 +72,20 @@ def outcomes_by_period(
     Periods differ only in their weights and dates, so history is replayed once for all of them,
     with one sum per period.
     """
-    day = F.unix_date("trade_date")
     history = market_history(within_periods(returns, periods), equal_allocation(portfolios))
     book = Book.of(_weights_by_period(portfolios, history, periods), history)
-    sums = {f"pct_{k}": F.col(f"weight_{k}") * F.col("return_pct") for k in range(len(periods))}
-
-    def ranked(k: int, period: Period) -> Column:
-        change_pct = F.when(day.between(period.first_day, period.last_day), F.col(f"pct_{k}"))
-        return sorted_values(to_basis_points(change_pct))
-
-    changes = (
-        complete_dates(book.sum_by_date(**sums))
-        .groupBy("portfolio_id")
-        .agg(F.array(*starmap(ranked, enumerate(periods))).alias("ascending"))
+    spans = [(period.first_day, period.last_day) for period in periods]
+    period_no = F.col("weighting")
+    values = (
+        holding_value(F.col("total_amount"), F.col(case)).alias(name)
+        for name, case in zip(CASE_VALUES, CASES, strict=True)
     )
-    decisions = book.positions.select("portfolio_id", "total_amount", "n_losers").distinct()
-    by_period = F.arrays_zip("period_id", "n_losers", "ascending")
-    total, ascending = F.col("total_amount"), F.col("ascending")
-    values = {
-        name: holding_value(total, nearest_rank(ascending, p)) for name, p in CASE_VALUES.items()
-    }
-    return (
-        changes.join(decisions, "portfolio_id")
-        .withColumn("period_id", _constants(periods)["period_id"])
-        .select("portfolio_id", "total_amount", F.inline(by_period))
-        .withColumn("n_dates", F.size(ascending).cast("long"))
-        .where("n_dates > 0")
-        .withColumns(values)
-        .select("period_id", "portfolio_id", "n_losers", "n_dates", *values)
+    return cases_by_weighting(book, spans, ["total_amount", "n_losers"]).select(
+        _constants(periods)["period_id"][period_no].alias("period_id"),
+        "portfolio_id",
+        F.col("n_losers")[period_no].alias("n_losers"),
+        "n_dates",
+        *values,
     )
 
 

@@ -1,6 +1,7 @@
 """How much data the jobs shuffle when nothing is broadcast. The market is made up for the tests."""
 
 from collections.abc import Iterator
+from datetime import date
 from itertools import combinations, islice
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from riskloom.models import correlation
 from riskloom.operators import ledger
+from riskloom.operators.book import WIDE_PORTFOLIO_SETTING
 from riskloom.operators.periods import Period, outcomes_by_period
 from riskloom.operators.series import BLOCK_SETTING, BROADCAST_SETTING
 from riskloom.plans import inputs
@@ -226,3 +228,15 @@ def test_the_links_of_clusters_copy_only_the_excess(spark, crowded_dir, configur
 def test_a_sweep_never_shuffles_the_days_of_portfolios(spark, crowded_dir):
     rows = named_queries()["sell_fraction_sweep"](spark, crowded_dir)
     assert 0 < shuffled(rows, ["portfolio_id"]) < len(LISTS) * SERIES_BYTES / 2
+
+
+def test_periods_never_shuffle_the_days_of_portfolios(spark, crowded_dir, configure):
+    lists, returns = inputs.portfolios(spark, crowded_dir), inputs.returns(spark, crowded_dir)
+    day = (DAYS[20] - date(1970, 1, 1)).days
+    periods = [Period(7, 0, 30_000), Period(5, day, day), Period(3, 0, day), Period(1, day, 0)]
+    rows = outcomes_by_period(lists, returns, periods)
+    assert 0 < shuffled(rows, ["portfolio_id"]) < len(LISTS) * SERIES_BYTES / 2
+    lengths = {(row.period_id, row.n_dates) for row in rows.collect()}
+    assert lengths == {(7, len(DAYS)), (5, 1), (3, 21)}
+    configure({WIDE_PORTFOLIO_SETTING: "2"})
+    assert_same_rows(rows, outcomes_by_period(lists, returns, periods))
