@@ -13,6 +13,7 @@ from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
@@ -43,9 +44,8 @@ def write_lines(lines: DataFrame, root: str, key: str, header: str) -> None:
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get()
         name, draft = f"part-{task.partitionId():05}.csv", f".attempt-{task.taskAttemptId()}"
-        columns = ((batch[key].tolist(), batch["line_text"].tolist()) for batch in batches)
-        rows = (row for pair in columns for row in zip(*pair, strict=True))
-        for value, of_file in groupby(rows, itemgetter(0)):
+        pieces = (piece for batch in batches for piece in _pieces(batch[key], batch["line_text"]))
+        for value, of_file in groupby(pieces, itemgetter(0)):
             folder = Path(root, f"{key}={_escaped(value, unsafe)}")
             folder.mkdir(exist_ok=True)
             with open(folder / draft, "wb") as file:
@@ -60,6 +60,14 @@ def write_lines(lines: DataFrame, root: str, key: str, header: str) -> None:
     Path(root, "_SUCCESS").touch()
 
 
+def _pieces(keys: pa.Array, lines: pa.Array) -> Iterator[tuple[bytes, bytes]]:
+    """Each run of equal keys with its lines as one text, so that Python handles no single line."""
+    runs = pc.run_end_encode(keys)
+    of_runs = pa.ListArray.from_arrays([0, *runs.run_ends.tolist()], lines)
+    texts = pc.binary_join(of_runs, pa.scalar(b"\n", lines.type))
+    return zip(runs.values.tolist(), texts.tolist(), strict=True)
+
+
 def _escaped(value: bytes, unsafe: re.Pattern) -> str:
     text = value.decode(errors="surrogateescape")
     return unsafe.sub(lambda found: quote(found[0], safe="", errors="surrogateescape"), text)

@@ -1,7 +1,9 @@
 """Jobs on many small files. Their lines and symbols are made up for the tests."""
 
+import pyarrow as pa
+
 from riskloom.jobs import quotes, reporting
-from riskloom.sources import quote_files
+from riskloom.sources import mounted, quote_files
 from riskloom.streaming.quotes import QuoteIngest, ingest_quote_files
 from tests.market import DAYS, frame, quote, write_files
 
@@ -88,3 +90,15 @@ def test_an_export_costs_one_file_per_ticker_and_replaces_only_that(spark, tmp_p
     summary = quotes.export_quote_files(again, str(tmp_path)).collect()
     assert {row.symbol: row.min_pct for row in summary} == {"A": 1, "ÄÖ": 2, "ÖÄ": 1}
     assert len(list(tmp_path.glob("*/quotes/*/*"))) == 4
+
+
+def test_a_tickers_lines_are_written_in_one_piece_per_batch(spark, tmp_path, configure):
+    pieces = mounted._pieces(pa.array([b"A", b"A", b"B"]), pa.array([b"1", b"2", b"3"]))
+    assert list(pieces) == [(b"A", b"1\n2"), (b"B", b"3")]
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    rows = [quote(symbol, day, 1.0) for symbol in "AB" for day in DAYS[:5]]
+    quote_files.write_quotes(frame(spark, "daily_quotes", rows), str(tmp_path / "quotes"))
+    for symbol in "AB":
+        (file,) = tmp_path.glob(f"quotes/ticker={symbol}/*")
+        first_fields = [line.split(",")[0] for line in file.read_text().splitlines()]
+        assert first_fields == ["Date", *map(str, DAYS[:5])]
