@@ -24,7 +24,6 @@ from riskloom.functions.quantiles import (
     sorted_values,
 )
 from riskloom.operators.resampling import ranked_changes
-from riskloom.operators.series import pack
 
 CONFIDENCES = (95, 99)
 TRADING_DAYS_PER_YEAR = 252
@@ -255,4 +254,12 @@ def max_drawdown(days: DataFrame) -> DataFrame:
 
 
 def _in_date_order(days: DataFrame) -> DataFrame:
-    return pack(days, ["portfolio_id", "total_amount"], changes="change_bp")
+    """Each portfolio's ``dates`` in ascending order, with its ``changes`` on them."""
+    # Two lists of plain values take far less room in a shuffle or a sort than one list of pairs.
+    dates = F.collect_list(F.when(F.col("change_bp").isNotNull(), F.col("trade_date")))
+    pairs = F.arrays_zip(dates.alias("dates"), F.collect_list("change_bp").alias("changes"))
+    return (
+        days.groupBy("portfolio_id", "total_amount")
+        .agg(F.sort_array(pairs).alias("days"))
+        .select("portfolio_id", "total_amount", "days.dates", "days.changes")
+    )

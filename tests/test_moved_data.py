@@ -240,3 +240,14 @@ def test_periods_never_shuffle_the_days_of_portfolios(spark, crowded_dir, config
     assert lengths == {(7, len(DAYS)), (5, 1), (3, 21)}
     configure({WIDE_PORTFOLIO_SETTING: "2"})
     assert_same_rows(rows, outcomes_by_period(lists, returns, periods))
+
+
+def test_a_backtest_moves_few_series_and_compact_days(spark, crowded_dir, configure, nearly_enough):
+    unshared = named_queries()["var_backtest"](spark, crowded_dir)
+    configure(nearly_enough)
+    rows = named_queries()["var_backtest"](spark, crowded_dir)
+    assert 0 < series_shuffled(rows) < 0.7 * series_shuffled(unshared)
+    of_days = shuffled(rows, ["portfolio_id"]) - shuffled(rows, ["portfolio_id", "symbol"])
+    bytes_of_a_pair = 32
+    assert 0 < of_days < 0.75 * bytes_of_a_pair * len(LISTS) * len(DAYS)
+    assert_same_rows(rows, unshared)
