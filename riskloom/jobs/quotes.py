@@ -67,7 +67,7 @@ def export_quote_files(quotes: DataFrame, output: str) -> DataFrame:
     writable = set_aside_unwritable(usable_quotes(quotes), f"{version}/unwritable_quotes")
     write_quotes(writable, f"{version}/quotes")
     written = read_written_quotes(spark, output)
-    return written.groupBy("symbol").agg(
+    summary = written.groupBy("symbol").agg(
         F.count("*").alias("n_rows"),
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
@@ -75,6 +75,8 @@ def export_quote_files(quotes: DataFrame, output: str) -> DataFrame:
         F.max("pct_change").alias("max_pct"),
         F.count_if(F.col("volume").isNull()).alias("n_null_volume"),
     )
+    with small_files(spark):
+        return checkpoint(summary)
 
 
 class QuoteStore:

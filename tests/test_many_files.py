@@ -102,3 +102,24 @@ def test_a_tickers_lines_are_written_in_one_piece_per_batch(spark, tmp_path, con
         (file,) = tmp_path.glob(f"quotes/ticker={symbol}/*")
         first_fields = [line.split(",")[0] for line in file.read_text().splitlines()]
         assert first_fields == ["Date", *map(str, DAYS[:5])]
+
+
+def test_an_export_reads_its_small_files_back_in_few_tasks(spark, tmp_path, monkeypatch):
+    context, read = spark.sparkContext, quotes.read_written_quotes
+
+    def tracked(*arguments):
+        written = read(*arguments)
+        context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+        return written
+
+    monkeypatch.setattr(quotes, "read_written_quotes", tracked)
+    rows = [quote(f"S{number}", DAYS[0], 1.0) for number in range(N_FILES)]
+    try:
+        summary = quotes.export_quote_files(frame(spark, "daily_quotes", rows), str(tmp_path))
+        assert len(summary.collect()) == N_FILES
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(tmp_path.name))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) <= context.defaultParallelism + 1
