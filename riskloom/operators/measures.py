@@ -12,7 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.arrays import array_mean, record
+from riskloom.functions.arrays import array_mean, array_total, let, record
 from riskloom.functions.numeric import growth_factor
 from riskloom.functions.quantiles import (
     CASE_VALUES,
@@ -89,22 +89,30 @@ def parametric_var(days: DataFrame) -> DataFrame:
 
 def age_weighted_var(days: DataFrame, decay: float = 0.98) -> DataFrame:
     """The three cases when each day counts ``decay`` times as much as the one after it."""
-    portfolio = Window.partitionBy("portfolio_id")
-    age = F.row_number().over(portfolio.orderBy(F.desc("trade_date"))) - 1
-    weighted = days.select("portfolio_id", "change_bp", F.pow(F.lit(decay), age).alias("mass"))
-    cumulated = weighted.withColumns(
-        {
-            "mass_below": F.sum("mass").over(portfolio.orderBy("change_bp")),
-            "total_mass": F.sum("mass").over(portfolio),
-        }
-    )
+    n_dates = F.size("changes")
+
+    def with_mass(change_bp: Column, day: Column) -> Column:
+        return record(change_bp=change_bp, mass=F.pow(F.lit(decay), n_dates - 1 - day))
+
+    def smallest_reaching(ascending: Column, total_mass: Column) -> Column:
+        def add(below: Column, day: Column) -> Column:
+            cases = {
+                name: F.when(below.mass < p * total_mass, day.change_bp).otherwise(below[name])
+                for name, p in CASES.items()
+            }
+            return record(mass=below.mass + day.mass, **cases)
+
+        nothing = record(mass=F.lit(0.0), **dict.fromkeys(CASES, ascending[0].change_bp))
+        return F.aggregate(ascending, nothing, add)
 
-    def smallest_reaching(p: float) -> Column:
-        return F.min(F.when(F.col("mass_below") >= p * F.col("total_mass"), F.col("change_bp")))
+    def cases_of(ascending: Column) -> Column:
+        return let(array_total(ascending.mass), lambda total: smallest_reaching(ascending, total))
 
-    return cumulated.groupBy("portfolio_id").agg(
-        F.count("*").alias("n_dates"),
-        *(smallest_reaching(p).alias(name) for name, p in CASES.items()),
+    return (
+        _in_date_order(days)
+        .withColumn("cases", let(F.sort_array(F.transform("changes", with_mass)), cases_of))
+        .withColumn("n_dates", n_dates.cast("long"))
+        .select("portfolio_id", "n_dates", *(f"cases.{name}" for name in CASES))
     )
 
 

@@ -13,9 +13,10 @@ from riskloom.operators import ledger
 from riskloom.operators.book import WIDE_PORTFOLIO_SETTING
 from riskloom.operators.periods import Period, outcomes_by_period
 from riskloom.operators.series import BLOCK_SETTING, BROADCAST_SETTING
-from riskloom.plans import inputs
+from riskloom.plans import inputs, sql_for
 from riskloom.plans.catalog import named_queries
 from riskloom.sources.tables import read_tables
+from tests.compare import assert_matches_sql
 from tests.market import DAYS, quotes_of, write_tables
 
 SYMBOLS = [f"S{number:02}" for number in range(12)]
@@ -251,3 +252,10 @@ def test_a_backtest_moves_few_series_and_compact_days(spark, crowded_dir, config
     bytes_of_a_pair = 32
     assert 0 < of_days < 0.75 * bytes_of_a_pair * len(LISTS) * len(DAYS)
     assert_same_rows(rows, unshared)
+
+
+def test_days_are_weighed_by_age_without_a_shuffled_row_each(spark, crowded_dir):
+    rows = named_queries()["age_weighted_var"](spark, crowded_dir)
+    n_shuffled = shuffled(rows, ["portfolio_id"], "shuffleRecordsWritten")
+    assert 0 < n_shuffled < len(LISTS) * len(DAYS) / 2
+    assert_matches_sql(rows.toArrow(), crowded_dir, sql_for("age_weighted_var"))
