@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import DataFrame
 
-from riskloom.models import correlation
+from riskloom.models import correlation, weights
 from riskloom.operators.series import BROADCAST_SETTING, SeriesTable
 from riskloom.plans import inputs
 from tests.market import DAYS, quotes_of, write_tables
-from tests.test_moved_data import assert_same_rows, series_shuffled
+from tests.test_moved_data import assert_same_rows, series_shuffled, shuffled
 
 SYMBOLS = [f"S{number:03}" for number in range(12)]
 
@@ -84,3 +84,12 @@ def test_one_long_series_does_not_keep_short_ones_from_the_broadcast(spark, conf
     configure({BROADCAST_SETTING: str(table.n_bytes // 2)})
     held_once = [*SYMBOLS[4:], "LONG"]
     assert series_shuffled(gathered(table, [SYMBOLS[:4]] * 8 + [held_once])) == 2 * len(held_once)
+
+
+def test_a_history_that_really_fits_is_not_copied(spark, market_dir, configure):
+    lists, history = inputs.lists_and_history(spark, market_dir)
+    bytes_of_returns = shuffled(history.select("returns").rows.repartition(2))
+    configure({BROADCAST_SETTING: str(bytes_of_returns)})
+    assert series_shuffled(weights.min_variance_weights(lists, history)) > 0
+    configure({BROADCAST_SETTING: str(bytes_of_returns * 105 // 100)})
+    assert series_shuffled(weights.min_variance_weights(lists, history)) == 0
