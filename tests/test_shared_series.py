@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from riskloom.models import correlation, weights
-from riskloom.operators.series import BROADCAST_SETTING, SeriesTable
+from riskloom.operators.series import BLOCK_SETTING, BROADCAST_SETTING, SeriesTable
 from riskloom.plans import inputs
 from tests.market import DAYS, quotes_of, write_tables
 from tests.test_moved_data import assert_same_rows, series_shuffled, shuffled
@@ -93,3 +93,13 @@ def test_a_history_that_really_fits_is_not_copied(spark, market_dir, configure):
     assert series_shuffled(weights.min_variance_weights(lists, history)) > 0
     configure({BROADCAST_SETTING: str(bytes_of_returns * 105 // 100)})
     assert series_shuffled(weights.min_variance_weights(lists, history)) == 0
+
+
+def test_blocks_keep_no_room_for_broadcast_series(spark, market_dir, configure):
+    lists, history = inputs.lists_and_history(spark, market_dir)
+    expected = weights.risk_parity_weights(lists, history)
+    n_bytes = history.select("dates", "returns").n_bytes
+    configure({BROADCAST_SETTING: str(n_bytes * 9 // 10), BLOCK_SETTING: str(n_bytes // 3)})
+    rows = weights.risk_parity_weights(lists, history)
+    assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert_same_rows(rows, expected)
