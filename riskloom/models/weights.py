@@ -69,7 +69,9 @@ def _optimise(
     """Run ``solve`` on each eligible portfolio; it gives a number or a vector for each column."""
     needed = F.greatest(F.lit(MIN_DATES), F.col("n_symbols") * DATES_PER_SYMBOL)
     positions = with_lengths(portfolio_symbols(portfolios), history).withColumn("n_needed", needed)
-    candidates = whole_lists(positions.where("n_scenarios >= n_needed"))
+    candidates = whole_lists(positions.where("n_scenarios >= n_needed")).select(
+        "portfolio_id", "symbol", "n_symbols", "n_needed"
+    )
     series = Book.of(candidates, history.select("dates", "returns")).series_by_portfolio()
 
     def compute(batch: pa.RecordBatch, lists: list[slice]) -> dict:

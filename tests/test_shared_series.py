@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from riskloom.models import correlation, weights
+from riskloom.operators.book import Book
 from riskloom.operators.series import BLOCK_SETTING, BROADCAST_SETTING, SeriesTable
 from riskloom.plans import inputs
 from tests.market import DAYS, quotes_of, write_tables
@@ -103,3 +104,18 @@ def test_blocks_keep_no_room_for_broadcast_series(spark, market_dir, configure):
     rows = weights.risk_parity_weights(lists, history)
     assert rows.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
     assert_same_rows(rows, expected)
+
+
+def test_positions_reach_the_optimiser_without_unused_columns(spark, market_dir, monkeypatch):
+    stored, store = [], Book.of
+
+    def recording(positions: DataFrame, history: SeriesTable) -> Book:
+        stored.append(positions)
+        return store(positions, history)
+
+    monkeypatch.setattr(Book, "of", recording)
+    rows = weights.min_shortfall_weights(*inputs.lists_and_history(spark, market_dir))
+    assert rows.count() == 40 * 4
+    (positions,) = stored
+    assert shuffled(positions, ["portfolio_id"]) > 0
+    assert shuffled(positions, ["total_amount"]) == shuffled(positions, ["n_scenarios"]) == 0
