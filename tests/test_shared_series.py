@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.models import correlation, weights
 from riskloom.operators.book import Book
@@ -119,3 +120,23 @@ def test_positions_reach_the_optimiser_without_unused_columns(spark, market_dir,
     (positions,) = stored
     assert shuffled(positions, ["portfolio_id"]) > 0
     assert shuffled(positions, ["total_amount"]) == shuffled(positions, ["n_scenarios"]) == 0
+
+
+def test_the_holders_of_a_rare_symbol_meet_at_one_copy_of_it(spark, configure):
+    common, rare = ([f"{kind}{number:03}" for number in range(100)] for kind in "CR")
+    table = table_of(spark, dict.fromkeys(common + rare[:10], DAYS[:40]))
+    configure({BROADCAST_SETTING: str(table.n_bytes * 100 // 110)})
+    lists = [common] * 9 + [[common[number], rare[number % 10]] for number in range(80)]
+    # A series moves once to learn which blocks ask for it, and once to each of those.
+    assert series_shuffled(gathered(table, lists)) == 2 * 10
+
+
+def test_a_widely_held_symbol_without_quotes_does_not_crowd_one_block(spark, configure):
+    symbols = [f"S{number:03}" for number in range(110)]
+    table = table_of(spark, dict.fromkeys(symbols, DAYS[:40]))
+    configure({BROADCAST_SETTING: str(table.n_bytes * 100 // 110)})
+    pairs = [(number, name) for number in range(90) for name in (symbols[number], "UNQUOTED")]
+    holders = spark.createDataFrame(pairs, "portfolio_id long, symbol string")
+    joined = table.gather(holders, len(pairs), ["portfolio_id"])
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 90 and max(sizes) < 45
